@@ -1,6 +1,7 @@
 """Merging rows into tables by key, and comparing tables."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import between, identifier
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.store import Commit, Store
 
+# Hashes of this many keys take about 150 MB as a broadcast table.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with the source's rows inserted, or put in place of those with the same key."""
@@ -31,30 +34,37 @@ def merge_into(
     commit: Commit,
     table: str,
     source: DataFrame,
-    range_column: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the part of a stored table that the source can touch as `combine(stored, source)`.
+    """Merge rows into a stored table. The source is read several times, so pass stored rows.
 
-    That part is the source's span of `range_column`, which must belong to the key. Deliveries
-    mostly concern recent dates or ids, so the bulk of the table is neither shuffled nor rewritten.
-    Returns the part as it was and as it is now.
+    `combine(stored, source)`, by default an upsert, is given the stored rows that may share a key
+    with the source. Only the source's span of the first key is rewritten, since deliveries mostly
+    concern recent dates or ids. If the source is small, the other rows of that span are copied
+    without a shuffle. Returns the stored rows given to `combine`, and all rows written.
     """
-    source, span = materialize_measuring(
-        source,
-        low=F.min(range_column),
-        high=F.max(range_column),
-        nulls=F.count(F.when(F.isnull(range_column), 1)),
-    )
-    spans = [f"{identifier(range_column)} IS NULL"] if span["nulls"] else []
-    if span["low"] is not None:
-        spans.append(between(range_column, span["low"], span["high"]))
-    touched = " OR ".join(spans) or "false"
-    before = commit.store.read(table, source.schema).where(touched)
-    if spans:
-        commit.delete(table, touched)
-    return before, commit.append(table, combine(before, source), partition_by)
+    combine = combine or partial(upsert, keys=keys)
+    if not commit.store.has(table):
+        return source.limit(0), commit.append(table, combine(source.limit(0), source))
+
+    count, filled, low, high = source.agg(
+        F.count("*"), F.count(keys[0]), F.min(keys[0]), F.max(keys[0])
+    ).first()
+    if not count:
+        return source, source
+    spans = [between(keys[0], low, high)] if filled else []
+    if filled < count:
+        spans.append(f"{identifier(keys[0])} IS NULL")
+    touched = " OR ".join(spans)
+    met = commit.store.read(table).where(touched)
+    others = met.limit(0)
+    if count <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(source.select(F.xxhash64(*keys).alias("_key_hash")))
+        same_hash = F.xxhash64(*keys) == F.col("_key_hash")
+        met, others = (met.join(hashes, same_hash, how) for how in ("left_semi", "left_anti"))
+    commit.delete(table, touched)
+    return met, commit.append(table, others.unionByName(combine(met, source)))
 
 
 def compare(

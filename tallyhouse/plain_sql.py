@@ -1,29 +1,32 @@
 """The `.sql` files beside the jobs, which state each result in plain DuckDB SQL.
 
-They are written for clarity rather than scale, and the tests compare every job with them. A line
-`-- uses: margin/reportable` makes the result of that file, under `plans`, available by its name.
+They are written for clarity rather than scale, and the tests compare each job with the file of its
+name. A line `-- uses: reportable` makes the result of that file available as a view.
 """
 
 import re
 from pathlib import Path
 
-PLANS = Path(__file__).parent / "plans"
+from tallyhouse.plans.filings.layout import SWAP_FIELDS_SQL
 
+STATEMENTS = {
+    "swap_fields": SWAP_FIELDS_SQL,
+    **{path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")},
+}
 
-def plain_sql(name: str, folder: Path = PLANS) -> str:
-    """The statement in `<folder>/<name>.sql`, complete with those that it uses."""
-    used: dict[str, str] = {}
-    statement = _read(folder / f"{name}.sql", used)
-    if not used:
-        return statement
-    named = ",\n".join(f"{view} AS (\n{text})" for view, text in used.items())
-    return f"WITH {named}\nSELECT * FROM (\n{statement})"
 
+def plain_sql(name: str) -> str:
+    """The statement in `<name>.sql`, ready to run over views of the input tables."""
+    return with_used_views(STATEMENTS[name])
 
-def _read(path: Path, used: dict[str, str]) -> str:
-    text = path.read_text(encoding="utf-8")
-    for name in re.findall(r"^-- uses: (\S+)$", text, re.MULTILINE):
-        view = name.rpartition("/")[2]
-        if view not in used:
-            used[view] = _read(PLANS / f"{name}.sql", used)
-    return text
+
+def with_used_views(statement: str) -> str:
+    """The statement preceded by those that it uses, directly or not."""
+    views = ",\n".join(f"{name} AS (\n{STATEMENTS[name]})" for name in _used_by(statement))
+    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
+
+
+def _used_by(statement: str) -> list[str]:
+    names = re.findall(r"^-- uses: (\w+)$", statement, re.MULTILINE)
+    in_order = (each for name in names for each in [*_used_by(STATEMENTS[name]), name])
+    return list(dict.fromkeys(in_order))

@@ -36,16 +36,28 @@ def future_archive_dedup(
     start: date | None = YEAR_START,
     end: date | None = YEAR_END,
     store_dir: str | None = None,
-    resume: bool = False,
     max_deleted_per_day: int | None = None,
 ) -> DataFrame:
     """Remove duplicates from the futures archive day by day, and show what remains."""
     store = _archive_store(spark, data_dir, "future_archive", store_dir)
     approve = None if max_deleted_per_day is None else cleanup.at_most(max_deleted_per_day)
-    cleanup.clean_archive(store, start, end, Grain.DAY, resume=resume, approve=approve)
+    cleanup.clean_archive(store, start, end, Grain.DAY, approve=approve)
     return cleanup.read_archive(store)
 
 
+def future_dedup_resume(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = YEAR_START,
+    end: date | None = YEAR_END,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Take up the daily futures clean-up at the first day not yet done, and show the run log."""
+    store = _archive_store(spark, data_dir, "future_archive", store_dir)
+    cleanup.clean_archive(store, start, end, Grain.DAY, resume=True)
+    return cleanup.read_run_log(store).drop("period_end", "execution_start", "execution_end")
+
+
 def option_dedup_deletion_log(
     spark: SparkSession,
     data_dir: str,

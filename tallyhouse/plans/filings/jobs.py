@@ -38,13 +38,14 @@ def filing_mart_load(
     spark: SparkSession,
     data_dir: str,
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load new filings into the mart, and show the main fields of what it holds.
 
     The lines come from the gzip files in `unpacked_dir` if that is given.
     """
-    store = _loaded(spark, data_dir, store_dir, steps.MART_LOAD, unpacked_dir)
+    store = _loaded(spark, data_dir, store_dir, steps.MART_LOAD, unpacked_dir, line_end)
     return load.read_mart(store).select(*_LINE, *_SHOWN_OF_MART)
 
 
@@ -52,13 +53,14 @@ def filing_stage_load(
     spark: SparkSession,
     data_dir: str,
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Stage new filings of all layouts as one wide text table, and show its main fields.
 
     The lines come from the gzip files in `unpacked_dir` if that is given.
     """
-    store = _loaded(spark, data_dir, store_dir, [steps.write_stage], unpacked_dir)
+    store = _loaded(spark, data_dir, store_dir, [steps.write_stage], unpacked_dir, line_end)
     return load.read_stage(store).select(*_LINE, *_SHOWN_OF_STAGE)
 
 
@@ -165,10 +167,11 @@ def _loaded(
     store_dir: str | None,
     trial_steps: Sequence[steps.Step],
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
 ) -> Store:
     store = Store(spark, store_dir)
     arrivals, lines = _arrivals_and_lines(spark, data_dir)
     if unpacked_dir:
-        lines = read_unpacked_lines(spark, unpacked_dir)
+        lines = read_unpacked_lines(spark, unpacked_dir, line_end)
     load.load_filings(store, arrivals, lines, steps.FULL_LOAD if store_dir else trial_steps)
     return store

@@ -110,3 +110,10 @@ def parse_fields(text: str) -> tuple[Field, ...]:
 
 
 SWAP_FORMAT = FilingFormat(parse_fields(_SWAP_FIELDS), {216: (75, 76), 275: (), 278: ()})
+
+SWAP_FIELDS_SQL = "SELECT * FROM (VALUES {}) AS fields(place, name, type, max_length)".format(
+    ", ".join(
+        f"({f.position}, '{f.name}', '{f.type.name if f.type else 'text'}', {f.limit or 'NULL'})"
+        for f in SWAP_FORMAT.fields
+    )
+)

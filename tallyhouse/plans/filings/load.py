@@ -64,6 +64,17 @@ def load_filings(
         commit.append(REGISTER, batch.filings.withColumn("loaded_at", time_stamp(batch.load_time)))
 
 
+def read_intake_log(store: Store) -> DataFrame:
+    """Each registered filing with its fault or as `loadable`, and in that case its bad lines."""
+    return store.read(REGISTER).select(
+        "file_id",
+        "file_name",
+        F.coalesce("fault", F.lit("loadable")).alias("outcome"),
+        "data_lines",
+        F.when(F.isnull("fault"), F.col("bad_lines")).alias("bad_lines"),
+    )
+
+
 def read_stage(store: Store) -> DataFrame:
     """The staged rows of each slice's current filing."""
     return _current_rows(store, STAGE)

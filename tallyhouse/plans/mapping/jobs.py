@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.mapping import changes, control, load, records
 from tallyhouse.plans.mapping.changes import AddMapping, Change, SetActive, SetRule
+from tallyhouse.plans.mapping.targets import CUSTOMERS
 from tallyhouse.sources.reports import report_folder, write_csv
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
-CUSTOMERS = "customer_master"
-
 CUSTOMER_FEED_CHANGES = (
     SetRule(CUSTOMERS, "cntry", "country_code", "UPPER(source_column)"),
     SetActive(CUSTOMERS, "full_nm", "customer_name", False),

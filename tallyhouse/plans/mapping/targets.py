@@ -22,8 +22,10 @@ class Target:
     max_length: int | None = None
 
 
+CUSTOMERS = "customer_master"
+
 DECLARED_TABLES = {
-    "customer_master": (
+    CUSTOMERS: (
         Target("customer_id", required=True),
         Target("customer_name"),
         Target("birth_date", DATE),

@@ -57,7 +57,7 @@ def monthly_report(
     futures, cds, irs = (
         add_present(F.col(f"{market}_c"), F.col(f"{market}_h")) for market in ("fo", "cds", "irs")
     )
-    return dates.select(
+    return dates.where(F.isnotnull("total_top5")).select(
         "business_date",
         add_present(cds, irs + futures).cast(MONEY).alias("total"),
         futures.cast(MONEY).alias("futures"),

@@ -15,10 +15,10 @@ from tallyhouse.sources.tables import read_table, read_table_as_found
 
 
 def orders_csv_staging(
-    spark: SparkSession, data_dir: str, unpacked_dir: str | None = None
+    spark: SparkSession, data_dir: str, unpacked_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read all order files into typed rows, marking the lines that do not fit."""
-    arrivals, lines = _arrivals_and_lines(spark, data_dir, unpacked_dir)
+    arrivals, lines = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
     return staging.stage_orders(staging.order_files(arrivals), lines)
 
 
@@ -26,11 +26,12 @@ def orders_upsert(
     spark: SparkSession,
     data_dir: str,
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge new order files into the orders table, and show it."""
     store = Store(spark, store_dir)
-    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir)
+    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
     load.load_orders(store, *sources, log_changes=store_dir is not None)
     return store.read(load.ORDERS).select(*staging.ORDER_FIELDS)
 
@@ -39,11 +40,12 @@ def orders_merge_log(
     spark: SparkSession,
     data_dir: str,
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge new order files, and show what each file did to the table."""
     store = Store(spark, store_dir)
-    load.load_orders(store, *_arrivals_and_lines(spark, data_dir, unpacked_dir))
+    load.load_orders(store, *_arrivals_and_lines(spark, data_dir, unpacked_dir, line_end))
     return store.read(load.MERGE_LOG)
 
 
@@ -51,11 +53,12 @@ def orders_load_compare(
     spark: SparkSession,
     data_dir: str,
     unpacked_dir: str | None = None,
+    line_end: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge new order files, and show the orders that refused files left missing or stale."""
     store = Store(spark, store_dir)
-    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir)
+    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
     load.load_orders(store, *sources, log_changes=store_dir is not None)
     return load.compare_with_sources(store, *sources)
 
@@ -77,9 +80,9 @@ def saved_query_run(
 
 
 def _arrivals_and_lines(
-    spark: SparkSession, data_dir: str, unpacked_dir: str | None
+    spark: SparkSession, data_dir: str, unpacked_dir: str | None, line_end: str | None
 ) -> tuple[DataFrame, DataFrame]:
     arrivals = read_table(spark, data_dir, "landing_files")
     if unpacked_dir:
-        return arrivals, read_unpacked_lines(spark, unpacked_dir)
+        return arrivals, read_unpacked_lines(spark, unpacked_dir, line_end)
     return arrivals, read_table(spark, data_dir, "feed_lines")

@@ -42,7 +42,7 @@ def load_orders(
         staged = commit.replace(STAGING, stage_orders(files, lines))
         judged = commit.append(ORDER_FILES, judge_files(files, staged))
         accepted = _keyed_rows(staged, judged.where(F.col("outcome") == MERGED)).drop("line_no")
-        before, _ = merge_into(commit, ORDERS, accepted, "order_id", _keep_latest)
+        before, _ = merge_into(commit, ORDERS, accepted, ["order_id"], _keep_latest)
         if log_changes:
             commit.append(MERGE_LOG, _merge_log(judged, before, accepted))
         commit.clear(STAGING)

@@ -14,6 +14,8 @@ TOP_PARTIES = 5
 NOTIONAL_FIELDS = ("notlccyleg1", "notlamtleg1", "cld", "cp1")
 
 _SERIES = ["asset_class", "filer"]
+# 2**14 registers give a standard error of 0.8%.
+_SKETCH_SIZE = 14
 
 
 def daily_turnover(mart: DataFrame, current_filings: DataFrame) -> DataFrame:
@@ -73,3 +75,17 @@ def notional_summary(mart: DataFrame) -> DataFrame:
         F.col("cleared").alias("cleared_notional"),
         share(F.col("top"), F.col("total")).alias("share_top5"),
     )
+
+
+def distinct_swap_estimate(mart: DataFrame) -> DataFrame:
+    """About how many different swaps there are, per asset class and as `ALL` over all of them.
+
+    Only sketches are shuffled, and the overall figure comes from merging those of the classes.
+    """
+    classes = mart.groupBy("asset_class").agg(
+        F.count("*").alias("mart_rows"), F.hll_sketch_agg("record_key", _SKETCH_SIZE).alias("keys")
+    )
+    overall = classes.agg(F.lit("ALL"), or_zero(F.sum("mart_rows")), F.hll_union_agg("keys"))
+    return classes.union(overall).select(
+        "asset_class", "mart_rows", F.hll_sketch_estimate("keys").alias("swaps_estimate")
+    )

@@ -30,6 +30,13 @@ def swap_notional_summary(
     return activity.notional_summary(_mart(spark, data_dir, store_dir, activity.NOTIONAL_FIELDS))
 
 
+def approx_distinct_swaps(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Estimate how many different swaps were open on any day, per asset class and overall."""
+    return activity.distinct_swap_estimate(_mart(spark, data_dir, store_dir, ()))
+
+
 def swap_key_collisions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -18,19 +18,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, shared).make_temporary_folder(shared, f"tallyhouse-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as read back from the shared folder.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return them as read back, by default in their own session.
 
     This cuts the lineage like `checkpoint()`. Being Parquet, the result also has a true size for
     join planning, and each later reader scans only the columns that it needs.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and take aggregates over all of them in the same pass."""
     observed = Observation()
     named = (measure.alias(name) for name, measure in measures.items())

@@ -39,6 +39,14 @@ class _Table:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass
+class _Manifest:
+    """The tables, and the number of the last batch that each stream has loaded."""
+
+    tables: dict[str, _Table] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
 class Store:
     """The tables that one job keeps under `root`, by default in a new scratch folder.
 
@@ -52,11 +60,11 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table has been committed."""
-        return name in self._newest_manifest()[1]
+        return name in self._newest_manifest()[1].tables
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last committed. With a `schema`, an absent table reads as empty."""
-        table = self._newest_manifest()[1].get(name)
+        table = self._newest_manifest()[1].tables.get(name)
         if table is not None:
             return _scan(self.spark, f"{self.root}/{name}", table)
         if schema is None:
@@ -66,21 +74,21 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes, and make all of them visible if the block ends without an error."""
-        number, tables = self._newest_manifest()
-        before = _as_json(tables)
-        yield Commit(self, tables)
-        if _as_json(tables) != before:
+        number, manifest = self._newest_manifest()
+        before = asdict(manifest)
+        yield Commit(self, manifest)
+        if asdict(manifest) != before:
             draft = f"{self.root}/manifests/_{uuid4().hex}"
-            self._files.write_text(draft, _as_json(tables))
+            self._files.write_text(draft, json.dumps(asdict(manifest)))
             self._files.rename(draft, f"{self.root}/manifests/{number + 1:012d}.json")
 
-    def _newest_manifest(self) -> tuple[int, dict[str, _Table]]:
+    def _newest_manifest(self) -> tuple[int, _Manifest]:
         names = self._files.names(f"{self.root}/manifests")
         if not names:
-            return 0, {}
-        entries = json.loads(self._files.read_text(f"{self.root}/manifests/{names[-1]}"))
-        tables = {name: _Table(**entry) for name, entry in entries.items()}
-        return int(names[-1].removesuffix(".json")), tables
+            return 0, _Manifest()
+        stored = json.loads(self._files.read_text(f"{self.root}/manifests/{names[-1]}"))
+        tables = {name: _Table(**entry) for name, entry in stored["tables"].items()}
+        return int(names[-1].removesuffix(".json")), _Manifest(tables, stored["batches"])
 
 
 class Commit:
@@ -89,11 +97,18 @@ class Commit:
     `written` maps each table to the rows that this commit last wrote to it, as read back.
     """
 
-    def __init__(self, store: Store, tables: dict[str, _Table]):
+    def __init__(self, store: Store, manifest: _Manifest):
         self.store = store
-        self._tables = tables
+        self._tables, self._batches = manifest.tables, manifest.batches
         self.written: dict[str, DataFrame] = {}
 
+    def claim_batch(self, stream: str, number: int) -> bool:
+        """Note that this commit loads a stream's batch; false if an earlier commit already has."""
+        is_new = number > self._batches.get(stream, -1)
+        if is_new:
+            self._batches[stream] = number
+        return is_new
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table and return them as read back.
 
@@ -153,7 +168,3 @@ def _scan(spark: SparkSession, location: str, table: _Table) -> DataFrame:
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _as_json(tables: dict[str, _Table]) -> str:
-    return json.dumps({name: asdict(table) for name, table in tables.items()})

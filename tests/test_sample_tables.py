@@ -1,0 +1,12 @@
+"""Every job whose result is fixed gives, on the sample tables, what its SQL file states."""
+
+import pytest
+
+from tallyhouse.cli import JOBS
+from tallyhouse.plain_sql import STATEMENTS
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+def test_job_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
