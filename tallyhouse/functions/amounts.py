@@ -16,6 +16,12 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY)
 
 
+def sum_of_largest(amount: Column, n: int) -> Column:
+    """The money sum of a group's `n` largest amounts. It gathers the group, so cut that down first."""
+    largest = F.slice(F.sort_array(F.collect_list(amount), asc=False), 1, n)
+    return F.aggregate(largest, F.lit(0).cast(MONEY), lambda total, each: total + each)
+
+
 def add_present(left: Column, right: Column) -> Column:
     """Add two amounts, skipping a null one; null only if both are."""
     return F.coalesce(left + right, left, right)

@@ -30,6 +30,12 @@ def not_yet_in(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -
     return only_new(rows, store.read(table), keys) if store.has(table) else rows
 
 
+def new_files(store: Store, register: str, files: DataFrame) -> DataFrame | None:
+    """The files that a load's register lacks; `None` if the load has run and has nothing to do."""
+    unregistered = not_yet_in(store, register, files, ["file_id"])
+    return None if store.has(register) and unregistered.isEmpty() else unregistered
+
+
 def merge_into(
     commit: Commit,
     table: str,

@@ -14,6 +14,7 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
 YEAR_START, YEAR_END = date(2024, 1, 1), date(2024, 12, 31)
+RUN_TIME = datetime(2025, 2, 1)
 
 
 def option_archive_dedup(
@@ -63,7 +64,7 @@ def option_dedup_deletion_log(
     data_dir: str,
     start: date | None = YEAR_START,
     end: date | None = YEAR_END,
-    run_time: datetime | None = datetime(2025, 2, 1),
+    run_time: datetime | None = RUN_TIME,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Clean the option archive day by day, and show the log of the rows removed."""
@@ -72,6 +73,20 @@ def option_dedup_deletion_log(
     return cleanup.read_deletion_log(store)
 
 
+def future_dedup_deletion_log(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = YEAR_START,
+    end: date | None = YEAR_END,
+    run_time: datetime | None = RUN_TIME,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Clean the futures archive day by day, and show the log of the rows removed."""
+    store = _archive_store(spark, data_dir, "future_archive", store_dir)
+    cleanup.clean_archive(store, start, end, Grain.DAY, run_time=run_time)
+    return cleanup.read_deletion_log(store)
+
+
 def option_dedup_run_log(
     spark: SparkSession,
     data_dir: str,

@@ -34,6 +34,18 @@ _SHOWN_OF_PRODUCTS = """
 """.split()
 
 
+def filing_full_load(
+    spark: SparkSession,
+    data_dir: str,
+    unpacked_dir: str | None = None,
+    line_end: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Take new filings through every step in one commit, and count the rows of each table."""
+    store = _loaded(spark, data_dir, store_dir, steps.FULL_LOAD, unpacked_dir, line_end)
+    return load.table_sizes(store)
+
+
 def filing_mart_load(
     spark: SparkSession,
     data_dir: str,
@@ -89,7 +101,7 @@ def filing_new_products(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Add products that filings report for the first time to the product dimension."""
-    store = _loaded(spark, data_dir, store_dir, [steps.write_new_products])
+    store = _after_step(spark, data_dir, store_dir, steps.write_new_products)
     return store.read(steps.PRODUCTS).select(*_SHOWN_OF_PRODUCTS)
 
 
@@ -97,7 +109,7 @@ def filing_load_notices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Put a success or failure message for each filing in the outbox."""
-    return _loaded(spark, data_dir, store_dir, [steps.write_notices]).read(steps.OUTBOX)
+    return _after_step(spark, data_dir, store_dir, steps.write_notices).read(steps.OUTBOX)
 
 
 def filing_count_reconcile(
@@ -175,3 +187,14 @@ def _loaded(
         lines = read_unpacked_lines(spark, unpacked_dir, line_end)
     load.load_filings(store, arrivals, lines, steps.FULL_LOAD if store_dir else trial_steps)
     return store
+
+
+def _after_step(spark: SparkSession, data_dir: str, store_dir: str | None, step: steps.Step) -> Store:
+    """The trial of a step that has no use for bad lines saves the pass that finds them."""
+    if store_dir:
+        return _loaded(spark, data_dir, store_dir, [step])
+    store = Store(spark)
+    arrivals, lines = _arrivals_and_lines(spark, data_dir)
+    with store.commit() as commit:
+        step(steps.Batch(screen_filings(arrivals, lines), lines), commit)
+    return store

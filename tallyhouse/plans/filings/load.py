@@ -8,6 +8,7 @@ filing without rows, and gives the same mart in whatever order filings are loade
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.dates import time_stamp, utc_now
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.joins import join_to_lookup
-from tallyhouse.operators.merge import not_yet_in
+from tallyhouse.operators.merge import new_files
 from tallyhouse.plans.filings.names import SLICE
 from tallyhouse.plans.filings.screening import check_filings, current_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.plans.filings.steps import FULL_LOAD, MART, STAGE, Batch, Step
+from tallyhouse.plans.filings.steps import FULL_LOAD, LOG_TABLES, MART, PRODUCTS, STAGE, Batch, Step
+from tallyhouse.sources.files import arrivals_under
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.store import Store
 
@@ -55,13 +57,15 @@ def load_filings(
     All of that is one commit, so a filing is loaded completely and exactly once. It is not offered
     to any step again, so use the same steps for every load of a store.
     """
-    arrivals = not_yet_in(store, REGISTER, landing_files, ["file_id"])
-    checked = check_filings(arrivals, lines, settings)
-    batch = Batch(checked.filings, checked.bad_lines, lines, settings, load_time or utc_now())
+    arrivals = new_files(store, REGISTER, arrivals_under(landing_files, settings.landing_prefix))
+    if arrivals is None:
+        return
+    load_time = load_time or utc_now()
+    filings, bad_lines = check_filings(arrivals, lines, settings)
     with store.commit() as commit:
+        filings = commit.append(REGISTER, filings.withColumn("loaded_at", time_stamp(load_time)))
         for step in steps:
-            step(batch, commit)
-        commit.append(REGISTER, batch.filings.withColumn("loaded_at", time_stamp(batch.load_time)))
+            step(Batch(filings, lines, bad_lines, settings, load_time), commit)
 
 
 def read_intake_log(store: Store) -> DataFrame:
@@ -86,6 +90,13 @@ def read_mart(store: Store, table: str | None = None) -> DataFrame:
     return rows if table is None else rows.where(F.col("target_table") == table)
 
 
+def drop_superseded(store: Store) -> None:
+    """Rewrite stage and mart without the rows of superseded filings. Readers see no change."""
+    with store.commit() as commit:
+        for table in filter(store.has, (STAGE, MART)):
+            commit.replace(table, _current_rows(store, table))
+
+
 def purge_slices(store: Store, requests: Sequence[Slices]) -> DataFrame:
     """Withdraw slices from the mart, and count every slice's rows before and after.
 
@@ -137,6 +148,17 @@ def reconcile_counts(store: Store) -> DataFrame:
     )
 
 
+def table_sizes(store: Store) -> DataFrame:
+    """The number of rows that readers find in each table of a full load."""
+    tables = {name: store.read(name) for name in (REGISTER, *LOG_TABLES, PRODUCTS)}
+    tables |= {STAGE: read_stage(store), MART: read_mart(store)}
+    sizes = (
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def _current_rows(store: Store, table: str) -> DataFrame:
     current = current_filings(store.read(REGISTER)).select("file_id")
     return join_to_lookup(store.read(table), current, "file_id")

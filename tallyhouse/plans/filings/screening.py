@@ -5,7 +5,6 @@ and `too_many_errors`; it is null for a loadable filing.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +23,18 @@ from tallyhouse.sources.scratch import materialize, materialize_measuring
 ORIGIN = ["file_id", *SLICE, "arrived_at", "layout"]
 
 
-@dataclass(frozen=True)
-class CheckedFilings:
-    """Filings with their `fault` and numbers of `good_lines` and `bad_lines`, and the bad lines."""
-
-    filings: DataFrame
-    bad_lines: DataFrame
-
-
 def check_filings(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings = DEFAULTS
-) -> CheckedFilings:
-    """Check every line of every filing whose name and header are in order."""
+) -> tuple[DataFrame, DataFrame]:
+    """Check every line of every filing whose name and header are in order.
+
+    Gives the filings with their `fault` and numbers of `good_lines` and `bad_lines`, and the bad
+    lines themselves.
+    """
     filings = materialize(_screen_names_and_headers(landing_files, lines, settings))
     readable = loadable(filings).select("file_id", "file_name", "layout")
     bad = materialize(bad_lines(readable, lines, settings.format))
-    return CheckedFilings(materialize(_apply_error_budget(filings, bad, settings)), bad)
+    return _apply_error_budget(filings, bad, settings), bad
 
 
 def screen_filings(

@@ -16,7 +16,7 @@ from tallyhouse.operators.merge import only_new
 from tallyhouse.plans.filings.lines import data_lines, line_errors, staged_rows, typed_rows
 from tallyhouse.plans.filings.names import processing_name, target_table
 from tallyhouse.plans.filings.screening import ORIGIN, loadable
-from tallyhouse.plans.filings.settings import FilingSettings
+from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
 from tallyhouse.sources.files import ARRIVAL_ORDER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Commit
@@ -28,17 +28,18 @@ QUARANTINE = "quarantine"
 FILE_AUDIT = "file_audit"
 PRODUCTS = "products"
 OUTBOX = "outbox"
+LOG_TABLES = (ERROR_LOG, QUARANTINE, FILE_AUDIT, OUTBOX)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The checked filings of one load, all new to the store."""
+    """The filings of one load. Error log, quarantine and audit need all their lines checked."""
 
     filings: DataFrame
-    bad_lines: DataFrame
     lines: DataFrame
-    settings: FilingSettings
-    load_time: datetime
+    bad_lines: DataFrame | None = None
+    settings: FilingSettings = DEFAULTS
+    load_time: datetime | None = None
 
 
 Step = Callable[[Batch, Commit], None]
@@ -137,6 +138,7 @@ def write_new_products(batch: Batch, commit: Commit) -> None:
     descriptions = materialize(
         typed_rows(_staged(batch, commit, [*product, "rptdt"]), form)
         .where(F.col("asset_class").isin(*batch.settings.product_classes))
+        .where(F.col("layout") >= form.product_fields[0].position)
         .where(F.isnotnull("upi") & (F.col("rptdt") == F.col("file_date")))
         .groupBy(*product)
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_seen"))

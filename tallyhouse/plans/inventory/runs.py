@@ -1,11 +1,11 @@
 """Reports on the runs of scheduled jobs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import share
 from tallyhouse.functions.dates import seconds_between
-from tallyhouse.operators.ranking import latest_per_key, top_n
+from tallyhouse.operators.ranking import latest_per_key
 
 SUCCEEDED = "SUCCEEDED"
 FAILED_STATES = ("FAILED", "TIMEOUT")
@@ -62,10 +62,11 @@ def daily_health(runs: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def newest_failures(runs: DataFrame, jobs: DataFrame, n: int) -> DataFrame:
     """The `n` failed runs that started last, with their role and the first line of their error."""
-    newest = top_n(runs.where(has_failed()), [], [F.desc("started_on"), F.desc("run_id")], n)
+    newest_first = [F.desc("started_on"), F.desc("run_id")]
+    newest = runs.where(has_failed()).orderBy(*newest_first).limit(n)
     roles = jobs.join(newest.select("job_name"), "job_name", "left_semi")
     return newest.join(roles.select("job_name", "role_arn"), "job_name", "left").select(
-        F.col("rank").alias("run_rank"),
+        F.row_number().over(Window.orderBy(*newest_first)).alias("run_rank"),
         "run_id",
         "job_name",
         "role_arn",

@@ -28,13 +28,21 @@ class Feed:
     target: Target
     source_column: str | None = None
     rule_sql: str = STANDARD_RULES[None]
+    gives_text: bool = True
 
     def apply_sql(self, text: str) -> str:
-        """SQL for the text that the rule makes of `text`."""
+        """SQL for what the rule makes of `text`."""
         if self.rule_sql in STANDARD_RULES.values():
-            return f"CAST({self.rule_sql.replace('source_column', text)} AS string)"
+            return self.rule_sql.replace("source_column", text)
         # A lambda gives `source_column` its meaning without editing SQL that others wrote.
-        return f"CAST(transform(array({text}), source_column -> ({self.rule_sql}\n))[0] AS string)"
+        return f"transform(array({text}), source_column -> ({self.rule_sql}\n))[0]"
+
+    def convert_sql(self, result: str) -> str:
+        """SQL for the rule's result in the target's type; null if it is empty or does not fit."""
+        kind = self.target.type
+        if kind is None:
+            return f"nullif(string({result}), '')"
+        return kind.parse_sql(result) if self.gives_text else f"try_cast({result} AS {kind.sql_type})"
 
 
 class Problem(NamedTuple):
@@ -101,13 +109,9 @@ def open_plan(control: DataFrame, table_name: str) -> LoadPlan:
     for mapping in active_mappings(control, table_name):
         name = mapping.target_column
         try:
-            target = target_of_type(name, mapping.target_data_type)
-            feed = Feed(target, mapping.source_column, rule_as_spark_sql(mapping.transformation_rule))
-            _resolve_rule(control.sparkSession, feed)
+            feeds[name] = _resolved_feed(control.sparkSession, mapping)
         except (ValueError, PySparkException) as error:
             problems.append(Problem(name, mapping.mapping_id, str(error).strip().splitlines()[0]))
-        else:
-            feeds[name] = feed
     if not feeds:
         raise LookupError(f"The control table has no usable mapping for {table_name!r}.")
     return LoadPlan(table_name, list(feeds.values()), problems)
@@ -122,8 +126,12 @@ def active_mappings(control: DataFrame, table_name: str) -> list[Row]:
     return mappings
 
 
-def _resolve_rule(spark: SparkSession, feed: Feed) -> None:
-    """Raise unless the rule is one expression over a single value. Nothing is run."""
-    probe = spark.range(0).selectExpr("CAST(id AS string) AS source_column")
-    probe.selectExpr(feed.rule_sql)
-    probe.where(f"{feed.apply_sql('source_column')} IS NULL")
+def _resolved_feed(spark: SparkSession, mapping: Row) -> Feed:
+    """Raises unless the rule is one expression that can give the target's type. Nothing is run."""
+    target = target_of_type(mapping.target_column, mapping.target_data_type)
+    rule_sql = rule_as_spark_sql(mapping.transformation_rule)
+    probe = spark.range(0).selectExpr("string(id) AS source_column")
+    ((_, result_type),) = probe.selectExpr(rule_sql).dtypes
+    feed = Feed(target, mapping.source_column, rule_sql, gives_text=result_type == "string")
+    probe.where(f"{feed.convert_sql(feed.apply_sql('source_column'))} IS NULL")
+    return feed

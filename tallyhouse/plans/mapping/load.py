@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.sql_text import identifier, literal
-from tallyhouse.operators.merge import not_yet_in
+from tallyhouse.operators.merge import new_files
 from tallyhouse.plans.mapping.control import LoadPlan
 from tallyhouse.plans.mapping.records import inspect_files, read_records
 from tallyhouse.plans.mapping.targets import Target
@@ -38,8 +38,10 @@ def problems_table(table_name: str) -> str:
 def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame) -> None:
     """Load the new files in one commit. A file that lacks a source column is refused whole."""
     name, needed = plan.table_name, plan.source_columns
-    new_files = not_yet_in(store, files_table(name), files, ["file_id"])
-    inspected = materialize(inspect_files(new_files, lines, needed).drop("unused_columns"))
+    files = new_files(store, files_table(name), files)
+    if files is None:
+        return
+    inspected = materialize(inspect_files(files, lines, needed).drop("unused_columns"))
     # Outside ANSI mode a free rule gives null for a value that it cannot take, rather than an error.
     lenient = session_setting(store.spark, "spark.sql.ansi.enabled", "false")
     with lenient if plan.has_free_rules else nullcontext():
@@ -70,16 +72,16 @@ def map_records(records: DataFrame, plan: LoadPlan) -> DataFrame:
     An accepted line has a `record` of the targets and null `failures`. Any other keeps its
     `line_text` and lists its `failures`: target column, check and the text before the rule.
     """
-    raws, texts, values, failures = {}, {}, {}, []
+    raws, results, values, failures = {}, {}, {}, []
     for at, feed in enumerate(plan.feeds):
-        raw, text, value, target = f"raw_{at}", f"text_{at}", f"value_{at}", feed.target
+        raw, result, value, target = f"raw_{at}", f"result_{at}", f"value_{at}", feed.target
         raws[raw] = "CAST(NULL AS string)"
         if feed.source_column is not None:
             raws[raw] = f"sources[{plan.source_columns.index(feed.source_column)}]"
-        texts[text] = feed.apply_sql(raw)
-        values[value] = target.type.parse_sql(text) if target.type else f"nullif({text}, '')"
-        failures.append(_failure(literal(target.name), _check(target, raw, text, value), raw))
-    for layer in (raws, texts, values):
+        results[result] = feed.apply_sql(raw)
+        values[value] = feed.convert_sql(result)
+        failures.append(_failure(literal(target.name), _check(target, raw, result, value), raw))
+    for layer in (raws, results, values):
         records = records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layer.items()))
 
     malformed = _failure("NULL", "'malformed_line'", "NULL")
@@ -99,9 +101,12 @@ def map_records(records: DataFrame, plan: LoadPlan) -> DataFrame:
     )
 
 
-def _check(target: Target, raw: str, text: str, value: str) -> str:
+def _check(target: Target, raw: str, result: str, value: str) -> str:
     """SQL for the name of the first check that the target's value fails, or null."""
-    checks = [(f"{raw} IS NOT NULL AND {text} IS NULL OR {text} <> '' AND {value} IS NULL", "type")]
+    checks = [
+        (f"{raw} IS NOT NULL AND {result} IS NULL", "type"),
+        (f"string({result}) <> '' AND {value} IS NULL", "type"),
+    ]
     if target.required:
         checks.append((f"{value} IS NULL", "not_null"))
     if target.bounds:

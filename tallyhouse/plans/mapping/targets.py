@@ -1,7 +1,8 @@
 """The columns of target tables, and the rules that may feed them.
 
-A rule turns text into text, which is then converted to the target's type. A rule that makes null
-of a value has failed. To blank a value on purpose it gives the empty text, which loads as null.
+A rule is given text. If it gives text, that must be spelt as the target's type demands; any other
+result is cast. A rule that makes null of a value has failed. To blank a value on purpose it gives
+the empty text, which loads as null.
 """
 
 import re
@@ -39,7 +40,7 @@ STANDARD_RULES = {
     None: "source_column",
     "UPPER(source_column)": "upper(source_column)",
     "TRIM(source_column)": "trim(source_column)",
-    "TO_DATE(source_column, 'YYYY-MM-DD')": DATE.parse_sql("source_column"),
+    "TO_DATE(source_column, 'YYYY-MM-DD')": f"string({DATE.parse_sql('source_column')})",
 }
 
 _TEXT_TYPES = ("varchar", "nvarchar", "char", "text", "string")

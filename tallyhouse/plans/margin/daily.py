@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY, money_sum, or_zero, share
+from tallyhouse.functions.amounts import money_sum, or_zero, share, sum_of_largest
 from tallyhouse.functions.dates import in_date_range, is_weekday
-from tallyhouse.operators.ranking import concentration, top_n
-from tallyhouse.operators.reshape import to_long
+from tallyhouse.operators.ranking import top_n
 from tallyhouse.plans.margin.accounts import (
     CUSTOMER,
     FUTURES,
@@ -18,7 +17,7 @@ from tallyhouse.plans.margin.accounts import (
     held_by,
     reportable_rows,
 )
-from tallyhouse.plans.margin.monthly import TOP_FIRMS, of_measure
+from tallyhouse.plans.margin.monthly import TOP_FIRMS
 
 # The daily views cover every market of all houses but one, and never these markets of that one.
 _PARTLY_COVERED_HOUSE = "LCHLTD"
@@ -42,24 +41,24 @@ def daily_summary(
     )
     held = F.col("held")
     measures = {
-        "fo": F.when(F.col("segment") == "FO", held),
-        "swaps": F.when(F.col("segment") == "Swaps", held),
-        "total": held,
+        ("total_futures", "fo_top5"): F.when(F.col("segment") == "FO", held),
+        ("total_swaps", "swaps_top5"): F.when(F.col("segment") == "Swaps", held),
+        ("total_margin", "total_top5"): held,
     }
-    amounts = to_long(rows, ["business_date"], measures, "measure", "amount").where(
-        F.isnotnull("amount") | (F.col("measure") == "total")
+    totals = rows.groupBy("business_date").agg(
+        *(or_zero(money_sum(amount)).alias(total) for (total, _), amount in measures.items())
     )
-    total = F.col("total")
-    top_share = F.when(total > 0, share(F.col("top"), total))
-    return (
-        concentration(amounts, ["business_date", "measure"], "amount", TOP_FIRMS)
+    # The largest accounts of a day are among the largest of its segments.
+    largest = (
+        top_n(rows, ["business_date", "segment"], [held.desc()], TOP_FIRMS)
         .groupBy("business_date")
-        .agg(
-            or_zero(of_measure("fo", total)).cast(MONEY).alias("total_futures"),
-            or_zero(of_measure("swaps", total)).cast(MONEY).alias("total_swaps"),
-            or_zero(of_measure("total", total)).cast(MONEY).alias("total_margin"),
-            *(or_zero(of_measure(name, top_share)).alias(f"{name}_top5") for name in measures),
-        )
+        .agg(*(sum_of_largest(amount, TOP_FIRMS).alias(top) for (_, top), amount in measures.items()))
+    )
+    return totals.join(largest, "business_date").withColumns(
+        {
+            top: F.when(F.col(total) > 0, share(F.col(top), F.col(total))).otherwise(0.0)
+            for total, top in measures
+        }
     )
 
 

@@ -3,13 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_now
-from tallyhouse.functions.display import month_label
 from tallyhouse.plans.margin import controls, daily, firms, monthly, publishing
-from tallyhouse.sources.reports import publish_csv, report_folder
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.reports import report_folder
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
@@ -22,8 +19,8 @@ def margin_monthly_report(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report and publish month-end margin by market and origin, with top-five concentration."""
-    report = materialize(monthly.monthly_report(*_accounts_and_firms(spark, data_dir), start, end))
-    publishing.publish_report(report, report_folder(spark, output_dir))
+    report = monthly.monthly_report(*_accounts_and_firms(spark, data_dir), start, end)
+    report, _ = publishing.publish_report(report, report_folder(spark, output_dir))
     return report
 
 
@@ -31,8 +28,9 @@ def margin_report_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the month-end report and show the current copy as its readers see it."""
-    report = materialize(monthly.monthly_report(*_accounts_and_firms(spark, data_dir)))
-    return publishing.publish_report(report, report_folder(spark, output_dir))
+    report = monthly.monthly_report(*_accounts_and_firms(spark, data_dir))
+    _, current_copy = publishing.publish_report(report, report_folder(spark, output_dir))
+    return current_copy
 
 
 def margin_history_append(
@@ -65,7 +63,8 @@ def margin_daily_summary(
 ) -> DataFrame:
     """Sum each weekday's margin and show how much of it the five largest accounts hold."""
     summary = daily.daily_summary(_accounts(spark, data_dir), start, end)
-    return _publish_daily(summary, output_dir, ["daily_margin_{month}.csv"])
+    names = ["daily_margin_{month}.csv"]
+    return publishing.publish_daily(summary, report_folder(spark, output_dir), names)
 
 
 def margin_origin_pivot(
@@ -74,7 +73,7 @@ def margin_origin_pivot(
     """Set customer and house margin side by side per weekday and segment."""
     pivot = daily.origin_pivot(_accounts(spark, data_dir))
     names = ["margin_by_origin_{month}.csv", "margin_by_origin_current.csv"]
-    return _publish_daily(pivot, output_dir, names)
+    return publishing.publish_daily(pivot, report_folder(spark, output_dir), names)
 
 
 def margin_top_firms(spark: SparkSession, data_dir: str, n: int = monthly.TOP_FIRMS) -> DataFrame:
@@ -130,15 +129,3 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accounts_and_firms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _accounts(spark, data_dir), read_table(spark, data_dir, "firm_reference")
-
-
-def _publish_daily(report: DataFrame, output_dir: str | None, names: list[str]) -> DataFrame:
-    """Write a daily report under names stamped with its last month, unless it is empty."""
-    report, last = materialize_measuring(report, month=month_label(F.max("business_date")))
-    if last["month"] is not None:
-        publish_csv(
-            report.coalesce(1).sortWithinPartitions(*report.columns),
-            report_folder(report.sparkSession, output_dir),
-            [name.format(**last) for name in names],
-        )
-    return report

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY, add_present, money_sum, share
+from tallyhouse.functions.amounts import add_present, money_sum, share
 from tallyhouse.functions.dates import in_date_range, is_month_end
-from tallyhouse.operators.ranking import concentration, number_rows
+from tallyhouse.operators.ranking import number_rows, top_n
 from tallyhouse.operators.reshape import to_long
 from tallyhouse.plans.margin.accounts import (
     CREDIT_SWAPS,
@@ -44,27 +44,25 @@ def monthly_report(
     date that lacks one of them it equals `cds`.
     """
     groups = materialize(_group_margins(reportable_rows(accounts), firms, start, end))
-    amounts = to_long(groups, ["business_date", *CELLS], _customer_measures(), "measure", "amount")
-    measures = concentration(
-        amounts, ["business_date", "measure"], "amount", TOP_FIRMS, also_sum=list(CELLS)
-    )
-    top_share = share(F.col("top"), F.col("total"))
-    shares = {f"{name}_top5": of_measure(name, top_share) for name in _customer_measures()}
-    dates = measures.groupBy("business_date").agg(
-        *(F.max(cell).alias(cell) for cell in CELLS),
-        *(column.alias(name) for name, column in shares.items()),
+    measures = _customer_measures()
+    amounts = to_long(groups, ["business_date"], measures, "measure", "amount").dropna()
+    largest = (
+        top_n(amounts, ["business_date", "measure"], [F.desc("amount")], TOP_FIRMS)
+        .groupBy("business_date")
+        .agg(*(F.sum(_of_measure(name, "amount")).alias(f"top_{name}") for name in measures))
     )
+    cells = groups.groupBy("business_date").agg(*(money_sum(cell).alias(cell) for cell in CELLS))
     futures, cds, irs = (
         add_present(F.col(f"{market}_c"), F.col(f"{market}_h")) for market in ("fo", "cds", "irs")
     )
-    return dates.where(F.isnotnull("total_top5")).select(
+    return cells.join(largest, "business_date").select(
         "business_date",
-        add_present(cds, irs + futures).cast(MONEY).alias("total"),
-        futures.cast(MONEY).alias("futures"),
-        cds.cast(MONEY).alias("cds"),
-        irs.cast(MONEY).alias("irs"),
+        add_present(cds, irs + futures).alias("total"),
+        futures.alias("futures"),
+        cds.alias("cds"),
+        irs.alias("irs"),
         *CELLS,
-        *shares,
+        *(share(F.col(f"top_{name}"), measures[name]).alias(f"{name}_top5") for name in measures),
     )
 
 
@@ -80,14 +78,13 @@ def group_ranking(accounts: DataFrame, firms: DataFrame) -> DataFrame:
         "rank",
     )
     return ranked.groupBy(*group).agg(
-        *(of_measure(name, F.col("amount")).alias(f"customer_{name}") for name in measures),
-        *(of_measure(name, F.col("rank")).cast("int").alias(f"{name}_rank") for name in measures),
+        *(F.max(_of_measure(name, "amount")).alias(f"customer_{name}") for name in measures),
+        *(F.max(_of_measure(name, "rank")).cast("int").alias(f"{name}_rank") for name in measures),
     )
 
 
-def of_measure(measure: str, value: Column) -> Column:
-    """An aggregate that picks the value from the group's one row for the measure."""
-    return F.max(F.when(F.col("measure") == measure, value))
+def _of_measure(measure: str, column: str) -> Column:
+    return F.when(F.col("measure") == measure, F.col(column))
 
 
 def _customer_measures() -> dict[str, Column]:

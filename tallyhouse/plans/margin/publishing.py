@@ -1,5 +1,6 @@
 """Publishing the month-end report and keeping its history."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -35,22 +36,29 @@ _LAYOUT = {
 }
 
 
-def publish_report(report: DataFrame, folder: str) -> DataFrame:
+def publish_report(report: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the report for readers, as a copy named after its last month and as the current copy.
 
-    Returns the current copy as read back. An empty report is not written.
+    Returns the report, now computed, and the current copy as read back. An empty report is not
+    written.
     """
-    formatted = (
-        report.coalesce(1)
-        .sortWithinPartitions("business_date")
-        .select(*(show(F.col(source)).alias(name) for name, (source, show, _) in _LAYOUT.items()))
+    report, month = _computed_with_last_month(report)
+    formatted = _in_date_order(report).select(
+        *(show(F.col(source)).alias(name) for name, (source, show, _) in _LAYOUT.items())
     )
-    month = report.agg(month_label(F.max("business_date"))).first()[0]
     if month is None:
-        return formatted
+        return report, formatted
     labelled = formatted.toDF(*(label for _, _, label in _LAYOUT.values()))
     publish_csv(labelled, folder, [f"cleared_margin_{month}.csv", CURRENT_COPY])
-    return read_csv(report.sparkSession, f"{folder}/{CURRENT_COPY}", formatted.schema)
+    return report, read_csv(report.sparkSession, f"{folder}/{CURRENT_COPY}", formatted.schema)
+
+
+def publish_daily(report: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
+    """Write a daily report unless it is empty, and return it. `{month}` in a name is its last."""
+    report, month = _computed_with_last_month(report)
+    if month is not None:
+        publish_csv(_in_date_order(report), folder, [name.format(month=month) for name in names])
+    return report
 
 
 def import_history(store: Store, report: DataFrame) -> None:
@@ -89,3 +97,13 @@ def append_due_months(
             history = commit.replace(HISTORY, earlier.unionByName(due))
             publish_report(history, folder)
     return history
+
+
+def _computed_with_last_month(report: DataFrame) -> tuple[DataFrame, str | None]:
+    report, last = materialize_measuring(report, month=month_label(F.max("business_date")))
+    return report, last["month"]
+
+
+def _in_date_order(report: DataFrame) -> DataFrame:
+    """A report has a row or two per date, so one task can sort it."""
+    return report.coalesce(1).sortWithinPartitions(*report.columns[:2])

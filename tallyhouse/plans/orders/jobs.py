@@ -22,6 +22,13 @@ def orders_csv_staging(
     return staging.stage_orders(staging.order_files(arrivals), lines)
 
 
+def orders_refusal_reasons(
+    spark: SparkSession, data_dir: str, unpacked_dir: str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Point to the lines that a sender must correct before a refused file can be merged."""
+    return staging.refusal_reasons(orders_csv_staging(spark, data_dir, unpacked_dir, line_end))
+
+
 def orders_upsert(
     spark: SparkSession,
     data_dir: str,

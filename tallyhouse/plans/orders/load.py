@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.operators.joins import join_to_lookup
-from tallyhouse.operators.merge import compare, merge_into, not_yet_in
+from tallyhouse.operators.merge import compare, merge_into, new_files
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.orders.staging import (
     MERGED,
@@ -37,7 +37,9 @@ def load_orders(
     With `log_changes`, `merge_log` also says how many orders each file inserted and updated, at the
     price of one more shuffle.
     """
-    files = not_yet_in(store, ORDER_FILES, order_files(landing_files), ["file_id"])
+    files = new_files(store, ORDER_FILES, order_files(landing_files))
+    if files is None:
+        return
     with store.commit() as commit:
         staged = commit.replace(STAGING, stage_orders(files, lines))
         judged = commit.append(ORDER_FILES, judge_files(files, staged))

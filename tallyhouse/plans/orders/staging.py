@@ -21,7 +21,7 @@ ORDER_FIELDS = {
 }
 ORDER_VALUES = [name for name in ORDER_FIELDS if name != "order_id"]
 
-MERGED = "merged"
+MERGED, MALFORMED, DUPLICATE_KEY = "merged", "malformed", "duplicate_key"
 
 
 def order_files(landing_files: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def judge_files(files: DataFrame, staged: DataFrame) -> DataFrame:
         )
     )
     outcome = (
-        F.when(F.col("problems") > 0, "malformed")
-        .when(F.col("most_per_order") > 1, "duplicate_key")
+        F.when(F.col("problems") > 0, MALFORMED)
+        .when(F.col("most_per_order") > 1, DUPLICATE_KEY)
         .otherwise(MERGED)
     )
     return files.join(tallies, "file_id", "left").select(
@@ -86,3 +86,17 @@ def judge_files(files: DataFrame, staged: DataFrame) -> DataFrame:
         or_zero("data_lines").alias("data_lines"),
         F.when(outcome == MERGED, or_zero("null_keys")).alias("null_keys"),
     )
+
+
+def refusal_reasons(staged: DataFrame) -> DataFrame:
+    """What gets files refused: per file each kind of malformed line and each repeated order."""
+    return (
+        staged.where(F.isnotnull("problem") | F.isnotnull("order_id"))
+        .groupBy("file_id", F.coalesce("problem", F.lit(DUPLICATE_KEY)).alias("reason"), "order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+        )
+        .where(F.isnull("order_id") | (F.col("lines") > 1))
+    )

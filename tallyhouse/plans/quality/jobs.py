@@ -45,9 +45,8 @@ def product_validated_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Validate new product files, load the accepted ones, and show the mart's main columns."""
-    store, stage = Store(spark, store_dir), _stage(spark, data_dir)
-    product_load.run_rules(store, stage)
-    product_load.decide_files(store)
+    stage = _stage(spark, data_dir)
+    store = _decided(Store(spark, store_dir), stage)
     product_load.load_accepted(store, stage)
     return store.read(product_load.PRODUCT_MART).select(*_SHOWN_OF_MART)
 
@@ -56,10 +55,15 @@ def product_file_decision(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Accept or reject each new product file, without loading any."""
-    store = Store(spark, store_dir)
-    product_load.run_rules(store, _stage(spark, data_dir))
-    product_load.decide_files(store)
-    return store.read(product_load.DECISIONS)
+    return _decided(Store(spark, store_dir), _stage(spark, data_dir)).read(product_load.DECISIONS)
+
+
+def product_file_notices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Decide each new product file, and show the findings that go back to the submitters."""
+    store = _decided(Store(spark, store_dir), _stage(spark, data_dir))
+    return store.read(product_load.NOTICES).drop("insert_date")
 
 
 def product_mandatory_findings(
@@ -116,6 +120,12 @@ def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_stage")
 
 
+def _decided(store: Store, stage: DataFrame) -> Store:
+    product_load.run_rules(store, stage)
+    product_load.decide_files(store)
+    return store
+
+
 def _findings(store: Store, stage: DataFrame, rule: Rule) -> DataFrame:
     product_load.run_rules(store, stage, [rule])
     findings = store.read(product_load.RULE_AUDIT).where(F.col("rule_id") == rule.rule_id)

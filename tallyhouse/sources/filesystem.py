@@ -6,6 +6,7 @@ None of them moves table data through Python.
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +15,19 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._package = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._package.Path
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = self._hadoop_class("Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._storage.exists(self._path(path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the paths that match a glob pattern, if any does."""
+        found = self._storage.globStatus(self._path(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def full_path(self, path: str) -> str:
         """The path with its scheme, as Spark's file sources report it."""
         return self._storage.makeQualified(self._path(path)).toString().rstrip("/")
@@ -50,13 +55,20 @@ class FileSystem:
         finally:
             stream.close()
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file."""
+        self._hadoop_class("FileUtil").copy(
+            self._storage, self._path(source), self._storage, self._path(target), False, self._settings
+        )
+
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
         """Give a finished file its name in one step; fails if that is taken, unless `replace`."""
-        choices = self._package.Options.Rename
+        choices = self._hadoop_class("Options$Rename")
         options = self._gateway.new_array(choices, 1)
         options[0] = choices.OVERWRITE if replace else choices.NONE
         self._storage.mkdirs(self._path(target).getParent())
-        context = self._package.FileContext.getFileContext(self._storage.getUri(), self._settings)
+        contexts = self._hadoop_class("FileContext")
+        context = contexts.getFileContext(self._storage.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
     def make_temporary_folder(self, parent: str, label: str) -> str:
@@ -65,3 +77,6 @@ class FileSystem:
         self._storage.mkdirs(self._path(folder))
         self._storage.deleteOnExit(self._path(folder))
         return folder
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")

@@ -37,10 +37,11 @@ def publish_csv(report: DataFrame, folder: str, names: Sequence[str]) -> None:
     """
     files = FileSystem(report.sparkSession, folder)
     drafts = files.make_temporary_folder(folder, "_draft")
+    write_csv(report.coalesce(1), f"{drafts}/written")
+    (part,) = files.names(f"{drafts}/written")
     for name in names:
-        write_csv(report.coalesce(1), f"{drafts}/{name}")
-        (part,) = files.names(f"{drafts}/{name}")
-        files.rename(f"{drafts}/{name}/{part}", f"{folder}/{name}", replace=True)
+        files.copy(f"{drafts}/written/{part}", f"{drafts}/{name}")
+        files.rename(f"{drafts}/{name}", f"{folder}/{name}", replace=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -5,7 +5,7 @@ step. So every write goes to a new folder, and a commit ends by adding one small
 which folders make up each table. Readers follow the newest manifest; a job that stops earlier has
 changed nothing they can see. Stored files are never altered or removed.
 
-    <root>/<table>/commit=<id>/...      Parquet, written by Spark
+    <root>/<table>/store_commit=<id>/...      Parquet, written by Spark
     <root>/manifests/<number>.json
 """
 
@@ -20,7 +20,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql_text import identifier
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import empty_table
@@ -29,6 +28,8 @@ from tallyhouse.sources.tables import empty_table
 # keeps read plans small however long a stream runs.
 MAX_PENDING_DELETIONS = 32
 
+_FOLDER_COLUMN = "store_commit"
+
 
 @dataclass
 class _Table:
@@ -57,14 +58,16 @@ class Store:
         self.spark = spark
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        newest = self._files.last_name(f"{self.root}/manifests/[0-9]*.json")
+        self._commits = int(newest.removesuffix(".json")) if newest else 0
 
     def has(self, name: str) -> bool:
         """Whether the table has been committed."""
-        return name in self._newest_manifest()[1].tables
+        return name in self._newest_manifest().tables
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last committed. With a `schema`, an absent table reads as empty."""
-        table = self._newest_manifest()[1].tables.get(name)
+        table = self._newest_manifest().tables.get(name)
         if table is not None:
             return _scan(self.spark, f"{self.root}/{name}", table)
         if schema is None:
@@ -74,21 +77,31 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes, and make all of them visible if the block ends without an error."""
-        number, manifest = self._newest_manifest()
-        before = asdict(manifest)
+        manifest = self._newest_manifest()
+        before, number = asdict(manifest), self._commits + 1
         yield Commit(self, manifest)
         if asdict(manifest) != before:
             draft = f"{self.root}/manifests/_{uuid4().hex}"
             self._files.write_text(draft, json.dumps(asdict(manifest)))
-            self._files.rename(draft, f"{self.root}/manifests/{number + 1:012d}.json")
-
-    def _newest_manifest(self) -> tuple[int, _Manifest]:
-        names = self._files.names(f"{self.root}/manifests")
-        if not names:
-            return 0, _Manifest()
-        stored = json.loads(self._files.read_text(f"{self.root}/manifests/{names[-1]}"))
+            self._files.rename(draft, self._manifest_path(number))
+
+    def unused_folders(self, name: str) -> list[str]:
+        """The table's replaced and uncommitted folders, which may go while no job uses the store."""
+        used = self._newest_manifest().tables[name].folders
+        location = f"{self.root}/{name}"
+        return [f"{location}/{each}" for each in self._files.names(location) if each not in used]
+
+    def _newest_manifest(self) -> _Manifest:
+        while self._files.exists(self._manifest_path(self._commits + 1)):
+            self._commits += 1
+        if not self._commits:
+            return _Manifest()
+        stored = json.loads(self._files.read_text(self._manifest_path(self._commits)))
         tables = {name: _Table(**entry) for name, entry in stored["tables"].items()}
-        return int(names[-1].removesuffix(".json")), _Manifest(tables, stored["batches"])
+        return _Manifest(tables, stored["batches"])
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/manifests/{number:012d}.json"
 
 
 class Commit:
@@ -112,15 +125,12 @@ class Commit:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table and return them as read back.
 
-        The first write creates the table and fixes its columns and partitioning.
+        The first write fixes the partition columns, which come last. Later ones may add or leave
+        out other columns, which then read as null where they are absent, but not change a type.
         """
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(partition_by)))
-        stored = StructType.fromJson(table.schema)
-        if _column_types(stored) != _column_types(rows.schema):
-            raise ValueError(
-                f"Table {name!r} holds {stored.simpleString()}, not {rows.schema.simpleString()}."
-            )
-        location, folder = f"{self.store.root}/{name}", f"commit=c{uuid4().hex}"
+        table.schema = _widened(StructType.fromJson(table.schema), rows.schema).jsonValue()
+        location, folder = f"{self.store.root}/{name}", f"{_FOLDER_COLUMN}=c{uuid4().hex}"
         rows.write.partitionBy(table.partition_by).parquet(f"{location}/{folder}")
         table.folders[folder] = []
         added = _Table(table.schema, table.partition_by, {folder: []})
@@ -161,10 +171,14 @@ def _scan(spark: SparkSession, location: str, table: _Table) -> DataFrame:
     if not alike:
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", location)
-    columns = [identifier(name) for name in schema.names]
     scans = (reader.parquet(*folders).where(kept) for kept, folders in alike.items())
-    return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+    return reduce(DataFrame.unionByName, (scan.drop(_FOLDER_COLUMN) for scan in scans))
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _widened(stored: StructType, offered: StructType) -> StructType:
+    columns = {column.name: column for column in stored}
+    for column in offered:
+        stored_type = columns.setdefault(column.name, column).dataType.simpleString()
+        if column.dataType.simpleString() != stored_type:
+            raise ValueError(f"The column {column.simpleString()} is stored as {stored_type}.")
+    return StructType(list(columns.values()))

@@ -38,7 +38,8 @@ def stream_filing_mart(
 ) -> DataFrame:
     """Load filings into the mart as they arrive, and show its main fields."""
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
-    store = _stream_filings(arrivals, data_dir, store_dir, steps.MART_LOAD)
+    load_steps = steps.FULL_LOAD if store_dir else steps.MART_LOAD
+    store = _stream_filings(arrivals, data_dir, store_dir, load_steps)
     return read_mart(store).select(*_SHOWN_OF_MART)
 
 
@@ -147,7 +148,9 @@ def stream_job_latest_run(
 def _inbox(
     spark: SparkSession, data_dir: str, table: str, folder: str | None, files_per_batch: int | None
 ) -> DataFrame:
-    return read_inbox(spark, folder or table_path(data_dir, table), table, files_per_batch)
+    # As a glob pattern, the table's path may name a single file as well as a folder.
+    own_path = table_path(data_dir, "{" + table + "}")
+    return read_inbox(spark, folder or own_path, table, files_per_batch)
 
 
 def _stream_filings(

@@ -8,8 +8,8 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING
 from tallyhouse.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,16 @@ def small_dir(samples) -> str:
     return str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

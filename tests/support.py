@@ -1,8 +1,10 @@
 """Building small input tables, and comparing results with plain SQL."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -68,6 +70,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def csv_records(path: Path) -> list[list[str]]:
     """The header and rows of a CSV file or of a folder of CSV parts."""
     records = []
