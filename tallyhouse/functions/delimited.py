@@ -9,21 +9,34 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import literal
+
 # Possessive loops keep the matcher from backtracking or recursing on very long fields.
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """An array of the line's fields; an empty field is the empty text.
+def fields_sql(line: str, separator: str) -> str:
+    """SQL for an array of the line's fields; an empty field is the empty text.
 
     A field wrapped in double quotes may hold separators and doubled quotes. Any other quote is an
     ordinary character. An empty line has one field.
     """
     mark = re.escape(separator)
-    pieces = F.regexp_extract_all(
-        F.concat(line, F.lit(separator)), F.lit(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
-    )
-    return F.when(line.contains('"'), F.transform(pieces, _unquote)).otherwise(F.split(line, mark))
+    next_field = literal(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
+    return rf"""
+        if(contains({line}, '"'),
+           transform(
+               regexp_extract_all({line} || {literal(separator)}, {next_field}),
+               piece -> if(startswith(piece, '"') AND piece RLIKE r'\A{_QUOTED_FIELD}\z',
+                           replace(substr(piece, 2, length(piece) - 2), '""', '"'),
+                           piece)),
+           split({line}, {literal(mark)}))
+    """
+
+
+def split_fields(line: str, separator: str) -> Column:
+    """The fields of the named column, as `fields_sql` reads them."""
+    return F.expr(fields_sql(line, separator))
 
 
 def csv_line(cells: Column) -> Column:
@@ -31,12 +44,6 @@ def csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, _quote), ",", "")
 
 
-def _unquote(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _quote(cell: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)

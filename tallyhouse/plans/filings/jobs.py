@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.filings import archive, load, monitoring, names, steps
 from tallyhouse.plans.filings.load import Slices
 from tallyhouse.plans.filings.screening import screen_filings
-from tallyhouse.sources.files import read_unpacked_lines
+from tallyhouse.sources.files import read_deliveries
 from tallyhouse.sources.reports import report_folder
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
+LINES = "filing_lines"
 RECONCILIATION = "reconciliation"
 
 _LINE = ["file_id", "line_no", *names.SLICE]
@@ -148,31 +149,27 @@ def filing_archive_by_filer(
 ) -> DataFrame:
     """Archive new filings by filer, and list what the archive holds."""
     store = Store(spark, store_dir)
-    archive.archive_filings(store, *_arrivals_and_lines(spark, data_dir))
+    archive.archive_filings(store, *read_deliveries(spark, data_dir, LINES))
     return archive.archive_contents(store)
 
 
 def filing_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the business days for which a filing is missing, unusable or late."""
-    return monitoring.missing_deliveries(screen_filings(*_arrivals_and_lines(spark, data_dir)))
+    return monitoring.missing_deliveries(screen_filings(*read_deliveries(spark, data_dir, LINES)))
 
 
 def filing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each asset class fills, and where loading cuts text short."""
-    arrivals, lines = _arrivals_and_lines(spark, data_dir)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES)
     return monitoring.field_profile(screen_filings(arrivals, lines), lines)
 
 
 def filing_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each re-sent filing changed against the one before it."""
-    arrivals, lines = _arrivals_and_lines(spark, data_dir)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES)
     return monitoring.redelivery_diff(screen_filings(arrivals, lines), lines)
 
 
-def _arrivals_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "filing_lines")
-
-
 def _loaded(
     spark: SparkSession,
     data_dir: str,
@@ -182,9 +179,7 @@ def _loaded(
     line_end: str | None = None,
 ) -> Store:
     store = Store(spark, store_dir)
-    arrivals, lines = _arrivals_and_lines(spark, data_dir)
-    if unpacked_dir:
-        lines = read_unpacked_lines(spark, unpacked_dir, line_end)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
     load.load_filings(store, arrivals, lines, steps.FULL_LOAD if store_dir else trial_steps)
     return store
 
@@ -194,7 +189,7 @@ def _after_step(spark: SparkSession, data_dir: str, store_dir: str | None, step:
     if store_dir:
         return _loaded(spark, data_dir, store_dir, [step])
     store = Store(spark)
-    arrivals, lines = _arrivals_and_lines(spark, data_dir)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES)
     with store.commit() as commit:
         step(steps.Batch(screen_filings(arrivals, lines), lines), commit)
     return store

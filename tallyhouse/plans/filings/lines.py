@@ -3,20 +3,23 @@
 Nothing here shuffles: lines are worked on in the task that reads them, so one huge filing is spread
 over as many tasks as its size calls for. `filings` always needs `file_id` and `layout`; its other
 columns are carried over to the lines.
+
+Lines are checked inside a lambda. That splits each only once, and keeps the checks out of the
+generated code, which would otherwise grow too long for the JVM to compile.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import split_fields
+from tallyhouse.functions.delimited import fields_sql
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.operators.joins import join_to_lookup
-from tallyhouse.operators.reshape import with_computed_once
 from tallyhouse.plans.filings.layout import Field, FilingFormat
 
-SEPARATOR = "|"
+FIELDS_OF_LINE = fields_sql("line_text", "|")
 
 # The fields that identify a swap, in the order in which they enter its record key.
 RECORD_KEY_FIELDS = ("usi", "exects", "expdt", "cp1", "cp2", "uti")
@@ -24,33 +27,31 @@ RECORD_KEY_FIELDS = ("usi", "exects", "expdt", "cp1", "cp2", "uti")
 
 def data_lines(filings: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines after the header of these filings."""
-    return join_to_lookup(lines.where(F.col("line_no") > 1), filings, "file_id")
-
-
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array `fields`."""
-    return with_computed_once(lines, "fields", split_fields(F.col("line_text"), SEPARATOR))
+    return join_to_lookup(lines.where("line_no > 1"), filings, "file_id")
 
 
 def good_lines(filings: DataFrame, lines: DataFrame, form: FilingFormat) -> DataFrame:
     """The `fields` of each line that has its layout's number of them, all fitting their types."""
-    return with_fields(data_lines(filings, lines)).where(_is_good(form)).drop("line_text")
+    if_good = f"explode(filter(array({FIELDS_OF_LINE}), fields -> {_is_good(form)})) AS fields"
+    return data_lines(filings, lines).selectExpr("* EXCEPT (line_text)", if_good)
 
 
 def bad_lines(filings: DataFrame, lines: DataFrame, form: FilingFormat) -> DataFrame:
     """The other data lines, unchanged, with their `field_count`."""
-    bad = with_fields(data_lines(filings, lines)).where(~_is_good(form))
-    return bad.withColumn("field_count", F.size("fields")).drop("fields")
+    return (
+        data_lines(filings, lines)
+        .where(f"NOT exists(array({FIELDS_OF_LINE}), fields -> {_is_good(form)})")
+        .selectExpr("*", f"size({FIELDS_OF_LINE}) AS field_count")
+    )
 
 
 def staged_rows(
     filings: DataFrame, lines: DataFrame, form: FilingFormat, names: Iterable[str] | None = None
 ) -> DataFrame:
     """The good lines with their `record_key` and one text column per field, cut to its limit."""
-    good = good_lines(filings, lines, form)
     key_parts = (f"trim({_raw(field)})" for field in form.named(RECORD_KEY_FIELDS))
-    return good.selectExpr(
-        *(name for name in good.columns if name != "fields"),
+    return good_lines(filings, lines, form).selectExpr(
+        "* EXCEPT (fields)",
         *(f"{_staged(field, form)} AS {field.name}" for field in form.named(names)),
         f"md5(upper(concat_ws('', {', '.join(key_parts)}))) AS record_key",
     )
@@ -69,18 +70,18 @@ def typed_rows(staged: DataFrame, form: FilingFormat) -> DataFrame:
 
 def line_errors(bad: DataFrame, form: FilingFormat) -> DataFrame:
     """Why each bad line failed: one row for a wrong field count, else one per unfit field."""
-    checks = (
-        f"if({field.type.misfit_sql(_raw(field))}, named_struct('column_name', '{field.name}', "
-        f"'column_type', '{field.type.name}', 'raw_value', {_raw(field)}), NULL)"
-        for field in form.typed_fields
-    )
-    misfits = F.expr(f"if(field_count = layout, array_compact(array({', '.join(checks)})), NULL)")
+    unfit = f"inline_outer(if(field_count = layout, {_unfit_fields(form)}, NULL))"
     reason = (
         F.when(F.col("field_count") < F.col("layout"), "too_few_fields")
         .when(F.col("field_count") > F.col("layout"), "too_many_fields")
         .otherwise("invalid_value")
     )
-    return with_fields(bad).select(*bad.columns, F.inline_outer(misfits), reason.alias("reason"))
+    return (
+        bad.selectExpr("*", f"{FIELDS_OF_LINE} AS fields")
+        .selectExpr("*", unfit)
+        .withColumns({"raw_value": F.get("fields", "place"), "reason": reason})
+        .drop("fields", "place")
+    )
 
 
 def _raw(field: Field) -> str:
@@ -95,6 +96,20 @@ def _staged(field: Field, form: FilingFormat) -> str:
     return f"if({is_null}, NULL, {text})"
 
 
-def _is_good(form: FilingFormat) -> Column:
-    misfits = " OR ".join(field.type.misfit_sql(_raw(field)) for field in form.typed_fields)
-    return F.expr(f"if(size(fields) = layout, NOT ({misfits}), false)")
+def _is_good(form: FilingFormat) -> str:
+    return f"size(fields) = layout AND size({_unfit_fields(form)}) = 0"
+
+
+def _unfit_fields(form: FilingFormat) -> str:
+    """SQL for the `place`, `column_name` and `column_type` of the `fields` that do not fit."""
+    of_type = defaultdict(list)
+    for field in form.typed_fields:
+        of_type[field.type].append(
+            f"struct({field.position - 1} AS place, '{field.name}' AS column_name, "
+            f"'{field.type.name}' AS column_type)"
+        )
+    unfit = (
+        f"filter(array({', '.join(typed)}), typed -> {kind.misfit_sql('get(fields, typed.place)')})"
+        for kind, typed in of_type.items()
+    )
+    return f"concat({', '.join(unfit)})"

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
-from tallyhouse.functions.delimited import split_fields
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.filings.lines import SEPARATOR, bad_lines, staged_rows, typed_rows
+from tallyhouse.plans.filings.lines import FIELDS_OF_LINE, bad_lines, staged_rows, typed_rows
 from tallyhouse.plans.filings.names import SLICE, named_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
 from tallyhouse.sources.files import ARRIVAL_ORDER
@@ -76,9 +75,7 @@ def _screen_names_and_headers(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings
 ) -> DataFrame:
     named = named_filings(landing_files, settings)
-    header_width = F.when(
-        F.col("line_no") == 1, F.size(split_fields(F.col("line_text"), SEPARATOR))
-    )
+    header_width = F.expr(f"if(line_no = 1, size({FIELDS_OF_LINE}), NULL)")
     shapes = (
         join_to_lookup(lines, named.select("file_id"), "file_id")
         .groupBy("file_id")

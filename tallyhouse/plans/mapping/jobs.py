@@ -75,7 +75,8 @@ def mapping_source_check(
     plan = control.declared_plan(_control(spark, data_dir), table_name)
     write_csv(plan.problem_table(spark), f"{report_folder(spark, output_dir)}/mapping_problems")
     files, lines = _files_and_lines(spark, data_dir, table_name, source_dir, source_format)
-    return records.inspect_files(files, lines, plan.source_columns).drop("width", "positions")
+    inspected = records.inspect_files(files, lines, plan.source_columns)
+    return inspected.drop("object_key", "width", "positions")
 
 
 def mapping_history_update(

@@ -53,6 +53,7 @@ def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame
     )
     outcomes = inspected.join(counts, "file_id", "left").select(
         "file_id",
+        "object_key",
         F.when(F.col("can_load"), "loaded").otherwise("refused").alias("outcome"),
         or_zero("loaded").alias("loaded_records"),
         or_zero("rejected").alias("rejected_records"),

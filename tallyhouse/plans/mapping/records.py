@@ -1,6 +1,6 @@
 """Reading source files by column name, whatever their format and column order.
 
-`files` has a `file_id` and a `file_format`. A `csv` file names its columns in line 1. In a `json`
+`files` are arrivals with a `file_format`. A `csv` file names its columns in line 1. In a `json`
 file every line is an object of text or null members, and the file's columns are all their names.
 """
 
@@ -39,7 +39,7 @@ def read_source(spark: SparkSession, folder: str, file_format: str) -> tuple[Dat
     """
     if file_format not in (CSV, JSON, PARQUET):
         raise ValueError(f"The format {file_format!r} is not one of csv, json and parquet.")
-    files = list_files(spark, folder, folder).withColumn(
+    files = list_files(spark, folder).withColumn(
         "file_format", F.lit(CSV if file_format == CSV else JSON)
     )
     if file_format != PARQUET:
@@ -78,6 +78,7 @@ def inspect_files(files: DataFrame, lines: DataFrame, needed: Sequence[str]) ->
     missing = F.array_compact(F.array(*absent).cast("array<string>"))
     return files.join(found, "file_id", "left").select(
         "file_id",
+        "object_key",
         "file_format",
         missing.alias("missing_columns"),
         F.coalesce("unused", F.array()).alias("unused_columns"),
@@ -114,7 +115,7 @@ def read_records(inspected: DataFrame, lines: DataFrame, needed: Sequence[str])
 
 
 def _fields() -> Column:
-    return split_fields(F.col("line_text"), ",")
+    return split_fields("line_text", ",")
 
 
 def _members() -> Column:

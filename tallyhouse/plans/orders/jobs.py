@@ -9,16 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.orders import load, saved_queries, staging
-from tallyhouse.sources.files import read_unpacked_lines
+from tallyhouse.sources.files import read_deliveries
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import read_table, read_table_as_found
+from tallyhouse.sources.tables import read_table_as_found
+
+LINES = "feed_lines"
 
 
 def orders_csv_staging(
     spark: SparkSession, data_dir: str, unpacked_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read all order files into typed rows, marking the lines that do not fit."""
-    arrivals, lines = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
     return staging.stage_orders(staging.order_files(arrivals), lines)
 
 
@@ -38,7 +40,7 @@ def orders_upsert(
 ) -> DataFrame:
     """Merge new order files into the orders table, and show it."""
     store = Store(spark, store_dir)
-    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
+    sources = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
     load.load_orders(store, *sources, log_changes=store_dir is not None)
     return store.read(load.ORDERS).select(*staging.ORDER_FIELDS)
 
@@ -52,7 +54,7 @@ def orders_merge_log(
 ) -> DataFrame:
     """Merge new order files, and show what each file did to the table."""
     store = Store(spark, store_dir)
-    load.load_orders(store, *_arrivals_and_lines(spark, data_dir, unpacked_dir, line_end))
+    load.load_orders(store, *read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end))
     return store.read(load.MERGE_LOG)
 
 
@@ -65,7 +67,7 @@ def orders_load_compare(
 ) -> DataFrame:
     """Merge new order files, and show the orders that refused files left missing or stale."""
     store = Store(spark, store_dir)
-    sources = _arrivals_and_lines(spark, data_dir, unpacked_dir, line_end)
+    sources = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
     load.load_orders(store, *sources, log_changes=store_dir is not None)
     return load.compare_with_sources(store, *sources)
 
@@ -84,12 +86,3 @@ def saved_query_run(
     for table in tables:
         read_table_as_found(spark, data_dir, table).createOrReplaceTempView(table)
     return saved_queries.run_saved_query(store, query_name).rows_or_raise()
-
-
-def _arrivals_and_lines(
-    spark: SparkSession, data_dir: str, unpacked_dir: str | None, line_end: str | None
-) -> tuple[DataFrame, DataFrame]:
-    arrivals = read_table(spark, data_dir, "landing_files")
-    if unpacked_dir:
-        return arrivals, read_unpacked_lines(spark, unpacked_dir, line_end)
-    return arrivals, read_table(spark, data_dir, "feed_lines")

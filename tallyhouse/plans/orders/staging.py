@@ -42,7 +42,7 @@ def stage_orders(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     problem = f"CASE WHEN size(fields) <> {len(ORDER_FIELDS)} THEN 'field_count' {misfits} END"
     return (
-        with_computed_once(data, "fields", split_fields(F.col("line_text"), ","))
+        with_computed_once(data, "fields", split_fields("line_text", ","))
         .withColumn("problem", F.expr(problem))
         .selectExpr(
             "file_id",

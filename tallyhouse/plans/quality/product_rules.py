@@ -67,13 +67,14 @@ class Rule:
     failures: Mapping[str, str]
 
     def is_broken(self) -> Column:
-        """Whether any column of the row fails; null counts as passing."""
-        return F.expr(" OR ".join(f"({fails})" for fails in self.failures.values()))
+        """Whether any column of the row fails."""
+        return self.failing_columns().isNotNull()
 
     def failing_columns(self) -> Column:
         """The row's failing columns, comma-separated in the rule's order; null if it passes."""
         names = (f"if({fails}, {literal(name)}, NULL)" for name, fails in self.failures.items())
-        return F.expr(f"nullif(concat_ws(',', {', '.join(names)}), '')")
+        # With `concat_ws`, all tests would become one generated method, too long to be compiled.
+        return F.expr(f"nullif(array_join(array_compact(array({', '.join(names)})), ','), '')")
 
 
 def missing_values(columns: Iterable[str]) -> dict[str, str]:

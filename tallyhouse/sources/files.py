@@ -1,17 +1,19 @@
 """Delivered files: listing them and reading their lines with line numbers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import empty_to_null
+from tallyhouse.functions.paths import base_name
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import read_table
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
+# The name of an unpacked delivery: its file id, and for a part the number of its first line.
+_UNPACKED_NAME = r"\A(-?[0-9]+)(?:_([0-9]+))?(?:[.]|\z)"
+
 
 def arrivals_under(landing_files: DataFrame, prefix: str) -> DataFrame:
     """The arrived files whose key starts with the prefix, without folder markers."""
@@ -19,46 +21,55 @@ def arrivals_under(landing_files: DataFrame, prefix: str) -> DataFrame:
     return landing_files.where(key.startswith(prefix) & ~key.endswith("/"))
 
 
-def list_files(spark: SparkSession, folder: str, bucket_name: str, pattern: str = "*") -> DataFrame:
+def read_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    lines_table: str,
+    unpacked_dir: str | None = None,
+    line_end: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """`landing_files`, and their lines from the files in `unpacked_dir` or else from the table."""
+    arrivals = read_table(spark, data_dir, "landing_files")
+    if unpacked_dir:
+        return arrivals, read_unpacked_lines(spark, unpacked_dir, line_end)
+    return arrivals, read_table(spark, data_dir, lines_table)
+
+
+def read_unpacked_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The lines of plain or gzip files that are named after their file id, like `17.gz`.
+
+    A gzip file is read by a single task, so a large delivery should be unpacked in parts that also
+    name their first line, like `17_50001.gz`. By default `\\n`, `\\r\\n` and `\\r` end a line.
+    """
+    file_id, first_line = (
+        F.regexp_extract(base_name("_metadata.file_path"), _UNPACKED_NAME, group).try_cast("bigint")
+        for group in (1, 2)
+    )
+    text = spark.read.text(folder, recursiveFileLookup=True, lineSep=line_end)
+    _, lines = _number_lines(spark, text, file_id, F.coalesce(first_line, F.lit(1)))
+    return lines
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The non-empty files at any depth under a folder, as rows of `landing_files`.
 
     Keys are relative to the folder. A file that is written again gets a new id. No content is read.
     """
-    root = FileSystem(spark, folder).full_path(folder)
-    found = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    modified = F.col("modificationTime")
-    return found.load(folder).select(
-        file_id_of_source().alias("file_id"),
-        F.lit(bucket_name).alias("bucket_name"),
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz")).alias("arrived_at"),
-    )
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _as_arrivals(reader.load(folder), folder)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the plain or compressed text files under a folder, with `list_files`' ids."""
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _number_lines(text, file_id_of_source(), F.lit(1))
+    _, lines = _number_lines(spark, text, file_id_of_source(), F.lit(1))
+    return lines
 
 
-def read_unpacked_lines(
-    spark: SparkSession, folders: str | Sequence[str], line_end: str | None = None
-) -> DataFrame:
-    """The lines of deliveries that were unpacked into `file_id=<id>/` folders.
-
-    A gzip file is read by a single task, so a large delivery should be unpacked in parts, each in
-    a folder `file_id=<id>/first_line=<number>/`. By default `\\n`, `\\r\\n` and `\\r` end a line.
-    """
-
-    def from_path(name: str) -> Column:
-        number = F.regexp_extract("_metadata.file_path", f".*/{name}=(-?[0-9]+)/", 1)
-        return empty_to_null(number).cast("bigint")
-
-    text = spark.read.text(folders, recursiveFileLookup=True, lineSep=line_end)
-    return _number_lines(text, from_path("file_id"), F.coalesce(from_path("first_line"), F.lit(1)))
+def as_deliveries(spark: SparkSession, text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Whole files as Spark's text source read them from a folder, as arrivals and their lines."""
+    files, lines = _number_lines(spark, text, file_id_of_source(), F.lit(1))
+    return _as_arrivals(files, folder), lines
 
 
 def file_id_of_source() -> Column:
@@ -66,33 +77,42 @@ def file_id_of_source() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
 
 
-def _number_lines(text: DataFrame, file_id: Column, first_line: Column) -> DataFrame:
-    """Number lines within their files, without shuffling the text.
+def _as_arrivals(files: DataFrame, folder: str) -> DataFrame:
+    root = FileSystem(files.sparkSession, folder).full_path(folder)
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    return files.select(
+        file_id_of_source().alias("file_id"),
+        F.lit(root).alias("bucket_name"),
+        F.substr(path, F.lit(len(root) + 2)).alias("object_key"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ'1970'")).alias("arrived_at"),
+    )
+
+
+def _number_lines(
+    spark: SparkSession, text: DataFrame, file_id: Column, first_line: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Each file's `_metadata`, and the lines numbered within their files without a shuffle.
 
     A task reads its block of a file in order, so row ids rise by one within a block. Storing the
     lines fixes those ids, and turns unsplittable gzip into Parquet that any number of tasks can
     share. A line's number is then its id plus an offset that is the same for its whole block.
     """
-    origin = F.struct(
-        "_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_block_start"
-    )
-    lines = materialize(
-        text.select(
-            origin.alias("_metadata"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("_metadata").agg(
-        F.min("row_id").alias("first_id"), F.count("*").alias("lines")
-    )
-    in_file = Window.partitionBy("_metadata.file_path").orderBy("_metadata.file_block_start")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines = materialize(text.select("_metadata.*", row_id, F.col("value").alias("line_text")), spark)
+    block = ["file_path", "file_block_start"]
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    offsets = blocks.select(
-        "_metadata",
-        file_id.alias("file_id"),
-        (first_line + lines_before - F.col("first_id")).alias("offset"),
+    blocks = materialize(
+        lines.groupBy(*block, "file_size", "file_modification_time")
+        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        .withColumn("_metadata", F.struct("file_path", "file_size", "file_modification_time"))
+        .withColumns({"file_id": file_id, "offset": first_line + lines_before - F.col("first_id")})
     )
-    return lines.join(broadcast_if_small(materialize(offsets)), "_metadata").select(
-        "file_id", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text"
+    offsets = broadcast_if_small(blocks.select(*block, "file_id", "offset"))
+    numbered = lines.join(offsets, block).selectExpr(
+        "file_id", "row_id + offset AS line_no", "line_text"
     )
+    return blocks.where("file_block_start = 0"), numbered

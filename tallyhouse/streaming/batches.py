@@ -3,46 +3,60 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
+Load = Callable[[DataFrame, int], None]
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream of an input table's rows."""
-    reader = spark.readStream.schema(INPUT_TABLES[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive under a folder, as a stream of an input table's rows."""
+    return _file_reader(spark, files_per_batch).schema(INPUT_TABLES[table]).parquet(folder)
+
+
+def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """The plain or gzip text files that arrive under a folder; a batch holds whole files."""
+    return _file_reader(spark, files_per_batch).text(folder).select("_metadata", "value")
 
 
 def start_stream(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    load: Callable[[DataFrame, int], None],
-    interval: str | None = None,
+    store: Store, name: str, rows: DataFrame, load: Load, interval: str | None = None
 ) -> StreamingQuery:
     """Call `load` with the new or changed rows of each batch, and the batch's number.
 
-    Without an `interval` such as `5 minutes`, the query stops once it has caught up. Its checkpoint
-    lies in the store, so the two are kept and lost together. After a restart the last batch may come
-    again, so loading it twice must do no harm.
+    Loads read a batch several times, so it is stored first. Otherwise this is `for_each_batch`.
     """
 
-    def load_batch(batch: DataFrame, number: int) -> None:
-        # Loads read a batch several times, and need the adaptive execution of the store's session.
+    def load_stored(batch: DataFrame, number: int) -> None:
         load(materialize(batch, store.spark), number)
 
+    return for_each_batch(store, name, rows, load_stored, interval)
+
+
+def for_each_batch(
+    store: Store, name: str, rows: DataFrame, load: Load, interval: str | None = None
+) -> StreamingQuery:
+    """Start a query. Without an `interval` such as `5 minutes`, it stops once it has caught up.
+
+    Its checkpoint lies in the store, so the two are kept and lost together. After a restart the
+    last batch may come again, so loading it twice must do no harm.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(load_batch)
+        .foreachBatch(load)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # Spark would otherwise pass over files that are a week older than the newest that it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -17,8 +17,9 @@ from tallyhouse.plans.mapping.control import LoadPlan
 from tallyhouse.plans.mapping.load import load_mapped
 from tallyhouse.plans.mapping.records import source_files
 from tallyhouse.plans.orders.load import load_orders
+from tallyhouse.sources.files import as_deliveries
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import start_stream
+from tallyhouse.streaming.batches import for_each_batch, read_text_inbox, start_stream
 
 Lines = Callable[[], DataFrame]
 
@@ -63,3 +64,29 @@ def stream_mapped_files(
         load_mapped(store, plan, source_files(batch, plan.table_name), lines())
 
     return start_stream(store, plan.table_name, arrivals, load, interval)
+
+
+def stream_folder(
+    store: Store,
+    folder: str,
+    plans: Sequence[LoadPlan] = (),
+    settings: FilingSettings = DEFAULTS,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load the plain or gzip files that land under a folder, with no table of arrivals in between.
+
+    A file's subfolder picks its load: filings, orders, or the table of one of the plans. It counts
+    as arrived when it was last modified. Spark reads a path only once, so a delivery that is sent
+    again must come under a new path.
+    """
+
+    def load(text: DataFrame, _: int) -> None:
+        arrivals, lines = as_deliveries(store.spark, text, folder)
+        load_filings(store, arrivals, lines, FULL_LOAD, settings)
+        load_orders(store, arrivals, lines)
+        for plan in plans:
+            load_mapped(store, plan, source_files(arrivals, plan.table_name), lines)
+
+    files = read_text_inbox(store.spark, folder, files_per_batch)
+    return for_each_batch(store, "landing_folder", files, load, interval)

@@ -1,22 +1,22 @@
 """Entry points of the streaming jobs.
 
-Each works through the Parquet files that have arrived in `inbox_dir` since its last run on the same
-`store_dir`, stops, and shows the table that it keeps. The inbox is by default the streamed table's
-own folder in `data_dir`.
+Each works through the files that have arrived in `inbox_dir` since its last run on the same
+`store_dir`, stops, and shows the table that it keeps. Unless a job says otherwise, the inbox holds
+Parquet rows of an input table, and is by default that table's own folder in `data_dir`.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.filings import steps
-from tallyhouse.plans.filings.load import read_intake_log, read_mart
+from tallyhouse.plans.filings.load import REGISTER, read_intake_log, read_mart
 from tallyhouse.plans.filings.names import SLICE
 from tallyhouse.plans.mapping.control import declared_plan
 from tallyhouse.plans.mapping.load import files_table
 from tallyhouse.plans.mapping.targets import CUSTOMERS
-from tallyhouse.plans.orders.load import ORDERS
+from tallyhouse.plans.orders.load import ORDER_FILES, ORDERS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming import archive, file_loads, summaries
@@ -29,6 +29,32 @@ _SHOWN_OF_ARCHIVE = """
 """.split()
 
 
+def stream_landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    inbox_dir: str | None = None,
+    store_dir: str | None = None,
+    files_per_batch: int | None = None,
+    mapped_tables: Sequence[str] = (),
+) -> DataFrame:
+    """Load the delivered files themselves as they land, and show what became of each.
+
+    The inbox, by default `landing` in `data_dir`, holds plain or gzip text under `filings`, `orders`
+    and the name of each declared table in `mapped_tables`.
+    """
+    store = Store(spark, store_dir)
+    plans = [
+        declared_plan(read_table(spark, data_dir, "column_mappings"), name) for name in mapped_tables
+    ]
+    folder = inbox_dir or f"{data_dir}/landing"
+    file_loads.stream_folder(store, folder, plans, files_per_batch=files_per_batch).awaitTermination()
+    registers = [
+        store.read(REGISTER).selectExpr("*", "coalesce(fault, 'loadable') AS outcome"),
+        *map(store.read, [ORDER_FILES, *map(files_table, mapped_tables)]),
+    ]
+    return reduce(DataFrame.union, (each.select("file_id", "object_key", "outcome") for each in registers))
+
+
 def stream_filing_mart(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +111,7 @@ def stream_mapped_load(
     lines = partial(read_table, spark, data_dir, "feed_lines")
     plan = declared_plan(read_table(spark, data_dir, "column_mappings"), table_name)
     file_loads.stream_mapped_files(store, arrivals, lines, plan).awaitTermination()
-    return store.read(files_table(table_name)).drop("missing_columns")
+    return store.read(files_table(table_name)).drop("object_key", "missing_columns")
 
 
 def stream_product_decisions(

@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results with plain SQL."""
 
 import csv
+import gzip
 import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -40,6 +41,12 @@ def write_rows(path: Path, table: str, rows: Rows) -> None:
     pyarrow.parquet.write_table(_as_arrow(table, rows), path)
 
 
+def write_text_file(path: Path, text: str) -> None:
+    """Write a text file, compressed if its name ends in `.gz`."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -31,7 +31,7 @@ def test_a_gzip_filing_is_typed_cut_and_keyed(spark, store, tmp_path):
         uti=" u" * 30, cp1='"a|""b"""', exects="2024-01-02 03:04:05", valuamt="-1.50", dsbgrp="g"
     )
     files.filing("IR_A_20241125", line, "too|short")
-    unpacked = tmp_path / "unpacked/file_id=1/SDROS_IR_A_20241125.gz"
+    unpacked = tmp_path / "unpacked/1.gz"
     unpacked.parent.mkdir(parents=True)
     unpacked.write_bytes(gzip.compress("\n".join(row[2] for row in files.lines).encode()))
     data = write_tables(tmp_path / "data", landing_files=files.arrivals)

@@ -35,7 +35,7 @@ def test_split_fields_reads_what_a_csv_writer_wrote(spark, records, separator, q
         csv.writer(line, delimiter=separator, quoting=quoting).writerow(record)
         return line.getvalue().removesuffix("\r\n")
 
-    fields = split_fields(F.col("value"), separator)
+    fields = split_fields("value", separator)
     assert evaluate(spark, "string", map(written, records), fields) == records
 
 
@@ -49,7 +49,7 @@ def test_a_csv_reader_reads_what_csv_line_wrote(spark, records):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     field = 'a"|' * 300_000
     line = 'x|"' + field.replace('"', '""') + '"|'
-    assert evaluate(spark, "string", [line], split_fields(F.col("value"), "|")) == [["x", field, ""]]
+    assert evaluate(spark, "string", [line], split_fields("value", "|")) == [["x", field, ""]]
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,7 @@ def test_an_older_file_loaded_late_only_adds_what_is_missing(spark, store, files
 
 def test_orders_are_read_from_csv_files(spark, tmp_path):
     files = Deliveries()
-    path = tmp_path / f"unpacked/file_id={files.orders()}/daily.csv"
+    path = tmp_path / f"unpacked/{files.orders()}.csv"
     path.parent.mkdir(parents=True)
     path.write_bytes(b'any header\r\n5,,,"1.5"\r\n')
     data = write_tables(tmp_path / "data", landing_files=files.arrivals)

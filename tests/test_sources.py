@@ -1,7 +1,5 @@
 """Stored tables, delivered files and the shared folder."""
 
-import gzip
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +10,7 @@ from tallyhouse.sources import store as stores
 from tallyhouse.sources.files import list_files, read_lines, read_unpacked_lines
 from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tallyhouse.sources.store import Store
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_text_file
 
 
 def test_a_commit_shows_all_of_its_changes_or_none(spark, store):
@@ -85,19 +83,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}), "rows")
 
 
-def write_file(path: Path, text: str) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
-
-
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
-    texts = {"long.csv": [f"line {n}" * (n % 3) for n in range(2000)], "a b/é.csv.gz": ["x", "", "y"]}
+    texts = {"long.csv": [f"line {n}" * (n % 3) for n in range(2000)], "a b+%/é.csv.gz": ["x", "", "y"]}
     for name, lines in texts.items():
-        write_file(tmp_path / name, "\r\n".join(lines) + "\r\n")
-    write_file(tmp_path / "empty.csv", "")
+        write_text_file(tmp_path / name, "\r\n".join(lines) + "\r\n")
+    write_text_file(tmp_path / "empty.csv", "")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
         lines = read_lines(spark, str(tmp_path))
-    files = list_files(spark, str(tmp_path), "bucket")
+    files = list_files(spark, str(tmp_path))
     assert files.count() == 2
     assert_same_rows(
         rows_of(lines.join(files, "file_id"), "object_key", "line_no", "line_text"),
@@ -106,8 +99,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
 
 
 def test_a_delivery_may_be_unpacked_in_parts(spark, tmp_path):
-    write_file(tmp_path / "file_id=7/whole.gz", "a\nb")
-    write_file(tmp_path / "file_id=8/first_line=1/part.gz", "c\n")
-    write_file(tmp_path / "file_id=8/first_line=2/part.gz", "d\ne\n")
+    write_text_file(tmp_path / "day/7.gz", "a\nb")
+    write_text_file(tmp_path / "8_1.gz", "c\n")
+    write_text_file(tmp_path / "8_2.gz", "d\ne\n")
     found = rows_of(read_unpacked_lines(spark, str(tmp_path)))
     assert found == [(7, 1, "a"), (7, 2, "b"), (8, 1, "c"), (8, 2, "d"), (8, 3, "e")]

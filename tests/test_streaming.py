@@ -1,15 +1,20 @@
 """The streams give the same tables whatever the order, the batches and the restarts."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from tallyhouse.plans.filings.load import read_mart
+from tallyhouse.plans.orders.load import ORDERS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import archive, jobs, summaries
 from tallyhouse.streaming.batches import read_inbox
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_rows
+from tests.awkward_tables import CUSTOMER_MAPPINGS, awkward_tables
+from tests.deliveries import swap_line
+from tests.support import assert_matches_sql, rows_of, write_rows, write_tables, write_text_file
 
 STREAMED_TABLES = {
     jobs.stream_filing_mart: "landing_files",
@@ -62,3 +67,27 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, store, tmp_
         query.stop()
     totals = store.read(summaries.MARGIN_TOTALS)
     assert_matches_sql(totals, awkward_dir, "stream_margin_daily_totals")
+
+
+def test_files_are_loaded_straight_from_the_landing_folder(spark, store, tmp_path):
+    data = write_tables(tmp_path / "data", column_mappings=CUSTOMER_MAPPINGS)
+
+    def land(key, day, *lines):
+        path = tmp_path / "data/landing" / key
+        write_text_file(path, "\n".join(lines))
+        os.utime(path, (0, day * 86400))
+
+    def run():
+        files = jobs.stream_landing_folder(spark, data, None, store.root, None, ["customer_master"])
+        return [outcome for _, outcome in rows_of(files, "object_key", "outcome")]
+
+    # The deliveries are made up for the test.
+    land("filings/b/SDROS_IR_A_20241125.gz", 100, swap_line(), swap_line(uti="newer"))
+    land("orders/1.csv", 100, "header", "1,7,,")
+    assert run() == ["loadable", "merged"]
+    land("filings/a/SDROS_IR_A_20241125.gz", 1, swap_line(), swap_line(uti="months late"))
+    land("orders/2.csv", 101, "header", "1,8,,")
+    land("customer_master/1.csv", 101, "acct_ref", "c1")
+    assert run() == ["refused", "loadable", "loadable", "merged", "merged"]
+    assert rows_of(read_mart(store), "uti", "arrived_at") == [("newer", datetime(1970, 4, 11))]
+    assert rows_of(store.read(ORDERS), "order_id", "customer_id") == [(1, 8)]
