@@ -18,16 +18,16 @@ _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 def fields_sql(line: str, separator: str) -> str:
     """SQL for an array of the line's fields; an empty field is the empty text.
 
-    A field wrapped in double quotes may hold separators and doubled quotes. Any other quote is an
-    ordinary character. An empty line has one field.
+    A field wrapped in double quotes may hold separators and doubled quotes. In any other field a
+    quote is an ordinary character. An empty line has one field.
     """
     mark = re.escape(separator)
     next_field = literal(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
-    return rf"""
+    return f"""
         if(contains({line}, '"'),
            transform(
                regexp_extract_all({line} || {literal(separator)}, {next_field}),
-               piece -> if(startswith(piece, '"') AND piece RLIKE r'\A{_QUOTED_FIELD}\z',
+               piece -> if(startswith(piece, '"') AND endswith(substr(piece, 2), '"'),
                            replace(substr(piece, 2, length(piece) - 2), '""', '"'),
                            piece)),
            split({line}, {literal(mark)}))

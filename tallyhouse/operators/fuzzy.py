@@ -35,8 +35,9 @@ def closest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
         .select("*", growths)
         .select("name", _key("name", F.col("first_growth"), F.col("second_growth")))
     )
+    # Spark would judge the keys by the size of their names, and broadcast hundreds of times that.
     near = (
-        name_keys.join(candidate_keys, "key")
+        name_keys.join(candidate_keys.hint("merge"), "key")
         .withColumn("distance", F.levenshtein("name", "candidate", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("name")

@@ -21,7 +21,7 @@ from tallyhouse.operators.merge import new_files
 from tallyhouse.plans.filings.names import SLICE
 from tallyhouse.plans.filings.screening import check_filings, current_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.plans.filings.steps import FULL_LOAD, LOG_TABLES, MART, PRODUCTS, STAGE, Batch, Step
+from tallyhouse.plans.filings.steps import FULL_LOAD, MART, STAGE, STEP_OF_TABLE, Batch, Step
 from tallyhouse.sources.files import arrivals_under
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.store import Store
@@ -55,8 +55,11 @@ def load_filings(
     """Check the filings that the register lacks, run the steps on them and register them.
 
     All of that is one commit, so a filing is loaded completely and exactly once. It is not offered
-    to any step again, so use the same steps for every load of a store.
+    to any step again, so every load of a store must have the same steps.
     """
+    kept = {STEP_OF_TABLE[table] for table in store.tables() if table in STEP_OF_TABLE}
+    if store.has(REGISTER) and kept != set(steps) & set(FULL_LOAD):
+        raise ValueError(f"The filings in {store.root} were loaded with other steps.")
     arrivals = new_files(store, REGISTER, arrivals_under(landing_files, settings.landing_prefix))
     if arrivals is None:
         return
@@ -150,7 +153,7 @@ def reconcile_counts(store: Store) -> DataFrame:
 
 def table_sizes(store: Store) -> DataFrame:
     """The number of rows that readers find in each table of a full load."""
-    tables = {name: store.read(name) for name in (REGISTER, *LOG_TABLES, PRODUCTS)}
+    tables = {name: store.read(name) for name in (REGISTER, *STEP_OF_TABLE)}
     tables |= {STAGE: read_stage(store), MART: read_mart(store)}
     sizes = (
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -28,7 +28,6 @@ QUARANTINE = "quarantine"
 FILE_AUDIT = "file_audit"
 PRODUCTS = "products"
 OUTBOX = "outbox"
-LOG_TABLES = (ERROR_LOG, QUARANTINE, FILE_AUDIT, OUTBOX)
 
 
 @dataclass(frozen=True)
@@ -168,8 +167,17 @@ def write_notices(batch: Batch, commit: Commit) -> None:
     commit.append(OUTBOX, notices)
 
 
+STEP_OF_TABLE = {
+    STAGE: write_stage,
+    MART: write_mart,
+    ERROR_LOG: write_error_log,
+    QUARANTINE: write_quarantine,
+    FILE_AUDIT: write_file_audit,
+    PRODUCTS: write_new_products,
+    OUTBOX: write_notices,
+}
+FULL_LOAD = tuple(STEP_OF_TABLE.values())
 MART_LOAD = (write_mart, write_error_log, write_quarantine, write_file_audit)
-FULL_LOAD = (write_stage, *MART_LOAD, write_new_products, write_notices)
 
 
 def _staged(batch: Batch, commit: Commit, names: Iterable[str] | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import session_setting
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import empty_table
@@ -61,9 +62,13 @@ class Store:
         newest = self._files.last_name(f"{self.root}/manifests/[0-9]*.json")
         self._commits = int(newest.removesuffix(".json")) if newest else 0
 
+    def tables(self) -> list[str]:
+        """The names of the committed tables."""
+        return list(self._newest_manifest().tables)
+
     def has(self, name: str) -> bool:
         """Whether the table has been committed."""
-        return name in self._newest_manifest().tables
+        return name in self.tables()
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last committed. With a `schema`, an absent table reads as empty."""
@@ -131,7 +136,9 @@ class Commit:
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(partition_by)))
         table.schema = _widened(StructType.fromJson(table.schema), rows.schema).jsonValue()
         location, folder = f"{self.store.root}/{name}", f"{_FOLDER_COLUMN}=c{uuid4().hex}"
-        rows.write.partitionBy(table.partition_by).parquet(f"{location}/{folder}")
+        # A task keeps this many partitions open rather than sort all its rows by partition.
+        with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "24"):
+            rows.write.partitionBy(table.partition_by).parquet(f"{location}/{folder}")
         table.folders[folder] = []
         added = _Table(table.schema, table.partition_by, {folder: []})
         self.written[name] = _scan(self.store.spark, location, added)

@@ -61,10 +61,14 @@ def stream_filing_mart(
     inbox_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    all_steps: bool = False,
 ) -> DataFrame:
-    """Load filings into the mart as they arrive, and show its main fields."""
+    """Load filings into the mart as they arrive, and show its main fields.
+
+    With `all_steps`, the stage, the product dimension and the outbox are kept as well.
+    """
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
-    load_steps = steps.FULL_LOAD if store_dir else steps.MART_LOAD
+    load_steps = steps.FULL_LOAD if all_steps else steps.MART_LOAD
     store = _stream_filings(arrivals, data_dir, store_dir, load_steps)
     return read_mart(store).select(*_SHOWN_OF_MART)
 

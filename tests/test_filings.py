@@ -64,6 +64,8 @@ def test_slices_follow_arrival_order_whatever_the_order_of_loading(spark, store)
 
     assert mart_after(2, 3) == [("new",), ("withdrawn",)]
     assert mart_after(1, 2, 4, 5) == [("new",)]
+    with pytest.raises(ValueError, match="other steps"):
+        load_filings(store, *files.frames(spark), settings=NARROW)
     load.drop_superseded(store)
     assert rows_of(store.read(steps.MART), "uti") == mart_after() == [("new",)]
 
