@@ -17,7 +17,7 @@ def money_sum(amount: Column | str) -> Column:
 
 
 def sum_of_largest(amount: Column, n: int) -> Column:
-    """The money sum of a group's `n` largest amounts. It gathers the group, so cut that down first."""
+    """The money sum of a group's `n` largest amounts. It gathers the group: cut that first."""
     largest = F.slice(F.sort_array(F.collect_list(amount), asc=False), 1, n)
     return F.aggregate(largest, F.lit(0).cast(MONEY), lambda total, each: total + each)
 

@@ -17,11 +17,6 @@ def parent_folder(path: Column | str) -> Column:
     return F.left(path, F.length(path) - F.length(base_name(path)) - 1)
 
 
-def is_folder_marker(key: Column | str) -> Column:
-    """Whether the key stands for a folder rather than a file."""
-    return F.endswith(key, F.lit("/"))
-
-
 def extension(name: Column | str) -> Column:
     """The name from its last dot on; empty if there is none or only dots precede it."""
     has_extension = F.ltrim(name, F.lit(".")).contains(".")

@@ -1,10 +1,13 @@
 """Following links between rows, in a logarithmic number of passes."""
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 
+MAX_LINKS_IN_ONE_TASK = 100_000
+
 
 def connected_groups(nodes: DataFrame, links: DataFrame, *summaries: Column) -> DataFrame:
     """Add to each unique `node` the group that `links(a, b)` put it in.
@@ -32,17 +35,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into a neighbour and keeps only the links between different
     results. Neighbours are chosen by a hash that changes from pass to pass, so the graph shrinks by
     a constant factor even if it is one long chain. A hub's links are only aggregated and joined,
-    never gathered.
+    never gathered. Once what is left is too small to be worth a pass, one task finishes it.
     """
     merges: list[DataFrame] = []
     remaining, count = _distinct_links(links)
-    while count:
-        merged = materialize(_merge_into_neighbours(remaining, seed=len(merges)))
+    while not merges or count > MAX_LINKS_IN_ONE_TASK:
+        merged = _merge_into_neighbours(remaining, seed=len(merges))
         merges.append(merged)
         remaining, count = _distinct_links(_relabel(_relabel(remaining, "a", merged), "b", merged))
-    if not merges:
-        return remaining.toDF("node", "component")
-    labels = merges.pop()
+    labels = _components_in_one_task(remaining) if count else merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
     return labels
@@ -109,7 +110,7 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("id"))
         for name in ("node", "other")
     )
-    chosen = (
+    chosen = materialize(
         links.select(F.inline(both_ways))
         .groupBy("node")
         .agg(F.min(F.least(own, others))["id"].alias("component"))
@@ -117,6 +118,25 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return _relabel(chosen, "component", chosen)
 
 
+def _components_in_one_task(links: DataFrame) -> DataFrame:
+    def label(batches):
+        parents = {}
+
+        def root_of(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for link in batch.to_pylist():
+                parents[root_of(link["a"])] = root_of(link["b"])
+        nodes = list(parents)
+        yield pyarrow.record_batch([nodes, list(map(root_of, nodes))], schema=batch.schema)
+
+    return links.coalesce(1).mapInArrow(label, links.schema).toDF("node", "component")
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))

@@ -1,10 +1,17 @@
-"""Join helpers."""
+"""Join helpers.
+
+Adaptive execution splits a hot join key only if both sides are shuffled just for that join. A side
+that comes straight from an aggregate or another join on the same key is therefore stored first.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import between, identifier
+from tallyhouse.sources.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
 
@@ -15,7 +22,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     the limit the join is an ordinary one, whose hot keys adaptive execution splits. Measuring reads
     the rows once, so pass stored rows rather than a long plan.
     """
-    return F.broadcast(rows) if rows.agg(_total_bytes(rows)).first()[0] <= limit_bytes else rows
+    (size,) = rows.selectExpr(_total_bytes(rows)).first()
+    return F.broadcast(rows) if size <= limit_bytes else rows
 
 
 def join_to_lookup(
@@ -26,8 +34,8 @@ def join_to_lookup(
     The lookup is broadcast as in `broadcast_if_small`, and its span of keys is pushed to the scan
     of `rows`, so a few new files do not cost a read of all files' lines.
     """
-    size, low, high = lookup.agg(_total_bytes(lookup), F.min(key), F.max(key)).first()
-    in_span = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    size, low, high = lookup.selectExpr(_total_bytes(lookup), f"min({key})", f"max({key})").first()
+    in_span = rows.where("false" if low is None else between(key, low, high))
     return in_span.join(F.broadcast(lookup) if size <= limit_bytes else lookup, key)
 
 
@@ -36,8 +44,8 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner, left or anti join in which null keys match each other; the keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    same = " AND ".join(f"{identifier(key)} <=> {identifier(renamed[key])}" for key in keys)
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
 def lookup_with_fallback(
@@ -48,16 +56,19 @@ def lookup_with_fallback(
     `keys` maps a label to the item column to try; `matched_by` holds the label that hit. A term
     without any hit stays, with nulls there and in the item's columns.
     """
-    found = []
+    routes = terms.withColumn("matched_by", F.lit(None))
+    for label, key in keys.items():
+        hits = items.select(F.col(key).alias(term)).distinct().withColumn("_hit", F.lit(label))
+        routes = routes.join(hits, term, "left")
+        routes = routes.withColumn("matched_by", F.coalesce("matched_by", "_hit")).drop("_hit")
+    routes = materialize(routes)
+    found = routes.where(F.isnull("matched_by"))
     for label, key in keys.items():
-        hit = F.col(term) == F.col(key)
-        found.append(terms.join(items, hit).withColumn("matched_by", F.lit(label)))
-        terms = terms.join(items.select(key).distinct(), hit, "left_anti")
-    for matches in found:
-        terms = matches.unionByName(terms, allowMissingColumns=True)
-    return terms
+        matches = routes.where(F.col("matched_by") == label).join(items, F.col(term) == F.col(key))
+        found = matches.unionByName(found, allowMissingColumns=True)
+    return found
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(rows.columns) + 1)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+def _total_bytes(rows: DataFrame) -> str:
+    """SQL for the length of all rows as text, plus a word for each value and row."""
+    return f"coalesce(sum(octet_length(string(struct(*))) + {8 * len(rows.columns) + 8}), 0)"

@@ -20,7 +20,7 @@ _SUFFIXED_STEM = r"(?s)\A(.*)_([1-9][0-9]{0,17})\z"
 
 
 def assign_free_names(files: DataFrame, slots_per_task: int = 1_000_000) -> DataFrame:
-    """Add a `free_name` to `files(folder, source, file_name)`, whose sources differ within a folder.
+    """Add a `free_name` to `files(folder, source, file_name)`, with unique sources per folder.
 
     The files of a folder take names in the order of `source`. Each gets its own name if that is
     free, else `<stem>_<k><extension>` for the least free k from 1.

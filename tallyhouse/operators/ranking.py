@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import identifier
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import materialize
 
@@ -45,13 +46,11 @@ def latest_per_key(
 
     Being an aggregate, not a window, it is reduced before the shuffle and also works on streams.
     """
-    others = [name for name in rows.columns if name not in keys]
-    ranked = [*order, *(name for name in others if name not in order)]
-    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"), *summaries)
-    return grouped.select(
-        *(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns),
-        *grouped.columns[len(keys) + 1 :],
-    )
+    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    latest = F.expr(f"max(struct({', '.join(map(identifier, ranked))})) AS _latest")
+    grouped = rows.groupBy(*keys).agg(latest, *summaries)
+    unpacked = (f"{'' if name in keys else '_latest.'}{identifier(name)}" for name in rows.columns)
+    return grouped.selectExpr(*unpacked, *grouped.columns[len(keys) + 1 :])
 
 
 def running_total(

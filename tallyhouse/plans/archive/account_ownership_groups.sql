@@ -8,7 +8,8 @@ WITH RECURSIVE holdings AS (
     SELECT DISTINCT owner_id, owner_id AS other FROM holdings
     UNION
     SELECT r.owner_id, b.owner_id
-    FROM reached r JOIN holdings a ON a.owner_id = r.other JOIN holdings b USING (firm, account_code)
+    FROM reached r JOIN holdings a ON a.owner_id = r.other
+    JOIN holdings b USING (firm, account_code)
 )
 SELECT r.owner_id, min(other) AS group_id, count(DISTINCT other) AS group_owners,
        count(DISTINCT [firm, account_code]) AS group_accounts

@@ -11,7 +11,8 @@ WITH swaps AS (
                 WHEN earlier.amounts IS DISTINCT FROM later.amounts THEN 'changed'
                 ELSE 'unchanged' END AS change
     FROM (FROM swaps WHERE recency = 1) later
-    FULL JOIN (FROM swaps WHERE recency = 2) earlier USING (asset_class, filer, file_date, record_key)
+    FULL JOIN (FROM swaps WHERE recency = 2) earlier
+        USING (asset_class, filer, file_date, record_key)
 )
 SELECT asset_class, filer, file_date, later.file_id, earlier.file_id AS previous_file_id,
        count(*) FILTER (change = 'added') AS added,

@@ -184,7 +184,9 @@ def _loaded(
     return store
 
 
-def _after_step(spark: SparkSession, data_dir: str, store_dir: str | None, step: steps.Step) -> Store:
+def _after_step(
+    spark: SparkSession, data_dir: str, store_dir: str | None, step: steps.Step
+) -> Store:
     """The trial of a step that has no use for bad lines saves the pass that finds them."""
     if store_dir:
         return _loaded(spark, data_dir, store_dir, [step])

@@ -23,7 +23,7 @@ from tallyhouse.plans.filings.screening import check_filings, current_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
 from tallyhouse.plans.filings.steps import FULL_LOAD, MART, STAGE, STEP_OF_TABLE, Batch, Step
 from tallyhouse.sources.files import arrivals_under
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize_measuring, scratch_scope
 from tallyhouse.sources.store import Store
 
 REGISTER = "filings"
@@ -44,6 +44,7 @@ class Slices:
         return " AND ".join(f"{name} = {literal(value)}" for name, value in given)
 
 
+@scratch_scope()
 def load_filings(
     store: Store,
     landing_files: DataFrame,
@@ -109,8 +110,8 @@ def purge_slices(store: Store, requests: Sequence[Slices]) -> DataFrame:
     named = " OR ".join(f"({request.condition()})" for request in requests) or "false"
 
     def with_mart_count(slices: DataFrame, name: str) -> DataFrame:
-        counts = store.read(MART).groupBy("file_id").count()
-        return slices.join(counts, "file_id", "left").withColumn(name, or_zero("count")).drop("count")
+        counts = store.read(MART).groupBy("file_id").agg(F.count("*").alias(name))
+        return slices.join(counts, "file_id", "left").fillna({name: 0})
 
     current = current_filings(store.read(REGISTER)).withColumn("purged", F.expr(named))
     loses_rows = F.col("purged") & (F.col("rows_before") > 0)

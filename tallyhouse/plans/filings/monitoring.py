@@ -59,7 +59,8 @@ def field_profile(
     filings: DataFrame, lines: DataFrame, form: FilingFormat = SWAP_FORMAT
 ) -> DataFrame:
     """Per asset class and field of the current filings: how often it is filled, and cut."""
-    good = good_lines(current_filings(filings).select("file_id", "asset_class", "layout"), lines, form)
+    current = current_filings(filings).select("file_id", "asset_class", "layout")
+    good = good_lines(current, lines, form)
     is_retired = " OR ".join(
         f"layout = {width} AND field_position IN ({literals(positions)})"
         for width, positions in form.layouts.items()

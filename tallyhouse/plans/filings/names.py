@@ -75,5 +75,5 @@ def write_manifests(instructions: DataFrame, folder: str) -> None:
     """Write one JSON document per filing: to `manifests` if its name matched, else to `errors`."""
     instructions.where("name_ok").write.json(f"{folder}/manifests", ignoreNullFields=False)
     error = F.lit("The name does not give an asset class, a filer and a file date.").alias("error")
-    unmatched = instructions.where(~F.col("name_ok")).select("file_id", "source", "file_name", error)
+    unmatched = instructions.where("NOT name_ok").select("file_id", "source", "file_name", error)
     unmatched.write.json(f"{folder}/errors")

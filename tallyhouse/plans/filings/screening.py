@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import or_zero
+from tallyhouse.functions.sql_text import literals
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.filings.lines import FIELDS_OF_LINE, bad_lines, staged_rows, typed_rows
@@ -40,7 +40,7 @@ def screen_filings(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings = DEFAULTS
 ) -> DataFrame:
     """Filings with their `fault`. Only those long enough to exceed the error budget are parsed."""
-    is_long = F.isnull("fault") & (F.col("data_lines") > settings.max_bad_lines)
+    is_long = F.expr(f"fault IS NULL AND data_lines > {settings.max_bad_lines}")
     filings, found = materialize_measuring(
         _screen_names_and_headers(landing_files, lines, settings), long=F.count(F.when(is_long, 1))
     )
@@ -52,7 +52,7 @@ def screen_filings(
 
 def loadable(filings: DataFrame) -> DataFrame:
     """The filings without a fault."""
-    return filings.where(F.isnull("fault"))
+    return filings.where("fault IS NULL")
 
 
 def current_filings(filings: DataFrame) -> DataFrame:
@@ -75,37 +75,31 @@ def _screen_names_and_headers(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings
 ) -> DataFrame:
     named = named_filings(landing_files, settings)
-    header_width = F.expr(f"if(line_no = 1, size({FIELDS_OF_LINE}), NULL)")
     shapes = (
         join_to_lookup(lines, named.select("file_id"), "file_id")
         .groupBy("file_id")
-        .agg(F.max(header_width).alias("width"), F.count_if(F.col("line_no") > 1).alias("lines"))
-    )
-    layout = F.when(F.col("width").isin(*settings.format.layouts), F.col("width"))
-    fault = (
-        F.when(~F.col("name_ok"), "bad_name")
-        .when(~F.col("asset_class").isin(*settings.asset_classes), "bad_class")
-        .when(F.isnull("file_date"), "bad_date")
-        .when(layout.isNull(), "bad_layout")
+        .agg(
+            F.expr(f"max(if(line_no = 1, size({FIELDS_OF_LINE}), NULL)) AS width"),
+            F.expr("count_if(line_no > 1) AS lines"),
+        )
     )
-    return (
-        named.join(shapes, "file_id", "left")
-        .withColumns({"layout": layout, "data_lines": or_zero("lines"), "fault": fault})
-        .drop("name_ok", "file_dt", "width", "lines")
+    return named.join(shapes, "file_id", "left").selectExpr(
+        "* EXCEPT (name_ok, file_dt, width, lines)",
+        f"if(width IN ({literals(settings.format.layouts)}), width, NULL) AS layout",
+        "coalesce(lines, 0) AS data_lines",
+        f"""CASE WHEN NOT name_ok THEN 'bad_name'
+                 WHEN asset_class NOT IN ({literals(settings.asset_classes)}) THEN 'bad_class'
+                 WHEN file_date IS NULL THEN 'bad_date'
+                 WHEN layout IS NULL THEN 'bad_layout'
+            END AS fault""",
     )
 
 
 def _apply_error_budget(filings: DataFrame, bad: DataFrame, settings: FilingSettings) -> DataFrame:
-    bad_count = F.when(F.isnull("fault"), or_zero("count"))
-    over_budget = F.when(bad_count > settings.max_bad_lines, "too_many_errors")
-    return (
-        filings.join(bad.groupBy("file_id").count(), "file_id", "left")
-        .withColumns(
-            {
-                "good_lines": F.col("data_lines") - bad_count,
-                "bad_lines": bad_count,
-                "fault": F.coalesce("fault", over_budget),
-            }
-        )
-        .drop("count")
+    over_budget = f"if(count > {settings.max_bad_lines}, 'too_many_errors', NULL)"
+    return filings.join(bad.groupBy("file_id").count(), "file_id", "left").selectExpr(
+        "* EXCEPT (fault, count)",
+        "if(fault IS NULL, coalesce(count, 0), NULL) AS bad_lines",
+        "data_lines - bad_lines AS good_lines",
+        f"coalesce(fault, {over_budget}) AS fault",
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.dates import time_stamp
 from tallyhouse.functions.paths import parent_folder
+from tallyhouse.functions.sql_text import literal
 from tallyhouse.functions.text import fill_template
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.merge import only_new
@@ -89,45 +90,38 @@ def write_file_audit(batch: Batch, commit: Commit) -> None:
 
     The actual count comes from the mart's files, so it can reveal rows lost on the way.
     """
-    written = commit.written[MART].groupBy("file_id").agg(F.count("*").alias("written"))
-    audit = commit.store.read(FILE_AUDIT, "audit_id bigint")
-    first_free_id = audit.agg(or_zero(F.max("audit_id")) + 1).first()[0]
-    parent_id, is_loaded = F.col("parent_id"), F.isnull("fault")
-    stream = {
-        "data_stream": F.lit(batch.settings.data_stream),
-        "sub_data_stream": F.concat_ws("_", "filer", "asset_class"),
-    }
-    child = {
-        "entry": F.lit("child"),
-        "audit_id": parent_id + 1,
-        "parent_audit_id": parent_id,
-        "file_path": F.lit(batch.settings.staging_folder),
-        "file_name": processing_name(),
-        **stream,
-        "process_step": F.when(is_loaded, "DATAMART").otherwise("STAGE"),
-        "expected_record_count": F.when(is_loaded, F.col("good_lines")),
-        "actual_record_count": F.when(is_loaded, or_zero("written")),
-        "stop_time": time_stamp(),
-    }
-    parent = {
-        "entry": F.lit("parent"),
-        "audit_id": parent_id,
-        "file_path": F.concat_ws("/", "bucket_name", parent_folder("object_key")),
-        "file_name": F.col("file_name"),
-        **stream,
-        "process_step": F.lit("STAGE"),
-    }
+    last_id = 0
+    if commit.store.has(FILE_AUDIT):
+        (last_id,) = commit.store.read(FILE_AUDIT).agg(or_zero(F.max("audit_id"))).first()
+    settings = batch.settings
     entries = (
-        F.struct(*(entry.get(name, F.lit(None)).alias(name) for name in child))
-        for entry in (parent, child)
-    )
-    commit.append(
-        FILE_AUDIT,
-        batch.filings.where(~F.col("fault").eqNullSafe("bad_name"))
-        .join(written, "file_id", "left")
-        .withColumn("parent_id", first_free_id + 2 * F.monotonically_increasing_id())
-        .select("file_id", F.inline(F.array(*entries))),
+        batch.filings.where("fault IS DISTINCT FROM 'bad_name'")
+        .join(commit.written[MART].groupBy("file_id").count(), "file_id", "left")
+        .withColumns(
+            {
+                "parent_id": F.expr(f"{last_id + 1} + 2 * monotonically_increasing_id()"),
+                "landing_path": F.concat_ws("/", "bucket_name", parent_folder("object_key")),
+                "processing_name": processing_name(),
+            }
+        )
+        .selectExpr("*", "explode(array(false, true)) AS is_child")
+        .selectExpr("*", "is_child AND fault IS NULL AS is_loaded")
+        .selectExpr(
+            "file_id",
+            "if(is_child, 'child', 'parent') AS entry",
+            "if(is_child, parent_id + 1, parent_id) AS audit_id",
+            "if(is_child, parent_id, NULL) AS parent_audit_id",
+            f"if(is_child, {literal(settings.staging_folder)}, landing_path) AS file_path",
+            "if(is_child, processing_name, file_name) AS file_name",
+            f"{literal(settings.data_stream)} AS data_stream",
+            "filer || '_' || asset_class AS sub_data_stream",
+            "if(is_loaded, 'DATAMART', 'STAGE') AS process_step",
+            "if(is_loaded, good_lines, NULL) AS expected_record_count",
+            "if(is_loaded, coalesce(count, 0), NULL) AS actual_record_count",
+        )
+        .withColumn("stop_time", F.when(F.col("entry") == "child", time_stamp()))
     )
+    commit.append(FILE_AUDIT, entries)
 
 
 def write_new_products(batch: Batch, commit: Commit) -> None:

@@ -1 +1 @@
-"""Reports on the data platform itself: scheduled jobs and their runs, resources and stored files."""
+"""Reports on the platform itself: scheduled jobs and their runs, resources and stored files."""

@@ -7,6 +7,7 @@ WITH remaining AS (
 SELECT *, 'kept' AS tag_change FROM remaining WHERE tag_key <> 'retention'
 UNION ALL
 SELECT resource_id, 'retention', '7y',
-       CASE WHEN tag_key IS NULL THEN 'added' WHEN tag_value = '7y' THEN 'kept' ELSE 'overwritten' END
+       CASE WHEN tag_key IS NULL THEN 'added' WHEN tag_value = '7y' THEN 'kept'
+           ELSE 'overwritten' END
 FROM cloud_resources LEFT JOIN (FROM remaining WHERE tag_key = 'retention') USING (resource_id)
 WHERE kind = 'bucket'

@@ -51,6 +51,7 @@ def with_tag_columns(jobs: DataFrame) -> DataFrame:
     `role_jobs` is the number of the role's jobs.
     """
     is_first_of_job = F.isnull("pos") | (F.col("pos") == 0)
+    column_names = F.transform("keys", lambda key: F.concat(F.lit(TAG_PREFIX), key))
     roles = materialize(
         jobs.select("role_arn", F.posexplode_outer(F.map_keys("tags")))
         .groupBy("role_arn")
@@ -58,7 +59,7 @@ def with_tag_columns(jobs: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set("col")).alias("keys"),
             F.count_if(is_first_of_job).alias("role_jobs"),
         )
-        .withColumn("tag_columns", F.transform("keys", lambda key: F.concat(F.lit(TAG_PREFIX), key)))
+        .withColumn("tag_columns", column_names)
     )
     tags = F.col("tags")
     return (

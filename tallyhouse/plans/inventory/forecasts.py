@@ -31,7 +31,7 @@ _RISK_STEPS = 10_000
 
 @dataclass(frozen=True)
 class Outcome:
-    """What is assumed about an outcome without any runs, and after how many a job half trusts its own."""
+    """What is assumed without any runs, and after how many a job's own record counts half."""
 
     without_history: float
     prior_runs: float
@@ -62,8 +62,9 @@ class RunModel:
             .withColumn("weight", F.col("runs") / (F.sum("runs").over(of_job) + outcome.prior_runs))
         )
         # A job's weights add up to less than 1, so the busiest job cannot bend the regression.
-        sums = materialize(_with_features(sums, jobs))
-        assumed = local_table(spark, [(outcome.without_history, 1e-3)], "outcome double, weight double")
+        sums = materialize(_with_features(sums, _settings_of(jobs)))
+        faint_guess = outcome.without_history, 0.001
+        assumed = local_table(spark, [faint_guess], "outcome double, weight double")
         general = _pipeline().fit(sums.unionByName(assumed, allowMissingColumns=True))
         general.save(f"{folder}/general")
         residual = F.col("outcome") - F.col("expected")
@@ -82,11 +83,11 @@ class RunModel:
 
     def predict(self, runs: DataFrame, jobs: DataFrame) -> DataFrame:
         """Add the `predicted` outcome, from each run's job and start time alone."""
-        described = _with_features(runs.withColumn("hour", F.hour("started_on")), jobs)
+        # Stored, so that the runs meet one plain join, in which Spark can split the busiest job.
+        profiles = materialize(_settings_of(jobs).join(self.corrections, "job_name", "full"))
+        described = _with_features(runs.withColumn("hour", F.hour("started_on")), profiles)
         predicted = F.col("expected") + or_zero("correction")
-        return self.general.transform(described.join(self.corrections, "job_name", "left")).select(
-            *runs.columns, predicted.alias("predicted")
-        )
+        return self.general.transform(described).select(*runs.columns, predicted.alias("predicted"))
 
 
 def failure_outcomes(runs: DataFrame) -> DataFrame:
@@ -166,10 +167,14 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[hasher, regression])
 
 
+def _settings_of(jobs: DataFrame) -> DataFrame:
+    return jobs.select("job_name", *_SETTINGS)
+
+
 def _with_features(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every feature is a category, and so is its absence."""
     categories = {name: F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in _FEATURES}
-    return rows.join(jobs.select("job_name", *_SETTINGS), "job_name", "left").withColumns(categories)
+    return rows.join(jobs, "job_name", "left").withColumns(categories)
 
 
 def _read_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Entry points of the inventory reports.
 
-They read `etl_jobs`, `job_runs`, `cloud_resources` and `landing_files`. Reports and models are never
-overwritten, so each run needs an `output_dir` of its own.
+They read `etl_jobs`, `job_runs`, `cloud_resources` and `landing_files`. Reports and models are
+never overwritten, so each run needs an `output_dir` of its own.
 """
 
 from collections.abc import Sequence
@@ -52,7 +52,7 @@ def job_tag_report(
 def jobs_below_version(
     spark: SparkSession, data_dir: str, major: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """List the jobs that are due for an engine upgrade; the CSV is written only if there are any."""
+    """List the jobs that are due for an engine upgrade; without any, no CSV is written."""
     outdated = definitions.below_version(_jobs(spark, data_dir), major)
     if not outdated.isEmpty():
         folder = f"{report_folder(spark, output_dir)}/jobs_below_version_{major}"
@@ -89,7 +89,8 @@ def job_failure_risk(
     A new model and a report on the scores' quality are written to `output_dir`.
     """
     folder = f"{report_folder(spark, output_dir)}/failure_risk"
-    split = forecasts.split_at(forecasts.failure_outcomes(_runs(spark, data_dir)), first_scored_day)
+    outcomes = forecasts.failure_outcomes(_runs(spark, data_dir))
+    split = forecasts.split_at(outcomes, first_scored_day)
     predictions = _predict(*split, _jobs(spark, data_dir), forecasts.FAILURE, model_dir, folder)
     risks = materialize(forecasts.failure_risks(predictions))
     write_csv(forecasts.risk_quality(risks), f"{folder}/quality")
@@ -108,7 +109,8 @@ def job_duration_forecast(
     A new model and a report on the predictions' quality are written to `output_dir`.
     """
     folder = f"{report_folder(spark, output_dir)}/duration_forecast"
-    split = forecasts.split_at(forecasts.duration_outcomes(_runs(spark, data_dir)), first_scored_day)
+    outcomes = forecasts.duration_outcomes(_runs(spark, data_dir))
+    split = forecasts.split_at(outcomes, first_scored_day)
     predictions = _predict(*split, _jobs(spark, data_dir), forecasts.LOG_SECONDS, model_dir, folder)
     forecast = materialize(forecasts.durations(predictions))
     write_csv(forecasts.duration_quality(forecast), f"{folder}/quality")
@@ -152,7 +154,7 @@ def bucket_tag_update(
 
 
 def bucket_pii_reset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store new tag sets for the buckets marked free of personal data, so that they are reviewed."""
+    """Store new tag sets for the buckets marked free of personal data, with that mark blanked."""
     reset = tagging.reset_privacy_tags(_resources(spark, data_dir))
     with Store(spark, store_dir).commit() as commit:
         return commit.replace(RESET_BUCKET_TAGS, reset)

@@ -37,7 +37,7 @@ def of_kind(resources: DataFrame, kind: str) -> DataFrame:
 
 def rules_admitting(resources: DataFrame, cidr: str) -> DataFrame:
     """One row for each time that a security group's permissions name exactly this address range."""
-    ports = (F.coalesce(F.col(end).cast("string"), F.lit("None")) for end in ("from_port", "to_port"))
+    ports = (F.expr(f"coalesce(string({end}), 'None')") for end in ("from_port", "to_port"))
     return (
         of_kind(resources, "security_group")
         .select("resource_id", "group_name", F.inline("permissions"))
@@ -71,7 +71,7 @@ def describe_instances(terms: DataFrame, resources: DataFrame) -> DataFrame:
     values = {
         "InstanceId": F.col("resource_id"),
         "Name": F.when(F.isnotnull("resource_id"), or_empty("name")),
-        **{name: empty_to_null(f"instance_info.{path}") for name, path in _INSTANCE_DETAILS.items()},
+        **{name: empty_to_null(f"instance_info.{at}") for name, at in _INSTANCE_DETAILS.items()},
     }
     fields = F.map_filter(
         F.map_from_arrays(F.lit(list(values)), F.array(*values.values())),

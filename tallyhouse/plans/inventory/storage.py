@@ -33,7 +33,7 @@ def waiting_files(landing_files: DataFrame, bucket: str, folder: str, suffix: st
 
 
 def flat_copy_plan(landing_files: DataFrame, prefix: str = "") -> DataFrame:
-    """The name that each object gets if its bucket is copied, in key order, into a single folder."""
+    """The name that each object gets if its bucket is copied, in key order, into one folder."""
     objects = (
         arrivals_under(landing_files, prefix)
         .select(F.col("bucket_name").alias("folder"), F.col("object_key").alias("source"))

@@ -7,7 +7,8 @@ WITH all_tags AS (
     SELECT kind, 'resource ' || resource_id, tag_key, tag_value FROM resource_tags
 ), kinds AS (
     SELECT kind, count(*) AS items
-    FROM (SELECT 'job' AS kind FROM etl_jobs UNION ALL SELECT kind FROM cloud_resources) GROUP BY ALL
+    FROM (SELECT 'job' AS kind FROM etl_jobs UNION ALL SELECT kind FROM cloud_resources)
+    GROUP BY ALL
 )
 SELECT kind, tag_key, row_number() OVER (PARTITION BY kind ORDER BY tag_key)::int AS key_position,
        count(DISTINCT item) AS tagged_items, tagged_items / items AS coverage,

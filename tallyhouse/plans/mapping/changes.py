@@ -99,7 +99,10 @@ def change_mappings(store: Store, changes: Sequence[Change], at: datetime | None
     stamped = F.col("source").withField("created_date", created).withField("modified_date", now)
     log, found = materialize_measuring(
         compare(after, before, ["mapping_id"], _EDITABLE).select(
-            "mapping_id", now.alias("changed_at"), F.col("target").alias("old"), stamped.alias("new")
+            "mapping_id",
+            now.alias("changed_at"),
+            F.col("target").alias("old"),
+            stamped.alias("new"),
         ),
         changes=F.count("*"),
     )

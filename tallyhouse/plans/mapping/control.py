@@ -42,7 +42,9 @@ class Feed:
         kind = self.target.type
         if kind is None:
             return f"nullif(string({result}), '')"
-        return kind.parse_sql(result) if self.gives_text else f"try_cast({result} AS {kind.sql_type})"
+        if self.gives_text:
+            return kind.parse_sql(result)
+        return f"try_cast({result} AS {kind.sql_type})"
 
 
 class Problem(NamedTuple):

@@ -14,8 +14,10 @@ WITH slots AS (
 SELECT file_id, line_no, target_column, raw_value, text, CASE
     WHEN well_formed IS NOT TRUE THEN 'malformed_line'
     WHEN (rule LIKE 'TO_DATE%' OR target_column = 'birth_date')
-         AND (length(text) <> 10 OR try_cast(text AS date)::varchar IS DISTINCT FROM text) THEN 'type'
-    WHEN target_column = 'credit_limit' AND NOT regexp_full_match(text, '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN 'type'
+         AND (length(text) <> 10 OR try_cast(text AS date)::varchar IS DISTINCT FROM text)
+             THEN 'type'
+    WHEN target_column = 'credit_limit'
+        AND NOT regexp_full_match(text, '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN 'type'
     WHEN target_column = 'customer_id' AND text IS NULL THEN 'not_null'
     WHEN target_column = 'credit_limit'
          AND try_cast(text AS decimal(12, 2)) NOT BETWEEN 0 AND 1000000 THEN 'range'

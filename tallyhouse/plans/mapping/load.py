@@ -16,7 +16,7 @@ from tallyhouse.plans.mapping.control import LoadPlan
 from tallyhouse.plans.mapping.records import inspect_files, read_records
 from tallyhouse.plans.mapping.targets import Target
 from tallyhouse.session import session_setting
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Store
 
 
@@ -35,6 +35,7 @@ def problems_table(table_name: str) -> str:
     return f"{table_name}_mapping_problems"
 
 
+@scratch_scope()
 def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame) -> None:
     """Load the new files in one commit. A file that lacks a source column is refused whole."""
     name, needed = plan.table_name, plan.source_columns
@@ -42,7 +43,7 @@ def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame
     if files is None:
         return
     inspected = materialize(inspect_files(files, lines, needed).drop("unused_columns"))
-    # Outside ANSI mode a free rule gives null for a value that it cannot take, rather than an error.
+    # Outside ANSI mode a free rule gives null for a value that it cannot take, not an error.
     lenient = session_setting(store.spark, "spark.sql.ansi.enabled", "false")
     with lenient if plan.has_free_rules else nullcontext():
         mapped = materialize(map_records(read_records(inspected, lines, needed), plan))

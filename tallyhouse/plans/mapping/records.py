@@ -6,12 +6,11 @@ file every line is an object of text or null members, and the file's columns are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import split_fields
-from tallyhouse.functions.sql_text import identifier
-from tallyhouse.functions.text import empty_to_null
+from tallyhouse.functions.delimited import fields_sql
+from tallyhouse.functions.sql_text import identifier, literal, literals
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.reshape import with_computed_once
 from tallyhouse.sources.files import arrivals_under, file_id_of_source, list_files, read_lines
@@ -24,6 +23,12 @@ _TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _MEMBER = f"{_TEXT}{_SPACE}:{_SPACE}(?:{_TEXT}|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}\z"
 
+_IS_JSON = f"file_format = '{JSON}'"
+_FIELDS = fields_sql("line_text", ",")
+_MEMBERS = (
+    f"if(line_text RLIKE {literal(_FLAT_OBJECT)}, from_json(line_text, 'map<string,string>'), NULL)"
+)
+
 
 def source_files(landing_files: DataFrame, table_name: str) -> DataFrame:
     """The arrived files in the table's folder, with the format that their key implies."""
@@ -59,30 +64,28 @@ def inspect_files(files: DataFrame, lines: DataFrame, needed: Sequence[str]) ->
     Gives the `missing_columns`, the `unused_columns` and `can_load`, and for reading a CSV file its
     `width` and the `positions` of the needed columns.
     """
-    is_json = F.col("file_format") == JSON
-    names = F.when(is_json, F.map_keys(_members())).otherwise(_fields())
-    is_unused = (F.col("name") != "") & ~F.col("name").isin(*needed)
-    positions = (F.min(F.when(F.col("name") == name, F.col("position"))) for name in needed)
+    names = f"if({_IS_JSON}, map_keys({_MEMBERS}), {_FIELDS})"
+    positions = ", ".join(f"min(if(name = {literal(name)}, position, NULL))" for name in needed)
+    unused = f"collect_set(if(name IN ({literals(['', *needed])}), NULL, name))"
     found = (
         join_to_lookup(lines, files.select("file_id", "file_format"), "file_id")
-        .where(is_json | (F.col("line_no") == 1))
-        .select("file_id", F.posexplode(names).alias("position", "name"))
+        .where(f"{_IS_JSON} OR line_no = 1")
+        .selectExpr("file_id", f"posexplode({names}) AS (position, name)")
         .groupBy("file_id")
         .agg(
-            (F.max("position") + 1).alias("width"),
-            F.array(*positions).cast("array<int>").alias("positions"),
-            F.sort_array(F.collect_set(F.when(is_unused, F.col("name")))).alias("unused"),
+            F.expr("max(position) + 1 AS width"),
+            F.expr(f"array({positions})::array<int> AS positions"),
+            F.expr(f"sort_array({unused}) AS unused"),
         )
     )
-    absent = (F.when(F.isnull(F.get("positions", at)), name) for at, name in enumerate(needed))
-    missing = F.array_compact(F.array(*absent).cast("array<string>"))
-    return files.join(found, "file_id", "left").select(
+    needed_names = f"array({literals(needed)})::array<string>"
+    return files.join(found, "file_id", "left").selectExpr(
         "file_id",
         "object_key",
         "file_format",
-        missing.alias("missing_columns"),
-        F.coalesce("unused", F.array()).alias("unused_columns"),
-        (F.size(missing) == 0).alias("can_load"),
+        f"filter({needed_names}, (name, at) -> get(positions, at) IS NULL) AS missing_columns",
+        "coalesce(unused, array()) AS unused_columns",
+        "size(missing_columns) = 0 AS can_load",
         "width",
         "positions",
     )
@@ -94,30 +97,19 @@ def read_records(inspected: DataFrame, lines: DataFrame, needed: Sequence[str])
     `sources` holds the text of the needed columns, null where empty or absent. It is null itself
     for a malformed line.
     """
-    is_json = F.col("file_format") == JSON
     files = inspected.where("can_load").select("file_id", "file_format", "width", "positions")
-    data = join_to_lookup(lines, files, "file_id").where(is_json | (F.col("line_no") > 1))
-    parsed = F.struct(
-        F.when(is_json, _members()).alias("members"), F.when(~is_json, _fields()).alias("fields")
+    data = join_to_lookup(lines, files, "file_id").where(f"{_IS_JSON} OR line_no > 1")
+    parsed = F.expr(
+        f"struct(if({_IS_JSON}, {_MEMBERS}, NULL) AS json, if({_IS_JSON}, NULL, {_FIELDS}) AS csv)"
     )
-    members, fields = F.col("parsed.members"), F.col("parsed.fields")
-    is_well_formed = members.isNotNull() | (F.array_size(fields) == F.col("width"))
-    texts = (
-        empty_to_null(F.coalesce(members[name], F.get(fields, F.get("positions", at))))
+    is_well_formed = "parsed.json IS NOT NULL OR array_size(parsed.csv) = width"
+    texts = ", ".join(
+        f"nullif(coalesce(parsed.json[{literal(name)}], get(parsed.csv, positions[{at}])), '')"
         for at, name in enumerate(needed)
     )
-    return with_computed_once(data, "parsed", parsed).select(
+    return with_computed_once(data, "parsed", parsed).selectExpr(
         "file_id",
         "line_no",
         "line_text",
-        F.when(is_well_formed, F.array(*texts).cast("array<string>")).alias("sources"),
+        f"if({is_well_formed}, array({texts})::array<string>, NULL) AS sources",
     )
-
-
-def _fields() -> Column:
-    return split_fields("line_text", ",")
-
-
-def _members() -> Column:
-    line = F.col("line_text")
-    return F.when(line.rlike(_FLAT_OBJECT), F.from_json(line, "map<string, string>"))

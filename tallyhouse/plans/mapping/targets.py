@@ -82,6 +82,6 @@ def rule_as_spark_sql(rule: str | None) -> str:
         return STANDARD_RULES[rule]
 
     def respell(pattern: re.Match) -> str:
-        return re.sub("|".join(_PATTERN_LETTERS), lambda part: _PATTERN_LETTERS[part[0]], pattern[0])
+        return re.sub("|".join(_PATTERN_LETTERS), lambda hit: _PATTERN_LETTERS[hit[0]], pattern[0])
 
     return _WAREHOUSE_PATTERN.sub(respell, rule)

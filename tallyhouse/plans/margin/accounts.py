@@ -1,12 +1,10 @@
 """The account rows and clearing members that the margin reports are built on."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_sum
+from tallyhouse.functions.sql_text import literals
 from tallyhouse.functions.text import first_nonblank
 
 FUTURES, RATE_SWAPS, CREDIT_SWAPS = "FuturesOptions", "IRS", "CDS"
@@ -26,36 +24,32 @@ MEMBER = ["house", "firm_id"]
 
 def account_rows(accounts: DataFrame) -> DataFrame:
     """`margin_accounts` in the reports' terms. `held` is positive when margin is held."""
-    market = F.col("marketsegment")
-    is_customer = F.col("clearingfundsegregationtype").startswith("C")
-    segment = F.when(market == FUTURES, "FO").when(market.isin(RATE_SWAPS, CREDIT_SWAPS), "Swaps")
-    return accounts.select(
-        F.col("reportingdate").alias("business_date"),
-        F.col("clearingorganizationid").alias("house"),
-        F.col("clearingfirmid").alias("firm_id"),
+    return accounts.selectExpr(
+        "reportingdate AS business_date",
+        "clearingorganizationid AS house",
+        "clearingfirmid AS firm_id",
         "firmname",
-        market.alias("market"),
-        segment.alias("segment"),
-        F.when(is_customer, CUSTOMER).otherwise(HOUSE).alias("origin"),
-        (-F.col("totalmarginamount")).alias("held"),
+        "marketsegment AS market",
+        f"""CASE WHEN market = '{FUTURES}' THEN 'FO'
+                 WHEN market IN ('{RATE_SWAPS}', '{CREDIT_SWAPS}') THEN 'Swaps' END AS segment""",
+        f"if(startswith(clearingfundsegregationtype, 'C'), '{CUSTOMER}', '{HOUSE}') AS origin",
+        "-totalmarginamount AS held",
     )
 
 
 def reportable_rows(accounts: DataFrame) -> DataFrame:
     """The account rows that hold margin in a market for which their house is reported."""
-    is_reported = (
-        (F.col("marketsegment") == market) & F.col("clearingorganizationid").isin(*houses)
+    is_reported = " OR ".join(
+        f"marketsegment = '{market}' AND clearingorganizationid IN ({literals(houses)})"
         for market, houses in HOUSES_BY_MARKET.items()
     )
-    return account_rows(accounts.where(reduce(or_, is_reported) & (F.col("totalmarginamount") < 0)))
+    return account_rows(accounts.where(is_reported).where("totalmarginamount < 0"))
 
 
 def held_by(origin: str, market: str | None = None) -> Column:
     """The sum held for one origin, in one market or all; null without such rows."""
-    wanted = F.col("origin") == origin
-    if market is not None:
-        wanted &= F.col("market") == market
-    return money_sum(F.when(wanted, F.col("held")))
+    in_market = f"market = '{market}'" if market else "true"
+    return money_sum(F.expr(f"if(origin = '{origin}' AND {in_market}, held, NULL)"))
 
 
 def member_listings(firms: DataFrame) -> DataFrame:

@@ -49,10 +49,9 @@ def daily_summary(
         *(or_zero(money_sum(amount)).alias(total) for (total, _), amount in measures.items())
     )
     # The largest accounts of a day are among the largest of its segments.
-    largest = (
-        top_n(rows, ["business_date", "segment"], [held.desc()], TOP_FIRMS)
-        .groupBy("business_date")
-        .agg(*(sum_of_largest(amount, TOP_FIRMS).alias(top) for (_, top), amount in measures.items()))
+    candidates = top_n(rows, ["business_date", "segment"], [held.desc()], TOP_FIRMS)
+    largest = candidates.groupBy("business_date").agg(
+        *(sum_of_largest(amount, TOP_FIRMS).alias(top) for (_, top), amount in measures.items())
     )
     return totals.join(largest, "business_date").withColumns(
         {

@@ -36,7 +36,7 @@ def name_conflicts(accounts: DataFrame, firms: DataFrame) -> DataFrame:
 
 
 def unmatched_firms(accounts: DataFrame, firms: DataFrame) -> DataFrame:
-    """Month-end margin of members that the date's snapshot lacks, and when they were last listed."""
+    """Month-end margin of members that the date's snapshot lacks, and their last listing."""
     margin = (
         reportable_rows(accounts)
         .where(is_month_end("business_date"))

@@ -3,9 +3,11 @@
 WITH checked AS (
     SELECT file_id, line_no, CASE
         WHEN len(f) <> 4 THEN 'field_count'
-        WHEN NOT regexp_full_match(f[1], '-?[0-9]+') OR f[1] IS NOT NULL AND try_cast(f[1] AS bigint) IS NULL
+        WHEN NOT regexp_full_match(f[1], '-?[0-9]+')
+            OR f[1] IS NOT NULL AND try_cast(f[1] AS bigint) IS NULL
             THEN 'order_id'
-        WHEN NOT regexp_full_match(f[2], '-?[0-9]+') OR f[2] IS NOT NULL AND try_cast(f[2] AS bigint) IS NULL
+        WHEN NOT regexp_full_match(f[2], '-?[0-9]+')
+            OR f[2] IS NOT NULL AND try_cast(f[2] AS bigint) IS NULL
             THEN 'customer_id'
         WHEN length(f[3]) <> 10 OR try_cast(f[3] AS date)::varchar IS DISTINCT FROM f[3]
             THEN 'order_date'

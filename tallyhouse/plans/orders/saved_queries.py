@@ -68,7 +68,8 @@ def save_queries(store: Store, queries: Mapping[str, str]) -> None:
     """Add queries to the catalog, replacing those of the same name."""
     entries = local_table(store.spark, queries.items(), CATALOG_SCHEMA)
     with store.commit() as commit:
-        commit.replace(CATALOG, upsert(store.read(CATALOG, CATALOG_SCHEMA), entries, ["query_name"]))
+        catalog = store.read(CATALOG, CATALOG_SCHEMA)
+        commit.replace(CATALOG, upsert(catalog, entries, ["query_name"]))
 
 
 def run_saved_query(store: Store, query_name: str | None) -> Response:

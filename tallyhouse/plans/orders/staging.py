@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.delimited import split_fields
 from tallyhouse.functions.field_types import BIGINT, DATE, decimal_type
 from tallyhouse.operators.joins import join_to_lookup
@@ -61,30 +60,26 @@ def judge_files(files: DataFrame, staged: DataFrame) -> DataFrame:
 
     A file that holds an order twice is refused, because nothing says which line is meant.
     """
-    is_keyed = F.isnotnull("order_id")
     tallies = (
         staged.groupBy("file_id", "order_id")
         .agg(F.count("*").alias("lines"), F.count("problem").alias("problems"))
         .groupBy("file_id")
         .agg(
-            F.sum("lines").alias("data_lines"),
-            F.sum("problems").alias("problems"),
-            F.sum(F.when(~is_keyed, F.col("lines"))).alias("null_keys"),
-            F.max(F.when(is_keyed, F.col("lines"))).alias("most_per_order"),
+            F.expr("sum(lines) AS lines"),
+            F.expr("sum(problems) AS problems"),
+            F.expr("sum(lines) FILTER (WHERE order_id IS NULL) AS keyless"),
+            F.expr("max(lines) FILTER (WHERE order_id IS NOT NULL) AS most_per_order"),
         )
     )
-    outcome = (
-        F.when(F.col("problems") > 0, MALFORMED)
-        .when(F.col("most_per_order") > 1, DUPLICATE_KEY)
-        .otherwise(MERGED)
-    )
-    return files.join(tallies, "file_id", "left").select(
+    return files.join(tallies, "file_id", "left").selectExpr(
         "file_id",
         "object_key",
         "arrived_at",
-        outcome.alias("outcome"),
-        or_zero("data_lines").alias("data_lines"),
-        F.when(outcome == MERGED, or_zero("null_keys")).alias("null_keys"),
+        f"""CASE WHEN problems > 0 THEN '{MALFORMED}'
+                 WHEN most_per_order > 1 THEN '{DUPLICATE_KEY}'
+                 ELSE '{MERGED}' END AS outcome""",
+        "coalesce(lines, 0) AS data_lines",
+        f"if(outcome = '{MERGED}', coalesce(keyless, 0), NULL) AS null_keys",
     )
 
 

@@ -6,15 +6,15 @@ comma-separated list of numbers or single-quoted texts. Values are compared exac
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
-from tallyhouse.functions.sql_text import identifier
-from tallyhouse.sources.tables import local_table
+from tallyhouse.functions.sql_text import identifier, literals
+from tallyhouse.sources.tables import empty_table, local_table
 
 NO_SUCH_COLUMN = "Column does not exist in the table."
 WRONG_TYPE = "Data type does not match."
@@ -52,9 +52,15 @@ class ColumnRule:
             return INVALID_RULE
         return None
 
-    def text(self) -> Column:
-        """The rule's column as text."""
-        return F.col(identifier(self.column_name)).cast("string")
+    @property
+    def text_sql(self) -> str:
+        """SQL for the rule's column as text."""
+        return f"string({identifier(self.column_name)})"
+
+    @property
+    def is_listed_sql(self) -> str:
+        """SQL for whether the column holds a listed value; null if it is null."""
+        return f"{self.text_sql} IN ({literals(self.values)})"
 
 
 _JSON_NAMES = ("ColumnName", "ExpectedDataType", "ValidValues")
@@ -90,12 +96,9 @@ def failed_rules(table: DataFrame, document: str) -> DataFrame:
     the strict one.
     """
     rules, listed = _rules_and_lists(table, document)
-    hits = (
-        F.when(F.bool_or(rule.text().isin(rule.values)), number) for number, rule in listed.items()
-    )
-    satisfied = table.agg(F.array(*hits).cast("array<int>").alias("numbers")).select(
-        F.explode("numbers").alias("rule_no")
-    )
+    hits = (f"if(bool_or({rule.is_listed_sql}), {number}, NULL)" for number, rule in listed.items())
+    numbers = F.expr(f"array({', '.join(hits)})").cast("array<int>").alias("numbers")
+    satisfied = table.agg(numbers).selectExpr("explode(numbers) AS rule_no")
     error = F.coalesce("fault", F.when(F.col("rule_no").isin(*listed), VALUES_DO_NOT_MATCH))
     return (
         rules.join(satisfied, "rule_no", "left_anti")
@@ -118,7 +121,7 @@ def count_invalid_values(table: DataFrame, document: str) -> DataFrame:
     is_invalid = F.isnotnull("invalid")
     commonest_first = F.struct((-F.col("count")).alias("rarity"), "invalid")
     counts = (
-        _checked_values(table, list(listed.values()), list(listed))
+        _checked_values(table, listed)
         .groupBy("rule_no", "invalid")
         .count()
         .groupBy("rule_no")
@@ -153,17 +156,13 @@ def _rules_and_lists(table: DataFrame, document: str) -> tuple[DataFrame, dict[i
     return local_table(table.sparkSession, rows, schema), listed
 
 
-def _checked_values(
-    table: DataFrame, rules: Sequence[ColumnRule], numbers: Sequence[int]
-) -> DataFrame:
+def _checked_values(table: DataFrame, rules: dict[int, ColumnRule]) -> DataFrame:
     """One row per non-null value and rule; `invalid` holds the value unless it is allowed."""
     if not rules:
-        return local_table(table.sparkSession, [], "rule_no int, invalid string")
+        return empty_table(table.sparkSession, "rule_no int, invalid string")
     cells = (
-        F.struct(
-            F.when(rule.text().isNotNull(), number).alias("rule_no"),
-            F.when(~rule.text().isin(rule.values), rule.text()).alias("invalid"),
-        )
-        for number, rule in zip(numbers, rules, strict=True)
+        f"struct(if({rule.text_sql} IS NULL, NULL, {number}) AS rule_no, "
+        f"if({rule.is_listed_sql}, NULL, {rule.text_sql}) AS invalid)"
+        for number, rule in rules.items()
     )
-    return table.select(F.inline(F.array(*cells))).where(F.isnotnull("rule_no"))
+    return table.selectExpr(f"inline(array({', '.join(cells)}))").where("rule_no IS NOT NULL")

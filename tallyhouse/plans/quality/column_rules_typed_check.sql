@@ -1,5 +1,6 @@
 WITH lists(column_name, expected_data_type, has_hit) AS (
-    SELECT 'put_call_indicator', 'string', bool_or(put_call_indicator IN ('C', 'P')) FROM option_archive
+    SELECT 'put_call_indicator', 'string', bool_or(put_call_indicator IN ('C', 'P'))
+    FROM option_archive
     UNION ALL
     SELECT 'long_qty', 'int', bool_or(long_qty = 0) FROM option_archive
     UNION ALL

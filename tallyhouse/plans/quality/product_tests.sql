@@ -1,4 +1,5 @@
--- Each staged record's mandatory and coded values. An all-null record lists them for an empty stage.
+-- Each staged record's mandatory and coded values.
+-- An all-null record is added, so that the columns are listed for an empty stage too.
 SELECT *,
        to_json(struct_pack(
            currency, product_code, instrument_code, product_description, product_type,

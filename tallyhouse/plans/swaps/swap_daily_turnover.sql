@@ -1,7 +1,8 @@
 -- uses: mart_lines
 WITH slices AS (
     SELECT asset_class, filer, file_date,
-           coalesce((SELECT list(DISTINCT record_key) FROM mart_lines m WHERE m.file_id = f.file_id), [])
+           coalesce((SELECT list(DISTINCT record_key)
+               FROM mart_lines m WHERE m.file_id = f.file_id), [])
                AS swaps
     FROM checked_filings f WHERE recency = 1
 ), paired AS (

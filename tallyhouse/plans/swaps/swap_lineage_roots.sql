@@ -10,7 +10,8 @@ WITH RECURSIVE swaps AS (
     FROM walks w JOIN swaps s ON s.uti = w.reached
     WHERE NOT list_contains(trail, s.predecessor)
 ), ends AS (
-    SELECT w.uti, reached AS root_uti, len(trail)::int - 1 AS depth, s.uti IS NOT NULL AS root_reported
+    SELECT w.uti, reached AS root_uti, len(trail)::int - 1 AS depth,
+           s.uti IS NOT NULL AS root_reported
     FROM walks w LEFT JOIN swaps s ON s.uti = w.reached
     WHERE s.predecessor IS NULL
 )

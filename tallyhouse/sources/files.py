@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.paths import base_name
+from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize
@@ -17,8 +18,8 @@ _UNPACKED_NAME = r"\A(-?[0-9]+)(?:_([0-9]+))?(?:[.]|\z)"
 
 def arrivals_under(landing_files: DataFrame, prefix: str) -> DataFrame:
     """The arrived files whose key starts with the prefix, without folder markers."""
-    key = F.col("object_key")
-    return landing_files.where(key.startswith(prefix) & ~key.endswith("/"))
+    is_under = f"startswith(object_key, {literal(prefix)})"
+    return landing_files.where(f"{is_under} AND NOT endswith(object_key, '/')")
 
 
 def read_deliveries(
@@ -55,8 +56,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
     Keys are relative to the folder. A file that is written again gets a new id. No content is read.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_arrivals(reader.load(folder), folder)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _as_arrivals(files, folder)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -82,12 +83,13 @@ def _as_arrivals(files: DataFrame, folder: str) -> DataFrame:
     # Spark reports paths as URIs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     since_epoch = F.unix_micros("_metadata.file_modification_time")
+    modified = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ'1970-01-01'"))
     return files.select(
         file_id_of_source().alias("file_id"),
         F.lit(root).alias("bucket_name"),
         F.substr(path, F.lit(len(root) + 2)).alias("object_key"),
         F.col("_metadata.file_size").alias("size_bytes"),
-        F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ'1970'")).alias("arrived_at"),
+        modified.alias("arrived_at"),
     )
 
 
@@ -100,8 +102,8 @@ def _number_lines(
     lines fixes those ids, and turns unsplittable gzip into Parquet that any number of tasks can
     share. A line's number is then its id plus an offset that is the same for its whole block.
     """
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    lines = materialize(text.select("_metadata.*", row_id, F.col("value").alias("line_text")), spark)
+    columns = ["_metadata.*", "monotonically_increasing_id() AS row_id", "value AS line_text"]
+    lines = materialize(text.selectExpr(*columns), spark)
     block = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")

@@ -4,6 +4,8 @@ They go through Hadoop's file system layer, so they work on every storage that S
 None of them moves table data through Python.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
@@ -57,9 +59,8 @@ class FileSystem:
 
     def copy(self, source: str, target: str) -> None:
         """Copy a small file."""
-        self._hadoop_class("FileUtil").copy(
-            self._storage, self._path(source), self._storage, self._path(target), False, self._settings
-        )
+        places = self._storage, self._path(source), self._storage, self._path(target)
+        self._hadoop_class("FileUtil").copy(*places, False, self._settings)
 
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
         """Give a finished file its name in one step; fails if that is taken, unless `replace`."""
@@ -78,5 +79,15 @@ class FileSystem:
         self._storage.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A folder with a new name in `parent`, for the length of a `with` block."""
+        folder = self.make_temporary_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._storage.delete(self._path(folder), True)
+            self._storage.cancelDeleteOnExit(self._path(folder))
+
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")

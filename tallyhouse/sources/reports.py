@@ -36,12 +36,12 @@ def publish_csv(report: DataFrame, folder: str, names: Sequence[str]) -> None:
     one step, so readers never see half a report.
     """
     files = FileSystem(report.sparkSession, folder)
-    drafts = files.make_temporary_folder(folder, "_draft")
-    write_csv(report.coalesce(1), f"{drafts}/written")
-    (part,) = files.names(f"{drafts}/written")
-    for name in names:
-        files.copy(f"{drafts}/written/{part}", f"{drafts}/{name}")
-        files.rename(f"{drafts}/{name}", f"{folder}/{name}", replace=True)
+    with files.temporary_folder(folder, "_draft") as drafts:
+        write_csv(report.coalesce(1), f"{drafts}/written")
+        (part,) = files.names(f"{drafts}/written")
+        for name in names:
+            files.copy(f"{drafts}/written/{part}", f"{drafts}/{name}")
+            files.rename(f"{drafts}/{name}", f"{folder}/{name}", replace=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -56,21 +56,19 @@ def write_csv_per_group(records: DataFrame, folder: str) -> list[str]:
     both arrays of text. A file is written by one task, so callers spread large groups over several
     names. Unlike the columns of a DataFrame, header names may differ only in case.
     """
-    files = FileSystem(records.sparkSession, folder)
-    drafts = files.make_temporary_folder(folder, "_draft")
-    lines = records.select("file_name", "header", csv_line(F.col("cells")).alias("line"))
     position = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
     header = F.when(F.col("position") == 1, csv_line(F.col("header")))
-    (
-        lines.withColumn("position", position)
+    texts = (
+        records.select("file_name", "header", csv_line(F.col("cells")).alias("line"))
+        .withColumn("position", position)
         .sortWithinPartitions("file_name", "position")
         .select("file_name", F.concat_ws("\n", header, "line"))
-        .write.partitionBy("file_name")
-        .text(f"{drafts}/files")
     )
-    names = []
-    for group in files.names(f"{drafts}/files"):
-        (part,) = files.names(f"{drafts}/files/{group}")
-        names.append(group.removeprefix("file_name="))
-        files.rename(f"{drafts}/files/{group}/{part}", f"{folder}/{names[-1]}")
+    files, names = FileSystem(records.sparkSession, folder), []
+    with files.temporary_folder(folder, "_draft") as drafts:
+        texts.write.mode("append").partitionBy("file_name").text(drafts)
+        for group in files.names(drafts):
+            (part,) = files.names(f"{drafts}/{group}")
+            names.append(group.removeprefix("file_name="))
+            files.rename(f"{drafts}/{group}/{part}", f"{folder}/{names[-1]}")
     return names

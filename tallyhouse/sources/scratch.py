@@ -2,20 +2,38 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
     shared = _shared_folder(spark)
-    return FileSystem(spark, shared).make_temporary_folder(shared, f"tallyhouse-{label}")
+    files, scope = FileSystem(spark, shared), _scope.get()
+    if scope is None:
+        return files.make_temporary_folder(shared, f"tallyhouse-{label}")
+    return scope.enter_context(files.temporary_folder(shared, f"tallyhouse-{label}"))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or a decorated function, when that ends."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

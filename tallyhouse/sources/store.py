@@ -91,7 +91,7 @@ class Store:
             self._files.rename(draft, self._manifest_path(number))
 
     def unused_folders(self, name: str) -> list[str]:
-        """The table's replaced and uncommitted folders, which may go while no job uses the store."""
+        """The table's replaced and uncommitted folders, which may go while the store is idle."""
         used = self._newest_manifest().tables[name].folders
         location = f"{self.root}/{name}"
         return [f"{location}/{each}" for each in self._files.names(location) if each not in used]

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while rows or files arrive.
 
 Each takes a streaming DataFrame and a `Store`, and returns the started query. There are no
-watermarks: nothing is dropped for being late, and the tables do not depend on the order of the rows,
-on how they fall into batches, or on stops and restarts.
+watermarks: nothing is dropped for being late, and the tables do not depend on the order of the
+rows, on how they fall into batches, or on stops and restarts.
 """

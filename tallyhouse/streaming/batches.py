@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.schemas import INPUT_TABLES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Store
 
 Load = Callable[[DataFrame, int], None]
@@ -49,7 +49,7 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(load)
+        .foreachBatch(scratch_scope()(load))
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()

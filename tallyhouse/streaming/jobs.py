@@ -39,20 +39,20 @@ def stream_landing_folder(
 ) -> DataFrame:
     """Load the delivered files themselves as they land, and show what became of each.
 
-    The inbox, by default `landing` in `data_dir`, holds plain or gzip text under `filings`, `orders`
-    and the name of each declared table in `mapped_tables`.
+    The inbox, by default `landing` in `data_dir`, holds plain or gzip text under `filings`,
+    `orders` and the name of each declared table in `mapped_tables`.
     """
-    store = Store(spark, store_dir)
-    plans = [
-        declared_plan(read_table(spark, data_dir, "column_mappings"), name) for name in mapped_tables
-    ]
-    folder = inbox_dir or f"{data_dir}/landing"
-    file_loads.stream_folder(store, folder, plans, files_per_batch=files_per_batch).awaitTermination()
+    store, folder = Store(spark, store_dir), inbox_dir or f"{data_dir}/landing"
+    control = partial(read_table, spark, data_dir, "column_mappings")
+    plans = [declared_plan(control(), name) for name in mapped_tables]
+    query = file_loads.stream_folder(store, folder, plans, files_per_batch=files_per_batch)
+    query.awaitTermination()
     registers = [
         store.read(REGISTER).selectExpr("*", "coalesce(fault, 'loadable') AS outcome"),
         *map(store.read, [ORDER_FILES, *map(files_table, mapped_tables)]),
     ]
-    return reduce(DataFrame.union, (each.select("file_id", "object_key", "outcome") for each in registers))
+    outcomes = (register.select("file_id", "object_key", "outcome") for register in registers)
+    return reduce(DataFrame.union, outcomes)
 
 
 def stream_filing_mart(
@@ -80,7 +80,7 @@ def stream_filing_intake(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Check and register each arriving filing once. It loads none, so give it a store of its own."""
+    """Check and register each arriving filing once. It loads none, so it needs its own store."""
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
     return read_intake_log(_stream_filings(arrivals, data_dir, store_dir, ()))
 

@@ -248,7 +248,7 @@ def _platform_tables(random: Random) -> dict[str, list]:
         60,
         role_arn=[None, "", INGEST_ROLE, INGEST_ROLE, "role/etl/ingest", "role/ops:backup"],
         job_command=[None, *({"script_location": each} for each in locations)],
-        engine_version=[None, "", " 2.9 ", "3", "10.0", "2.0.1", "2.", "002", "2.999999999999999999"],
+        engine_version=[None, "", " 2.9 ", "3", "10.0", "2.0.1", "2.", "002", "2." + "9" * 20],
         execution_property=[None, {}, {"enable_auto_scaling": True}],
         tags=tag_sets,
     )

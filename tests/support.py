@@ -59,7 +59,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, sorted with nulls first."""
     table = result.select(*columns or ["*"]).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sortable)
+    values = (column.to_pylist() for column in table.columns)
+    return sorted(zip(*values, strict=True), key=_sortable)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
@@ -95,7 +96,10 @@ def csv_records(path: Path) -> list[list[str]]:
 
 def _as_arrow(table: str, rows: Rows) -> pyarrow.Table:
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
-    named = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=False)) for r in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=False))
+        for row in rows
+    ]
     assert {name for row in named for name in row} <= set(schema.names)
     return pyarrow.Table.from_pylist(named, schema)
 

@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql, frame, rows_of, run_sql
 
 DAYS = [date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2)]
 # Day 1 holds ids 10 and 11, day 2 nothing, day 3 ids 30 to 33, and day 4 ids 40 and 41.
-COPIES = [{"id": key, "report_date": DAYS[key // 10 - 1]} for key in (10, 11, 30, 31, 32, 33, 40, 41)]
+IDS = [10, 11, 30, 31, 32, 33, 40, 41]
+COPIES = [{"id": key, "report_date": DAYS[key // 10 - 1]} for key in IDS]
 
 
 @pytest.fixture

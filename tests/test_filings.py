@@ -13,7 +13,7 @@ from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.filings import archive, jobs, load, steps
 from tallyhouse.plans.filings.load import Slices, load_filings, read_mart
 from tallyhouse.plans.filings.screening import screen_filings
-from tallyhouse.plans.filings.settings import DEFAULTS, Notice
+from tallyhouse.plans.filings.settings import Notice
 from tallyhouse.plans.swaps import jobs as swaps
 from tests.deliveries import FIELD_NAMES, NARROW, Deliveries, swap_line
 from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
@@ -86,7 +86,8 @@ def test_a_stopped_load_changes_nothing_and_a_repeated_one_adds_nothing(spark, s
         load_filings(store, *files.frames(spark), settings=NARROW)
 
     sizes = dict(rows_of(load.table_sizes(store)))
-    assert sizes.pop(steps.FILE_AUDIT) == len(set(rows_of(store.read(steps.FILE_AUDIT), "audit_id")))
+    audit_ids = set(rows_of(store.read(steps.FILE_AUDIT), "audit_id"))
+    assert sizes.pop(steps.FILE_AUDIT) == len(audit_ids) == 4
     assert set(sizes.values()) == {2}
     assert rows_of(store.read(steps.PRODUCTS), "upi", "file_id") == [("first", 1), ("second", 2)]
 
@@ -100,7 +101,8 @@ def test_a_filing_over_the_error_budget_is_refused_whole(spark, store):
 
     faults = rows_of(screen_filings(*files.frames(spark), settings), "file_id", "fault")
     assert faults == [(1, None), (2, "too_many_errors")]
-    assert rows_of(load.reconcile_counts(store), "outcome", "good_lines", "mart_rows", "balanced") == [
+    counts = load.reconcile_counts(store)
+    assert rows_of(counts, "outcome", "good_lines", "mart_rows", "balanced") == [
         ("current", 1, 1, True),
         ("too_many_errors", 1, 0, True),
     ]
@@ -129,7 +131,8 @@ def test_a_purged_slice_stays_empty_until_it_is_sent_again(spark, store):
 
 def test_audit_and_analyses_of_a_loaded_store(spark, awkward_dir, store):
     audit = jobs.filing_file_audit(spark, awkward_dir, store.root)
-    assert_matches_sql(audit.drop("audit_id", "parent_audit_id"), awkward_dir, "filing_audit_entries")
+    without_ids = audit.drop("audit_id", "parent_audit_id")
+    assert_matches_sql(without_ids, awkward_dir, "filing_audit_entries")
     children = rows_of(audit.where("entry = 'child'"), "file_id", "parent_audit_id")
     assert children == rows_of(audit.where("parent_audit_id IS NULL"), "file_id", "audit_id")
     assert len(set(rows_of(audit, "audit_id"))) == 2 * len(children)

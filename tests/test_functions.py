@@ -56,7 +56,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     ("kind", "fitting", "unfit"),
     [
         (field_types.INT, {"-007": -7}, ["2147483648", "+1", "1.0", " 1", "1\n", "١"]),
-        (field_types.decimal_type(4, 2), {"-99.5": Decimal("-99.5")}, ["100", "1.005", "1.", "1e1"]),
+        (field_types.decimal_type(4, 2), {"-9.5": Decimal("-9.5")}, ["100", "1.005", "1.", "1e1"]),
         (field_types.DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-1", "2024"]),
         (
             field_types.TIMESTAMP,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.inventory import definitions, jobs, resources, tagging
 from tallyhouse.sources.tables import read_table
+from tests.brute_force import copied_one_by_one
 from tests.support import assert_same_rows, csv_records, rows_of, run_sql
-from tests.test_operators import copied_one_by_one
 
 IS_SCORED = "started_on >= '2024-10-01'"
 TIMED_RUNS = """

@@ -22,7 +22,8 @@ THREE_MONTHS = [account(day, "1", "1234.50", "CDS") for day in (JULY, MAY, JUNE)
 
 
 def report_of(spark, accounts, firms=()):
-    return monthly_report(frame(spark, "margin_accounts", accounts), frame(spark, "firm_reference", firms))
+    snapshots = frame(spark, "firm_reference", firms)
+    return monthly_report(frame(spark, "margin_accounts", accounts), snapshots)
 
 
 def test_unlisted_firms_rank_as_one_and_two_names_count_twice(spark):
@@ -68,7 +69,7 @@ def test_a_range_without_rows_writes_nothing(spark, small_dir, tmp_path, job):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_history_gains_each_due_month_once_even_after_a_stop(spark, store, tmp_path, monkeypatch):
+def test_the_history_gains_each_month_once_despite_a_stop(spark, store, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "data", margin_accounts=THREE_MONTHS)
 
     def run(today, folder):

@@ -1,15 +1,13 @@
 """The operators, against brute force on small rows that are spread over several tasks."""
 
-import posixpath
-from collections import defaultdict
-from itertools import count, product
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import merge
+from tallyhouse.operators import graph, merge
 from tallyhouse.operators.fuzzy import closest_names
 from tallyhouse.operators.graph import chain_roots, connected_groups
 from tallyhouse.operators.joins import join_to_lookup
@@ -17,6 +15,7 @@ from tallyhouse.operators.naming import assign_free_names
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.session import session_setting
 from tallyhouse.sources.tables import local_table
+from tests.brute_force import copied_one_by_one, edit_distance
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -36,7 +35,9 @@ def test_number_rows_equals_a_window_when_a_group_spans_tasks(spark):
     assert rows_of(number_rows(rows, ["team"], order, "n")) == rows_of(expected)
 
 
-def test_connected_groups_equal_a_search(spark):
+@pytest.mark.parametrize("links_in_one_task", [0, 50])
+def test_connected_groups_equal_a_search(spark, monkeypatch, links_in_one_task):
+    monkeypatch.setattr(graph, "MAX_LINKS_IN_ONE_TASK", links_in_one_task)
     random = Random(3)
     chain = [(node, node + 1) for node in range(300)]
     star = [(400, node) for node in range(400, 600)]
@@ -47,7 +48,8 @@ def test_connected_groups_equal_a_search(spark):
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
 
-    found = connected_groups(spark.range(1000).toDF("node"), local_table(spark, links, "a long, b long"))
+    nodes = spark.range(1000).toDF("node")
+    found = connected_groups(nodes, local_table(spark, links, "a long, b long"))
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
@@ -69,15 +71,6 @@ def test_chain_roots_equal_a_walk(spark):
     assert_same_rows(rows_of(found), map(walk, parents))
 
 
-def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for done, ours in enumerate(left, 1):
-        above, row = row, [done]
-        for at, theirs in enumerate(right):
-            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (ours != theirs)))
-    return row[-1]
-
-
 def test_closest_names_miss_no_close_candidate(spark):
     random, letters = Random(5), "AB É\U0001f600"
 
@@ -89,9 +82,7 @@ def test_closest_names_miss_no_close_candidate(spark):
 
     candidates = {"".join(random.choices(letters, k=size)) for size in [*range(1, 30)] * 2}
     names = {edited(name) for name in sorted(candidates) * 8}
-    best = {
-        name: min((edit_distance(name, each), each) for each in candidates) for name in names
-    }
+    best = {name: min((edit_distance(name, each), each) for each in candidates) for name in names}
     found = closest_names(
         local_table(spark, zip(names), "name string"),
         local_table(spark, zip(candidates), "candidate string"),
@@ -100,16 +91,6 @@ def test_closest_names_miss_no_close_candidate(spark):
     assert_same_rows(rows_of(found), expected)
 
 
-def copied_one_by_one(files):
-    taken = defaultdict(set)
-    for folder, source, name in sorted(files):
-        stem, extension = posixpath.splitext(name)
-        choices = (f"{stem}_{number}{extension}" if number else name for number in count())
-        free = next(choice for choice in choices if choice not in taken[folder])
-        taken[folder].add(free)
-        yield folder, source, name, free
-
-
 @pytest.mark.parametrize("slots_per_task", [3, 1000])
 def test_free_names_equal_copying_one_by_one(spark, slots_per_task):
     random = Random(slots_per_task)
@@ -139,8 +120,9 @@ def test_merge_into_changes_only_the_keys_sent(spark, store, monkeypatch, broadc
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_keys)
     expected = {}
     for batch in [{1: "a", 3: "b", 9: "c", None: "d"}, {2: "e", 4: "f"}, {}, {None: "g", 9: None}]:
+        source = local_table(spark, batch.items(), "k int, v string")
         with store.commit() as commit:
-            merge.merge_into(commit, "t", local_table(spark, batch.items(), "k int, v string"), ["k"])
+            merge.merge_into(commit, "t", source, ["k"])
         expected |= batch
         assert_same_rows(rows_of(store.read("t")), expected.items())
 

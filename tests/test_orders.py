@@ -35,7 +35,8 @@ def test_loading_file_by_file_equals_loading_all_at_once(spark, store, files, tm
 def test_an_older_file_loaded_late_only_adds_what_is_missing(spark, store, files):
     for file_id in (2, 1):
         load.load_orders(store, *files.frames(spark, file_id))
-    assert rows_of(store.read(load.ORDERS), "order_id", "file_id") == [(1, 2), (2, 2), (3, 2), (9, 1)]
+    orders = store.read(load.ORDERS)
+    assert rows_of(orders, "order_id", "file_id") == [(1, 2), (2, 2), (3, 2), (9, 1)]
     assert rows_of(store.read(load.MERGE_LOG))[0] == (1, "merged", 3, 0, 1, 0, 2)
 
 
@@ -54,7 +55,7 @@ def test_saved_queries_answer_with_a_status(store):
         store,
         {
             "script": """
-                CREATE OR REPLACE TEMPORARY VIEW saved AS SELECT 'a;b' AS text; -- it's set; now read
+                CREATE OR REPLACE TEMPORARY VIEW saved AS SELECT 'a;b' AS text; -- it's set; read it
                 SELECT text, NULL, /* twice; */ text FROM saved;""",
             "no rows": "DROP VIEW IF EXISTS never_made",
             "misspelt": "SELEC 1",

@@ -9,9 +9,10 @@ from tallyhouse.plans.quality.product_rules import MANDATORY
 from tests.awkward_tables import VALID_PRODUCT
 from tests.support import frame, rows_of, write_tables
 
+FAULT_OF_FILE = {1: {}, 2: {"spot_period": "y"}, 3: {"uic": " ", "currency": None}}
 RECORDS = [
     {**VALID_PRODUCT, "audit_id": audit_id, **fault}
-    for audit_id, faulty in [(1, {}), (2, {"spot_period": "y"}), (3, {"uic": " ", "currency": None})]
+    for audit_id, faulty in FAULT_OF_FILE.items()
     for fault in ({}, faulty)
 ]
 

@@ -8,7 +8,13 @@ from py4j.protocol import Py4JJavaError
 from tallyhouse.session import session_setting
 from tallyhouse.sources import store as stores
 from tallyhouse.sources.files import list_files, read_lines, read_unpacked_lines
-from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tallyhouse.sources.store import Store
 from tests.support import assert_same_rows, rows_of, write_text_file
 
@@ -77,6 +83,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    files = FileSystem(spark, outside)
+    assert files.exists(outside)
+    assert not files.exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -84,7 +99,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
-    texts = {"long.csv": [f"line {n}" * (n % 3) for n in range(2000)], "a b+%/é.csv.gz": ["x", "", "y"]}
+    texts = {
+        "long.csv": [f"line {n}" * (n % 3) for n in range(2000)],
+        "a b+%/é.csv.gz": ["x", "", "y"],
+    }
     for name, lines in texts.items():
         write_text_file(tmp_path / name, "\r\n".join(lines) + "\r\n")
     write_text_file(tmp_path / "empty.csv", "")

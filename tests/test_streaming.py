@@ -36,7 +36,7 @@ def forget_that_the_last_batch_ended(store: Store) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_one_repeated_after_a_restart(spark, awkward_dir, store, tmp_path, job):
+def test_shuffled_batches_and_one_repeated_on_restart(spark, awkward_dir, store, tmp_path, job):
     table, inbox = STREAMED_TABLES[job], tmp_path / "inbox"
     rows = awkward_tables()[table]
     Random(2).shuffle(rows)
