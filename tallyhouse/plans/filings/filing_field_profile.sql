@@ -1,10 +1,9 @@
 -- uses: mart_lines
 -- uses: swap_fields
 WITH places AS (
-    SELECT asset_class, layout, f, unnest(range(1, 279)) AS place FROM mart_lines
+    SELECT asset_class, layout, unnest(f) AS text, unnest(range(1, 279)) AS place FROM mart_lines
 ), cells AS (
-    SELECT asset_class, place, if(layout = 216 AND place IN (75, 76), NULL, length(f[place]))
-        AS size
+    SELECT asset_class, place, if(layout = 216 AND place IN (75, 76), NULL, length(text)) AS size
     FROM places
 )
 SELECT asset_class, place::int AS field_position, name AS field_name, count(*) AS mart_rows,

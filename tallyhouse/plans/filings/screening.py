@@ -75,13 +75,13 @@ def _screen_names_and_headers(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings
 ) -> DataFrame:
     named = named_filings(landing_files, settings)
+    lines = join_to_lookup(lines, named.select("file_id"), "file_id")
+    # Two scans cost less than one: the first skips to the headers, and the second reads no text.
+    headers = lines.where("line_no = 1").selectExpr("file_id", f"size({FIELDS_OF_LINE}) AS width")
     shapes = (
-        join_to_lookup(lines, named.select("file_id"), "file_id")
+        headers.union(lines.where("line_no > 1").selectExpr("file_id", "NULL"))
         .groupBy("file_id")
-        .agg(
-            F.expr(f"max(if(line_no = 1, size({FIELDS_OF_LINE}), NULL)) AS width"),
-            F.expr("count_if(line_no > 1) AS lines"),
-        )
+        .agg(F.expr("max(width) AS width"), F.expr("count_if(width IS NULL) AS lines"))
     )
     return named.join(shapes, "file_id", "left").selectExpr(
         "* EXCEPT (name_ok, file_dt, width, lines)",

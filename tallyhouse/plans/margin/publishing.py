@@ -50,7 +50,8 @@ def publish_report(report: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
         return report, formatted
     labelled = formatted.toDF(*(label for _, _, label in _LAYOUT.values()))
     publish_csv(labelled, folder, [f"cleared_margin_{month}.csv", CURRENT_COPY])
-    return report, read_csv(report.sparkSession, f"{folder}/{CURRENT_COPY}", formatted.schema)
+    current_copy = read_csv(report.sparkSession, f"{folder}/{CURRENT_COPY}", labelled.schema)
+    return report, current_copy.toDF(*_LAYOUT)
 
 
 def publish_daily(report: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:

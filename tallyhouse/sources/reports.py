@@ -45,7 +45,7 @@ def publish_csv(report: DataFrame, folder: str, names: Sequence[str]) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A report as read back; columns are taken by position, whatever the header calls them."""
+    """A report as read back."""
     return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import time_stamp
-from tallyhouse.operators.duplicates import content_columns
+from tallyhouse.operators.duplicates import content_columns, duplicate_sets
 from tallyhouse.operators.merge import merge_into
 from tallyhouse.sources.store import Commit, Store
 from tallyhouse.streaming.batches import start_stream
@@ -35,14 +35,11 @@ def stream_distinct_rows(
 
 
 def _merge_copies(commit: Commit, rows: DataFrame) -> None:
-    content = content_columns(rows)
-    arrived = rows.withColumn("copies", F.lit(1).cast("bigint"))
-
     def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        sets = stored.unionByName(arrived).groupBy(*content)
-        return sets.agg(F.max("id").alias("id"), F.sum("copies").alias("copies"))
+        return duplicate_sets(stored.unionByName(arrived))
 
-    keys = ["report_date", *(name for name in content if name != "report_date")]
+    arrived = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    keys = ["report_date", *content_columns(rows.drop("report_date"))]
     met, kept = merge_into(commit, DISTINCT_ROWS, arrived, keys, fold)
     displaced = met.unionByName(arrived).join(kept.select("id"), "id", "left_anti").drop("copies")
     commit.append(DISPLACED_ROWS, displaced.withColumn("displaced_at", time_stamp()))

@@ -113,6 +113,14 @@ def test_a_filing_over_the_error_budget_is_refused_whole(spark, store):
     assert rows_of(store.read(steps.OUTBOX))[1] == notice
 
 
+def test_the_standard_budget_is_a_hundred_thousand_bad_lines(spark):
+    files = Deliveries()
+    for bad_lines in (100_000, 100_001):
+        files.filing("IR_A_20241125", swap_line(), *[""] * bad_lines)
+    faults = rows_of(screen_filings(*files.frames(spark)), "file_id", "fault")
+    assert faults == [(1, None), (2, "too_many_errors")]
+
+
 def test_a_purged_slice_stays_empty_until_it_is_sent_again(spark, store):
     files = Deliveries()
     for filer, swap in [("A", "superseded"), ("A", "purged"), ("B", "other"), ("A", "resent")]:

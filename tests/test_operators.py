@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graph, merge
+from tallyhouse.operators.duplicates import duplicate_sets
 from tallyhouse.operators.fuzzy import closest_names
 from tallyhouse.operators.graph import chain_roots, connected_groups
 from tallyhouse.operators.joins import join_to_lookup
@@ -53,6 +54,12 @@ def test_connected_groups_equal_a_search(spark, monkeypatch, links_in_one_task):
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
+def test_a_survivor_keeps_its_own_spelling_of_zero(spark):
+    rows = [(1, 0.0), (2, -0.0), (3, float("nan")), (4, float("nan")), (5, None), (6, None)]
+    sets = duplicate_sets(local_table(spark, rows, "id long, quantity double"))
+    assert str(rows_of(sets)) == "[(2, -0.0, 2), (4, nan, 2), (6, None, 2)]"
+
+
 def test_chain_roots_equal_a_walk(spark):
     random = Random(4)
     parents = {0: None, **{node: node - 1 for node in range(1, 130)}}
