@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import between, identifier
+from tallyhouse.functions.sql_text import between, identifier, literals
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.store import Commit, Store
 
 # Hashes of this many keys take about 150 MB as a broadcast table.
 MAX_BROADCAST_KEYS = 2_000_000
+# More days than this are taken as one span.
+MAX_LISTED_DAYS = 100
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,31 +48,25 @@ def merge_into(
     """Merge rows into a stored table. The source is read several times, so pass stored rows.
 
     `combine(stored, source)`, by default an upsert, is given the stored rows that may share a key
-    with the source. Only the source's span of the first key is rewritten, since deliveries mostly
-    concern recent dates or ids. If the source is small, the other rows of that span are copied
-    without a shuffle. Returns the stored rows given to `combine`, and all rows written.
+    with the source. Only the part of the table that the source's first key reaches is rewritten:
+    its days if that is a date, else its span. If the source is small, the other rows of that part
+    are copied without a shuffle. Returns the stored rows given to `combine`, and all rows written.
     """
     combine = combine or partial(upsert, keys=keys)
-    if not commit.store.has(table):
-        return source.limit(0), commit.append(table, combine(source.limit(0), source))
-
-    count, filled, low, high = source.agg(
-        F.count("*"), F.count(keys[0]), F.min(keys[0]), F.max(keys[0])
-    ).first()
-    if not count:
-        return source, source
-    spans = [between(keys[0], low, high)] if filled else []
-    if filled < count:
-        spans.append(f"{identifier(keys[0])} IS NULL")
-    touched = " OR ".join(spans)
-    met = commit.store.read(table).where(touched)
-    others = met.limit(0)
-    if count <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(source.select(F.xxhash64(*keys).alias("_key_hash")))
-        same_hash = F.xxhash64(*keys) == F.col("_key_hash")
-        met, others = (met.join(hashes, same_hash, how) for how in ("left_semi", "left_anti"))
-    commit.delete(table, touched)
-    return met, commit.append(table, others.unionByName(combine(met, source)))
+    met = others = source.limit(0)
+    if commit.store.has(table):
+        count, reached = _count_and_reach(source, keys[0])
+        if not count:
+            return met, others
+        met = commit.store.read(table).where(reached)
+        commit.delete(table, reached)
+        if count <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(source.select(F.xxhash64(*keys).alias("_key_hash")))
+            same_hash = F.xxhash64(*keys) == F.col("_key_hash")
+            met, others = (met.join(hashes, same_hash, how) for how in ("left_semi", "left_anti"))
+    # Sorted files let the next merge skip what it does not reach.
+    merged = combine(met, source).sortWithinPartitions(keys[0])
+    return met, commit.append(table, others.unionByName(merged))
 
 
 def compare(
@@ -100,3 +96,18 @@ def compare(
         .where(F.col("difference").isNotNull())
         .withColumn("differing_columns", F.when(F.col("difference") == "changed", differing))
     )
+
+
+def _count_and_reach(source: DataFrame, key: str) -> tuple[int, str]:
+    """The number of rows, and a SQL condition that holds for each of their values of the key."""
+    name = identifier(key)
+    all_days = f"collect_set({name})" if dict(source.dtypes)[key] == "date" else "array()"
+    count, filled, low, high, days = source.selectExpr(
+        "count(*)", f"count({name})", f"min({name})", f"max({name})", all_days
+    ).first()
+    conditions = [f"{name} IS NULL"] if filled < count else []
+    if 0 < len(days) <= MAX_LISTED_DAYS:
+        conditions.append(f"({name} IS NOT NULL AND {name} IN ({literals(days)}))")
+    elif filled:
+        conditions.append(between(key, low, high))
+    return count, " OR ".join(conditions)

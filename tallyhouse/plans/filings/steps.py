@@ -18,6 +18,7 @@ from tallyhouse.plans.filings.lines import data_lines, line_errors, staged_rows,
 from tallyhouse.plans.filings.names import processing_name, target_table
 from tallyhouse.plans.filings.screening import ORIGIN, loadable
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
+from tallyhouse.session import session_setting
 from tallyhouse.sources.files import ARRIVAL_ORDER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Commit
@@ -53,9 +54,11 @@ def write_stage(batch: Batch, commit: Commit) -> None:
 def write_mart(batch: Batch, commit: Commit) -> None:
     """The staged rows with their fields typed, each asset class in a table folder of its own."""
     rows = typed_rows(_staged(batch, commit), batch.settings.format)
-    commit.append(
-        MART, rows.withColumn("target_table", target_table(batch.settings)), ["target_table"]
-    )
+    rows = rows.withColumn("target_table", target_table(batch.settings))
+    # With a file open for every class, a task need not sort these very wide rows.
+    writers = str(len(batch.settings.asset_classes) + 1)
+    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", writers):
+        commit.append(MART, rows, ["target_table"])
 
 
 def write_error_log(batch: Batch, commit: Commit) -> None:

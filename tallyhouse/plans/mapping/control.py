@@ -86,7 +86,10 @@ def declared_plan(
 
     Only standard rules are used. Of a target's usable mappings, the newest is in force.
     """
-    by_name = {target.name: target for target in targets or DECLARED_TABLES[table_name]}
+    targets = targets or DECLARED_TABLES.get(table_name)
+    if not targets:
+        raise LookupError(f"No columns are declared for the table {table_name!r}.")
+    by_name = {target.name: target for target in targets}
     feeds = {name: Feed(target) for name, target in by_name.items()}
     problems = []
     for mapping in active_mappings(control, table_name):

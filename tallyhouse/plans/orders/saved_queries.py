@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import upsert
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import local_table
 
@@ -88,7 +88,7 @@ def run_saved_query(store: Store, query_name: str | None) -> Response:
         results = [store.spark.sql(statement) for statement in _statements(entry.sql_text)]
         if not results or not results[-1].columns:
             return Response(HTTPStatus.OK, "The query succeeded and returns no rows.")
-        return Response(HTTPStatus.OK, "The query succeeded.", _computed(results[-1]))
+        return Response(HTTPStatus.OK, "The query succeeded.", checkpointed(results[-1]))
     except (PySparkException, Py4JJavaError) as error:
         return Response(HTTPStatus.INTERNAL_SERVER_ERROR, f"The query failed: {error}")
 
@@ -96,10 +96,3 @@ def run_saved_query(store: Store, query_name: str | None) -> Response:
 def _statements(script: str) -> list[str]:
     pieces = _STATEMENT.findall(script)
     return [piece for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
-
-
-def _computed(rows: DataFrame) -> DataFrame:
-    """SQL allows repeated column names and untyped nulls; Parquet allows neither."""
-    numbered = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
-    untyped = {name: F.col(name).cast("string") for name, kind in numbered.dtypes if kind == "void"}
-    return materialize(numbered.withColumns(untyped)).toDF(*rows.columns)

@@ -45,7 +45,7 @@ class FileSystem:
         """The whole of a small UTF-8 file."""
         stream = self._storage.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._gateway.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -57,6 +57,14 @@ def materialize_measuring(
     return materialize(rows.observe(observed, *named)), observed.get
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows of any columns once, keeping their order, which `materialize` does not."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -134,6 +134,15 @@ def test_merge_into_changes_only_the_keys_sent(spark, store, monkeypatch, broadc
         assert_same_rows(rows_of(store.read("t")), expected.items())
 
 
+def test_a_late_row_makes_a_merge_rewrite_only_its_own_day(spark, store):
+    year = spark.range(366).selectExpr("DATE'2024-01-01' + int(id) AS day", "id")
+    for source in (year, year.where("id IN (3, 365)")):
+        with store.commit() as commit:
+            _, written = merge.merge_into(commit, "t", source, ["day"])
+    assert rows_of(written, "id") == [(3,), (365,)]
+    assert rows_of(store.read("t")) == rows_of(year)
+
+
 def test_compare_names_each_kind_of_difference(spark):
     schema = "k int, a int, b int"
     source = local_table(spark, [(1, 1, None), (2, 1, None), (3, 1, 1)], schema)

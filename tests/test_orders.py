@@ -70,6 +70,12 @@ def test_saved_queries_answer_with_a_status(store):
     assert "broken" in responses[6].message
 
 
+def test_a_saved_query_keeps_its_order(store):
+    save_queries(store, {"countdown": "SELECT id FROM range(500000) ORDER BY id DESC"})
+    numbers = run_saved_query(store, "countdown").rows.toArrow()["id"].to_pylist()
+    assert numbers == sorted(numbers, reverse=True)
+
+
 def test_changing_the_catalog_changes_the_result(spark, small_dir, store):
     def run(name="monthly_order_totals"):
         return jobs.saved_query_run(spark, small_dir, name, store_dir=store.root)
