@@ -61,12 +61,13 @@ def load_filings(
     kept = {STEP_OF_TABLE[table] for table in store.tables() if table in STEP_OF_TABLE}
     if store.has(REGISTER) and kept != set(steps) & set(FULL_LOAD):
         raise ValueError(f"The filings in {store.root} were loaded with other steps.")
-    arrivals = new_files(store, REGISTER, arrivals_under(landing_files, settings.landing_prefix))
-    if arrivals is None:
-        return
+    arrivals = arrivals_under(landing_files, settings.landing_prefix)
     load_time = load_time or utc_now()
-    filings, bad_lines = check_filings(arrivals, lines, settings)
     with store.commit() as commit:
+        arrivals = new_files(store, REGISTER, arrivals)
+        if arrivals is None:
+            return
+        filings, bad_lines = check_filings(arrivals, lines, settings)
         filings = commit.append(REGISTER, filings.withColumn("loaded_at", time_stamp(load_time)))
         for step in steps:
             step(Batch(filings, lines, bad_lines, settings, load_time), commit)

@@ -64,9 +64,9 @@ def newest_failures(runs: DataFrame, jobs: DataFrame, n: int) -> DataFrame:
     """The `n` failed runs that started last, with their role and the first line of their error."""
     newest_first = [F.desc("started_on"), F.desc("run_id")]
     newest = runs.where(has_failed()).orderBy(*newest_first).limit(n)
-    roles = jobs.join(newest.select("job_name"), "job_name", "left_semi")
-    return newest.join(roles.select("job_name", "role_arn"), "job_name", "left").select(
-        F.row_number().over(Window.orderBy(*newest_first)).alias("run_rank"),
+    ranked = newest.withColumn("run_rank", F.row_number().over(Window.orderBy(*newest_first)))
+    return ranked.join(jobs.select("job_name", "role_arn"), "job_name", "left").select(
+        "run_rank",
         "run_id",
         "job_name",
         "role_arn",

@@ -109,12 +109,13 @@ def open_plan(control: DataFrame, table_name: str) -> LoadPlan:
     """The plan for any table, with columns, types and free SQL rules from the control table.
 
     A mapping whose type is unknown or whose rule Spark cannot resolve is reported and passed over.
+    Of the others for one target column, in whatever case, the newest is in force.
     """
     feeds, problems = {}, []
     for mapping in active_mappings(control, table_name):
         name = mapping.target_column
         try:
-            feeds[name] = _resolved_feed(control.sparkSession, mapping)
+            feeds[name.lower()] = _resolved_feed(control.sparkSession, mapping)
         except (ValueError, PySparkException) as error:
             problems.append(Problem(name, mapping.mapping_id, str(error).strip().splitlines()[0]))
     if not feeds:
@@ -133,6 +134,8 @@ def active_mappings(control: DataFrame, table_name: str) -> list[Row]:
 
 def _resolved_feed(spark: SparkSession, mapping: Row) -> Feed:
     """Raises unless the rule is one expression that can give the target's type. Nothing is run."""
+    if mapping.target_column.lower() in ("file_id", "line_no"):
+        raise ValueError("The load itself fills this column.")
     target = target_of_type(mapping.target_column, mapping.target_data_type)
     rule_sql = rule_as_spark_sql(mapping.transformation_rule)
     probe = spark.range(0).selectExpr("string(id) AS source_column")

@@ -9,7 +9,6 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.sql_text import identifier, literal
 from tallyhouse.operators.merge import new_files
 from tallyhouse.plans.mapping.control import LoadPlan
@@ -39,32 +38,20 @@ def problems_table(table_name: str) -> str:
 def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame) -> None:
     """Load the new files in one commit. A file that lacks a source column is refused whole."""
     name, needed = plan.table_name, plan.source_columns
-    files = new_files(store, files_table(name), files)
-    if files is None:
-        return
-    inspected = materialize(inspect_files(files, lines, needed).drop("unused_columns"))
-    # Outside ANSI mode a free rule gives null for a value that it cannot take, not an error.
-    lenient = session_setting(store.spark, "spark.sql.ansi.enabled", "false")
-    with lenient if plan.has_free_rules else nullcontext():
-        mapped = materialize(map_records(read_records(inspected, lines, needed), plan))
-
-    is_accepted = F.isnull("failures")
-    counts = mapped.groupBy("file_id").agg(
-        F.count_if(is_accepted).alias("loaded"), F.count_if(~is_accepted).alias("rejected")
-    )
-    outcomes = inspected.join(counts, "file_id", "left").select(
-        "file_id",
-        "object_key",
-        F.when(F.col("can_load"), "loaded").otherwise("refused").alias("outcome"),
-        or_zero("loaded").alias("loaded_records"),
-        or_zero("rejected").alias("rejected_records"),
-        "missing_columns",
-    )
     with store.commit() as commit:
-        commit.append(name, mapped.where(is_accepted).select("file_id", "line_no", "record.*"))
+        files = new_files(store, files_table(name), files)
+        if files is None:
+            return
+        inspected = materialize(inspect_files(files, lines, needed).drop("unused_columns"))
+        # Outside ANSI mode a free rule gives null for a value that it cannot take, not an error.
+        lenient = session_setting(store.spark, "spark.sql.ansi.enabled", "false")
+        with lenient if plan.has_free_rules else nullcontext():
+            mapped = materialize(map_records(read_records(inspected, lines, needed), plan))
+        accepted = mapped.where("failures IS NULL").select("file_id", "line_no", "record.*")
         rejects = mapped.select("file_id", "line_no", F.inline("failures"), "line_text")
+        commit.append(name, accepted)
         commit.append(rejects_table(name), rejects)
-        commit.append(files_table(name), outcomes)
+        commit.append(files_table(name), _file_outcomes(inspected, mapped))
         commit.replace(problems_table(name), plan.problem_table(store.spark))
 
 
@@ -103,6 +90,20 @@ def map_records(records: DataFrame, plan: LoadPlan) -> DataFrame:
     )
 
 
+def _file_outcomes(inspected: DataFrame, mapped: DataFrame) -> DataFrame:
+    counts = mapped.groupBy("file_id").agg(
+        F.count("*").alias("records"), F.count("failures").alias("rejected")
+    )
+    return inspected.join(counts, "file_id", "left").selectExpr(
+        "file_id",
+        "object_key",
+        "if(can_load, 'loaded', 'refused') AS outcome",
+        "coalesce(records - rejected, 0) AS loaded_records",
+        "coalesce(rejected, 0) AS rejected_records",
+        "missing_columns",
+    )
+
+
 def _check(target: Target, raw: str, result: str, value: str) -> str:
     """SQL for the name of the first check that the target's value fails, or null."""
     checks = [

@@ -37,10 +37,10 @@ def load_orders(
     With `log_changes`, `merge_log` also says how many orders each file inserted and updated, at the
     price of one more shuffle.
     """
-    files = new_files(store, ORDER_FILES, order_files(landing_files))
-    if files is None:
-        return
     with store.commit() as commit:
+        files = new_files(store, ORDER_FILES, order_files(landing_files))
+        if files is None:
+            return
         staged = commit.replace(STAGING, stage_orders(files, lines))
         judged = commit.append(ORDER_FILES, judge_files(files, staged))
         accepted = _keyed_rows(staged, judged.where(F.col("outcome") == MERGED)).drop("line_no")

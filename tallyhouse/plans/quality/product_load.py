@@ -1,7 +1,7 @@
 """Validating staged product files, each an `audit_id`, and loading those that are accepted.
 
 The three steps each commit once and skip the files that they have already dealt with, so a run can
-stop anywhere and be started again.
+stop anywhere and be started again. A file must therefore be staged in full before it is validated.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from tallyhouse.plans.quality.product_rules import (
     Rule,
     decision,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Store
 
 RULE_AUDIT = "rule_audit"
@@ -33,28 +33,66 @@ PRODUCT_MART = "product_mart"
 LOADED_FILES = "loaded_files"
 
 
+@scratch_scope()
 def run_rules(
     store: Store, stage: DataFrame, rules: Sequence[Rule] = RULES, at: datetime | None = None
 ) -> None:
-    """Append the rules' findings to `rule_audit`, and a pass flag per file to `rule_results`.
+    """Append the rules' findings to `rule_audit`, and a pass flag per file to `rule_results`."""
+    with store.commit() as commit:
+        tallies = _tally_failures(stage, rules)
+        tallies = materialize(not_yet_in(store, RULE_RESULTS, tallies, ["audit_id", "rule_id"]))
+        fails = F.isnotnull("failing")
+        findings = (
+            tallies.where(fails)
+            .withColumns({"message": _message(rules), "insert_date": time_stamp(at)})
+            .drop("failing", "records")
+        )
+        results = tallies.groupBy("audit_id", "rule_id").agg(
+            F.sum("records").alias("staged_rows"),
+            F.count_distinct(F.when(fails, F.struct("rpt_id", "failing"))).alias("findings"),
+        )
+        commit.append(RULE_AUDIT, findings)
+        commit.append(RULE_RESULTS, results.withColumn("passed", F.col("findings") == 0))
+
+
+def decide_files(store: Store) -> None:
+    """Decide each file that both rules have judged; unless it is clean, list its findings."""
+    with store.commit() as commit:
+        results = not_yet_in(store, DECISIONS, store.read(RULE_RESULTS), ["audit_id"])
+        decided = commit.append(DECISIONS, _decisions(results))
+        noticed = decided.where(F.col("decision") != ACCEPT).select("audit_id", "decision")
+        commit.append(NOTICES, join_to_lookup(store.read(RULE_AUDIT), noticed, "audit_id"))
+
+
+def load_accepted(store: Store, stage: DataFrame) -> None:
+    """Copy all rows of each accepted file to the mart, marking those that came with a notice."""
+    with store.commit() as commit:
+        accepted = commit.append(
+            LOADED_FILES,
+            not_yet_in(store, LOADED_FILES, store.read(DECISIONS), ["audit_id"])
+            .where(F.col("decision") != REJECT)
+            .select("audit_id", (F.col("decision") != ACCEPT).alias("with_notice")),
+        )
+        commit.append(PRODUCT_MART, join_to_lookup(stage, accepted, "audit_id"))
+
 
-    The stage is scanned once for all rules. Passing records shrink to one count per file before
-    anything is shuffled.
+def _tally_failures(stage: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The number of `records` per rule and distinct finding, from one scan for all rules.
+
+    Passing records have no `failing` columns, and shrink to one count per file before the shuffle.
     """
     verdicts = (
         F.struct(
             F.lit(rule.rule_id).cast("smallint").alias("rule_id"),
-            F.col(f"rule_{rule.rule_id}").alias("failing"),
+            rule.failing_columns().alias("failing"),
         )
         for rule in rules
     )
-    fails = F.isnotnull("failing")
-    tallies = (
-        stage.withColumns({f"rule_{rule.rule_id}": rule.failing_columns() for rule in rules})
-        .select("audit_id", "report_id", "submitter_id", "file_date", F.inline(F.array(*verdicts)))
+    return (
+        stage.select("*", F.inline(F.array(*verdicts)))
         .groupBy(
             "audit_id",
-            F.when(fails, F.col("report_id")).alias("rpt_id"),
+            F.when(F.isnotnull("failing"), F.col("report_id")).alias("rpt_id"),
             "rule_id",
             "submitter_id",
             F.col("file_date").alias("biz_dt"),
@@ -62,30 +100,14 @@ def run_rules(
         )
         .agg(F.count("*").alias("records"))
     )
-    tallies = materialize(not_yet_in(store, RULE_RESULTS, tallies, ["audit_id", "rule_id"]))
-    findings = (
-        tallies.where(fails)
-        .withColumns({"message": _message(rules), "insert_date": time_stamp(at)})
-        .drop("failing", "records")
-    )
-    results = tallies.groupBy("audit_id", "rule_id").agg(
-        F.sum("records").alias("staged_rows"),
-        F.count_distinct(F.when(fails, F.struct("rpt_id", "failing"))).alias("findings"),
-    )
-    with store.commit() as commit:
-        commit.append(RULE_AUDIT, findings)
-        commit.append(RULE_RESULTS, results.withColumn("passed", F.col("findings") == 0))
 
 
-def decide_files(store: Store) -> None:
-    """Decide each file that both rules have judged; unless it is clean, list its findings."""
-
+def _decisions(results: DataFrame) -> DataFrame:
     def findings_of(rule: Rule) -> Column:
         return F.max(F.when(F.col("rule_id") == rule.rule_id, F.col("findings")))
 
-    decided = (
-        not_yet_in(store, DECISIONS, store.read(RULE_RESULTS), ["audit_id"])
-        .groupBy("audit_id")
+    return (
+        results.groupBy("audit_id")
         .agg(
             F.max("staged_rows").alias("staged_rows"),
             findings_of(MANDATORY).alias("mandatory_findings"),
@@ -96,22 +118,6 @@ def decide_files(store: Store) -> None:
         .withColumn("val_pass", F.col("value_findings") == 0)
         .withColumn("decision", decision(F.col("all_pass"), F.col("val_pass")))
     )
-    with store.commit() as commit:
-        decided = commit.append(DECISIONS, decided)
-        noticed = decided.where(F.col("decision") != ACCEPT).select("audit_id", "decision")
-        commit.append(NOTICES, join_to_lookup(store.read(RULE_AUDIT), noticed, "audit_id"))
-
-
-def load_accepted(store: Store, stage: DataFrame) -> None:
-    """Copy all rows of each accepted file to the mart, marking those that came with a notice."""
-    accepted = (
-        not_yet_in(store, LOADED_FILES, store.read(DECISIONS), ["audit_id"])
-        .where(F.col("decision") != REJECT)
-        .select("audit_id", (F.col("decision") != ACCEPT).alias("with_notice"))
-    )
-    with store.commit() as commit:
-        accepted = commit.append(LOADED_FILES, accepted)
-        commit.append(PRODUCT_MART, join_to_lookup(stage, accepted, "audit_id"))
 
 
 def _message(rules: Sequence[Rule]) -> Column:

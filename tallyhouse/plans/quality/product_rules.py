@@ -1,4 +1,4 @@
-"""The rules that each record of a product reference file must meet."""
+"""The rules that each record of an exchange's product file must meet."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass

@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     # A load generates hundreds of classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column costs several JVM round trips each.
+    # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

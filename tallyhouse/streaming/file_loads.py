@@ -2,7 +2,8 @@
 
 Each batch is an ordinary load. Loads skip the files that they have registered and go by the time
 of arrival rather than of reading, so repeated and late batches need no further care. `lines` is
-called for every batch, because a DataFrame does not see files that came after it was made.
+called for every batch, because a DataFrame does not see files that came after it was made. A file's
+lines must be there by the time that its arrival is.
 """
 
 from collections.abc import Callable, Sequence

@@ -52,6 +52,7 @@ def test_any_table_is_loaded_by_free_rules_and_follows_new_mappings(spark, store
         ("city", "city", "varchar(5)", "initcap(source_column) -- as on letters"),
         ("city", "city", "varchar", "no_such_function(source_column)"),
         ("city", "area", "polygon", None),
+        ("no", "Line_No", "int", None),
         ("open", "is_open", "boolean", None),
     ]
     mappings = [(at, "branch", *feed[:2], None, *feed[2:], True) for at, feed in enumerate(feeds)]
@@ -71,7 +72,7 @@ def test_any_table_is_loaded_by_free_rules_and_follows_new_mappings(spark, store
     ]
     rejects = rows_of(store.read(load.rejects_table("branch")), "target_column", "check_name")
     assert rejects == [("branch no", "type"), ("city", "length"), ("opened_on", "type")]
-    assert rows_of(store.read(load.problems_table("branch")), "mapping_id") == [(3,), (4,)]
+    assert rows_of(store.read(load.problems_table("branch")), "mapping_id") == [(3,), (4,), (5,)]
 
 
 def test_the_open_load_takes_all_that_the_declared_load_takes(spark, data_dir):
