@@ -12,31 +12,51 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import between, identifier
 from tallyhouse.sources.scratch import materialize
 
+# Spark's own threshold is too low for a list of files that spares their lines a shuffle.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+# A key is hot if it has more than one in this many rows, and is then cut into as many pieces.
+HOT_KEY_PIECES = 1000
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its measured size is within the limit.
 
-    Spark's own threshold is too low for a list of files that spares their lines a shuffle. Beyond
-    the limit the join is an ordinary one, whose hot keys adaptive execution splits. Measuring reads
-    the rows once, so pass stored rows rather than a long plan.
+    Measuring reads the rows once, so pass stored rows rather than a long plan.
     """
     (size,) = rows.selectExpr(_total_bytes(rows)).first()
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
 def join_to_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame, lookup: DataFrame, key: str, *, prune_scan: bool = True
 ) -> DataFrame:
     """The rows whose key is in the much smaller `lookup`, with its columns added.
 
-    The lookup is broadcast as in `broadcast_if_small`, and its span of keys is pushed to the scan
-    of `rows`, so a few new files do not cost a read of all files' lines.
+    The lookup is broadcast if its measured size is within the limit; beyond that, hot keys are
+    salted. With `prune_scan`, its span of keys is pushed to the scan of `rows`, so a few new files
+    do not cost a read of all files' lines.
     """
     size, low, high = lookup.selectExpr(_total_bytes(lookup), f"min({key})", f"max({key})").first()
-    in_span = rows.where("false" if low is None else between(key, low, high))
-    return in_span.join(F.broadcast(lookup) if size <= limit_bytes else lookup, key)
+    if prune_scan:
+        rows = rows.where("false" if low is None else between(key, low, high))
+    if size <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    return salted_join(rows, lookup, key)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that keeps the rows of a hot key spread over tasks as they were read.
+
+    The hot keys come from a sketch of fixed size, and only their lookup rows are repeated.
+    """
+    (hot_keys,) = rows.freqItems([key], support=1 / HOT_KEY_PIECES).first()
+    pieces = F.when(F.col(key).isin(hot_keys), HOT_KEY_PIECES).otherwise(1)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        .join(repeated.hint("merge"), [key, "_salt"])
+        .drop("_salt")
+    )
 
 
 def join_null_safe(

@@ -14,7 +14,7 @@ from tallyhouse.operators.duplicates import (
     duplicate_sets,
     survivors,
 )
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.sources.scratch import materialize
 
 # 2**16 registers give a standard error of 0.4%.
@@ -87,7 +87,7 @@ def near_duplicates(archive: DataFrame) -> DataFrame:
     )
     hashed = archive.withColumn("hash", F.xxhash64(likeness))
     shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = hashed.join(broadcast_if_small(shared), "hash", "left_semi").select(*archive.columns)
+    suspects = join_to_lookup(hashed, shared, "hash", prune_scan=False).select(*archive.columns)
     spellings = materialize(
         survivors(suspects).select(likeness.alias("likeness"), F.struct("id", *texts).alias("row"))
     )

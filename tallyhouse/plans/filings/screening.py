@@ -75,11 +75,11 @@ def _screen_names_and_headers(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings
 ) -> DataFrame:
     named = named_filings(landing_files, settings)
-    lines = join_to_lookup(lines, named.select("file_id"), "file_id")
     # Two scans cost less than one: the first skips to the headers, and the second reads no text.
     headers = lines.where("line_no = 1").selectExpr("file_id", f"size({FIELDS_OF_LINE}) AS width")
+    others = lines.where("line_no > 1").selectExpr("file_id", "NULL AS width")
     shapes = (
-        headers.union(lines.where("line_no > 1").selectExpr("file_id", "NULL"))
+        join_to_lookup(headers.union(others), named.select("file_id"), "file_id")
         .groupBy("file_id")
         .agg(F.expr("max(width) AS width"), F.expr("count_if(width IS NULL) AS lines"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.display import timestamp_text, yes_no
 from tallyhouse.functions.paths import base_name, bucket_and_key, tagged_name
 from tallyhouse.functions.text import or_empty
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.plans.inventory.runs import latest_runs
 from tallyhouse.sources.reports import write_csv_per_group
 from tallyhouse.sources.scratch import materialize
@@ -63,7 +63,7 @@ def with_tag_columns(jobs: DataFrame) -> DataFrame:
     )
     tags = F.col("tags")
     return (
-        jobs.join(broadcast_if_small(roles), "role_arn")
+        join_to_lookup(jobs, roles, "role_arn")
         .withColumn("tag_values", F.transform("keys", lambda key: or_empty(tags[key])))
         .drop("keys", "tags")
     )

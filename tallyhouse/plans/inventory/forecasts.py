@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero, share
@@ -24,6 +24,8 @@ _SETTINGS = ("engine_version", "worker_type", "number_of_workers", "max_capacity
 _FEATURES = ["hour", *_SETTINGS]
 _HASHED_FEATURES = 512
 _RIDGE = 0.02
+# A hung run or a wrong clock counts as no further than this from what is usual for its job.
+_MAX_DEVIATION = 1.0
 _CORRECTIONS = "job_name string, correction double"
 # The area under the curve is taken from this many steps of risk, so that runs need no sorting.
 _RISK_STEPS = 10_000
@@ -56,12 +58,15 @@ class RunModel:
         """
         spark = runs.sparkSession
         of_job = Window.partitionBy("job_name")
+        # A job's weights add up to less than 1, so the busiest job cannot bend the regression.
+        weight = F.col("runs") / (F.sum("runs").over(of_job) + outcome.prior_runs)
+        usual = F.median("outcome").over(of_job)
+        tamed = _clamp(F.col("outcome"), usual - _MAX_DEVIATION, usual + _MAX_DEVIATION)
         sums = (
             runs.groupBy("job_name", F.hour("started_on").alias("hour"))
             .agg(F.count("*").alias("runs"), F.avg("outcome").alias("outcome"))
-            .withColumn("weight", F.col("runs") / (F.sum("runs").over(of_job) + outcome.prior_runs))
+            .withColumns({"weight": weight, "outcome": tamed})
         )
-        # A job's weights add up to less than 1, so the busiest job cannot bend the regression.
         sums = materialize(_with_features(sums, _settings_of(jobs)))
         faint_guess = outcome.without_history, 0.001
         assumed = local_table(spark, [faint_guess], "outcome double, weight double")
@@ -113,7 +118,7 @@ def split_at(runs: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 def failure_risks(predictions: DataFrame) -> DataFrame:
     """Predicted failure outcomes as probabilities."""
-    risk = F.least(F.greatest("predicted", F.lit(0.0)), F.lit(1.0))
+    risk = _clamp(F.col("predicted"), F.lit(0.0), F.lit(1.0))
     failed = F.col("outcome") == 1
     return predictions.select("run_id", "job_name", failed.alias("failed"), risk.alias("risk"))
 
@@ -155,6 +160,10 @@ def duration_quality(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _clamp(value: Column, low: Column, high: Column) -> Column:
+    return F.least(F.greatest(value, low), high)
+
+
 def _pipeline() -> Pipeline:
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LinearRegression(

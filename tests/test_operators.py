@@ -1,5 +1,6 @@
 """The operators, against brute force on small rows that are spread over several tasks."""
 
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graph, merge
+from tallyhouse.operators import graph, joins, merge
 from tallyhouse.operators.duplicates import duplicate_sets
 from tallyhouse.operators.fuzzy import closest_names
 from tallyhouse.operators.graph import chain_roots, connected_groups
@@ -113,13 +114,19 @@ def test_free_names_equal_copying_one_by_one(spark, slots_per_task):
     assert_same_rows(rows_of(assign_free_names(rows, slots_per_task)), copied_one_by_one(files))
 
 
-def test_a_lookup_beyond_the_limit_is_joined_without_broadcast(spark):
-    rows, lookup = spark.range(100), spark.range(10, 200, 10).withColumn("label", F.lit("x"))
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        small, large = (join_to_lookup(rows, lookup, "id", limit) for limit in (10**6, 10))
-        assert "BroadcastHashJoin" in plan_of(small)
-        assert "Broadcast" not in plan_of(large)
-        assert rows_of(small) == rows_of(large) == [(key, "x") for key in range(10, 100, 10)]
+@pytest.mark.usefixtures("many_tasks")
+def test_a_lookup_beyond_the_limit_is_not_broadcast_and_a_hot_key_stays_spread(spark, monkeypatch):
+    rows = spark.range(0, 6000, 1, 40).selectExpr("id", "if(id % 2 = 0, 7, nullif(id, 1)) AS k")
+    lookup = spark.range(5, 5000).selectExpr("id AS k", "-id AS label")
+    within_limit = join_to_lookup(rows, lookup, "k")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
+    beyond_limit = join_to_lookup(rows, lookup, "k")
+
+    assert "BroadcastHashJoin" in plan_of(within_limit)
+    assert "Broadcast" not in plan_of(beyond_limit)
+    assert rows_of(beyond_limit) == rows_of(within_limit)
+    per_task = Counter(rows_of(beyond_limit.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 4
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
