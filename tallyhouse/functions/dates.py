@@ -1,6 +1,8 @@
 """The business calendar. A *weekday* is Monday to Friday; a *month-end* is a month's last one."""
 
-from datetime import date, datetime, timezone
+from calendar import monthrange
+from datetime import date, datetime, timedelta, timezone
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +31,22 @@ def month_end(day: Column | str) -> Column:
     return F.date_sub(last, F.greatest(F.weekday(last) - _FRIDAY, F.lit(0)))
 
 
-def is_month_end(day: str) -> Column:
-    """Whether the named column holds the last weekday of its month."""
-    return F.col(day) == month_end(day)
+def is_month_end(day: str, start: date | None = None, end: date | None = None) -> Column:
+    """Whether the named column holds a month-end within the range.
+
+    With both ends given, the dates are listed, so that the file scan can skip all other days.
+    """
+    if start and end:
+        return F.col(day).isin(month_ends_between(start, end))
+    return in_date_range(day, start, end) & (F.col(day) == month_end(day))
+
+
+def month_ends_between(start: date, end: date) -> list[date]:
+    """The month-ends from `start` to `end`, both included."""
+    months = product(range(start.year, end.year + 1), range(1, 13))
+    last_days = (date(*month, monthrange(*month)[1]) for month in months)
+    ends = (last - timedelta(days=max(last.weekday() - _FRIDAY, 0)) for last in last_days)
+    return [day for day in ends if start <= day <= end]
 
 
 def weekdays_between(first: Column | str, last: Column | str) -> Column:

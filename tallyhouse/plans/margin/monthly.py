@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import add_present, money_sum, share
-from tallyhouse.functions.dates import in_date_range, is_month_end
+from tallyhouse.functions.dates import is_month_end
 from tallyhouse.operators.ranking import number_rows, top_n
 from tallyhouse.operators.reshape import to_long
 from tallyhouse.plans.margin.accounts import (
@@ -100,7 +100,7 @@ def _group_margins(
     Unlisted members fall under the null name, and a member with two names counts under both.
     Accounts are summed per member first, so the largest firm enters the join as a single row.
     """
-    is_due = in_date_range("business_date", start, end) & is_month_end("business_date")
+    is_due = is_month_end("business_date", start, end)
     member = ["business_date", *MEMBER]
     members = (
         rows.where(is_due)

@@ -41,7 +41,7 @@ def product_conflicts(mart: DataFrame) -> DataFrame:
         for name in DESCRIPTION_FIELDS
     )
     return (
-        mart.where(F.isnotnull("upi"))
+        mart.where(f"layout >= {_FIRST_LAYOUT_WITH_PRODUCTS} AND upi IS NOT NULL")
         .groupBy("upi", *DESCRIPTION_FIELDS)
         .agg(F.count("*").alias("rows"))
         .groupBy("upi")

@@ -13,6 +13,10 @@ from tallyhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group is read by one task. Without a limit, rows that compress well, as copies and the lines
+# of one file do, would all fit in the same one.
+_PARQUET_OPTIONS = {"parquet.block.row.count.limit": "100000"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,7 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -80,6 +80,7 @@ def test_month_end_is_the_last_weekday(spark):
     ]
     days = [date(year, month, 9) for year, month in months]
     assert evaluate(spark, "date", days, dates.month_end("value")) == expected
+    assert dates.month_ends_between(days[0], days[-1]) == expected[:-1]
 
 
 def test_stem_and_extension_split_names_like_the_standard_library(spark):

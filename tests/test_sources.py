@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -83,6 +84,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_stored_copies_can_be_shared_among_tasks(spark):
+    (path,) = materialize(spark.range(0, 300_000, 1, 1).selectExpr("'same' AS text")).inputFiles()
+    assert pyarrow.parquet.read_metadata(path).num_row_groups == 3
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outside = scratch_folder(spark, "outside")
     with scratch_scope():

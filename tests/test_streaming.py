@@ -62,6 +62,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, store, tmp_
         for part in (0, 1):
             write_rows(tmp_path / "unfinished", "margin_accounts", rows[part::2])
             (tmp_path / "unfinished").rename(inbox / f"{part}.parquet")
+            # The first wait may end with a trigger that had listed the folder already.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
