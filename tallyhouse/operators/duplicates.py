@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 
 def content_columns(rows: DataFrame, id_column: str = "id") -> list[str]:
     """The columns on which duplicates agree."""
-    return [name for name in rows.columns if name not in (id_column, "copies")]
+    return [name for name in rows.columns if name != id_column]
 
 
-def duplicate_sets(rows: DataFrame, id_column: str = "id") -> DataFrame:
+def duplicate_sets(rows: DataFrame, id_column: str = "id", *, counted: bool = False) -> DataFrame:
     """The row with the greatest id of each set of duplicates, and the set's size in `copies`.
 
-    Rows that already have `copies` count that often. Each task folds its own copies before the
-    shuffle, so a row that was loaded a billion times costs no more than any other.
+    `counted` rows already have `copies`, which are then added up. Each task folds its own copies
+    before the shuffle, so a row that was loaded a billion times costs no more than any other.
     """
-    content = content_columns(rows, id_column)
-    size = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    originals, size = (rows.drop("copies"), F.sum("copies")) if counted else (rows, F.count("*"))
+    content = content_columns(originals, id_column)
     # Grouping makes 0.0 of -0.0, so such values are taken from the surviving row itself.
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     own_values = (F.max_by(name, id_column).alias(name) for name in floats)
     return (
         rows.groupBy(*(F.col(c).alias(f"_{c}") if c in floats else c for c in content))
         .agg(F.max(id_column).alias(id_column), size.alias("copies"), *own_values)
-        .select(*(name for name in rows.columns if name != "copies"), "copies")
+        .select(*originals.columns, "copies")
     )
 
 

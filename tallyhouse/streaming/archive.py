@@ -36,7 +36,7 @@ def stream_distinct_rows(
 
 def _merge_copies(commit: Commit, rows: DataFrame) -> None:
     def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return duplicate_sets(stored.unionByName(arrived))
+        return duplicate_sets(stored.unionByName(arrived), counted=True)
 
     arrived = rows.withColumn("copies", F.lit(1).cast("bigint"))
     keys = ["report_date", *content_columns(rows.drop("report_date"))]

@@ -55,10 +55,11 @@ def stream_job_status(
         F.col("run_state").alias("last_state"),
         F.col("started_on").alias("last_started_on"),
     )
-    new_jobs = not_yet_in(store, JOB_STATUS, names, ["job_name"]).withColumn("runs", F.lit(0))
     with store.commit() as commit:
-        no_status = empty_table(store.spark, status.schema)
-        commit.append(JOB_STATUS, no_status.unionByName(new_jobs, allowMissingColumns=True))
+        new_jobs = not_yet_in(store, JOB_STATUS, names, ["job_name"]).withColumn("runs", F.lit(0))
+        if not (store.has(JOB_STATUS) and new_jobs.isEmpty()):
+            no_status = empty_table(store.spark, status.schema)
+            commit.append(JOB_STATUS, no_status.unionByName(new_jobs, allowMissingColumns=True))
 
     def load(changed: DataFrame, _: int) -> None:
         _store(store, JOB_STATUS, changed.join(names, "job_name", "left_semi"), ["job_name"])
