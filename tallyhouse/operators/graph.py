@@ -1,12 +1,9 @@
 """Following links between rows, in a logarithmic number of passes."""
 
-import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize, materialize_measuring
-
-MAX_LINKS_IN_ONE_TASK = 100_000
+from tallyhouse.sources.scratch import materialize, materialize_measuring, stored_result
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame, *summaries: Column) -> DataFrame:
@@ -27,28 +24,29 @@ def connected_groups(nodes: DataFrame, links: DataFrame, *summaries: Column) ->
     return members.join(materialize(groups), "component").drop("component")
 
 
+@stored_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes that `links(a, b)` connect: one row of `node` and `component` for each.
 
     The label is some node of the component. Nodes linked only to themselves are left out.
 
-    Each pass merges every node into a neighbour and keeps only the links between different
-    results. Neighbours are chosen by a hash that changes from pass to pass, so the graph shrinks by
-    a constant factor even if it is one long chain. A hub's links are only aggregated and joined,
-    never gathered. Once what is left is too small to be worth a pass, one task finishes it.
+    Each pass merges every node into the least-hashed node within two steps of it, and keeps only
+    the links between different results. A star is done in one pass, and even one long chain shrinks
+    by a constant factor. A hub's links are only aggregated and joined, never gathered.
     """
     merges: list[DataFrame] = []
     remaining, count = _distinct_links(links)
-    while not merges or count > MAX_LINKS_IN_ONE_TASK:
-        merged = _merge_into_neighbours(remaining, seed=len(merges))
+    while count:
+        merged = _least_around(remaining, _least_around(remaining))
         merges.append(merged)
         remaining, count = _distinct_links(_relabel(_relabel(remaining, "a", merged), "b", merged))
-    labels = _components_in_one_task(remaining) if count else merges.pop()
+    labels = merges.pop() if merges else remaining.toDF("node", "component")
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
     return labels
 
 
+@stored_result
 def chain_roots(nodes: DataFrame) -> DataFrame:
     """Follow `nodes(node, parent)`, with unique nodes, to the end of every chain.
 
@@ -100,41 +98,18 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["links"]
 
 
-def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the least-hashed of itself and its neighbours, then go one step on."""
-    both_ways = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-    )
-    own, others = (
-        F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("id"))
-        for name in ("node", "other")
+def _least_around(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """For each node, the least-hashed among itself and its neighbours, or among their labels."""
+    both_ways = (
+        F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+        for node in "ab"
+        for other in "ab"
     )
-    chosen = materialize(
-        links.select(F.inline(both_ways))
-        .groupBy("node")
-        .agg(F.min(F.least(own, others))["id"].alias("component"))
-    )
-    return _relabel(chosen, "component", chosen)
-
-
-def _components_in_one_task(links: DataFrame) -> DataFrame:
-    def label(batches):
-        parents = {}
-
-        def root_of(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for link in batch.to_pylist():
-                parents[root_of(link["a"])] = root_of(link["b"])
-        nodes = list(parents)
-        yield pyarrow.record_batch([nodes, list(map(root_of, nodes))], schema=batch.schema)
-
-    return links.coalesce(1).mapInArrow(label, links.schema).toDF("node", "component")
+    around = links.select(F.inline(F.array(*both_ways)))
+    if labels is not None:
+        around = _relabel(around, "other", labels)
+    least = F.min(F.struct(F.xxhash64("other"), "other"))["other"]
+    return materialize(around.groupBy("node").agg(least.alias("component")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
     """
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     files, scope = FileSystem(spark, shared), _scope.get()
     if scope is None:
         return files.make_temporary_folder(shared, f"tallyhouse-{label}")
@@ -47,9 +48,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     join planning, and each later reader scans only the columns that it needs.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(spark, "rows"), spark)
+
+
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize an operator's result, and release the scratch folders that led up to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _write_and_read(operator(rows, *arguments, **options), folder, rows.sparkSession)
+
+    return run
 
 
 def materialize_measuring(
@@ -65,11 +76,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows of any columns once, keeping their order, which `materialize` does not."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares; only a session on one machine may leave it unnamed."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
@@ -77,3 +89,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if re.fullmatch(r"local(\[.*\])?", context.master):
         return "file://" + tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+
+
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

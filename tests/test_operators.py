@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graph, joins, merge
+from tallyhouse.operators import joins, merge
 from tallyhouse.operators.duplicates import duplicate_sets
 from tallyhouse.operators.fuzzy import closest_names
 from tallyhouse.operators.graph import chain_roots, connected_groups
@@ -37,9 +37,7 @@ def test_number_rows_equals_a_window_when_a_group_spans_tasks(spark):
     assert rows_of(number_rows(rows, ["team"], order, "n")) == rows_of(expected)
 
 
-@pytest.mark.parametrize("links_in_one_task", [0, 50])
-def test_connected_groups_equal_a_search(spark, monkeypatch, links_in_one_task):
-    monkeypatch.setattr(graph, "MAX_LINKS_IN_ONE_TASK", links_in_one_task)
+def test_connected_groups_equal_a_search(spark):
     random = Random(3)
     chain = [(node, node + 1) for node in range(300)]
     star = [(400, node) for node in range(400, 600)]
