@@ -37,6 +37,15 @@ def other_columns(rows: DataFrame, *taken: str) -> list[Column]:
     return [F.col(identifier(name)) for name in rows.columns if name.lower() not in taken]
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for a join with their texts.
+
+    Such rows grow with the corpus, so they are never broadcast. Each task hashes its share of them,
+    and the texts stream past unsorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def chance(*keys: Column | str) -> Column:
     """A number from 0 to 1 that looks random but is the same whenever a task is run again."""
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / (1 << 52)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_array, flat_bytes, spread, surrounded
-from tallyhouse.llm.documents import identified_texts, other_columns
+from tallyhouse.llm.documents import identified_texts, other_columns, per_document
 from tallyhouse.llm.tasks import Columns, map_shards, map_slices
 from tallyhouse.llm.vocabularies import (
     ENCODING_SLICE_BYTES,
@@ -75,7 +75,8 @@ def pack_pieces(
     if measured["unfit"]:
         raise ValueError(f"{measured['unfit']} pieces are empty or longer than {capacity}.")
     places = _place(pieces, measured["count"], capacity, nearly_full, items_per_group, fan_in)
-    return pieces.join(places, ["doc_id", "piece"]).dropDuplicates(["doc_id", "piece"])
+    key = ["doc_id", "piece"]
+    return pieces.join(per_document(places), key).dropDuplicates(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

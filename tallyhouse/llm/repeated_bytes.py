@@ -27,7 +27,7 @@ from tallyhouse.llm.arrays import (
     spread,
     without_spans,
 )
-from tallyhouse.llm.documents import identified_texts
+from tallyhouse.llm.documents import identified_texts, per_document
 from tallyhouse.llm.suffix_sorting import common_prefix, sort_suffixes
 from tallyhouse.llm.tasks import Columns, map_slices, map_whole_groups
 from tallyhouse.sources.scratch import materialize, materialize_measuring
@@ -120,7 +120,7 @@ def _variants(excerpts: DataFrame) -> DataFrame:
 def _with_places(texts: DataFrame, rows: DataFrame, *fields: str, how: str = "inner") -> DataFrame:
     """Each text once, with these fields of its rows as the list `places`."""
     places = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("places"))
-    return texts.join(places, "doc_id", how)
+    return texts.join(per_document(places), "doc_id", how)
 
 
 def _places_of(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import texts_of
+from tallyhouse.llm.documents import per_document, texts_of
 from tallyhouse.llm.tasks import map_slices
 from tallyhouse.llm.vocabularies import (
     ENCODING_SLICE_BYTES,
@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     counts = looked_up.where(~is_miss).select("content", "n_tokens")
     if measured["misses"]:
         is_example = F.col("doc_id").eqNullSafe(F.col("example"))
-        examples = materialize(looked_up.where(is_miss).select("example"))
+        examples = per_document(looked_up.where(is_miss).select("example"))
         missed = texts.join(examples, is_example, "left_semi").select(content, "text")
         fresh = materialize(_encoded_lengths(missed, file).distinct())
         fresh.write.mode("append").parquet(folder)
