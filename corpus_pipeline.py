@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier
-from tallyhouse.llm.documents import other_columns, read_corpus_table
+from tallyhouse.llm.documents import other_columns, per_document, read_corpus_table
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.jobs import MIN_QUALITY, PACKING_TOKENIZER, learn_quality
 from tallyhouse.llm.packing import cut_into_pieces, pack_pieces
@@ -22,13 +22,13 @@ from tallyhouse.llm.quality import score_documents
 from tallyhouse.llm.repeated_phrases import remove_repeated_phrases
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.vocabularies import tokenizer_path
-from tallyhouse.sources.scratch import materialize, stored_result
+from tallyhouse.sources.scratch import stored_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the quality labels, rejects."""
     scores = score_documents(docs, learn_quality(docs, sf_dir))
-    good = materialize(scores.where(F.col("score") >= MIN_QUALITY).select("doc_id"))
+    good = per_document(scores.where(F.col("score") >= MIN_QUALITY).select("doc_id"))
     return docs.join(good, docs["doc_id"] == good["doc_id"], "left_semi")
 
 
