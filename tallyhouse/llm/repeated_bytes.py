@@ -187,6 +187,10 @@ def _cut_excerpts(batch: pa.RecordBatch) -> Columns:
 
 def _repeats_around_anchors(batch: pa.RecordBatch, window: int) -> Columns:
     """How many bytes `before` and `after` its anchor each excerpt has in repeated windows."""
+    # A repeated row brings its excerpts again, and they must not pass for repeats.
+    identities = np.stack([batch["bucket"].to_numpy(), batch["digest"].to_numpy()])
+    order = np.lexsort(identities)
+    batch = batch.take(order[run_bounds(*identities[:, order])[:-1]])
     halves = list(zip(batch["excerpt"].to_pylist(), batch["lead"].to_numpy().tolist(), strict=True))
     suffixes = [excerpt[lead:] for excerpt, lead in halves]
     backwards = [excerpt[:lead][::-1] for excerpt, lead in halves]
