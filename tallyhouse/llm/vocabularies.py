@@ -160,8 +160,9 @@ def _stops_and_letters() -> tuple[np.ndarray, np.ndarray]:
     is_stop, ends_letter = np.zeros(256, bool), np.zeros((256, 256), bool)
     is_stop[list(b" \n.,;:!?")] = True
     ends_letter[:, list(string.ascii_letters.encode())] = True
-    for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
-        ends_letter[tuple(letter.encode())] = True
+    for character in map(chr, range(0x80, 0x800)):
+        # In lower case, a dotted capital I ends in a mark.
+        ends_letter[tuple(character.encode())] = character.lower().isalpha()
     return is_stop, ends_letter
 
 
