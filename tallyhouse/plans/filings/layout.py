@@ -8,49 +8,58 @@ from tallyhouse.functions.field_types import BIGINT, DATE, INT, TIMESTAMP, Field
 DEFAULT_TEXT_LIMIT = 500
 
 _TYPES = {kind.name: kind for kind in (BIGINT, INT, decimal_type(28, 10), DATE, TIMESTAMP)}
-_BOTH = "{1,2}"
 
 # The fields of the swap filing format, in file order, written as `parse_fields` describes.
 _SWAP_FIELDS = """
     recordid:bigint auditid:50 filegroupid:10 filedt:date sdrid:10 cld:1 cntrlcp:20 clracctor:4
     clrmbr:72 clrswapusis clrswaputis origswapusi:42 origswaputi:52 origswapsdrid:20
-    clrrcptts:timestamp clrexcexemptcp{1,2} cp{1,2}:72 cp2idsrc:4 cp{1,2}finentind:5 buyerid:72
-    sellerid:72 pyridleg{1,2}:72 recridleg{1,2}:72 cp{1,2}fedentind:5 custbskind:5 actntyp:4
-    evttyp:4 amdind:5 evtid:52 evtts:timestamp notlamtleg{1,2}:decimal notlccyleg{1,2}:3
-    notlamtefctassoeffdtleg{1,2} effdtnotlamtleg{1,2} enddtnotlamtleg{1,2} callamtleg{1,2}:decimal
-    callccyleg{1,2}:3 putamtleg{1,2}:decimal putccyleg{1,2}:3 notlqtyleg{1,2} qtyfreqleg{1,2}
-    qtyfreqmultleg{1,2} qtyuomleg{1,2} totnotlqtyleg{1,2}:decimal pckgind:5 pckgid:100
-    pckgtranspx:decimal pckgtranspxccy:3 pckgtranspxnot:1 pckgtranssprd:decimal pckgtranssprdccy:3
-    pckgtranssprdnot:1 fxdrtdaycntconvleg{1,2}:4 fltrtdaycntconvleg{1,2}:4 fixdtleg{1,2}:date
-    fltrtrstfreqprdleg{1,2}:4 fltrtrstfreqprdmultleg{1,2}:int othpmttyp othpmtamt othpmtccy othpmtdt
-    othpmtpyr othpmtrecr fxdrtpmtfreqprdleg{1,2}:4 fltrtpmtfreqprdleg{1,2}:4
-    fxdrtpmtfreqprdmultleg{1,2}:int fltrtpmtfreqprdmultleg{1,2}:int exchrt:decimal exchrtbasis:7
-    fxdrtleg{1,2}:decimal postpxswapind:5 px pxccy pxnot:1 pxuom:4 sprdleg{1,2} sprdccyleg{1,2}:3
-    sprdnotleg{1,2}:1 strkpx strkpxccyorccypr strkpxnot:1 optpremamt optpremccy:3 optprempmtdt:date
-    fstexerdt:date cdsidxatchpt:decimal cdsidxdetpt:decimal idxfactr:decimal embopttyp:4
-    fnlcontrstlmtdt:date stlmtccyleg{1,2}:3 stlmtlocleg{1,2}:2 allocind:4 nonstdtrmind:5
-    blktrdelectind:5 effdt expdt exects:timestamp pltfid:4 prmbrkgtransind:5 priorusi:42 prioruti:52
-    usi:42 uti:52 jdx:4 nextfltrefrstdtleg{1,2}:date lastfltrefvalleg{1,2}:decimal
-    lastfltrefrstdtleg{1,2}:date delta:decimal valuamt:decimal valuccy:3 valumthd:4 valuts:date
-    initmarcollatportcd:52 varmarcollatportcd:52 astcl ccyassocdundlyidxleg{1,2}:3 dlvrtyp instrtyp
-    notlschedtypleg{1,2} optsty opttyp rtnpxmthdorpyottrg snr sglmultccy stdcntrctspec
-    undlridleg{1,2} undlridsrcleg{1,2} undlyastorundlycntrcttypleg{1,2} undlyastcntrctsubtypleg{1,2}
-    undlycridxser:int undlycridxver:int undlyrtidxtnrprdleg{1,2} undlyrtidxtnrprdmultleg{1,2}:int
-    prodnm:100 prodcd:30 prodcdtyp:20 optexerfreqprd:4 optexerfreqprdmult:int optexerenddt:date
-    physcommcntrctind:5 physdelvrrgnleg{1,2}:120 pxidxrgnleg{1,2}:120 physdelvrlocleg{1,2}
-    pxidxlocleg{1,2}:120 commswapcat:50 othcommswapcat:50 prodgrd trdtyp:150 matdtundlr:date
-    undlyastnm:150 commdescleg{1,2}:30 undlridpx:50 othundlridpx:50 futvalnotl:decimal fxfixsrc:30
-    numofaccrdays:int secastcl lrgnotlofffacswapind:5 sefordcmind:5 sefordcmanonexecind:5
-    manclrind:5 sdmspindcp{1,2}:5 rptdt:date upi:12 cp1idsrc:4 clrmbridsrc:4 dsbastcl dsbinstrtyp
-    dsblvl dsbprd dsbaddsubprd dsbbsprd dsbstdcntrctspec dsbdbtsnr dsbdlvrtyp dsbinstrisin
-    dsbinstrlei dsbnotlccy dsbnotlsched dsboptexersty dsbopttyp dsbothaddsubprd dsbothbsprd
-    dsbothlegrefrt dsbothlegrefrttrmunt dsbothlegrefrttrmval:int dsbothlegundlrchar dsbothnotlccy
-    dsbothrefrt dsbothsubprd dsbothundlrchar dsbplcstlmnt dsbrefrt dsbrefrttrmunt dsbrefrttrmval:int
-    dsbrtnpyottrg dsbstlmtccy dsbsubprd dsbundlrchar dsbundlyasttyp dsbundlycridxser
-    dsbundlycridxver dsbundlyinstridx dsbundlyinstridxprp dsbundlyinstridxtrmunt
-    dsbundlyinstridxtrmval:int dsbundlyinstrisin dsbundlyinstrlei dsbundlyinstrupi dsbundlyisstyp
-    dsbvalumthdtrg dsblstuptdttm:timestamp dsbsts dsbstsrsn dsbupi:12 dsbcfidlvrtyp dsbcfioptstytyp
-    dsbclstyp dsbshrtnm:35 dsbsglmultccy dsbundlynm dsbfthrgrpg dsbctgry dsbgrp dsboptstytyp
+    clrrcptts:timestamp clrexcexemptcp1 clrexcexemptcp2 cp1:72 cp2:72 cp2idsrc:4 cp1finentind:5
+    cp2finentind:5 buyerid:72 sellerid:72 pyridleg1:72 pyridleg2:72 recridleg1:72 recridleg2:72
+    cp1fedentind:5 cp2fedentind:5 custbskind:5 actntyp:4 evttyp:4 amdind:5 evtid:52 evtts:timestamp
+    notlamtleg1:decimal notlamtleg2:decimal notlccyleg1:3 notlccyleg2:3 notlamtefctassoeffdtleg1
+    notlamtefctassoeffdtleg2 effdtnotlamtleg1 effdtnotlamtleg2 enddtnotlamtleg1 enddtnotlamtleg2
+    callamtleg1:decimal callamtleg2:decimal callccyleg1:3 callccyleg2:3 putamtleg1:decimal
+    putamtleg2:decimal putccyleg1:3 putccyleg2:3 notlqtyleg1 notlqtyleg2 qtyfreqleg1 qtyfreqleg2
+    qtyfreqmultleg1 qtyfreqmultleg2 qtyuomleg1 qtyuomleg2 totnotlqtyleg1:decimal
+    totnotlqtyleg2:decimal pckgind:5 pckgid:100 pckgtranspx:decimal pckgtranspxccy:3
+    pckgtranspxnot:1 pckgtranssprd:decimal pckgtranssprdccy:3 pckgtranssprdnot:1
+    fxdrtdaycntconvleg1:4 fxdrtdaycntconvleg2:4 fltrtdaycntconvleg1:4 fltrtdaycntconvleg2:4
+    fixdtleg1:date fixdtleg2:date fltrtrstfreqprdleg1:4 fltrtrstfreqprdleg2:4
+    fltrtrstfreqprdmultleg1:int fltrtrstfreqprdmultleg2:int othpmttyp othpmtamt othpmtccy othpmtdt
+    othpmtpyr othpmtrecr fxdrtpmtfreqprdleg1:4 fxdrtpmtfreqprdleg2:4 fltrtpmtfreqprdleg1:4
+    fltrtpmtfreqprdleg2:4 fxdrtpmtfreqprdmultleg1:int fxdrtpmtfreqprdmultleg2:int
+    fltrtpmtfreqprdmultleg1:int fltrtpmtfreqprdmultleg2:int exchrt:decimal exchrtbasis:7
+    fxdrtleg1:decimal fxdrtleg2:decimal postpxswapind:5 px pxccy pxnot:1 pxuom:4 sprdleg1 sprdleg2
+    sprdccyleg1:3 sprdccyleg2:3 sprdnotleg1:1 sprdnotleg2:1 strkpx strkpxccyorccypr strkpxnot:1
+    optpremamt optpremccy:3 optprempmtdt:date fstexerdt:date cdsidxatchpt:decimal
+    cdsidxdetpt:decimal idxfactr:decimal embopttyp:4 fnlcontrstlmtdt:date stlmtccyleg1:3
+    stlmtccyleg2:3 stlmtlocleg1:2 stlmtlocleg2:2 allocind:4 nonstdtrmind:5 blktrdelectind:5 effdt
+    expdt exects:timestamp pltfid:4 prmbrkgtransind:5 priorusi:42 prioruti:52 usi:42 uti:52 jdx:4
+    nextfltrefrstdtleg1:date nextfltrefrstdtleg2:date lastfltrefvalleg1:decimal
+    lastfltrefvalleg2:decimal lastfltrefrstdtleg1:date lastfltrefrstdtleg2:date delta:decimal
+    valuamt:decimal valuccy:3 valumthd:4 valuts:date initmarcollatportcd:52 varmarcollatportcd:52
+    astcl ccyassocdundlyidxleg1:3 ccyassocdundlyidxleg2:3 dlvrtyp instrtyp notlschedtypleg1
+    notlschedtypleg2 optsty opttyp rtnpxmthdorpyottrg snr sglmultccy stdcntrctspec undlridleg1
+    undlridleg2 undlridsrcleg1 undlridsrcleg2 undlyastorundlycntrcttypleg1
+    undlyastorundlycntrcttypleg2 undlyastcntrctsubtypleg1 undlyastcntrctsubtypleg2 undlycridxser:int
+    undlycridxver:int undlyrtidxtnrprdleg1 undlyrtidxtnrprdleg2 undlyrtidxtnrprdmultleg1:int
+    undlyrtidxtnrprdmultleg2:int prodnm:100 prodcd:30 prodcdtyp:20 optexerfreqprd:4
+    optexerfreqprdmult:int optexerenddt:date physcommcntrctind:5 physdelvrrgnleg1:120
+    physdelvrrgnleg2:120 pxidxrgnleg1:120 pxidxrgnleg2:120 physdelvrlocleg1 physdelvrlocleg2
+    pxidxlocleg1:120 pxidxlocleg2:120 commswapcat:50 othcommswapcat:50 prodgrd trdtyp:150
+    matdtundlr:date undlyastnm:150 commdescleg1:30 commdescleg2:30 undlridpx:50 othundlridpx:50
+    futvalnotl:decimal fxfixsrc:30 numofaccrdays:int secastcl lrgnotlofffacswapind:5 sefordcmind:5
+    sefordcmanonexecind:5 manclrind:5 sdmspindcp1:5 sdmspindcp2:5 rptdt:date upi:12 cp1idsrc:4
+    clrmbridsrc:4 dsbastcl dsbinstrtyp dsblvl dsbprd dsbaddsubprd dsbbsprd dsbstdcntrctspec
+    dsbdbtsnr dsbdlvrtyp dsbinstrisin dsbinstrlei dsbnotlccy dsbnotlsched dsboptexersty dsbopttyp
+    dsbothaddsubprd dsbothbsprd dsbothlegrefrt dsbothlegrefrttrmunt dsbothlegrefrttrmval:int
+    dsbothlegundlrchar dsbothnotlccy dsbothrefrt dsbothsubprd dsbothundlrchar dsbplcstlmnt dsbrefrt
+    dsbrefrttrmunt dsbrefrttrmval:int dsbrtnpyottrg dsbstlmtccy dsbsubprd dsbundlrchar
+    dsbundlyasttyp dsbundlycridxser dsbundlycridxver dsbundlyinstridx dsbundlyinstridxprp
+    dsbundlyinstridxtrmunt dsbundlyinstridxtrmval:int dsbundlyinstrisin dsbundlyinstrlei
+    dsbundlyinstrupi dsbundlyisstyp dsbvalumthdtrg dsblstuptdttm:timestamp dsbsts dsbstsrsn
+    dsbupi:12 dsbcfidlvrtyp dsbcfioptstytyp dsbclstyp dsbshrtnm:35 dsbsglmultccy dsbundlynm
+    dsbfthrgrpg dsbctgry dsbgrp dsboptstytyp
 """
 
 
@@ -96,16 +105,12 @@ class FilingFormat:
 
 
 def parse_fields(text: str) -> tuple[Field, ...]:
-    """Fields from a list of `name:type`, `name:limit` or just `name` for text of the usual limit.
-
-    A name that holds `{1,2}` stands for two adjacent fields, one for each leg or party.
-    """
-    fields: list[Field] = []
-    for entry in text.split():
+    """Fields from a list of `name:type`, `name:limit`, or `name` for text of the usual limit."""
+    fields = []
+    for position, entry in enumerate(text.split(), 1):
         name, _, kind = entry.partition(":")
         limit = None if kind in _TYPES else int(kind or DEFAULT_TEXT_LIMIT)
-        for each in [name.replace(_BOTH, side) for side in "12"] if _BOTH in name else [name]:
-            fields.append(Field(len(fields) + 1, each, _TYPES.get(kind), limit))
+        fields.append(Field(position, name, _TYPES.get(kind), limit))
     return tuple(fields)
 
 

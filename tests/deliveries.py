@@ -14,7 +14,7 @@ FIELD_NAMES = [each.name for each in SWAP_FORMAT.fields]
 ORDER_HEADER = "order_id,customer_id,order_date,total_amount"
 
 # A format with just the fields that the load needs, which keeps tests of its steps quick.
-_NARROW_FIELDS = parse_fields("usi exects:timestamp expdt cp{1,2} uti rptdt:date upi:12")
+_NARROW_FIELDS = parse_fields("usi exects:timestamp expdt cp1 cp2 uti rptdt:date upi:12")
 NARROW = FilingSettings(format=FilingFormat(_NARROW_FIELDS, {len(_NARROW_FIELDS): ()}))
 
 
