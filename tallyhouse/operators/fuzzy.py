@@ -2,42 +2,36 @@
 
 Cut a candidate into pieces. Two edits touch at most two of them, so a name within two edits of the
 candidate equals it once the right two pieces are left out of both. Each side therefore emits a
-fixed number of keys, whatever its length, and an equi-join on them finds every close pair. Keys
-cover most of a name, so a common ending such as ` CAPITAL LLC` does not make names meet.
+fixed number of keys, whatever its length, and an equi-join on them finds every close pair.
+
+Candidates that differ only within two pieces, such as short stems before one long ending, share a
+key. The members of so crowded a key differ only in what was left out, and are keyed again on that.
 """
 
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize, materialize_measuring, stored_result
+
 MAX_EDITS = 2
+CANDIDATES_PER_KEY = 32
 _PIECES = 12
 
 
+@stored_result
 def closest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct `name`, the nearest distinct `candidate` within two edits, if there is one.
 
     Gives `name`, `candidate` and their Levenshtein `distance`; ties go to the least candidate.
     """
     is_same = F.col("name") == F.col("candidate")
+    candidates = materialize(candidates)
     exact = names.join(candidates, is_same).withColumn("distance", F.lit(0))
-
-    gaps = _each_of(combinations(range(_PIECES), 2), "first_gap", "second_gap")
-    # An edit makes its piece one character shorter, leaves its length or makes it one longer.
-    growths = _each_of(product((-1, 0, 1), repeat=2), "first_growth", "second_growth")
-    candidate_keys = candidates.select("candidate", gaps).select(
-        "candidate", _key("candidate", F.lit(0), F.lit(0))
-    )
-    name_keys = (
-        names.join(candidates, is_same, "left_anti")
-        .select("name", gaps)
-        .select("*", growths)
-        .select("name", _key("name", F.col("first_growth"), F.col("second_growth")))
-    )
-    # Spark would judge the keys by the size of their names, and broadcast hundreds of times that.
     near = (
-        name_keys.join(candidate_keys.hint("merge"), "key")
+        pairs_to_compare(materialize(names.join(candidates, is_same, "left_anti")), candidates)
         .withColumn("distance", F.levenshtein("name", "candidate", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("name")
@@ -47,22 +41,60 @@ def closest_names(names: DataFrame, candidates: DataFrame) -> DataFrame:
     return exact.select(*near.columns).union(near)
 
 
+def pairs_to_compare(names: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs of `name` and `candidate`, some repeated, among which are all within two edits."""
+    names, candidates = (
+        rows.selectExpr(column, f"{column} AS rest", "0L AS key")
+        for rows, column in ((names, "name"), (candidates, "candidate"))
+    )
+    # What is no longer than the edits allowed cannot be narrowed down any further.
+    is_crowded = f"count > {CANDIDATES_PER_KEY} AND left_out > {MAX_EDITS}"
+    pairs = []
+    while True:
+        # An edit makes its piece one character shorter, leaves its length or makes it one longer.
+        names = _keyed(names, "name", growths=(-1, 0, 1))
+        candidates = materialize(_keyed(candidates, "candidate", growths=(0,)).distinct())
+        sizes = candidates.groupBy("key", F.length("rest").alias("left_out")).count()
+        crowded, found = materialize_measuring(
+            sizes.where(is_crowded).select("key"), keys=F.count("*")
+        )
+        # Spark would judge the keys by the size of their names, and broadcast many times that.
+        sparse = candidates.join(crowded, "key", "left_anti").hint("merge")
+        pairs.append(names.join(sparse, "key").select("name", "candidate"))
+        if not found["keys"]:
+            return reduce(DataFrame.union, pairs)
+        names = materialize(names.join(crowded, "key", "left_semi").distinct())
+        candidates = candidates.join(crowded, "key", "left_semi")
+
+
 def _each_of(pairs, first: str, second: str) -> Column:
     structs = ", ".join(f"named_struct('{first}', {a}, '{second}', {b})" for a, b in pairs)
     return F.expr(f"inline(array({structs}))")
 
 
-def _key(text: str, first_growth: Column, second_growth: Column) -> Column:
-    """A hash of the text without two pieces, supposing that edits made those grow as given."""
-    length = F.length(text) - first_growth - second_growth
+def _keyed(rows: DataFrame, column: str, growths: tuple[int, ...]) -> DataFrame:
+    """Refine `key` by all but two pieces of `rest`, which become the new `rest`.
+
+    There is a row for each two pieces, and for each way in which edits may have made them grow.
+    """
     first, second = F.col("first_gap"), F.col("second_gap")
+    length = F.length("rest") - F.col("first_growth") - F.col("second_growth")
 
     def start_of(piece: Column) -> Column:
         return F.floor(piece.cast("bigint") * length / _PIECES).cast("int")
 
-    before = F.left(text, start_of(first))
-    middle = F.substr(
-        text, start_of(first + 1) + first_growth + 1, start_of(second) - start_of(first + 1)
+    def part(start: Column, stop: Column) -> Column:
+        return F.substr("rest", start + 1, stop - start)
+
+    first_start, first_stop = start_of(first), start_of(first + 1) + F.col("first_growth")
+    second_start = start_of(second) + F.col("first_growth")
+    second_stop = start_of(second + 1) + F.length("rest") - length
+    kept = F.left("rest", first_start), part(first_stop, second_start)
+    key = F.xxhash64("key", length, start_of(first + 1), *kept, F.substr("rest", second_stop + 1))
+    rest = F.concat(part(first_start, first_stop), part(second_start, second_stop))
+    return (
+        rows.select("*", _each_of(combinations(range(_PIECES), 2), "first_gap", "second_gap"))
+        .select("*", _each_of(product(growths, repeat=2), "first_growth", "second_growth"))
+        .where((first_start <= first_stop) & (second_start <= second_stop))
+        .select(column, rest.alias("rest"), key.alias("key"))
     )
-    after = F.right(text, length - start_of(second + 1))
-    return F.xxhash64(length, first, second, before, middle, after).alias("key")
