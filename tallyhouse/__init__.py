@@ -1,3 +1,3 @@
 """Spark jobs that load, check and report on the data of derivatives markets."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

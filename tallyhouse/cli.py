@@ -17,6 +17,7 @@ from tallyhouse.plans.filings import jobs as filings
 from tallyhouse.plans.inventory import jobs as inventory
 from tallyhouse.plans.mapping import jobs as mapping
 from tallyhouse.plans.margin import jobs as margin
+from tallyhouse.plans.operations import jobs as operations
 from tallyhouse.plans.orders import jobs as orders
 from tallyhouse.plans.quality import jobs as quality
 from tallyhouse.plans.swaps import jobs as swaps
@@ -25,9 +26,11 @@ from tallyhouse.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
+_SUBJECTS = margin, archive, filings, swaps, quality, orders, mapping, inventory, operations
+
 JOBS: dict[str, Job] = {
     name: job
-    for module in (margin, archive, filings, swaps, quality, orders, mapping, inventory, streaming)
+    for module in (*_SUBJECTS, streaming)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -6,10 +6,16 @@ so each type pairs the cast with the one spelling that it accepts.
 
 from dataclasses import dataclass
 
+# Types whose values can be compared with each other.
+_FAMILIES = (
+    {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"},
+    {"date", "timestamp"},
+)
+
 
 @dataclass(frozen=True)
 class FieldType:
-    """A Spark type and the pattern that its text must match in full.
+    """A Spark type, the pattern that its text must match in full, and its longest value's length.
 
     The methods take and return SQL text. A filing has hundreds of fields, and one `selectExpr` is
     built far faster than thousands of `Column` calls.
@@ -17,11 +23,12 @@ class FieldType:
 
     sql_type: str
     pattern: str
+    length: int
 
     @property
     def name(self) -> str:
         """The type as error logs name it, without precision or zone."""
-        return self.sql_type.split("(")[0].removesuffix("_ntz")
+        return _type_name(self.sql_type)
 
     def cast_sql(self, text: str) -> str:
         """The value of text that is known to fit or to be empty."""
@@ -32,6 +39,13 @@ class FieldType:
         matches = rf"{text} RLIKE r'\A(?:{self.pattern})\z'"
         return f"if({matches}, try_cast({text} AS {self.sql_type}), NULL)"
 
+    def convert_sql(self, value: str, value_type: str) -> str:
+        """A typed value in this type; null unless it is the same number or moment afterwards."""
+        if not any({self.name, _type_name(value_type)} <= family for family in _FAMILIES):
+            return self.parse_sql(f"string({value})")
+        converted = f"try_cast({value} AS {self.sql_type})"
+        return f"if(try_cast({converted} AS {value_type}) = {value}, {converted}, NULL)"
+
     def misfit_sql(self, text: str) -> str:
         """Whether the text is filled but does not fit; never null."""
         return f"if({text} <> '', {self.parse_sql(text)} IS NULL, false)"
@@ -41,16 +55,21 @@ def decimal_type(precision: int, scale: int) -> FieldType:
     """A decimal that is never rounded: too many digits on either side do not fit."""
     whole = f"[0-9]{{1,{precision - scale}}}" if precision > scale else "0"
     fraction = f"(?:[.][0-9]{{1,{scale}}})?" if scale else ""
-    return FieldType(f"decimal({precision},{scale})", f"-?{whole}{fraction}")
+    length = len("-") + max(precision - scale, 1) + (len(".") + scale if scale else 0)
+    return FieldType(f"decimal({precision},{scale})", f"-?{whole}{fraction}", length)
+
+
+def _type_name(sql_type: str) -> str:
+    return sql_type.split("(")[0].removesuffix("_ntz")
 
 
 _WHOLE_NUMBER = "-?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-SMALLINT = FieldType("smallint", _WHOLE_NUMBER)
-INT = FieldType("int", _WHOLE_NUMBER)
-BIGINT = FieldType("bigint", _WHOLE_NUMBER)
-DOUBLE = FieldType("double", "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?")
-BOOLEAN = FieldType("boolean", "(?i)true|false|t|f|yes|no|y|n|1|0")
-DATE = FieldType("date", _DAY)
-TIMESTAMP = FieldType("timestamp_ntz", f"{_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
+SMALLINT = FieldType("smallint", _WHOLE_NUMBER, 6)
+INT = FieldType("int", _WHOLE_NUMBER, 11)
+BIGINT = FieldType("bigint", _WHOLE_NUMBER, 20)
+DOUBLE = FieldType("double", "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?", 24)
+BOOLEAN = FieldType("boolean", "(?i)true|false|t|f|yes|no|y|n|1|0", 5)
+DATE = FieldType("date", _DAY, 10)
+TIMESTAMP = FieldType("timestamp_ntz", f"{_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", 19)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.sources.scratch import materialize
+
 
 def content_columns(rows: DataFrame, id_column: str = "id") -> list[str]:
     """The columns on which duplicates agree."""
@@ -32,8 +35,22 @@ def survivors(rows: DataFrame, id_column: str = "id") -> DataFrame:
     return duplicate_sets(rows, id_column).drop("copies")
 
 
+def surplus_rows(rows: DataFrame, id_column: str = "id") -> DataFrame:
+    """The rows that have a duplicate with a greater id.
+
+    Most rows are like no other. A pass that shuffles only hashes sets those aside, and just the
+    remaining suspects are compared by their full values.
+    """
+    hashed = rows.withColumn("_hash", content_hash(rows, id_column))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = materialize(hashed.join(broadcast_if_small(shared), "_hash", "semi").drop("_hash"))
+    # Ids are unique, so this join is even however many copies one row has.
+    kept = survivors(suspects, id_column).select(id_column)
+    return suspects.join(kept, id_column, "left_anti").select(*rows.columns)
+
+
 def content_hash(rows: DataFrame, id_column: str = "id") -> Column:
-    """A 64-bit hash that duplicates share, for estimates."""
+    """A 64-bit hash that duplicates share."""
     columns = content_columns(rows, id_column)
     # The hash skips nulls, so without the flags ('a', null) and (null, 'a') would collide.
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

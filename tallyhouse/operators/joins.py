@@ -9,37 +9,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import between, identifier
+from tallyhouse.functions.sql_text import identifier, literals
 from tallyhouse.sources.scratch import materialize
 
 # Spark's own threshold is too low for a list of files that spares their lines a shuffle.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+# How many times its size in compressed files a table is taken to need in memory.
+_EXPANSION = 8
 # A key is hot if it has more than one in this many rows, and is then cut into as many pieces.
 HOT_KEY_PIECES = 1000
+# A longer list of keys would cost more to plan than it lets a scan skip.
+_MAX_PUSHED_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its measured size is within the limit.
-
-    Measuring reads the rows once, so pass stored rows rather than a long plan.
-    """
-    (size,) = rows.selectExpr(_total_bytes(rows)).first()
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    """Mark stored rows for broadcast if the size of their files is within the limit."""
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def join_to_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, *, prune_scan: bool = True
 ) -> DataFrame:
-    """The rows whose key is in the much smaller `lookup`, with its columns added.
+    """The rows whose key is in the much smaller, stored `lookup`, with its columns added.
 
-    The lookup is broadcast if its measured size is within the limit; beyond that, hot keys are
-    salted. With `prune_scan`, its span of keys is pushed to the scan of `rows`, so a few new files
-    do not cost a read of all files' lines.
+    The lookup is broadcast if the size of its files is within the limit; beyond that, hot keys are
+    salted. With `prune_scan`, its own keys are pushed to the scan of `rows`, so a few new files do
+    not cost a read of all files' lines.
     """
-    size, low, high = lookup.selectExpr(_total_bytes(lookup), f"min({key})", f"max({key})").first()
     if prune_scan:
-        rows = rows.where("false" if low is None else between(key, low, high))
-    if size <= BROADCAST_LIMIT_BYTES:
+        keys = [each for (each,) in lookup.select(key).dropna().take(_MAX_PUSHED_KEYS + 1)]
+        if len(keys) <= _MAX_PUSHED_KEYS:
+            rows = rows.where(f"{identifier(key)} IN ({literals(keys)})" if keys else "false")
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), key)
     return salted_join(rows, lookup, key)
 
@@ -89,6 +90,7 @@ def lookup_with_fallback(
     return found
 
 
-def _total_bytes(rows: DataFrame) -> str:
-    """SQL for the length of all rows as text, plus a word for each value and row."""
-    return f"coalesce(sum(octet_length(string(struct(*))) + {8 * len(rows.columns) + 8}), 0)"
+def _is_small(rows: DataFrame) -> bool:
+    """Judged by the sizes that Spark noted when it listed the files, so no job is run."""
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored_bytes * _EXPANSION <= BROADCAST_LIMIT_BYTES

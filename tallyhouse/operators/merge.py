@@ -1,7 +1,7 @@
 """Merging rows into tables by key, and comparing tables."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,58 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import between, identifier, literals
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.store import Commit, Store
 
 # Hashes of this many keys take about 150 MB as a broadcast table.
 MAX_BROADCAST_KEYS = 2_000_000
-# More days than this are taken as one span.
-MAX_LISTED_DAYS = 100
+
+VERSION = "store_version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row for each key, into which a merge writes only its own rows.
+
+    They are appended as new versions. A reader gets the version that is greatest in `order`, and
+    of equal ones that of the later commit. `compact` sheds the versions that no reader gets.
+    """
+
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def merge(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Insert the rows or let them replace those of their keys; returns them as read back."""
+        versions = rows.withColumn(VERSION, F.lit(commit.number).cast("bigint"))
+        # Sorted files let `read_matching` skip what a batch does not reach.
+        return commit.append(self.name, versions.sortWithinPartitions(self.keys[0])).drop(VERSION)
+
+    def read(self, store: Store) -> DataFrame:
+        """The current row of every key."""
+        return self._current(store.read(self.name))
+
+    def read_matching(self, store: Store, batch: DataFrame) -> DataFrame:
+        """The current rows that may share a key with a stored batch; only these are shuffled."""
+        if not store.has(self.name):
+            return batch.limit(0)
+        count, reached = _count_and_reach(batch, self.keys[0])
+        hashes = batch.select(F.xxhash64(*self.keys).alias("_key_hash"))
+        if count <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(hashes)
+        same_hash = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return self._current(store.read(self.name).where(reached).join(hashes, same_hash, "semi"))
+
+    def compact(self, store: Store) -> None:
+        """Rewrite the table with only its current rows. Readers see no change."""
+        with store.commit() as commit:
+            commit.clear(self.name)
+            self.merge(commit, self.read(store).repartitionByRange(*self.keys))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        row = F.struct(*map(identifier, versions.drop(VERSION).columns))
+        newest = F.max_by(row, F.struct(*self.order, VERSION)).alias("_row")
+        return versions.groupBy(*self.keys).agg(newest).select("_row.*")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,39 +80,12 @@ def not_yet_in(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -
 
 def new_files(store: Store, register: str, files: DataFrame) -> DataFrame | None:
     """The files that a load's register lacks; `None` if the load has run and has nothing to do."""
-    unregistered = not_yet_in(store, register, files, ["file_id"])
-    return None if store.has(register) and unregistered.isEmpty() else unregistered
-
-
-def merge_into(
-    commit: Commit,
-    table: str,
-    source: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge rows into a stored table. The source is read several times, so pass stored rows.
-
-    `combine(stored, source)`, by default an upsert, is given the stored rows that may share a key
-    with the source. Only the part of the table that the source's first key reaches is rewritten:
-    its days if that is a date, else its span. If the source is small, the other rows of that part
-    are copied without a shuffle. Returns the stored rows given to `combine`, and all rows written.
-    """
-    combine = combine or partial(upsert, keys=keys)
-    met = others = source.limit(0)
-    if commit.store.has(table):
-        count, reached = _count_and_reach(source, keys[0])
-        if not count:
-            return met, others
-        met = commit.store.read(table).where(reached)
-        commit.delete(table, reached)
-        if count <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(source.select(F.xxhash64(*keys).alias("_key_hash")))
-            same_hash = F.xxhash64(*keys) == F.col("_key_hash")
-            met, others = (met.join(hashes, same_hash, how) for how in ("left_semi", "left_anti"))
-    # Sorted files let the next merge skip what it does not reach.
-    merged = combine(met, source).sortWithinPartitions(keys[0])
-    return met, commit.append(table, others.unionByName(merged))
+    if not store.has(register):
+        return files
+    unregistered, found = materialize_measuring(
+        not_yet_in(store, register, files, ["file_id"]), files=F.count("*")
+    )
+    return unregistered if found["files"] else None
 
 
 def compare(
@@ -106,8 +125,8 @@ def _count_and_reach(source: DataFrame, key: str) -> tuple[int, str]:
         "count(*)", f"count({name})", f"min({name})", f"max({name})", all_days
     ).first()
     conditions = [f"{name} IS NULL"] if filled < count else []
-    if 0 < len(days) <= MAX_LISTED_DAYS:
+    if days:
         conditions.append(f"({name} IS NOT NULL AND {name} IN ({literals(days)}))")
     elif filled:
         conditions.append(between(key, low, high))
-    return count, " OR ".join(conditions)
+    return count, " OR ".join(conditions) or "false"

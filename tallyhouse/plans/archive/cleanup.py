@@ -2,14 +2,15 @@
 
 A store holds the `archive`, a `deletion_log` from which every removed row can be restored, and a
 `run_log` with one entry per period attempted. Duplicates share their report date, so periods are
-independent, and any number of them are cleaned in one pass and one commit. Only after a failure is
-the span narrowed, until everything before the failing period is committed and that one is logged.
+independent. One pass finds the duplicates of the whole range. Then each month is committed on its
+own, so a run that is killed keeps its finished months, and is rewritten only if it loses rows.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import Enum
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, time_stamp, utc_now
 from tallyhouse.functions.sql_text import between
-from tallyhouse.operators.duplicates import survivors
+from tallyhouse.operators.duplicates import surplus_rows
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Commit, Store
 from tallyhouse.sources.tables import local_table
 
@@ -29,7 +33,7 @@ RUN_LOG_SCHEMA = """
     execution_end timestamp_ntz, status string, duplicates_found bigint, error_message string
 """
 
-_MONTH = "report_month"
+_MONTH, _RESTORED = "report_month", "restored"
 _DAY = timedelta(days=1)
 
 
@@ -86,19 +90,22 @@ def at_most(limit: int) -> Approval:
 
 
 def add_to_archive(store: Store, rows: DataFrame) -> None:
-    """Append rows to the stored archive, which is partitioned by month."""
+    """Add the rows whose id is neither in the archive nor among the deleted ones."""
     with store.commit() as commit:
-        _append_to_archive(commit, rows)
+        for table in filter(store.has, (ARCHIVE, DELETION_LOG)):
+            rows = rows.join(store.read(table).select("id"), "id", "left_anti")
+        _append_by_month(commit, ARCHIVE, rows.withColumn(_RESTORED, F.lit(False)))
 
 
-def read_archive(store: Store) -> DataFrame:
-    """The archive as stored."""
-    return store.read(ARCHIVE).drop(_MONTH)
+def read_archive(store: Store, *, with_restored: bool = False) -> DataFrame:
+    """The archive as stored; `with_restored` adds whether each row was deleted and put back."""
+    rows = store.read(ARCHIVE).drop(_MONTH)
+    return rows if with_restored else rows.drop(_RESTORED)
 
 
 def read_deletion_log(store: Store) -> DataFrame:
     """The deleted rows, each with its `deleted_at`."""
-    return store.read(DELETION_LOG, _as_deleted(read_archive(store), None).schema)
+    return store.read(DELETION_LOG, _as_deleted(read_archive(store), None).schema).drop(_MONTH)
 
 
 def read_run_log(store: Store) -> DataFrame:
@@ -115,7 +122,6 @@ def clean_archive(
     resume: bool = False,
     run_time: datetime | None = None,
     approve: Approval | None = None,
-    periods_per_commit: int = 366,
 ) -> None:
     """Keep only the greatest id of each set of duplicates dated from `start` to `end`.
 
@@ -127,16 +133,27 @@ def clean_archive(
         periods = _from_first_unfinished(store, periods)
     last_id, last_run = read_run_log(store).agg(F.max("log_id"), F.max("run_no")).first()
     run = _Run(store, grain, run_time or utc_now(), approve, (last_run or 0) + 1, last_id or 0)
-    for at in range(0, len(periods), periods_per_commit):
-        run.clean(periods[at : at + periods_per_commit])
+    if periods:
+        run.clean(periods)
 
 
-def restore_deleted(store: Store, start: date, end: date) -> None:
-    """Move the deleted rows of the given report dates from the log back into the archive."""
+def restore_deleted(store: Store, start: date | None, end: date | None) -> None:
+    """Move the deleted rows of the given report dates from the log back into the archive.
+
+    A row whose id is stored already only leaves the log. A missing date restores nothing.
+    """
+    if start is None or end is None or not store.has(DELETION_LOG):
+        return
     in_range = between("report_date", start, end)
     with store.commit() as commit:
-        _append_to_archive(commit, read_deletion_log(store).where(in_range).drop("deleted_at"))
-        commit.delete(DELETION_LOG, in_range)
+        logged = _dated(store.read(DELETION_LOG), start, end)
+        months = logged.select(_MONTH).distinct().collect()
+        if not months:
+            return
+        returning = logged.join(store.read(ARCHIVE).select("id"), "id", "left_anti")
+        commit.append(ARCHIVE, returning.drop("deleted_at").withColumn(_RESTORED, F.lit(True)))
+        staying = commit.take_partitions(DELETION_LOG, months).where(f"NOT {in_range}")
+        commit.append(DELETION_LOG, staying)
 
 
 @dataclass
@@ -148,59 +165,70 @@ class _Run:
     run_no: int
     last_log_id: int
 
+    @scratch_scope()
     def clean(self, periods: Sequence[Period]) -> None:
         """Commit the periods, or as many leading ones as can be and then the failure."""
         started = utc_now()
         try:
-            self._commit(periods, started)
-        except CleanupFailed as failure:
-            earlier = periods[: periods.index(failure.period)]
-            if earlier:
-                self.clean(earlier)
-            self._log_failure(failure, started)
-            raise
+            surplus, counts = self._find_surplus(periods[0].first, periods[-1].last)
         except Exception as error:
             if len(periods) == 1:
-                failure = CleanupFailed(periods[0], error)
-                self._log_failure(failure, started)
-                raise failure from error
+                raise self._failure(periods[0], started, error) from error
             # An error from Spark does not say which period caused it; halving finds that out.
-            middle = len(periods) // 2
-            self.clean(periods[:middle])
-            self.clean(periods[middle:])
-
-    def _commit(self, periods: Sequence[Period], started: datetime) -> None:
-        with self.store.commit() as commit:
-            deleted = self._delete_duplicates(commit, periods[0].first, periods[-1].last)
-            counts = dict(deleted.groupBy(self.grain.first_day("report_date")).count().collect())
-            found = [(period, counts.get(period.first, 0)) for period in periods]
-            for period, duplicates in found:
-                self._ask_approval(period, duplicates)
-            self._log(commit, started, [(period, SUCCESS, count, None) for period, count in found])
-        self.last_log_id += len(periods)
-
-    def _delete_duplicates(self, commit: Commit, first: date, last: date) -> DataFrame:
-        in_span = between("report_date", first, last)
-        in_months = between(_MONTH, first.replace(day=1), last)
-        rows = self.store.read(ARCHIVE).where(in_months).where(in_span).drop(_MONTH)
-        # Naming the whole months as well lets later reads skip their old folders unopened.
-        whole_months = between(_MONTH, first, (last + _DAY).replace(day=1) - _DAY)
-        commit.delete(ARCHIVE, f"{whole_months} OR {in_span}")
-        kept = _append_to_archive(commit, survivors(rows))
-        # Ids are unique, so this join is even however many copies one row has.
-        deleted = rows.join(kept.select("id"), "id", "left_anti")
-        return commit.append(DELETION_LOG, _as_deleted(deleted, self.run_time))
-
-    def _ask_approval(self, period: Period, duplicates: int) -> None:
+            self.clean(periods[: len(periods) // 2])
+            self.clean(periods[len(periods) // 2 :])
+            return
+        for _, of_month in groupby(periods, lambda period: period.first.replace(day=1)):
+            found = {period: counts.get(period.first, 0) for period in of_month}
+            self._clean_month(found, surplus, started)
+            started = utc_now()
+
+    def _find_surplus(self, first: date, last: date) -> tuple[DataFrame, dict[date, int]]:
+        """The rows to delete, stored by month, and their number by the first day of the period."""
+        rows = _dated(self.store.read(ARCHIVE), first, last).drop(_MONTH, _RESTORED)
+        with Store(self.store.spark).commit() as scratch:
+            surplus = _append_by_month(scratch, "surplus", surplus_rows(rows))
+        return surplus, dict(surplus.groupBy(self.grain.first_day("report_date")).count().collect())
+
+    def _clean_month(self, found: dict[Period, int], surplus: DataFrame, started: datetime) -> None:
+        approved = {}
+        for period, duplicates in found.items():
+            try:
+                if self.approve:
+                    self.approve(period, duplicates)
+            except Exception as error:
+                if approved:
+                    self._commit(approved, surplus, started)
+                raise self._failure(period, started, error) from error
+            approved[period] = duplicates
+        self._commit(approved, surplus, started)
+
+    def _commit(self, found: dict[Period, int], surplus: DataFrame, started: datetime) -> None:
+        first, last = min(found), max(found)
         try:
-            if self.approve:
-                self.approve(period, duplicates)
+            with self.store.commit() as commit:
+                if any(found.values()):
+                    self._delete(commit, _dated(surplus, first.first, last.last), first.first)
+                self._log(commit, started, [(each, SUCCESS, n, None) for each, n in found.items()])
         except Exception as error:
-            raise CleanupFailed(period, error) from error
+            raise self._failure(first, started, error) from error
+        self.last_log_id += len(found)
+
+    def _delete(self, commit: Commit, rows: DataFrame, day: date) -> None:
+        month = commit.take_partitions(ARCHIVE, [[day.replace(day=1)]])
+        kept = month.join(broadcast_if_small(rows.select("id")), "id", "left_anti")
+        run_together(
+            self.store.spark,
+            lambda: commit.append(ARCHIVE, kept),
+            lambda: commit.append(DELETION_LOG, _as_deleted(rows, self.run_time), [_MONTH]),
+        )
 
-    def _log_failure(self, failure: CleanupFailed, started: datetime) -> None:
+    def _failure(self, period: Period, started: datetime, error: Exception) -> CleanupFailed:
+        """Log that a period has failed, and return the error for the caller."""
+        failure = CleanupFailed(period, error)
         with self.store.commit() as commit:
-            self._log(commit, started, [(failure.period, FAILED, None, str(failure))])
+            self._log(commit, started, [(period, FAILED, None, str(failure))])
+        return failure
 
     def _log(self, commit: Commit, started: datetime, outcomes: Sequence[tuple]) -> None:
         ended = max(started, utc_now())
@@ -219,8 +247,14 @@ def _from_first_unfinished(store: Store, periods: list[Period]) -> list[Period]:
     return periods[next(unfinished, len(periods)) :]
 
 
-def _append_to_archive(commit: Commit, rows: DataFrame) -> DataFrame:
-    return commit.append(ARCHIVE, rows.withColumn(_MONTH, month_start("report_date")), [_MONTH])
+def _dated(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows of these report dates, read from the folders of their months only."""
+    in_months = rows.where(between(_MONTH, first.replace(day=1), last))
+    return in_months.where(between("report_date", first, last))
+
+
+def _append_by_month(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
+    return commit.append(table, rows.withColumn(_MONTH, month_start("report_date")), [_MONTH])
 
 
 def _as_deleted(rows: DataFrame, run_time: datetime | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Entry points of the archive jobs. They read `option_archive` and `future_archive`.
 
-The clean-ups never touch their input. They work on the archive in `store_dir`, which the first run
-fills with a copy of the input table.
+The clean-ups never touch their input. They work on the archive in `store_dir`, to which each run
+first adds the input rows that it has not seen.
 """
 
 from datetime import date, datetime
@@ -87,6 +87,24 @@ def future_dedup_deletion_log(
     return cleanup.read_deletion_log(store)
 
 
+def option_archive_restore(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = date(2024, 3, 15),
+    end: date | None = date(2024, 9, 10),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Undo the option clean-up for a range of dates, and show the archive with what came back.
+
+    A store that holds no archive yet is first filled, and cleaned for the usual year.
+    """
+    store = Store(spark, store_dir)
+    if not store.has(cleanup.ARCHIVE):
+        option_archive_dedup(spark, data_dir, store_dir=store.root)
+    cleanup.restore_deleted(store, start, end)
+    return cleanup.read_archive(store, with_restored=True)
+
+
 def option_dedup_run_log(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +162,5 @@ def _archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _archive_store(spark: SparkSession, data_dir: str, table: str, store_dir: str | None) -> Store:
     store = Store(spark, store_dir)
-    if not store.has(cleanup.ARCHIVE):
-        cleanup.add_to_archive(store, read_table(spark, data_dir, table))
+    cleanup.add_to_archive(store, read_table(spark, data_dir, table))
     return store

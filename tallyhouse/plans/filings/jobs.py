@@ -1,19 +1,22 @@
 """Entry points of the filing jobs. They read `landing_files` and `filing_lines`.
 
-With a `store_dir`, every loading job runs the full load on that store and differs only in what it
-shows. Without one it is a trial in a scratch store, which skips the tables that it has no use for.
+Every loading job runs the same full load, on the store in `store_dir` or else on a scratch store,
+and differs only in what it shows or does afterwards.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql_text import literal
 from tallyhouse.plans.filings import archive, load, monitoring, names, steps
 from tallyhouse.plans.filings.load import Slices
 from tallyhouse.plans.filings.screening import screen_filings
 from tallyhouse.sources.files import read_deliveries
 from tallyhouse.sources.reports import report_folder
+from tallyhouse.sources.schemas import FILE_LINES
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
@@ -29,6 +32,7 @@ _SHOWN_OF_STAGE = """
     layout recordid cp1 uti exects notlamtleg1 notlccyleg1 notlamtefctassoeffdtleg1
     fltrtdaycntconvleg2 prodnm rptdt upi dsbshrtnm dsbgrp
 """.split()
+_SHOWN_OF_RELOAD = ["uti", "notlamtleg1", "valuamt", "valuts", "record_key"]
 _SHOWN_OF_PRODUCTS = """
     upi file_id dsbastcl dsbinstrtyp dsbprd dsbnotlccy dsbrefrttrmval dsblstuptdttm dsbsts dsbshrtnm
     dsbgrp
@@ -43,7 +47,7 @@ def filing_full_load(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Take new filings through every step in one commit, and count the rows of each table."""
-    store = _loaded(spark, data_dir, store_dir, steps.FULL_LOAD, unpacked_dir, line_end)
+    store = _loaded(spark, data_dir, store_dir, unpacked_dir, line_end)
     return load.table_sizes(store)
 
 
@@ -58,7 +62,7 @@ def filing_mart_load(
 
     The lines come from the gzip files in `unpacked_dir` if that is given.
     """
-    store = _loaded(spark, data_dir, store_dir, steps.MART_LOAD, unpacked_dir, line_end)
+    store = _loaded(spark, data_dir, store_dir, unpacked_dir, line_end)
     return load.read_mart(store).select(*_LINE, *_SHOWN_OF_MART)
 
 
@@ -73,28 +77,44 @@ def filing_stage_load(
 
     The lines come from the gzip files in `unpacked_dir` if that is given.
     """
-    store = _loaded(spark, data_dir, store_dir, [steps.write_stage], unpacked_dir, line_end)
+    store = _loaded(spark, data_dir, store_dir, unpacked_dir, line_end)
     return load.read_stage(store).select(*_LINE, *_SHOWN_OF_STAGE)
 
 
 def filing_error_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Log why each rejected line failed, so that its filer can correct it."""
-    store = _loaded(spark, data_dir, store_dir, [steps.write_error_log])
-    return store.read(steps.ERROR_LOG).drop("loaded_at")
+    store = _loaded(spark, data_dir, store_dir)
+    return store.read(steps.ERROR_LOG).drop("column_length", "loaded_at")
 
 
 def filing_quarantine(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Set aside every line that was not loaded, unchanged and with the reason."""
-    return _loaded(spark, data_dir, store_dir, [steps.write_quarantine]).read(steps.QUARANTINE)
+    return _loaded(spark, data_dir, store_dir).read(steps.QUARANTINE).drop("file_date")
+
+
+def filing_quarantine_reload(
+    spark: SparkSession,
+    data_dir: str,
+    corrections_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Move corrected lines from the quarantine to stage and mart, and show where each line is.
+
+    `corrections_dir` holds Parquet rows of `file_id`, `line_no` and the corrected `line_text`.
+    """
+    store = _loaded(spark, data_dir, store_dir)
+    if corrections_dir:
+        load.reload_quarantine(store, spark.read.schema(FILE_LINES).parquet(corrections_dir))
+    return load.read_line_places(store, _SHOWN_OF_RELOAD)
 
 
 def filing_file_audit(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Record how far each filing got, with the rows expected and really written."""
-    store = _loaded(spark, data_dir, store_dir, [steps.write_mart, steps.write_file_audit])
+    store = _loaded(spark, data_dir, store_dir)
     return store.read(steps.FILE_AUDIT).drop("stop_time")
 
 
@@ -102,7 +122,7 @@ def filing_new_products(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Add products that filings report for the first time to the product dimension."""
-    store = _after_step(spark, data_dir, store_dir, steps.write_new_products)
+    store = _loaded(spark, data_dir, store_dir)
     return store.read(steps.PRODUCTS).select(*_SHOWN_OF_PRODUCTS)
 
 
@@ -110,14 +130,14 @@ def filing_load_notices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Put a success or failure message for each filing in the outbox."""
-    return _after_step(spark, data_dir, store_dir, steps.write_notices).read(steps.OUTBOX)
+    return _loaded(spark, data_dir, store_dir).read(steps.OUTBOX)
 
 
 def filing_count_reconcile(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Account for each filing's lines; the stored copy flags counts that do not add up."""
-    store = _loaded(spark, data_dir, store_dir, [steps.write_mart])
+    store = _loaded(spark, data_dir, store_dir)
     with store.commit() as commit:
         reconciled = commit.replace(RECONCILIATION, load.reconcile_counts(store))
     return reconciled.drop("balanced")
@@ -127,12 +147,37 @@ def filing_slice_purge(
     spark: SparkSession,
     data_dir: str,
     requests: Sequence[Slices] = (Slices(date(2024, 11, 28)), Slices(date(2024, 12, 2), "IR")),
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Try out a withdrawal of slices on a scratch mart, showing what each slice would keep.
+    """Withdraw slices from stage and mart, and show what each slice held before and after."""
+    return load.purge_slices(_loaded(spark, data_dir, store_dir), requests)
 
-    To purge a lasting mart, call `load.purge_slices` on its store.
+
+def filing_store_cleanup(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = date(2024, 11, 28),
+    last_date: date = date(2024, 12, 2),
+    asset_class: str | None = None,
+    filer: str | None = None,
+    requested_on: date = date(2024, 12, 5),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Withdraw a range of file dates, free their storage, and count what is left of each filing.
+
+    Filings that arrived before `requested_on` are loaded first. The others are loaded after the
+    withdrawal, and fill their slices again. Only files that this application wrote are removed;
+    unused folders from earlier ones are named in a warning.
     """
-    return load.purge_slices(_loaded(spark, data_dir, None, [steps.write_mart]), requests)
+    store = Store(spark, store_dir)
+    arrivals, lines = read_deliveries(spark, data_dir, LINES)
+    earlier = f"arrived_at < {literal(requested_on)}"
+    load.load_filings(store, arrivals.where(earlier), lines)
+    load.withdraw_slices(store, [Slices(first_date, asset_class, filer, last_date)], requested_on)
+    load.load_filings(store, arrivals, lines)
+    for folder in load.free_storage(store):
+        logging.getLogger(__name__).warning("No longer used, and safe to remove: %s", folder)
+    return load.storage_use(store)
 
 
 def filing_arrival_manifest(
@@ -174,24 +219,9 @@ def _loaded(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None,
-    trial_steps: Sequence[steps.Step],
     unpacked_dir: str | None = None,
     line_end: str | None = None,
 ) -> Store:
     store = Store(spark, store_dir)
-    arrivals, lines = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
-    load.load_filings(store, arrivals, lines, steps.FULL_LOAD if store_dir else trial_steps)
-    return store
-
-
-def _after_step(
-    spark: SparkSession, data_dir: str, store_dir: str | None, step: steps.Step
-) -> Store:
-    """The trial of a step that has no use for bad lines saves the pass that finds them."""
-    if store_dir:
-        return _loaded(spark, data_dir, store_dir, [step])
-    store = Store(spark)
-    arrivals, lines = read_deliveries(spark, data_dir, LINES)
-    with store.commit() as commit:
-        step(steps.Batch(screen_filings(arrivals, lines), lines), commit)
+    load.load_filings(store, *read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end))
     return store

@@ -36,25 +36,33 @@ def good_lines(filings: DataFrame, lines: DataFrame, form: FilingFormat) -> Data
     return data_lines(filings, lines).selectExpr("* EXCEPT (line_text)", if_good)
 
 
-def bad_lines(filings: DataFrame, lines: DataFrame, form: FilingFormat) -> DataFrame:
-    """The other data lines, unchanged, with their `field_count`."""
-    return (
-        data_lines(filings, lines)
-        .where(f"NOT exists(array({FIELDS_OF_LINE}), fields -> {_is_good(form)})")
-        .selectExpr("*", f"size({FIELDS_OF_LINE}) AS field_count")
-    )
+def checked_lines(lines: DataFrame, form: FilingFormat) -> DataFrame:
+    """Add the verdict to lines that know their `layout`.
+
+    That is their `field_count`, if it is right their `unfit` fields, and `is_good`.
+    """
+    unfit = f"""transform({_unfit_fields(form)}, field -> struct(
+        field.column_name, field.column_type, field.column_length,
+        get(fields, field.place) AS raw_value))"""
+    verdict = f"struct(size(fields), if(size(fields) = layout, {unfit}, NULL))"
+    return lines.selectExpr(
+        "*", f"inline(transform(array({FIELDS_OF_LINE}), fields -> {verdict})) (field_count, unfit)"
+    ).selectExpr("*", "array_size(unfit) <=> 0 AS is_good")
 
 
 def staged_rows(
     filings: DataFrame, lines: DataFrame, form: FilingFormat, names: Iterable[str] | None = None
 ) -> DataFrame:
     """The good lines with their `record_key` and one text column per field, cut to its limit."""
-    key_parts = (f"trim({_raw(field)})" for field in form.named(RECORD_KEY_FIELDS))
-    return good_lines(filings, lines, form).selectExpr(
-        "* EXCEPT (fields)",
-        *(f"{_staged(field, form)} AS {field.name}" for field in form.named(names)),
-        f"md5(upper(concat_ws('', {', '.join(key_parts)}))) AS record_key",
-    )
+    return _as_columns(good_lines(filings, lines, form), form, names)
+
+
+def stage_good_lines(
+    good: DataFrame, form: FilingFormat, names: Iterable[str] | None = None
+) -> DataFrame:
+    """Like `staged_rows`, for lines that have been found good already."""
+    split = good.selectExpr("* EXCEPT (line_text)", f"explode(array({FIELDS_OF_LINE})) AS fields")
+    return _as_columns(split, form, names)
 
 
 def typed_rows(staged: DataFrame, form: FilingFormat) -> DataFrame:
@@ -68,19 +76,22 @@ def typed_rows(staged: DataFrame, form: FilingFormat) -> DataFrame:
     )
 
 
-def line_errors(bad: DataFrame, form: FilingFormat) -> DataFrame:
-    """Why each bad line failed: one row for a wrong field count, else one per unfit field."""
-    unfit = f"inline_outer(if(field_count = layout, {_unfit_fields(form)}, NULL))"
+def line_errors(bad: DataFrame) -> DataFrame:
+    """Why each checked line failed: one row for a wrong field count, else one per unfit field."""
     reason = (
         F.when(F.col("field_count") < F.col("layout"), "too_few_fields")
         .when(F.col("field_count") > F.col("layout"), "too_many_fields")
         .otherwise("invalid_value")
     )
-    return (
-        bad.selectExpr("*", f"{FIELDS_OF_LINE} AS fields")
-        .selectExpr("*", unfit)
-        .withColumns({"raw_value": F.get("fields", "place"), "reason": reason})
-        .drop("fields", "place")
+    return bad.select("*", F.inline_outer("unfit"), reason.alias("reason"))
+
+
+def _as_columns(split: DataFrame, form: FilingFormat, names: Iterable[str] | None) -> DataFrame:
+    key_parts = (f"trim({_raw(field)})" for field in form.named(RECORD_KEY_FIELDS))
+    return split.selectExpr(
+        "* EXCEPT (fields)",
+        *(f"{_staged(field, form)} AS {field.name}" for field in form.named(names)),
+        f"md5(upper(concat_ws('', {', '.join(key_parts)}))) AS record_key",
     )
 
 
@@ -101,12 +112,12 @@ def _is_good(form: FilingFormat) -> str:
 
 
 def _unfit_fields(form: FilingFormat) -> str:
-    """SQL for the `place`, `column_name` and `column_type` of the `fields` that do not fit."""
+    """SQL for the place, name, type and length of the `fields` that do not fit."""
     of_type = defaultdict(list)
     for field in form.typed_fields:
         of_type[field.type].append(
             f"struct({field.position - 1} AS place, '{field.name}' AS column_name, "
-            f"'{field.type.name}' AS column_type)"
+            f"'{field.type.name}' AS column_type, {field.type.length} AS column_length)"
         )
     unfit = (
         f"filter(array({', '.join(typed)}), typed -> {kind.misfit_sql('get(fields, typed.place)')})"

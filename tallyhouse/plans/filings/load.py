@@ -1,30 +1,32 @@
-"""Loading filings into a store, and reading and purging what it holds.
+"""Loading filings into a store, and reading, correcting and withdrawing what it holds.
 
-All tables only grow. The register `filings` says which filing is current for each slice, and the
-readers here show just its rows. Replacing a slice therefore rewrites nothing, works even for a
-filing without rows, and gives the same mart in whatever order filings are loaded.
+Stage and mart hold just the rows of each slice's current filing. The register `filings` decides
+which that is by the time of arrival, so the mart is the same in whatever order filings are loaded.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.dates import time_stamp, utc_now
-from tallyhouse.functions.sql_text import literal
+from tallyhouse.functions.sql_text import between, literal
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.merge import new_files
+from tallyhouse.plans.filings import steps
+from tallyhouse.plans.filings.lines import checked_lines
 from tallyhouse.plans.filings.names import SLICE
-from tallyhouse.plans.filings.screening import check_filings, current_filings
+from tallyhouse.plans.filings.screening import check_filings, current_filings, loadable
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.plans.filings.steps import FULL_LOAD, MART, STAGE, STEP_OF_TABLE, Batch, Step
+from tallyhouse.plans.filings.steps import CLASS_AND_DATE, MART, QUARANTINE, STAGE, Batch
+from tallyhouse.session import run_together
 from tallyhouse.sources.files import arrivals_under
-from tallyhouse.sources.scratch import materialize_measuring, scratch_scope
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.store import Commit, Store
 
 REGISTER = "filings"
 PURGE_LOG = "purge_log"
@@ -32,16 +34,19 @@ PURGE_LOG = "purge_log"
 
 @dataclass(frozen=True)
 class Slices:
-    """The slices of one file date, or only those of one asset class or filer."""
+    """The slices of one file date or of those up to `last_date`, of any class and filer or one."""
 
     file_date: date
     asset_class: str | None = None
     filer: str | None = None
+    last_date: date | None = None
 
     def condition(self) -> str:
         """The SQL condition that a row belongs to these slices."""
-        given = ((name, value) for name, value in asdict(self).items() if value is not None)
-        return " AND ".join(f"{name} = {literal(value)}" for name, value in given)
+        named = {"asset_class": self.asset_class, "filer": self.filer}
+        tests = (f"{name} = {literal(value)}" for name, value in named.items() if value is not None)
+        dates = between("file_date", self.file_date, self.last_date or self.file_date)
+        return " AND ".join([dates, *tests])
 
 
 @scratch_scope()
@@ -49,28 +54,70 @@ def load_filings(
     store: Store,
     landing_files: DataFrame,
     lines: DataFrame,
-    steps: Sequence[Step] = FULL_LOAD,
     settings: FilingSettings = DEFAULTS,
     load_time: datetime | None = None,
 ) -> None:
-    """Check the filings that the register lacks, run the steps on them and register them.
+    """Check the filings that the register lacks, and feed every table from that one verdict.
 
-    All of that is one commit, so a filing is loaded completely and exactly once. It is not offered
-    to any step again, so every load of a store must have the same steps.
+    All of it is one commit, so a filing is loaded completely and exactly once.
     """
-    kept = {STEP_OF_TABLE[table] for table in store.tables() if table in STEP_OF_TABLE}
-    if store.has(REGISTER) and kept != set(steps) & set(FULL_LOAD):
-        raise ValueError(f"The filings in {store.root} were loaded with other steps.")
     arrivals = arrivals_under(landing_files, settings.landing_prefix)
     load_time = load_time or utc_now()
     with store.commit() as commit:
         arrivals = new_files(store, REGISTER, arrivals)
         if arrivals is None:
             return
-        filings, bad_lines = check_filings(arrivals, lines, settings)
+        filings, checked = check_filings(arrivals, lines, settings)
         filings = commit.append(REGISTER, filings.withColumn("loaded_at", time_stamp(load_time)))
-        for step in steps:
-            step(Batch(filings, lines, bad_lines, settings, load_time), commit)
+        batch = Batch(filings, _clear_slices(commit, filings), checked, settings, load_time)
+        loaded, superseded, *_ = run_together(
+            store.spark,
+            lambda: steps.write_mart(batch, commit, steps.write_stage(batch, commit)),
+            partial(steps.write_superseded, batch),
+            partial(steps.write_error_log, batch, commit),
+            partial(steps.write_quarantine, batch, commit),
+            partial(steps.write_new_products, batch, commit),
+            partial(steps.write_notices, batch, commit),
+        )
+        written = loaded.select("file_id").union(superseded.select("file_id"))
+        steps.write_file_audit(batch, commit, written)
+
+
+@scratch_scope()
+def reload_quarantine(
+    store: Store, corrections: DataFrame, settings: FilingSettings = DEFAULTS
+) -> None:
+    """Move quarantined lines to stage and mart, given `corrections(file_id, line_no, line_text)`.
+
+    A line moves if its filing is current and its correction passes the checks of a delivered line;
+    of several such corrections the least counts. The counts of the register and the audit follow,
+    while the error log stays as it is. Other corrections are ignored, so a rerun changes nothing.
+    """
+    with store.commit() as commit:
+        current = materialize(_stored_filings(store))
+        waiting = store.read(QUARANTINE).selectExpr("file_id", "line_number + 1 AS line_no")
+        offered = corrections.join(waiting, ["file_id", "line_no"], "left_semi")
+        known = current.select("file_id", "file_date", "layout")
+        moved = materialize(
+            checked_lines(join_to_lookup(offered, known, "file_id"), settings.format)
+            .where("is_good")
+            .groupBy(*known.columns, "line_no", "is_good")
+            .agg(F.min("line_text").alias("line_text"))
+        )
+        days = moved.select("file_date").distinct().collect()
+        if not days:
+            return
+        batch = Batch(current, current, moved.drop("file_date"), settings, utc_now())
+        loaded = steps.write_mart(batch, commit, steps.write_stage(batch, commit, reloaded=True))
+        left = moved.selectExpr("file_id", "line_no - 1 AS line_number")
+        of_days = commit.take_partitions(QUARANTINE, days)
+        commit.append(QUARANTINE, of_days.join(left, left.columns, "left_anti"))
+
+        counts = materialize(loaded.groupBy("file_id").count())
+        _add_counts(commit, REGISTER, counts, good_lines=1, bad_lines=-1)
+        _add_counts(
+            commit, steps.FILE_AUDIT, counts, expected_record_count=1, actual_record_count=1
+        )
 
 
 def read_intake_log(store: Store) -> DataFrame:
@@ -86,46 +133,73 @@ def read_intake_log(store: Store) -> DataFrame:
 
 def read_stage(store: Store) -> DataFrame:
     """The staged rows of each slice's current filing."""
-    return _current_rows(store, STAGE)
+    return store.read(STAGE)
 
 
-def read_mart(store: Store, table: str | None = None) -> DataFrame:
-    """The typed rows of each slice's current filing, in all mart tables or one such as `os_ir`."""
-    rows = _current_rows(store, MART)
-    return rows if table is None else rows.where(F.col("target_table") == table)
+def read_mart(store: Store, asset_class: str | None = None) -> DataFrame:
+    """The typed rows of each slice's current filing, from the tables of all classes or of one."""
+    rows = store.read(MART)
+    return rows if asset_class is None else rows.where(F.col("asset_class") == asset_class)
 
 
-def drop_superseded(store: Store) -> None:
-    """Rewrite stage and mart without the rows of superseded filings. Readers see no change."""
+def read_line_places(store: Store, fields: Sequence[str]) -> DataFrame:
+    """Each stored line with its `place`, mart or quarantine, and in the mart these fields."""
+    line = ["file_id", "line_no"]
+    loaded = store.read(MART).select(*line, F.lit("mart").alias("place"), "reloaded", *fields)
+    waiting = store.read(QUARANTINE).selectExpr(
+        "file_id", "line_number + 1 AS line_no", "'quarantine' AS place", "false AS reloaded"
+    )
+    return loaded.unionByName(waiting, allowMissingColumns=True)
+
+
+@scratch_scope()
+def withdraw_slices(
+    store: Store, requests: Sequence[Slices], arrived_before: date = date.max
+) -> None:
+    """Take slices out of stage and mart together, and log the filings that were in them.
+
+    The register stays as it is, so superseded filings do not come back, while a filing that arrives
+    later fills its slice again. `arrived_before` keeps a repeated request from taking that one too.
+    """
     with store.commit() as commit:
-        for table in filter(store.has, (STAGE, MART)):
-            commit.replace(table, _current_rows(store, table))
+        named = _stored_filings(store).where(_named_by(requests))
+        leaving = materialize(named.where(f"arrived_at < {literal(arrived_before)}"))
+        partitions = leaving.select(*CLASS_AND_DATE).distinct().collect()
+        if partitions:
+            steps.remove_filings(commit, leaving, partitions)
+            entries = leaving.select("file_id", *SLICE, time_stamp().alias("purged_at"))
+            commit.append(PURGE_LOG, entries)
 
 
 def purge_slices(store: Store, requests: Sequence[Slices]) -> DataFrame:
-    """Withdraw slices from the mart, and count every slice's rows before and after.
+    """Withdraw slices, and count every slice's rows in the mart before and after."""
+    current = current_filings(store.read(REGISTER)).withColumn("purged", _named_by(requests))
+    before = materialize(_with_count(current, store.read(MART), "rows_before"))
+    withdraw_slices(store, requests)
+    after = _with_count(before, store.read(MART), "rows_after")
+    return after.select(*SLICE, "rows_before", "rows_after", "purged")
 
-    The register stays as it is, so superseded filings do not come back, while a filing that arrives
-    later fills its slice again.
+
+def free_storage(store: Store) -> list[str]:
+    """Remove the files of withdrawn and superseded filings that this application wrote.
+
+    Those of earlier applications are returned instead, for whoever owns the storage to remove.
     """
-    named = " OR ".join(f"({request.condition()})" for request in requests) or "false"
+    return store.free(STAGE) + store.free(MART)
 
-    def with_mart_count(slices: DataFrame, name: str) -> DataFrame:
-        counts = store.read(MART).groupBy("file_id").agg(F.count("*").alias(name))
-        return slices.join(counts, "file_id", "left").fillna({name: 0})
 
-    current = current_filings(store.read(REGISTER)).withColumn("purged", F.expr(named))
-    loses_rows = F.col("purged") & (F.col("rows_before") > 0)
-    before, found = materialize_measuring(
-        with_mart_count(current, "rows_before"), slices=F.count(F.when(loses_rows, 1))
+def storage_use(store: Store) -> DataFrame:
+    """Per loadable filing: its `state`, and its rows in all files of stage and mart, used or not."""
+    filings = loadable(store.read(REGISTER))
+    state = F.when(F.col("is_withdrawn"), "withdrawn").when(F.col("is_current"), "current")
+    found = (
+        filings.join(_withdrawn(store).withColumn("is_withdrawn", F.lit(True)), "file_id", "left")
+        .join(current_filings(filings).selectExpr("file_id", "true is_current"), "file_id", "left")
+        .select("file_id", *SLICE, state.otherwise("superseded").alias("state"))
     )
-    if found["slices"]:
-        with store.commit() as commit:
-            commit.delete(MART, named)
-            purged = before.where(loses_rows).select("file_id", *SLICE, "rows_before")
-            commit.append(PURGE_LOG, purged.withColumn("purged_at", time_stamp()))
-    after = with_mart_count(before, "rows_after")
-    return after.select(*SLICE, "rows_before", "rows_after", "purged")
+    for table in (STAGE, MART):
+        found = _with_count(found, store.read_all_files(table), f"{table}_rows")
+    return found
 
 
 def reconcile_counts(store: Store) -> DataFrame:
@@ -155,15 +229,45 @@ def reconcile_counts(store: Store) -> DataFrame:
 
 def table_sizes(store: Store) -> DataFrame:
     """The number of rows that readers find in each table of a full load."""
-    tables = {name: store.read(name) for name in (REGISTER, *STEP_OF_TABLE)}
-    tables |= {STAGE: read_stage(store), MART: read_mart(store)}
+    logs = steps.ERROR_LOG, QUARANTINE, steps.FILE_AUDIT, steps.OUTBOX
     sizes = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+        store.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in (REGISTER, STAGE, MART, steps.PRODUCTS, *logs)
     )
     return reduce(DataFrame.union, sizes)
 
 
-def _current_rows(store: Store, table: str) -> DataFrame:
-    current = current_filings(store.read(REGISTER)).select("file_id")
-    return join_to_lookup(store.read(table), current, "file_id")
+def _clear_slices(commit: Commit, arrived: DataFrame) -> DataFrame:
+    """Remove the stored filings that the arrived ones replace; gives those that are now current."""
+    store = commit.store
+    if not store.has(REGISTER):
+        return materialize(current_filings(arrived))
+    rivals = current_filings(store.read(REGISTER).join(loadable(arrived), SLICE, "left_semi"))
+    contenders = loadable(arrived).unionByName(rivals, allowMissingColumns=True)
+    current = materialize(current_filings(contenders).join(arrived, "file_id", "left_semi"))
+    replaced = materialize(rivals.join(current, SLICE, "left_semi"))
+    steps.remove_filings(commit, replaced, replaced.select(*CLASS_AND_DATE).distinct().collect())
+    return current
+
+
+def _withdrawn(store: Store) -> DataFrame:
+    return store.read(PURGE_LOG, "file_id bigint").select("file_id")
+
+
+def _stored_filings(store: Store) -> DataFrame:
+    return current_filings(store.read(REGISTER)).join(_withdrawn(store), "file_id", "left_anti")
+
+
+def _named_by(requests: Sequence[Slices]) -> Column:
+    return F.expr(" OR ".join(f"({request.condition()})" for request in requests) or "false")
+
+
+def _with_count(filings: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    counts = rows.groupBy("file_id").agg(F.count("*").alias(name))
+    return filings.join(counts, "file_id", "left").fillna({name: 0})
+
+
+def _add_counts(commit: Commit, table: str, counts: DataFrame, **signs: int) -> None:
+    changed = {name: F.col(name) + sign * or_zero("count") for name, sign in signs.items()}
+    rows = commit.store.read(table).join(counts, "file_id", "left")
+    commit.replace(table, rows.withColumns(changed).drop("count"))

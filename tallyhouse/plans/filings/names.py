@@ -7,6 +7,7 @@ from tallyhouse.functions.field_types import DATE
 from tallyhouse.functions.paths import base_name
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
 from tallyhouse.sources.files import arrivals_under
+from tallyhouse.sources.reports import drafting
 
 SLICE = ["asset_class", "filer", "file_date"]
 
@@ -73,7 +74,8 @@ def load_instructions(landing_files: DataFrame, settings: FilingSettings = DEFAU
 
 def write_manifests(instructions: DataFrame, folder: str) -> None:
     """Write one JSON document per filing: to `manifests` if its name matched, else to `errors`."""
-    instructions.where("name_ok").write.json(f"{folder}/manifests", ignoreNullFields=False)
     error = F.lit("The name does not give an asset class, a filer and a file date.").alias("error")
     unmatched = instructions.where("NOT name_ok").select("file_id", "source", "file_name", error)
-    unmatched.write.json(f"{folder}/errors")
+    for name, documents in (("manifests", instructions.where("name_ok")), ("errors", unmatched)):
+        with drafting(instructions.sparkSession, f"{folder}/{name}") as draft:
+            documents.write.json(draft, ignoreNullFields=False)

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.filings.lines import FIELDS_OF_LINE, bad_lines, staged_rows, typed_rows
+from tallyhouse.plans.filings.lines import (
+    FIELDS_OF_LINE,
+    checked_lines,
+    data_lines,
+    staged_rows,
+    typed_rows,
+)
 from tallyhouse.plans.filings.names import SLICE, named_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
 from tallyhouse.sources.files import ARRIVAL_ORDER
@@ -25,15 +31,14 @@ ORIGIN = ["file_id", *SLICE, "arrived_at", "layout"]
 def check_filings(
     landing_files: DataFrame, lines: DataFrame, settings: FilingSettings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
-    """Check every line of every filing whose name and header are in order.
+    """Check every data line of every filing, once.
 
-    Gives the filings with their `fault` and numbers of `good_lines` and `bad_lines`, and the bad
-    lines themselves.
+    Gives the filings with their `fault` and numbers of `good_lines` and `bad_lines`, and the data
+    lines stored with their verdicts.
     """
     filings = materialize(_screen_names_and_headers(landing_files, lines, settings))
-    readable = loadable(filings).select("file_id", "file_name", "layout")
-    bad = materialize(bad_lines(readable, lines, settings.format))
-    return _apply_error_budget(filings, bad, settings), bad
+    checked = materialize(_checked(filings, lines, settings))
+    return _apply_error_budget(filings, checked, settings), checked
 
 
 def screen_filings(
@@ -46,8 +51,8 @@ def screen_filings(
     )
     if not found["long"]:
         return filings
-    bad = bad_lines(filings.where(is_long).select("file_id", "layout"), lines, settings.format)
-    return materialize(_apply_error_budget(filings, bad, settings).select(*filings.columns))
+    checked = _checked(filings.where(is_long), lines, settings)
+    return materialize(_apply_error_budget(filings, checked, settings).select(*filings.columns))
 
 
 def loadable(filings: DataFrame) -> DataFrame:
@@ -95,9 +100,16 @@ def _screen_names_and_headers(
     )
 
 
-def _apply_error_budget(filings: DataFrame, bad: DataFrame, settings: FilingSettings) -> DataFrame:
+def _checked(filings: DataFrame, lines: DataFrame, settings: FilingSettings) -> DataFrame:
+    return checked_lines(data_lines(filings.select("file_id", "layout"), lines), settings.format)
+
+
+def _apply_error_budget(
+    filings: DataFrame, checked: DataFrame, settings: FilingSettings
+) -> DataFrame:
     over_budget = f"if(count > {settings.max_bad_lines}, 'too_many_errors', NULL)"
-    return filings.join(bad.groupBy("file_id").count(), "file_id", "left").selectExpr(
+    bad_counts = checked.where("NOT is_good").groupBy("file_id").count()
+    return filings.join(bad_counts, "file_id", "left").selectExpr(
         "* EXCEPT (fault, count)",
         "if(fault IS NULL, coalesce(count, 0), NULL) AS bad_lines",
         "data_lines - bad_lines AS good_lines",

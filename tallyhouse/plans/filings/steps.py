@@ -1,6 +1,6 @@
 """The tables that a filing load writes, one step for each."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,16 +12,15 @@ from tallyhouse.functions.dates import time_stamp
 from tallyhouse.functions.paths import parent_folder
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.functions.text import fill_template
-from tallyhouse.operators.joins import join_to_lookup
+from tallyhouse.operators.joins import broadcast_if_small, join_to_lookup
 from tallyhouse.operators.merge import only_new
-from tallyhouse.plans.filings.lines import data_lines, line_errors, staged_rows, typed_rows
-from tallyhouse.plans.filings.names import processing_name, target_table
+from tallyhouse.plans.filings.lines import line_errors, stage_good_lines, typed_rows
+from tallyhouse.plans.filings.names import processing_name
 from tallyhouse.plans.filings.screening import ORIGIN, loadable
-from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.session import session_setting
+from tallyhouse.plans.filings.settings import FilingSettings
 from tallyhouse.sources.files import ARRIVAL_ORDER
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Commit
+from tallyhouse.sources.store import Commit, Partition
 
 STAGE = "stage"
 MART = "mart"
@@ -31,44 +30,66 @@ FILE_AUDIT = "file_audit"
 PRODUCTS = "products"
 OUTBOX = "outbox"
 
+# Stage and mart have a folder for each asset class, and in that one for each day.
+CLASS_AND_DATE = ["asset_class", "file_date"]
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The filings of one load. Error log, quarantine and audit need all their lines checked."""
+    """The `filings` of one load, those of them that are `current`, and their `checked` lines."""
 
     filings: DataFrame
-    lines: DataFrame
-    bad_lines: DataFrame | None = None
-    settings: FilingSettings = DEFAULTS
-    load_time: datetime | None = None
+    current: DataFrame
+    checked: DataFrame
+    settings: FilingSettings
+    load_time: datetime
+
+    def lines_of(self, filings: DataFrame, condition: str = "true") -> DataFrame:
+        """The checked lines of some of the filings that meet a condition, with their columns."""
+        return join_to_lookup(self.checked.where(condition), filings, "file_id", prune_scan=False)
+
+    def staged(self, filings: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+        """The good lines of some of the filings, with a text column for each named field."""
+        good = self.lines_of(filings.select(*ORIGIN).drop("layout"), "is_good")
+        shown = good.select(*ORIGIN, "line_no", "line_text")
+        return stage_good_lines(shown, self.settings.format, names)
 
 
-Step = Callable[[Batch, Commit], None]
+def write_stage(batch: Batch, commit: Commit, reloaded: bool = False) -> DataFrame:
+    """The good lines of the current filings, with every field as text."""
+    rows = batch.staged(batch.current).withColumn("reloaded", F.lit(reloaded))
+    return commit.append(STAGE, rows, CLASS_AND_DATE)
 
 
-def write_stage(batch: Batch, commit: Commit) -> None:
-    """The good lines of loadable filings, with every field as text."""
-    commit.append(STAGE, _staged(batch, commit))
+def write_mart(batch: Batch, commit: Commit, staged: DataFrame) -> DataFrame:
+    """The staged rows with their fields typed."""
+    return commit.append(MART, typed_rows(staged, batch.settings.format), CLASS_AND_DATE)
 
 
-def write_mart(batch: Batch, commit: Commit) -> None:
-    """The staged rows with their fields typed, each asset class in a table folder of its own."""
-    rows = typed_rows(_staged(batch, commit), batch.settings.format)
-    rows = rows.withColumn("target_table", target_table(batch.settings))
-    # With a file open for every class, a task need not sort these very wide rows.
-    writers = str(len(batch.settings.asset_classes) + 1)
-    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", writers):
-        commit.append(MART, rows, ["target_table"])
+def write_superseded(batch: Batch) -> DataFrame:
+    """The keyed rows of filings that are superseded on arrival, kept only for the audit."""
+    superseded = loadable(batch.filings).join(batch.current, "file_id", "left_anti")
+    return materialize(batch.staged(superseded, names=()))
+
+
+def remove_filings(commit: Commit, filings: DataFrame, partitions: Sequence[Partition]) -> None:
+    """Take filings out of stage and mart, rewriting only the classes and days that they lie in."""
+    leaving = broadcast_if_small(filings.select("file_id"))
+    for table in (STAGE, MART) if partitions else ():
+        rows = commit.take_partitions(table, partitions)
+        commit.append(table, rows.join(leaving, "file_id", "left_anti"))
 
 
 def write_error_log(batch: Batch, commit: Commit) -> None:
-    """The column, type and value that made each bad line fail."""
-    errors = line_errors(batch.bad_lines, batch.settings.format).select(
+    """The column and value that made each bad line fail, where name and header were in order."""
+    readable = batch.filings.where("bad_lines > 0").select("file_id", "file_name")
+    errors = line_errors(batch.lines_of(readable, "NOT is_good")).select(
         "file_id",
         _line_number(),
         "column_name",
         "file_name",
         "column_type",
+        "column_length",
         "raw_value",
         "reason",
         time_stamp(batch.load_time).alias("loaded_at"),
@@ -78,20 +99,20 @@ def write_error_log(batch: Batch, commit: Commit) -> None:
 
 def write_quarantine(batch: Batch, commit: Commit) -> None:
     """Every data line that is not loaded, unchanged: bad lines, and all of a faulty filing."""
-    faulty = batch.filings.where(F.isnotnull("fault")).selectExpr("file_id", "fault AS reason")
     own_fault = F.when(F.col("field_count") == F.col("layout"), "invalid_value")
-    rejected = join_to_lookup(
-        batch.bad_lines, loadable(batch.filings).select("file_id"), "file_id"
-    ).withColumn("reason", own_fault.otherwise("field_count"))
-    columns = ["file_id", _line_number(), "reason", "line_text"]
-    refused = data_lines(faulty, batch.lines)
-    commit.append(QUARANTINE, refused.select(*columns).union(rejected.select(*columns)))
+    reason = F.coalesce("fault", own_fault, F.lit("field_count")).alias("reason")
+    held_back = (
+        batch.lines_of(batch.filings.select("file_id", "fault", "file_date"))
+        .where("fault IS NOT NULL OR NOT is_good")
+        .select("file_id", _line_number(), reason, "line_text", "file_date")
+    )
+    commit.append(QUARANTINE, held_back, ["file_date"])
 
 
-def write_file_audit(batch: Batch, commit: Commit) -> None:
-    """A parent entry for each arrived file and a child entry for its load; after `write_mart`.
+def write_file_audit(batch: Batch, commit: Commit, loaded: DataFrame) -> None:
+    """A parent entry for each arrived file and a child entry for its load.
 
-    The actual count comes from the mart's files, so it can reveal rows lost on the way.
+    The actual count is that of the `loaded` rows as read back, so it reveals rows lost on the way.
     """
     last_id = 0
     if commit.store.has(FILE_AUDIT):
@@ -99,7 +120,7 @@ def write_file_audit(batch: Batch, commit: Commit) -> None:
     settings = batch.settings
     entries = (
         batch.filings.where("fault IS DISTINCT FROM 'bad_name'")
-        .join(commit.written[MART].groupBy("file_id").count(), "file_id", "left")
+        .join(loaded.groupBy("file_id").count(), "file_id", "left")
         .withColumns(
             {
                 "parent_id": F.expr(f"{last_id + 1} + 2 * monotonically_increasing_id()"),
@@ -131,10 +152,13 @@ def write_new_products(batch: Batch, commit: Commit) -> None:
     """Each unknown product, with all its descriptions in the first filing that reports it."""
     form = batch.settings.format
     product = [field.name for field in form.product_fields]
-    descriptions = materialize(
-        typed_rows(_staged(batch, commit, [*product, "rptdt"]), form)
+    reporting = (
+        loadable(batch.filings)
         .where(F.col("asset_class").isin(*batch.settings.product_classes))
         .where(F.col("layout") >= form.product_fields[0].position)
+    )
+    descriptions = materialize(
+        typed_rows(batch.staged(reporting, [*product, "rptdt"]), form)
         .where(F.isnotnull("upi") & (F.col("rptdt") == F.col("file_date")))
         .groupBy(*product)
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_seen"))
@@ -164,27 +188,6 @@ def write_notices(batch: Batch, commit: Commit) -> None:
     commit.append(OUTBOX, notices)
 
 
-STEP_OF_TABLE = {
-    STAGE: write_stage,
-    MART: write_mart,
-    ERROR_LOG: write_error_log,
-    QUARANTINE: write_quarantine,
-    FILE_AUDIT: write_file_audit,
-    PRODUCTS: write_new_products,
-    OUTBOX: write_notices,
-}
-FULL_LOAD = tuple(STEP_OF_TABLE.values())
-MART_LOAD = (write_mart, write_error_log, write_quarantine, write_file_audit)
-
-
-def _staged(batch: Batch, commit: Commit, names: Iterable[str] | None = None) -> DataFrame:
-    """The staged rows: from the stage table if this load keeps one, else straight from the text."""
-    if STAGE in commit.written:
-        return commit.written[STAGE]
-    filings = loadable(batch.filings).select(*ORIGIN)
-    return staged_rows(filings, batch.lines, batch.settings.format, names)
-
-
 def _line_number() -> Column:
     """People count a filing's lines from the first one after the header."""
     return (F.col("line_no") - 1).alias("line_number")

@@ -11,12 +11,11 @@ from tallyhouse.functions.text import or_empty
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.plans.inventory.runs import latest_runs
 from tallyhouse.sources.reports import write_csv_per_group
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_measuring
 
 TAG_PREFIX = "Tag_"
 # Jobs that were defined before engines had versions run on this one.
 UNSTATED_VERSION = "0.9"
-JOBS_PER_FILE = 100_000
 
 # The inventory's fixed columns and their names in the header of its CSV files.
 INVENTORY_HEADER = {
@@ -48,24 +47,26 @@ def with_tag_columns(jobs: DataFrame) -> DataFrame:
     """Spread each job's tags over the sorted keys that the jobs of its role use.
 
     Roles have different columns, so these are held as two arrays, `tag_columns` and `tag_values`.
-    `role_jobs` is the number of the role's jobs.
+    `role_share` is the role's share of all these jobs.
     """
     is_first_of_job = F.isnull("pos") | (F.col("pos") == 0)
     column_names = F.transform("keys", lambda key: F.concat(F.lit(TAG_PREFIX), key))
-    roles = materialize(
+    roles, measured = materialize_measuring(
         jobs.select("role_arn", F.posexplode_outer(F.map_keys("tags")))
         .groupBy("role_arn")
         .agg(
             F.sort_array(F.collect_set("col")).alias("keys"),
             F.count_if(is_first_of_job).alias("role_jobs"),
         )
-        .withColumn("tag_columns", column_names)
+        .withColumn("tag_columns", column_names),
+        jobs=F.sum("role_jobs"),
     )
     tags = F.col("tags")
     return (
-        join_to_lookup(jobs, roles, "role_arn")
+        join_to_lookup(jobs, roles, "role_arn", prune_scan=False)
         .withColumn("tag_values", F.transform("keys", lambda key: or_empty(tags[key])))
-        .drop("keys", "tags")
+        .withColumn("role_share", F.col("role_jobs") / measured["jobs"])
+        .drop("keys", "tags", "role_jobs")
     )
 
 
@@ -94,29 +95,27 @@ def job_inventory(jobs: DataFrame, runs: DataFrame) -> DataFrame:
             or_empty("error_message").alias("last_run_error"),
             "tag_columns",
             "tag_values",
-            "role_jobs",
+            "role_share",
         )
     )
 
 
-def write_role_files(
-    jobs: DataFrame, header: Mapping[str, str], folder: str, jobs_per_file: int = JOBS_PER_FILE
-) -> list[str]:
-    """Write jobs that have tag columns as one CSV per role; returns the names of the files.
+def write_role_files(jobs: DataFrame, header: Mapping[str, str], folder: str) -> None:
+    """Write jobs that have tag columns as one CSV per role: a folder of parts with the header.
 
-    A name ends in a digest of the whole role, so roles with the same last segment stay apart. A
-    role too large for one task is written as numbered files, each with the header.
+    Its name ends in a digest of the whole role, so roles with the same last segment stay apart.
+    The cluster's cores are shared out among the roles by size, so a large role has many parts.
     """
-    parts = F.ceil(F.col("role_jobs") / jobs_per_file)
-    part = F.when(parts > 1, F.pmod(F.xxhash64("job_name"), parts) + 1)
-    name = F.concat_ws("-", tagged_name(base_name("role_arn"), F.col("role_arn")), part)
+    parts = F.ceil(F.col("role_share") * jobs.sparkSession.sparkContext.defaultParallelism)
+    name = tagged_name(base_name("role_arn"), F.col("role_arn"))
     fixed = F.array(*(F.col(column).cast("string") for column in header))
     records = jobs.select(
-        F.concat(name, F.lit(".csv")).alias("file_name"),
+        F.concat(name, F.lit(".csv")).alias("group"),
+        F.pmod(F.xxhash64("job_name"), parts).alias("part"),
         F.concat(F.lit(list(header.values())), "tag_columns").alias("header"),
         F.concat(fixed, "tag_values").alias("cells"),
     )
-    return write_csv_per_group(records, folder)
+    write_csv_per_group(records, folder)
 
 
 def tag_cells(jobs: DataFrame) -> DataFrame:

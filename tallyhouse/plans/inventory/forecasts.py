@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero, share
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.plans.inventory.runs import has_failed, has_succeeded
+from tallyhouse.sources.reports import drafting
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import local_table
 
@@ -52,7 +53,7 @@ class RunModel:
 
     @classmethod
     def train(cls, runs: DataFrame, jobs: DataFrame, outcome: Outcome, folder: str) -> "RunModel":
-        """Fit the column `outcome` of the runs, and save the model in a new folder.
+        """Fit the column `outcome` of the runs, and save the model in the folder.
 
         The runs are read once and summed per job and hour; the fit works on those sums.
         """
@@ -71,14 +72,12 @@ class RunModel:
         faint_guess = outcome.without_history, 0.001
         assumed = local_table(spark, [faint_guess], "outcome double, weight double")
         general = _pipeline().fit(sums.unionByName(assumed, allowMissingColumns=True))
-        general.save(f"{folder}/general")
         residual = F.col("outcome") - F.col("expected")
-        (
-            general.transform(sums)
-            .groupBy("job_name")
-            .agg(F.sum(F.col("weight") * residual).alias("correction"))
-            .write.parquet(f"{folder}/corrections")
-        )
+        correction = F.sum(F.col("weight") * residual).alias("correction")
+        corrections = general.transform(sums).groupBy("job_name").agg(correction)
+        with drafting(spark, folder) as draft:
+            general.save(f"{draft}/general")
+            corrections.write.parquet(f"{draft}/corrections")
         return cls(general, _read_corrections(spark, folder))
 
     @classmethod

@@ -33,7 +33,7 @@ def job_inventory_by_role(
     inventory = materialize(definitions.job_inventory(jobs, _runs(spark, data_dir)))
     folder = f"{report_folder(spark, output_dir)}/job_inventory"
     definitions.write_role_files(inventory, definitions.INVENTORY_HEADER, folder)
-    return inventory.drop("role_jobs")
+    return inventory.drop("role_share")
 
 
 def job_tag_report(
@@ -54,9 +54,8 @@ def jobs_below_version(
 ) -> DataFrame:
     """List the jobs that are due for an engine upgrade; without any, no CSV is written."""
     outdated = definitions.below_version(_jobs(spark, data_dir), major)
-    if not outdated.isEmpty():
-        folder = f"{report_folder(spark, output_dir)}/jobs_below_version_{major}"
-        write_csv(outdated.toDF("Job Name", "Engine Version"), folder)
+    folder = f"{report_folder(spark, output_dir)}/jobs_below_version_{major}"
+    write_csv(outdated.toDF("Job Name", "Engine Version"), folder, even_if_empty=False)
     return outdated
 
 

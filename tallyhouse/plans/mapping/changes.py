@@ -1,8 +1,9 @@
-"""Changing the control table. No mapping is ever deleted, and every change is logged."""
+"""A lasting control table. No mapping is ever deleted, and every change is logged with its user."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +11,34 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.dates import time_stamp
 from tallyhouse.operators.merge import compare, upsert
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.plans.mapping.control import LoadPlan, declared_plan
+from tallyhouse.sources.scratch import materialize_measuring, scratch_scope
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import local_table
 
 CONTROL = "column_mappings"
 CHANGE_LOG = "mapping_changes"
+REQUEST_LOG = "mapping_requests"
 
-_EDITABLE = ["transformation_rule", "is_active"]
+_REQUEST_LOG_SCHEMA = "run_no int, request_id string, changed_by string"
+_EDITABLE = ["source_column", "transformation_rule", "is_active"]
 
 
 @dataclass(frozen=True)
 class _Change:
+    """A change to the mappings of a target column, from one source column or, for None, any."""
+
     table_name: str
-    source_column: str
+    source_column: str | None
     target_column: str
 
     def _matches(self) -> Column:
-        return (
-            (F.col("table_name") == self.table_name)
-            & (F.col("source_column") == self.source_column)
-            & (F.col("target_column") == self.target_column)
+        of_target = (F.col("table_name") == self.table_name) & (
+            F.col("target_column") == self.target_column
         )
+        if self.source_column is None:
+            return of_target
+        return of_target & (F.col("source_column") == self.source_column)
 
     def _set(self, control: DataFrame, column: str, value: str | bool | None) -> DataFrame:
         return control.withColumn(column, F.when(self._matches(), value).otherwise(F.col(column)))
@@ -58,6 +66,17 @@ class SetActive(_Change):
         return self._set(control, "is_active", self.is_active)
 
 
+@dataclass(frozen=True)
+class SetSource(_Change):
+    """Let the mappings read another source column."""
+
+    new_source_column: str
+
+    def apply(self, control: DataFrame) -> DataFrame:
+        """The control table with the change made."""
+        return self._set(control, "source_column", self.new_source_column)
+
+
 @dataclass(frozen=True)
 class AddMapping(_Change):
     """Add an active mapping with the next id, unless there is one between these columns."""
@@ -80,20 +99,58 @@ class AddMapping(_Change):
         return control.union(added)
 
 
-Change = SetRule | SetActive | AddMapping
+Change = SetRule | SetActive | SetSource | AddMapping
+
+
+@dataclass(frozen=True)
+class ChangeRequest:
+    """A user's changes. With a `request_id`, they are applied once however often they are sent."""
+
+    user: str
+    changes: Sequence[Change]
+    approved: bool = True
+    request_id: str | None = None
 
 
 def import_control_table(store: Store, control: DataFrame) -> None:
-    """Make these rows the stored control table."""
-    with store.commit() as commit:
-        commit.replace(CONTROL, control)
+    """Make these rows the stored control table, unless the store has one already."""
+    if not store.has(CONTROL):
+        with store.commit() as commit:
+            commit.append(CONTROL, control)
+
+
+def current_control(store: Store, initial: DataFrame) -> DataFrame:
+    """The store's control table, or the initial one as long as it has none."""
+    return store.read(CONTROL) if store.has(CONTROL) else initial
+
+
+def stored_plan(
+    store: Store,
+    initial: DataFrame,
+    table_name: str,
+    planner: Callable[[DataFrame, str], LoadPlan] = declared_plan,
+) -> LoadPlan:
+    """The plan by `current_control`, marked with the last request that was applied to it."""
+    plan = planner(current_control(store, initial), table_name)
+    if not store.has(REQUEST_LOG):
+        return plan
+    last = store.read(REQUEST_LOG).orderBy(F.desc("run_no")).first()
+    return replace(plan, run_no=last.run_no, changed_by=last.changed_by)
+
+
+def with_changes(control: DataFrame, changes: Sequence[Change]) -> DataFrame:
+    """The control table as the changes, in order, would leave it."""
+    return reduce(lambda rows, change: change.apply(rows), changes, control)
 
 
-def change_mappings(store: Store, changes: Sequence[Change], at: datetime | None = None) -> None:
-    """Apply the changes in order. Only rows that end up different are stamped and logged."""
-    before = after = store.read(CONTROL)
-    for change in changes:
-        after = change.apply(after)
+@scratch_scope()
+def change_mappings(store: Store, request: ChangeRequest, at: datetime | None = None) -> None:
+    """Apply an approved request. Only rows that end up different are stamped and logged."""
+    applied = [each.request_id for each in store.read(REQUEST_LOG, _REQUEST_LOG_SCHEMA).collect()]
+    if not request.approved or request.request_id in filter(None, applied):
+        return
+    before = store.read(CONTROL)
+    after = with_changes(before, request.changes)
     now, is_added = time_stamp(at), F.col("difference") == "missing"
     created = F.when(is_added, now).otherwise(F.col("source.created_date"))
     stamped = F.col("source").withField("created_date", created).withField("modified_date", now)
@@ -101,12 +158,15 @@ def change_mappings(store: Store, changes: Sequence[Change], at: datetime | None
         compare(after, before, ["mapping_id"], _EDITABLE).select(
             "mapping_id",
             now.alias("changed_at"),
+            F.lit(request.user).alias("changed_by"),
             F.col("target").alias("old"),
             stamped.alias("new"),
         ),
         changes=F.count("*"),
     )
-    if found["changes"]:
+    if found["changes"] or request.request_id:
+        entry = len(applied) + 2, request.request_id, request.user
         with store.commit() as commit:
+            commit.append(REQUEST_LOG, local_table(store.spark, [entry], _REQUEST_LOG_SCHEMA))
             commit.append(CHANGE_LOG, log)
             commit.replace(CONTROL, upsert(before, log.select("new.*"), ["mapping_id"]))

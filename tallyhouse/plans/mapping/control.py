@@ -1,7 +1,10 @@
 """Reading from the control table how a target table is fed."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -17,9 +20,6 @@ from tallyhouse.plans.mapping.targets import (
 )
 from tallyhouse.sources.tables import local_table
 
-# A table's mappings become the columns of one plan, so there can never be very many.
-MAX_ACTIVE_MAPPINGS = 10_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,23 +28,27 @@ class Feed:
     target: Target
     source_column: str | None = None
     rule_sql: str = STANDARD_RULES[None]
-    gives_text: bool = True
+    result_type: str = "string"
 
     def apply_sql(self, text: str) -> str:
-        """SQL for what the rule makes of `text`."""
+        """SQL for what the rule makes of `text`, as text: empty for null, and null for an error."""
         if self.rule_sql in STANDARD_RULES.values():
-            return self.rule_sql.replace("source_column", text)
-        # A lambda gives `source_column` its meaning without editing SQL that others wrote.
-        return f"transform(array({text}), source_column -> ({self.rule_sql}\n))[0]"
-
-    def convert_sql(self, result: str) -> str:
-        """SQL for the rule's result in the target's type; null if it is empty or does not fit."""
+            return f"if({text} IS NULL, '', {self.rule_sql.replace('source_column', text)})"
+        # `try_to_binary` gives null for an error anywhere in its argument, and the lambda gives
+        # `source_column` its meaning without editing SQL that others wrote.
+        tried = f"try_to_binary(coalesce(string(({self.rule_sql}\n)), ''), 'utf-8')"
+        return f"transform(array({text}), source_column -> string({tried}))[0]"
+
+    def convert_sql(self, result: str, source: str, source_type: str = "string") -> str:
+        """SQL for the target's value; null if the rule's result is empty or does not fit."""
         kind = self.target.type
         if kind is None:
-            return f"nullif(string({result}), '')"
-        if self.gives_text:
+            return f"nullif({result}, '')"
+        if self.rule_sql == STANDARD_RULES[None]:
+            return kind.convert_sql(source, source_type)
+        if self.result_type == "string":
             return kind.parse_sql(result)
-        return f"try_cast({result} AS {kind.sql_type})"
+        return f"try_cast(try_cast({result} AS {self.result_type}) AS {kind.sql_type})"
 
 
 class Problem(NamedTuple):
@@ -57,22 +61,22 @@ class Problem(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """How each target of a table is fed, and what is wrong with its mappings."""
+    """How each target of a table is fed, and what is wrong with its mappings.
+
+    `run_no` counts the states of the control table, and `changed_by` made the present one.
+    """
 
     table_name: str
     feeds: Sequence[Feed]
     problems: Sequence[Problem]
+    run_no: int = 1
+    changed_by: str | None = None
 
     @property
     def source_columns(self) -> list[str]:
         """The columns that a file must have, sorted."""
         return sorted({feed.source_column for feed in self.feeds} - {None})
 
-    @property
-    def has_free_rules(self) -> bool:
-        """Whether any rule is other than a standard one."""
-        return any(feed.rule_sql not in STANDARD_RULES.values() for feed in self.feeds)
-
     def problem_table(self, spark: SparkSession) -> DataFrame:
         """The problems as rows."""
         schema = "target_column string, mapping_id bigint, problem string"
@@ -105,14 +109,15 @@ def declared_plan(
     return LoadPlan(table_name, list(feeds.values()), problems)
 
 
-def open_plan(control: DataFrame, table_name: str) -> LoadPlan:
+def open_plan(control: DataFrame, table_name: str, *later: DataFrame) -> LoadPlan:
     """The plan for any table, with columns, types and free SQL rules from the control table.
 
     A mapping whose type is unknown or whose rule Spark cannot resolve is reported and passed over.
-    Of the others for one target column, in whatever case, the newest is in force.
+    Of the others for one target column, in whatever case, the newest is in force; the mappings of
+    `later` control tables count as newer.
     """
     feeds, problems = {}, []
-    for mapping in active_mappings(control, table_name):
+    for mapping in chain(*(active_mappings(rows, table_name) for rows in (control, *later))):
         name = mapping.target_column
         try:
             feeds[name.lower()] = _resolved_feed(control.sparkSession, mapping)
@@ -123,23 +128,31 @@ def open_plan(control: DataFrame, table_name: str) -> LoadPlan:
     return LoadPlan(table_name, list(feeds.values()), problems)
 
 
+def open_plans(files: DataFrame, control: DataFrame, *later: DataFrame) -> list[LoadPlan]:
+    """The open plans of those tables that files are sent for and that have a usable mapping."""
+    mapped = reduce(DataFrame.union, later, control).select("table_name").distinct()
+    names = mapped.join(files.select("table_name").distinct(), "table_name").collect()
+    plans = []
+    for (name,) in sorted(names):
+        with suppress(LookupError):
+            plans.append(open_plan(control, name, *later))
+    return plans
+
+
 def active_mappings(control: DataFrame, table_name: str) -> list[Row]:
     """The table's active mappings, oldest first."""
     active = control.where(F.col("is_active") & (F.col("table_name") == table_name))
-    mappings = active.orderBy("mapping_id").take(MAX_ACTIVE_MAPPINGS + 1)
-    if len(mappings) > MAX_ACTIVE_MAPPINGS:
-        raise ValueError(f"{table_name!r} has more than {MAX_ACTIVE_MAPPINGS} active mappings.")
-    return mappings
+    return sorted(active.collect(), key=lambda mapping: mapping.mapping_id)
 
 
 def _resolved_feed(spark: SparkSession, mapping: Row) -> Feed:
     """Raises unless the rule is one expression that can give the target's type. Nothing is run."""
-    if mapping.target_column.lower() in ("file_id", "line_no"):
+    if mapping.target_column.lower() in ("file_id", "line_no", "run_no", "changed_by"):
         raise ValueError("The load itself fills this column.")
     target = target_of_type(mapping.target_column, mapping.target_data_type)
     rule_sql = rule_as_spark_sql(mapping.transformation_rule)
     probe = spark.range(0).selectExpr("string(id) AS source_column")
     ((_, result_type),) = probe.selectExpr(rule_sql).dtypes
-    feed = Feed(target, mapping.source_column, rule_sql, gives_text=result_type == "string")
-    probe.where(f"{feed.convert_sql(feed.apply_sql('source_column'))} IS NULL")
+    feed = Feed(target, mapping.source_column, rule_sql, result_type.replace("void", "string"))
+    probe.where(f"{feed.convert_sql(feed.apply_sql('source_column'), 'source_column')} IS NULL")
     return feed

@@ -1,17 +1,28 @@
-"""Entry points of the mapped loads. They read `column_mappings`.
+"""Entry points of the mapped loads.
 
-A table's files are those of `landing_files` in the folder of its name, with their lines in
-`feed_lines`; or, if `source_dir` is given, the files of `source_format` there.
+They follow the control table in `store_dir` once a change has put one there, and until then
+`column_mappings`. A table's files are those of `landing_files` in the folder of its name, with
+their lines in `feed_lines`; or, if `source_dir` is given, the files of `source_format` there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.plans.mapping import changes, control, load, records
-from tallyhouse.plans.mapping.changes import AddMapping, Change, SetActive, SetRule
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.mapping import changes, load, records
+from tallyhouse.plans.mapping.changes import (
+    AddMapping,
+    Change,
+    ChangeRequest,
+    SetActive,
+    SetRule,
+    SetSource,
+)
+from tallyhouse.plans.mapping.control import LoadPlan, declared_plan, open_plan, open_plans
 from tallyhouse.plans.mapping.targets import CUSTOMERS
+from tallyhouse.sources.files import read_deliveries
 from tallyhouse.sources.reports import report_folder, write_csv
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
@@ -21,6 +32,20 @@ CUSTOMER_FEED_CHANGES = (
     SetActive(CUSTOMERS, "full_nm", "customer_name", False),
     AddMapping(CUSTOMERS, "channel", "sales_channel"),
 )
+CUSTOMER_FEED_PROPOSAL = (
+    SetRule(CUSTOMERS, None, "customer_name", "TRIM(source_column)"),
+    SetRule(CUSTOMERS, None, "country_code", "UPPER(source_column)"),
+    SetActive(CUSTOMERS, None, "birth_date", False),
+)
+_RENAMED_COLUMNS = (
+    SetSource(CUSTOMERS, None, "customer_name", "FULL_NM"),
+    SetSource(CUSTOMERS, None, "country_code", "country"),
+)
+CUSTOMER_FEED_REQUESTS = (
+    ChangeRequest("steward_a", [SetActive(CUSTOMERS, None, "birth_date", False)], True, "births"),
+    ChangeRequest("steward_b", _RENAMED_COLUMNS, True, "renamed-columns"),
+    ChangeRequest("analyst", [SetActive(CUSTOMERS, None, "credit_limit", False)], False, "limits"),
+)
 
 
 def mapped_customer_load(
@@ -32,8 +57,8 @@ def mapped_customer_load(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load new files into a declared table by its standard mappings, and show the table."""
-    plan = control.declared_plan(_control(spark, data_dir), table_name)
-    return _loaded(spark, data_dir, plan, source_dir, source_format, store_dir).read(table_name)
+    source = _source(spark, data_dir, table_name, source_dir, source_format)
+    return load.read_target(_loaded(source, data_dir, table_name, store_dir), table_name)
 
 
 def mapped_load_any_table(
@@ -45,8 +70,23 @@ def mapped_load_any_table(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load new files into a table that only the control table describes, and show the table."""
-    plan = control.open_plan(_control(spark, data_dir), table_name)
-    return _loaded(spark, data_dir, plan, source_dir, source_format, store_dir).read(table_name)
+    source = _source(spark, data_dir, table_name, source_dir, source_format)
+    return load.read_target(_loaded(source, data_dir, table_name, store_dir, open_plan), table_name)
+
+
+def mapped_tables_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load the new `source_files` into all tables with free rules, and show each file's outcome.
+
+    The mappings of `rule_mappings` come after those of the control table.
+    """
+    store = Store(spark, store_dir)
+    files = read_table(spark, data_dir, "source_files").where(F.col("table_name") != CUSTOMERS)
+    source = records.text_source(files, read_table(spark, data_dir, "source_lines"))
+    control = changes.current_control(store, _control(spark, data_dir))
+    plans = open_plans(files, control, read_table(spark, data_dir, "rule_mappings"))
+    return load.load_tables(store, plans, source)
 
 
 def mapped_load_rejects(
@@ -58,8 +98,8 @@ def mapped_load_rejects(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load new files into a declared table, and show which check each rejected record failed."""
-    plan = control.declared_plan(_control(spark, data_dir), table_name)
-    store = _loaded(spark, data_dir, plan, source_dir, source_format, store_dir)
+    source = _source(spark, data_dir, table_name, source_dir, source_format)
+    store = _loaded(source, data_dir, table_name, store_dir)
     return store.read(load.rejects_table(table_name)).drop("line_text")
 
 
@@ -70,13 +110,14 @@ def mapping_source_check(
     source_dir: str | None = None,
     source_format: str = records.CSV,
     output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Compare each file's columns with the mappings, and report faulty mappings. Loads nothing."""
-    plan = control.declared_plan(_control(spark, data_dir), table_name)
+    plan = changes.stored_plan(Store(spark, store_dir), _control(spark, data_dir), table_name)
     write_csv(plan.problem_table(spark), f"{report_folder(spark, output_dir)}/mapping_problems")
-    files, lines = _files_and_lines(spark, data_dir, table_name, source_dir, source_format)
-    inspected = records.inspect_files(files, lines, plan.source_columns)
-    return inspected.drop("object_key", "width", "positions")
+    source = _source(spark, data_dir, table_name, source_dir, source_format)
+    inspected = records.inspect_files(source.describe(source.files), plan.source_columns)
+    return inspected.drop("object_key", "columns")
 
 
 def mapping_history_update(
@@ -84,39 +125,81 @@ def mapping_history_update(
     data_dir: str,
     wanted: Sequence[Change] = CUSTOMER_FEED_CHANGES,
     at: datetime | None = datetime(2025, 2, 1),
+    user: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Apply changes to a stored copy of the control table, and show the copy.
-
-    To change a lasting control table, call `changes.change_mappings` on its store.
-    """
-    store = Store(spark)
+    """Apply changes to the stored control table, by default as Spark's user, and show it."""
+    store = Store(spark, store_dir)
     changes.import_control_table(store, _control(spark, data_dir))
-    changes.change_mappings(store, wanted, at)
+    request = ChangeRequest(user or spark.sparkContext.sparkUser(), wanted)
+    changes.change_mappings(store, request, at)
     return store.read(changes.CONTROL)
 
 
+def mapping_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    table_name: str = CUSTOMERS,
+    proposal: Sequence[Change] = CUSTOMER_FEED_PROPOSAL,
+    source_dir: str | None = None,
+    source_format: str = records.CSV,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Show each record that a proposed change would gain, lose or alter. No table is touched."""
+    control = changes.current_control(Store(spark, store_dir), _control(spark, data_dir))
+    return load.compare_plans(
+        _source(spark, data_dir, table_name, source_dir, source_format),
+        declared_plan(control, table_name),
+        declared_plan(changes.with_changes(control, proposal), table_name),
+    )
+
+
+def mapping_change_reload(
+    spark: SparkSession,
+    data_dir: str,
+    table_name: str = CUSTOMERS,
+    requests: Sequence[ChangeRequest] = CUSTOMER_FEED_REQUESTS,
+    source_dir: str | None = None,
+    source_format: str = records.CSV,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Load new files, then apply each approved request and retry what has failed so far.
+
+    Shows the table, each record with the run that loaded it and the user whose change led to that.
+    """
+    store, control = Store(spark, store_dir), _control(spark, data_dir)
+    source = _source(spark, data_dir, table_name, source_dir, source_format)
+    changes.import_control_table(store, control)
+    plan = changes.stored_plan(store, control, table_name)
+    load.load_mapped(store, plan, source)
+    # This finishes the work of a run that stopped between a change and its reload.
+    load.reload_failures(store, plan, source)
+    for request in requests:
+        changes.change_mappings(store, request)
+        load.reload_failures(store, changes.stored_plan(store, control, table_name), source)
+    return store.read(table_name)
+
+
 def _control(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "column_mappings")
 
 
-def _files_and_lines(
+def _source(
     spark: SparkSession, data_dir: str, table_name: str, source_dir: str | None, source_format: str
-) -> tuple[DataFrame, DataFrame]:
+) -> records.Source:
     if source_dir:
         return records.read_source(spark, source_dir, source_format)
-    files = records.source_files(read_table(spark, data_dir, "landing_files"), table_name)
-    return files, read_table(spark, data_dir, "feed_lines")
+    return records.landed_source(*read_deliveries(spark, data_dir, "feed_lines"), table_name)
 
 
 def _loaded(
-    spark: SparkSession,
+    source: records.Source,
     data_dir: str,
-    plan: control.LoadPlan,
-    source_dir: str | None,
-    source_format: str,
+    table_name: str,
     store_dir: str | None,
+    planner: Callable[[DataFrame, str], LoadPlan] = declared_plan,
 ) -> Store:
-    store = Store(spark, store_dir)
-    sources = _files_and_lines(spark, data_dir, plan.table_name, source_dir, source_format)
-    load.load_mapped(store, plan, *sources)
+    store = Store(source.files.sparkSession, store_dir)
+    plan = changes.stored_plan(store, _control(store.spark, data_dir), table_name, planner)
+    load.load_mapped(store, plan, source)
     return store

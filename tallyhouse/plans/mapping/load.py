@@ -4,23 +4,27 @@ A store holds the target under its own name, and beside it `<name>_rejects`, `<n
 `<name>_mapping_problems`. A failed record is set aside and does not stop its file.
 """
 
-from contextlib import nullcontext
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier, literal
-from tallyhouse.operators.merge import new_files
+from tallyhouse.functions.text import names_where
+from tallyhouse.operators.joins import join_to_lookup
+from tallyhouse.operators.merge import new_files, upsert
+from tallyhouse.operators.reshape import with_computed_once
 from tallyhouse.plans.mapping.control import LoadPlan
-from tallyhouse.plans.mapping.records import inspect_files, read_records
+from tallyhouse.plans.mapping.records import Source, has_columns, inspect_files
 from tallyhouse.plans.mapping.targets import Target
-from tallyhouse.session import session_setting
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Store
 
 
 def rejects_table(table_name: str) -> str:
-    """The table with one row per failed check of a record, and the record's raw line."""
+    """The table with one row per failed check of a record not yet loaded, and its raw line."""
     return f"{table_name}_rejects"
 
 
@@ -34,42 +38,132 @@ def problems_table(table_name: str) -> str:
     return f"{table_name}_mapping_problems"
 
 
+def read_target(store: Store, table_name: str) -> DataFrame:
+    """The loaded records, without the `run_no` and `changed_by` of the mappings behind each."""
+    return store.read(table_name).drop("run_no", "changed_by")
+
+
 @scratch_scope()
-def load_mapped(store: Store, plan: LoadPlan, files: DataFrame, lines: DataFrame) -> None:
+def load_mapped(store: Store, plan: LoadPlan, source: Source) -> None:
     """Load the new files in one commit. A file that lacks a source column is refused whole."""
-    name, needed = plan.table_name, plan.source_columns
+    name = plan.table_name
     with store.commit() as commit:
-        files = new_files(store, files_table(name), files)
+        files = new_files(store, files_table(name), source.files)
         if files is None:
             return
-        inspected = materialize(inspect_files(files, lines, needed).drop("unused_columns"))
-        # Outside ANSI mode a free rule gives null for a value that it cannot take, not an error.
-        lenient = session_setting(store.spark, "spark.sql.ansi.enabled", "false")
-        with lenient if plan.has_free_rules else nullcontext():
-            mapped = materialize(map_records(read_records(inspected, lines, needed), plan))
-        accepted = mapped.where("failures IS NULL").select("file_id", "line_no", "record.*")
-        rejects = mapped.select("file_id", "line_no", F.inline("failures"), "line_text")
-        commit.append(name, accepted)
-        commit.append(rejects_table(name), rejects)
-        commit.append(files_table(name), _file_outcomes(inspected, mapped))
+        outcomes, mapped = judge_files(source, files, plan)
+        run_together(
+            store.spark,
+            lambda: commit.append(name, _accepted(mapped, plan)),
+            lambda: commit.append(rejects_table(name), _rejected(mapped)),
+            lambda: commit.append(files_table(name), outcomes),
+            lambda: commit.replace(problems_table(name), plan.problem_table(store.spark)),
+        )
+
+
+def load_tables(store: Store, plans: Sequence[LoadPlan], source: Source) -> DataFrame:
+    """Load each file by the plan of its `table_name`, and show its outcome, perhaps `unmapped`."""
+    is_mapped = F.col("table_name").isin([plan.table_name for plan in plans])
+    outcomes = source.files.where(~is_mapped).selectExpr(
+        "file_id", "table_name", "'unmapped' outcome", "0L loaded_records", "0L rejected_records"
+    )
+    for plan in plans:
+        name = F.lit(plan.table_name)
+        own_files = source.files.where(F.col("table_name") == name)
+        load_mapped(store, plan, replace(source, files=own_files))
+        loaded = store.read(files_table(plan.table_name)).withColumn("table_name", name)
+        outcomes = outcomes.union(loaded.select(*outcomes.columns))
+    return outcomes
+
+
+@scratch_scope()
+def reload_failures(store: Store, plan: LoadPlan, source: Source) -> None:
+    """Try the refused files and the stored rejects again, unless this plan has had them already.
+
+    A record that loads now leaves the rejects, and the others stay. Loaded rows never change.
+    """
+    name, needed = plan.table_name, plan.source_columns
+    with store.commit() as commit:
+        files, rejects = store.read(files_table(name)), store.read(rejects_table(name))
+        due = files.where(f"run_no < {plan.run_no} AND {has_columns(needed)}").where(
+            "outcome = 'refused' OR rejected_records > 0"
+        )
+        if due.isEmpty():
+            return
+        rejected_lines = rejects.select("file_id", "line_no", "line_text").distinct()
+        records = source.records(due.where("outcome = 'refused'"), needed).unionByName(
+            source.records(due, needed, only=rejected_lines)
+        )
+        mapped = materialize(map_records(records, plan))
+        untried = rejects.join(due, "file_id", "left_anti")
+        outcomes = _file_outcomes(due, mapped, plan)
+        commit.append(name, _accepted(mapped, plan))
+        commit.replace(rejects_table(name), untried.unionByName(_rejected(mapped)))
+        commit.replace(files_table(name), upsert(files, outcomes, ["file_id"]))
         commit.replace(problems_table(name), plan.problem_table(store.spark))
 
 
+def judge_files(source: Source, files: DataFrame, plan: LoadPlan) -> tuple[DataFrame, DataFrame]:
+    """What loading would make of some of a source's files, and their mapped records."""
+    described = materialize(source.describe(files)).withColumn("loaded_records", F.lit(0))
+    complete = described.where(has_columns(plan.source_columns))
+    mapped = materialize(map_records(source.records(complete, plan.source_columns), plan))
+    return _file_outcomes(described, mapped, plan), mapped
+
+
+def compare_plans(source: Source, before: LoadPlan, after: LoadPlan) -> DataFrame:
+    """The lines to which two plans for the same targets give another outcome or other values."""
+    plans = {"before": before, "after": after}
+    needed = sorted({*before.source_columns, *after.source_columns})
+    fits = {f"fits_{when}": F.expr(has_columns(plans[when].source_columns)) for when in plans}
+    files = materialize(source.describe(source.files).withColumns(fits).where(" OR ".join(fits)))
+    lines = join_to_lookup(
+        source.records(files, needed), files.select("file_id", *fits), "file_id", prune_scan=False
+    )
+    for when, plan in plans.items():
+        outcome = f"if(fits_{when}, if(size(failures) = 0, 'loaded', 'rejected'), 'refused')"
+        verdict = F.expr(f"struct({outcome} AS outcome, record)")
+        lines = with_computed_once(_with_verdict(lines, plan, needed), when, verdict)
+    old, new = F.col("before.record"), F.col("after.record")
+    targets = sorted(feed.target.name for feed in before.feeds)
+    changed = names_where({name: ~old[name].eqNullSafe(new[name]) for name in targets})
+    loaded_twice = F.expr("before.outcome = 'loaded' AND after.outcome = 'loaded'")
+    return lines.select(
+        "file_id",
+        "line_no",
+        *(F.col(f"{when}.outcome").alias(f"outcome_{when}") for when in plans),
+        F.when(loaded_twice, F.array_join(changed, ",")).alias("changed_columns"),
+    ).where("outcome_before <> outcome_after OR changed_columns <> ''")
+
+
 def map_records(records: DataFrame, plan: LoadPlan) -> DataFrame:
     """Apply rules, conversions and checks, all in one pass.
 
     An accepted line has a `record` of the targets and null `failures`. Any other keeps its
     `line_text` and lists its `failures`: target column, check and the text before the rule.
     """
+    return _with_verdict(records, plan, plan.source_columns).selectExpr(
+        "file_id",
+        "line_no",
+        "if(size(failures) = 0, record, NULL) AS record",
+        "if(size(failures) > 0, failures, NULL) AS failures",
+        "if(size(failures) > 0, line_text, NULL) AS line_text",
+    )
+
+
+def _with_verdict(records: DataFrame, plan: LoadPlan, needed: Sequence[str]) -> DataFrame:
+    """Add the `record` of the targets' values, and the list of their `failures`."""
+    types = [field.dataType.simpleString() for field in records.schema["sources"].dataType]
+    sources = {name: (f"sources.at_{at}", types[at]) for at, name in enumerate(needed)}
+    kept = records.drop("record", "failures").columns
     raws, results, values, failures = {}, {}, {}, []
     for at, feed in enumerate(plan.feeds):
         raw, result, value, target = f"raw_{at}", f"result_{at}", f"value_{at}", feed.target
-        raws[raw] = "CAST(NULL AS string)"
-        if feed.source_column is not None:
-            raws[raw] = f"sources[{plan.source_columns.index(feed.source_column)}]"
+        source, source_type = sources.get(feed.source_column, ("string(NULL)", "string"))
+        raws[raw] = f"nullif(string({source}), '')"
         results[result] = feed.apply_sql(raw)
-        values[value] = feed.convert_sql(result)
-        failures.append(_failure(literal(target.name), _check(target, raw, result, value), raw))
+        values[value] = feed.convert_sql(result, source, source_type)
+        failures.append(_failure(literal(target.name), _check(target, result, value), raw))
     for layer in (raws, results, values):
         records = records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layer.items()))
 
@@ -79,37 +173,49 @@ def map_records(records: DataFrame, plan: LoadPlan) -> DataFrame:
         f"{value} AS {identifier(feed.target.name)}"
         for value, feed in zip(values, plan.feeds, strict=True)
     )
-    return records.withColumn(
-        "failures", F.expr(f"if(sources IS NULL, array({malformed}), {failed})")
-    ).selectExpr(
+    return records.selectExpr(
+        *kept,
+        f"struct({', '.join(record)}) AS record",
+        f"if(sources IS NULL, array({malformed}), {failed}) AS failures",
+    )
+
+
+def _accepted(mapped: DataFrame, plan: LoadPlan) -> DataFrame:
+    return mapped.where("failures IS NULL").select(
         "file_id",
         "line_no",
-        f"if(size(failures) = 0, struct({', '.join(record)}), NULL) AS record",
-        "if(size(failures) > 0, failures, NULL) AS failures",
-        "if(size(failures) > 0, line_text, NULL) AS line_text",
+        F.lit(plan.run_no).alias("run_no"),
+        F.lit(plan.changed_by).cast("string").alias("changed_by"),
+        "record.*",
     )
 
 
-def _file_outcomes(inspected: DataFrame, mapped: DataFrame) -> DataFrame:
+def _rejected(mapped: DataFrame) -> DataFrame:
+    return mapped.select("file_id", "line_no", F.inline("failures"), "line_text")
+
+
+def _file_outcomes(files: DataFrame, mapped: DataFrame, plan: LoadPlan) -> DataFrame:
+    """`files` have their `columns`, and the `loaded_records` of earlier attempts."""
     counts = mapped.groupBy("file_id").agg(
         F.count("*").alias("records"), F.count("failures").alias("rejected")
     )
+    inspected = inspect_files(files.drop("missing_columns"), plan.source_columns)
     return inspected.join(counts, "file_id", "left").selectExpr(
         "file_id",
         "object_key",
         "if(can_load, 'loaded', 'refused') AS outcome",
-        "coalesce(records - rejected, 0) AS loaded_records",
+        "loaded_records + coalesce(records - rejected, 0) AS loaded_records",
         "coalesce(rejected, 0) AS rejected_records",
         "missing_columns",
+        "file_format",
+        "columns",
+        f"{plan.run_no} AS run_no",
     )
 
 
-def _check(target: Target, raw: str, result: str, value: str) -> str:
+def _check(target: Target, result: str, value: str) -> str:
     """SQL for the name of the first check that the target's value fails, or null."""
-    checks = [
-        (f"{raw} IS NOT NULL AND {result} IS NULL", "type"),
-        (f"string({result}) <> '' AND {value} IS NULL", "type"),
-    ]
+    checks = [(f"{result} IS NULL OR {result} <> '' AND {value} IS NULL", "type")]
     if target.required:
         checks.append((f"{value} IS NULL", "not_null"))
     if target.bounds:

@@ -1,10 +1,15 @@
 """Reading source files by column name, whatever their format and column order.
 
-`files` are arrivals with a `file_format`. A `csv` file names its columns in line 1. In a `json`
-file every line is an object of text or null members, and the file's columns are all their names.
+A source has `files`, which are arrivals with a `file_format`. A `csv` file names its columns in
+line 1. In a `json` file every line is an object of text or null members, and the file's columns are
+all their names. A `parquet` file has those of its schema.
+
+A record has its `file_id`, `line_no` and `line_text`, and in the struct `sources` a field for each
+needed column, in order and null where absent. `sources` is null for a malformed line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +28,8 @@ _TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _MEMBER = f"{_TEXT}{_SPACE}:{_SPACE}(?:{_TEXT}|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}\z"
 
+_FILE = ["file_id", "object_key", "file_format"]
+_LINE = ["file_id", "line_no", "line_text"]
 _IS_JSON = f"file_format = '{JSON}'"
 _FIELDS = fields_sql("line_text", ",")
 _MEMBERS = (
@@ -30,86 +37,123 @@ _MEMBERS = (
 )
 
 
-def source_files(landing_files: DataFrame, table_name: str) -> DataFrame:
-    """The arrived files in the table's folder, with the format that their key implies."""
+@dataclass(frozen=True)
+class TextSource:
+    """CSV and JSON files, and their numbered lines."""
+
+    files: DataFrame
+    lines: DataFrame
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Some of the files, each with its `columns`."""
+        names = f"if({_IS_JSON}, map_keys({_MEMBERS}), {_FIELDS})"
+        in_order = f"sort_array(collect_set(struct(if({_IS_JSON}, 0, position), name))).name"
+        found = (
+            join_to_lookup(self.lines, files.select("file_id", "file_format"), "file_id")
+            .where(f"{_IS_JSON} OR line_no = 1")
+            .selectExpr("file_id", "file_format", f"posexplode({names}) AS (position, name)")
+            .groupBy("file_id")
+            .agg(F.expr(f"{in_order} AS columns"))
+        )
+        columns = F.coalesce("columns", F.array()).alias("columns")
+        return files.join(found, "file_id", "left").select(*_FILE, columns)
+
+    def records(
+        self, files: DataFrame, needed: Sequence[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        """The records of described files; with `only`, just those lines, read from their text."""
+        positions = f"transform({_names(needed)}, name -> int(array_position(columns, name)) - 1)"
+        shapes = files.selectExpr(
+            "file_id", "file_format", "size(columns) AS width", f"{positions} AS positions"
+        )
+        data = join_to_lookup(self.lines if only is None else only, shapes, "file_id")
+        parsed = F.struct(
+            F.expr(f"if({_IS_JSON}, {_MEMBERS}, NULL) AS json"),
+            F.expr(f"if({_IS_JSON}, NULL, {_FIELDS}) AS csv"),
+        )
+        texts = (
+            f"nullif(coalesce(parsed.json[{literal(name)}], get(parsed.csv, positions[{at}])), '')"
+            for at, name in enumerate(needed)
+        )
+        is_well_formed = "parsed.json IS NOT NULL OR array_size(parsed.csv) = width"
+        data = with_computed_once(data.where(f"{_IS_JSON} OR line_no > 1"), "parsed", parsed)
+        return data.selectExpr(*_LINE, f"if({is_well_formed}, {_struct(texts)}, NULL) AS sources")
+
+
+@dataclass(frozen=True)
+class ParquetSource:
+    """Parquet files that share their columns, and their rows. Values keep their types."""
+
+    files: DataFrame
+    rows: DataFrame
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Some of the files, each with its `columns`. No row is read."""
+        return files.selectExpr(*_FILE, f"{_names(self.rows.columns)} AS columns")
+
+    def records(
+        self, files: DataFrame, needed: Sequence[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        """The records of described files; with `only`, just those that it names.
+
+        Only the needed columns are read. `line_text` shows them as JSON, if it is ever asked for.
+        """
+        values = [identifier(n) if n in self.rows.columns else "string(NULL)" for n in needed]
+        rows = self.rows.select(
+            file_id_of_source().alias("file_id"),
+            (F.col("_metadata.row_index") + 1).alias("line_no"),
+            F.expr(f"{_struct(values)} AS sources"),
+        )
+        if only is not None:
+            rows = rows.join(only, ["file_id", "line_no"], "left_semi")
+        named = (F.col(f"sources.at_{at}").alias(name) for at, name in enumerate(needed))
+        text = F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+        of_files = join_to_lookup(rows, files.select("file_id"), "file_id")
+        return of_files.withColumn("line_text", text)
+
+
+Source = TextSource | ParquetSource
+
+
+def text_source(files: DataFrame, lines: DataFrame) -> TextSource:
+    """Files with the format that their key implies."""
     file_format = F.when(F.col("object_key").endswith(".json"), JSON).otherwise(CSV)
-    return arrivals_under(landing_files, f"{table_name}/").withColumn("file_format", file_format)
+    return TextSource(files.withColumn("file_format", file_format), lines)
+
 
+def landed_source(landing_files: DataFrame, lines: DataFrame, table_name: str) -> TextSource:
+    """The arrived files in the table's folder."""
+    return text_source(arrivals_under(landing_files, f"{table_name}/"), lines)
 
-def read_source(spark: SparkSession, folder: str, file_format: str) -> tuple[DataFrame, DataFrame]:
-    """The files and lines of a folder of `csv`, `json` or `parquet` files.
 
-    Parquet rows are passed on as JSON lines, so that rules, checks and rejects are the same for all
-    formats. The Parquet files of a folder are taken to share their columns.
-    """
+def read_source(spark: SparkSession, folder: str, file_format: str) -> Source:
+    """A folder of `csv`, `json` or `parquet` files."""
     if file_format not in (CSV, JSON, PARQUET):
         raise ValueError(f"The format {file_format!r} is not one of csv, json and parquet.")
-    files = list_files(spark, folder).withColumn(
-        "file_format", F.lit(CSV if file_format == CSV else JSON)
-    )
-    if file_format != PARQUET:
-        return files, read_lines(spark, folder)
-    rows = spark.read.parquet(folder, recursiveFileLookup=True)
-    texts = F.struct(*(F.col(identifier(name)).cast("string").alias(name) for name in rows.columns))
-    return files, rows.select(
-        file_id_of_source().alias("file_id"),
-        (F.col("_metadata.row_index") + 1).alias("line_no"),
-        F.to_json(texts, {"ignoreNullFields": "false"}).alias("line_text"),
+    files = list_files(spark, folder).withColumn("file_format", F.lit(file_format))
+    if file_format == PARQUET:
+        return ParquetSource(files, spark.read.parquet(folder, recursiveFileLookup=True))
+    return TextSource(files, read_lines(spark, folder))
+
+
+def inspect_files(described: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Add `missing_columns`, `unused_columns` and `can_load` to files with their `columns`."""
+    return described.selectExpr(
+        "*",
+        f"array_except({_names(needed)}, columns) AS missing_columns",
+        f"sort_array(array_except(columns, {_names(['', *needed])})) AS unused_columns",
+        f"{has_columns(needed)} AS can_load",
     )
 
 
-def inspect_files(files: DataFrame, lines: DataFrame, needed: Sequence[str]) -> DataFrame:
-    """Compare each file's columns with the `needed` ones.
-
-    Gives the `missing_columns`, the `unused_columns` and `can_load`, and for reading a CSV file its
-    `width` and the `positions` of the needed columns.
-    """
-    names = f"if({_IS_JSON}, map_keys({_MEMBERS}), {_FIELDS})"
-    positions = ", ".join(f"min(if(name = {literal(name)}, position, NULL))" for name in needed)
-    unused = f"collect_set(if(name IN ({literals(['', *needed])}), NULL, name))"
-    found = (
-        join_to_lookup(lines, files.select("file_id", "file_format"), "file_id")
-        .where(f"{_IS_JSON} OR line_no = 1")
-        .selectExpr("file_id", f"posexplode({names}) AS (position, name)")
-        .groupBy("file_id")
-        .agg(
-            F.expr("max(position) + 1 AS width"),
-            F.expr(f"array({positions})::array<int> AS positions"),
-            F.expr(f"sort_array({unused}) AS unused"),
-        )
-    )
-    needed_names = f"array({literals(needed)})::array<string>"
-    return files.join(found, "file_id", "left").selectExpr(
-        "file_id",
-        "object_key",
-        "file_format",
-        f"filter({needed_names}, (name, at) -> get(positions, at) IS NULL) AS missing_columns",
-        "coalesce(unused, array()) AS unused_columns",
-        "size(missing_columns) = 0 AS can_load",
-        "width",
-        "positions",
-    )
+def has_columns(needed: Sequence[str]) -> str:
+    """The SQL condition that a described file has all the needed columns."""
+    return f"size(array_except({_names(needed)}, columns)) = 0"
 
 
-def read_records(inspected: DataFrame, lines: DataFrame, needed: Sequence[str]) -> DataFrame:
-    """The data lines of the files that can be loaded.
+def _names(names: Iterable[str]) -> str:
+    return f"array({literals(names)})::array<string>"
 
-    `sources` holds the text of the needed columns, null where empty or absent. It is null itself
-    for a malformed line.
-    """
-    files = inspected.where("can_load").select("file_id", "file_format", "width", "positions")
-    data = join_to_lookup(lines, files, "file_id").where(f"{_IS_JSON} OR line_no > 1")
-    parsed = F.expr(
-        f"struct(if({_IS_JSON}, {_MEMBERS}, NULL) AS json, if({_IS_JSON}, NULL, {_FIELDS}) AS csv)"
-    )
-    is_well_formed = "parsed.json IS NOT NULL OR array_size(parsed.csv) = width"
-    texts = ", ".join(
-        f"nullif(coalesce(parsed.json[{literal(name)}], get(parsed.csv, positions[{at}])), '')"
-        for at, name in enumerate(needed)
-    )
-    return with_computed_once(data, "parsed", parsed).selectExpr(
-        "file_id",
-        "line_no",
-        "line_text",
-        f"if({is_well_formed}, array({texts})::array<string>, NULL) AS sources",
-    )
+
+def _struct(values: Iterable[str]) -> str:
+    return f"struct({', '.join(f'{value} AS at_{at}' for at, value in enumerate(values))})"

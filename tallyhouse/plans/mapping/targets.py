@@ -1,8 +1,9 @@
 """The columns of target tables, and the rules that may feed them.
 
 A rule is given text. If it gives text, that must be spelt as the target's type demands; any other
-result is cast. A rule that makes null of a value has failed. To blank a value on purpose it gives
-the empty text, which loads as null.
+result is cast. A rule may give null or the empty text, which both load as null. It fails for a
+record if it raises an error there, as an impossible cast does in Spark's ANSI mode. A typed value
+that is copied without a rule is converted by value, and fails only if that would change it.
 """
 
 import re

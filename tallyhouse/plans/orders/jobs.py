@@ -41,8 +41,8 @@ def orders_upsert(
     """Merge new order files into the orders table, and show it."""
     store = Store(spark, store_dir)
     sources = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
-    load.load_orders(store, *sources, log_changes=store_dir is not None)
-    return store.read(load.ORDERS).select(*staging.ORDER_FIELDS)
+    load.load_orders(store, *sources)
+    return load.ORDERS.read(store).select(*staging.ORDER_FIELDS)
 
 
 def orders_merge_log(
@@ -68,7 +68,7 @@ def orders_load_compare(
     """Merge new order files, and show the orders that refused files left missing or stale."""
     store = Store(spark, store_dir)
     sources = read_deliveries(spark, data_dir, LINES, unpacked_dir, line_end)
-    load.load_orders(store, *sources, log_changes=store_dir is not None)
+    load.load_orders(store, *sources)
     return load.compare_with_sources(store, *sources)
 
 
@@ -79,10 +79,13 @@ def saved_query_run(
     tables: Sequence[str] = ("orders",),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Run a query from the stored catalog, with `tables` of the data folder as views."""
+    """Run a query from the stored catalog, with `tables` of the data folder as views.
+
+    A script that ends without rows gives one row of `status` and `message`; a failure is raised.
+    """
     store = Store(spark, store_dir)
     if not store.has(saved_queries.CATALOG):
         saved_queries.save_queries(store, saved_queries.STANDARD_QUERIES)
     for table in tables:
         read_table_as_found(spark, data_dir, table).createOrReplaceTempView(table)
-    return saved_queries.run_saved_query(store, query_name).rows_or_raise()
+    return saved_queries.run_saved_query(store, query_name).as_table(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.operators.joins import join_to_lookup
-from tallyhouse.operators.merge import compare, merge_into, new_files
+from tallyhouse.operators.merge import KeyedTable, compare, new_files
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.orders.staging import (
     MERGED,
@@ -21,21 +21,20 @@ from tallyhouse.plans.orders.staging import (
     stage_orders,
 )
 from tallyhouse.sources.files import ARRIVAL_ORDER
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Store
 
-ORDERS = "orders"
+ORDERS = KeyedTable("orders", ["order_id"], ARRIVAL_ORDER)
 STAGING = "orders_staging"
 ORDER_FILES = "order_files"
 MERGE_LOG = "merge_log"
 
 
-def load_orders(
-    store: Store, landing_files: DataFrame, lines: DataFrame, log_changes: bool = True
-) -> None:
-    """Merge the new order files in one commit; `order_files` reports each one's outcome.
+@scratch_scope()
+def load_orders(store: Store, landing_files: DataFrame, lines: DataFrame) -> None:
+    """Merge the new order files in one commit.
 
-    With `log_changes`, `merge_log` also says how many orders each file inserted and updated, at the
-    price of one more shuffle.
+    `order_files` reports each one's outcome, and `merge_log` what it inserted and updated.
     """
     with store.commit() as commit:
         files = new_files(store, ORDER_FILES, order_files(landing_files))
@@ -44,10 +43,10 @@ def load_orders(
         staged = commit.replace(STAGING, stage_orders(files, lines))
         judged = commit.append(ORDER_FILES, judge_files(files, staged))
         accepted = _keyed_rows(staged, judged.where(F.col("outcome") == MERGED)).drop("line_no")
-        before, _ = merge_into(commit, ORDERS, accepted, ["order_id"], _keep_latest)
-        if log_changes:
-            commit.append(MERGE_LOG, _merge_log(judged, before, accepted))
+        merged = ORDERS.merge(commit, accepted)
+        commit.append(MERGE_LOG, _merge_log(judged, ORDERS.read_matching(store, merged), merged))
         commit.clear(STAGING)
+    store.free(STAGING)
 
 
 def compare_with_sources(store: Store, landing_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def compare_with_sources(store: Store, landing_files: DataFrame, lines: DataFram
     files = order_files(landing_files)
     sent = _keyed_rows(stage_orders(files, lines), files)
     latest = latest_per_key(sent, ["order_id"], [*ARRIVAL_ORDER, "line_no"])
-    return compare(latest, store.read(ORDERS), ["order_id"], ORDER_VALUES).select(
+    return compare(latest, ORDERS.read(store), ["order_id"], ORDER_VALUES).select(
         "order_id",
         "difference",
         F.array_join("differing_columns", ",").alias("differing_columns"),
@@ -67,7 +66,7 @@ def compare_with_sources(store: Store, landing_files: DataFrame, lines: DataFram
 
 def _keyed_rows(staged: DataFrame, files: DataFrame) -> DataFrame:
     keyed = staged.where(F.isnotnull("order_id"))
-    rows = join_to_lookup(keyed, files.select(*ARRIVAL_ORDER), "file_id")
+    rows = join_to_lookup(keyed, files.select(*ARRIVAL_ORDER), "file_id", prune_scan=False)
     return rows.select(*ORDER_FIELDS, *ARRIVAL_ORDER, "line_no")
 
 

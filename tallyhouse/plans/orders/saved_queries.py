@@ -10,7 +10,7 @@ from http import HTTPStatus
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import upsert
@@ -46,7 +46,7 @@ _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 
 class SavedQueryError(Exception):
-    """A saved query gave no rows."""
+    """A saved query was not named, was not found, or failed."""
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,13 @@ class Response:
     message: str
     rows: DataFrame | None = None
 
-    def rows_or_raise(self) -> DataFrame:
-        """The rows, or an error that holds the status and message."""
-        if self.rows is None:
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The rows, or else one row of `status` and `message`. A failure is raised with both."""
+        if self.status != HTTPStatus.OK:
             raise SavedQueryError(f"{self.status.value}: {self.message}")
-        return self.rows
+        if self.rows is not None:
+            return self.rows
+        return local_table(spark, [(self.status.value, self.message)], "status int, message string")
 
 
 def save_queries(store: Store, queries: Mapping[str, str]) -> None:
@@ -85,10 +87,16 @@ def run_saved_query(store: Store, query_name: str | None) -> Response:
     if entry is None:
         return Response(HTTPStatus.NOT_FOUND, f"There is no saved query {query_name!r}.")
     try:
-        results = [store.spark.sql(statement) for statement in _statements(entry.sql_text)]
-        if not results or not results[-1].columns:
+        rows = None
+        for statement in _statements(entry.sql_text):
+            if rows is not None:
+                # Spark runs a command at once, but a query only when its rows are asked for.
+                rows.toDF(*map(str, range(len(rows.columns)))).write.save(None, "noop", "append")
+            result = store.spark.sql(statement)
+            rows = result if result.columns else None
+        if rows is None:
             return Response(HTTPStatus.OK, "The query succeeded and returns no rows.")
-        return Response(HTTPStatus.OK, "The query succeeded.", checkpointed(results[-1]))
+        return Response(HTTPStatus.OK, "The query succeeded.", checkpointed(rows))
     except (PySparkException, Py4JJavaError) as error:
         return Response(HTTPStatus.INTERNAL_SERVER_ERROR, f"The query failed: {error}")
 

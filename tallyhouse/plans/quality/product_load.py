@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_stamp
-from tallyhouse.operators.joins import join_to_lookup
+from tallyhouse.operators.joins import broadcast_if_small, join_to_lookup
 from tallyhouse.operators.merge import not_yet_in
 from tallyhouse.plans.quality.product_rules import (
     ACCEPT,
@@ -39,6 +39,8 @@ def run_rules(
 ) -> None:
     """Append the rules' findings to `rule_audit`, and a pass flag per file to `rule_results`."""
     with store.commit() as commit:
+        if store.has(RULE_RESULTS):
+            stage = stage.join(_judged_by_all(store, rules), "audit_id", "left_anti")
         tallies = _tally_failures(stage, rules)
         tallies = materialize(not_yet_in(store, RULE_RESULTS, tallies, ["audit_id", "rule_id"]))
         fails = F.isnotnull("failing")
@@ -76,6 +78,12 @@ def load_accepted(store: Store, stage: DataFrame) -> None:
         commit.append(PRODUCT_MART, join_to_lookup(stage, accepted, "audit_id"))
 
 
+def _judged_by_all(store: Store, rules: Sequence[Rule]) -> DataFrame:
+    results = store.read(RULE_RESULTS).where(F.col("rule_id").isin([r.rule_id for r in rules]))
+    judged = results.groupBy("audit_id").count().where(F.col("count") == len(rules))
+    return broadcast_if_small(materialize(judged.select("audit_id")))
+
+
 def _tally_failures(stage: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The number of `records` per rule and distinct finding, from one scan for all rules.
 

@@ -1,8 +1,11 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,6 +17,10 @@ DEFAULT_SETTINGS = {
     # A load generates hundreds of classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Partitioned writes keep a file open for each partition instead of sorting very wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A stored table names each partition's folder; listing a few hundred needs no job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,3 +45,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results.
+
+    All of them have ended by the time that the first one's error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        inheriting = inheritable_thread_target(spark)
+        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
+    return [each.result() for each in running]

@@ -6,11 +6,15 @@ None of them moves table data through Python.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# The lasting folders that this application has made. Nothing outside them is ever removed.
+_own_folders: set[PurePosixPath] = set()
+
 
 class FileSystem:
     """The storage that holds `location`."""
@@ -41,6 +45,17 @@ class FileSystem:
         found = (item.getPath().getName() for item in self._storage.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def folders_at(self, folder: str, depth: int) -> list[str]:
+        """The relative paths of the `name=value` folders that lie `depth` levels down."""
+        if not depth:
+            return [""]
+        return [
+            f"{name}/{below}".rstrip("/")
+            for name in self.names(folder)
+            if "=" in name
+            for below in self.folders_at(f"{folder}/{name}", depth - 1)
+        ]
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._storage.open(self._path(path))
@@ -76,6 +91,20 @@ class FileSystem:
         context = contexts.getFileContext(self._storage.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
+    def make_own_folder(self, folder: str) -> str:
+        """Make a new folder, which `remove_own` may remove later on; fails if it exists."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._storage.mkdirs(self._path(folder))
+        _own_folders.add(PurePosixPath(self.full_path(folder)))
+        return folder
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder if it is, or lies in, one that this application made; says if it did."""
+        path = PurePosixPath(self.full_path(folder))
+        is_own = not _own_folders.isdisjoint([path, *path.parents])
+        return is_own and self._storage.delete(self._path(folder), True)
+
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Make a folder with a new name in `parent`; it goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

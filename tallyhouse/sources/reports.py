@@ -1,11 +1,13 @@
 """CSV reports for people."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.delimited import csv_line
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_folder
@@ -24,9 +26,27 @@ def report_folder(spark: SparkSession, output_dir: str | None) -> str:
     return (output_dir or scratch_folder(spark, "report")).rstrip("/")
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a report of any size as a new folder of CSV parts, each with the header."""
-    rows.write.options(**_CSV_OPTIONS).csv(folder)
+@contextmanager
+def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write a report to, which takes the place of `folder` when the block succeeds.
+
+    An earlier report is kept beside it, in `_earlier`. Without a draft, `folder` ends up absent.
+    """
+    parent, _, name = folder.rpartition("/")
+    files = FileSystem(spark, folder)
+    with files.temporary_folder(parent, "_draft") as drafts:
+        yield f"{drafts}/{name}"
+        if files.exists(folder):
+            files.rename(folder, f"{parent}/_earlier/{name}-{utc_now():%Y%m%dT%H%M%S.%f}")
+        if files.exists(f"{drafts}/{name}"):
+            files.rename(f"{drafts}/{name}", folder)
+
+
+def write_csv(rows: DataFrame, folder: str, *, even_if_empty: bool = True) -> None:
+    """Write a report of any size as a folder of CSV parts, each with the header."""
+    with drafting(rows.sparkSession, folder) as draft:
+        if even_if_empty or not rows.isEmpty():
+            rows.write.options(**_CSV_OPTIONS).csv(draft)
 
 
 def publish_csv(report: DataFrame, folder: str, names: Sequence[str]) -> None:
@@ -49,26 +69,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
 
 
-def write_csv_per_group(records: DataFrame, folder: str) -> list[str]:
-    """Write CSV files whose columns depend on the data, all in one pass; returns their names.
+def write_csv_per_group(records: DataFrame, folder: str) -> None:
+    """Write a folder of CSV parts for each group, with columns of its own, all in one pass.
 
-    Each record has the `file_name` that it belongs in, that file's `header` and its own `cells`,
-    both arrays of text. A file is written by one task, so callers spread large groups over several
-    names. Unlike the columns of a DataFrame, header names may differ only in case.
+    Each record has the name of its `group`, the number of its `part`, the group's `header` and its
+    own `cells`, both arrays of text. A part is written by one task and starts with the header.
+    Unlike the columns of a DataFrame, header names may differ only in case.
     """
-    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    position = F.row_number().over(Window.partitionBy("group", "part").orderBy("line"))
     header = F.when(F.col("position") == 1, csv_line(F.col("header")))
     texts = (
-        records.select("file_name", "header", csv_line(F.col("cells")).alias("line"))
+        records.select("group", "part", "header", csv_line(F.col("cells")).alias("line"))
         .withColumn("position", position)
-        .sortWithinPartitions("file_name", "position")
-        .select("file_name", F.concat_ws("\n", header, "line"))
+        .sortWithinPartitions("group", "part", "position")
+        .select("group", "part", F.concat_ws("\n", header, "line"))
     )
-    files, names = FileSystem(records.sparkSession, folder), []
-    with files.temporary_folder(folder, "_draft") as drafts:
-        texts.write.mode("append").partitionBy("file_name").text(drafts)
-        for group in files.names(drafts):
-            (part,) = files.names(f"{drafts}/{group}")
-            names.append(group.removeprefix("file_name="))
-            files.rename(f"{drafts}/{group}/{part}", f"{folder}/{names[-1]}")
-    return names
+    files = FileSystem(records.sparkSession, folder)
+    with drafting(records.sparkSession, folder) as draft:
+        written = f"{draft}-written"
+        texts.write.partitionBy("group", "part").text(written)
+        for path in files.folders_at(written, 2):
+            group, part = (level.partition("=")[2] for level in path.split("/"))
+            (name,) = files.names(f"{written}/{path}")
+            files.rename(f"{written}/{path}/{name}", f"{draft}/{group}/part-{part:0>5}.csv")

@@ -84,6 +84,8 @@ CLOUD_RESOURCES = """
         endpoint struct<address string, port int>, number_of_nodes int, vpc_id string>
 """
 
+SOURCE_FILES = "file_id bigint, table_name string, object_key string, arrived_at timestamp_ntz"
+
 INPUT_TABLES = {
     "margin_accounts": MARGIN_ACCOUNTS,
     "firm_reference": FIRM_REFERENCE,
@@ -94,6 +96,9 @@ INPUT_TABLES = {
     "filing_lines": FILE_LINES,
     "feed_lines": FILE_LINES,
     "column_mappings": COLUMN_MAPPINGS,
+    "rule_mappings": COLUMN_MAPPINGS,
+    "source_files": SOURCE_FILES,
+    "source_lines": FILE_LINES,
     "etl_jobs": ETL_JOBS,
     "job_runs": JOB_RUNS,
     "cloud_resources": CLOUD_RESOURCES,

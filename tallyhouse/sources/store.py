@@ -3,18 +3,17 @@
 Plain Parquet cannot overwrite a table while reading it, nor change a table and its log in one
 step. So every write goes to a new folder, and a commit ends by adding one small manifest that says
 which folders make up each table. Readers follow the newest manifest; a job that stops earlier has
-changed nothing they can see. Stored files are never altered or removed.
+changed nothing they can see. Stored files are never altered, and hold no hidden rows.
 
-    <root>/<table>/store_commit=<id>/...      Parquet, written by Spark
+    <root>/<table>/store_commit=<id>/<partition>/...      Parquet, written by Spark
     <root>/manifests/<number>.json
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +23,30 @@ from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import empty_table
 
-# Each deletion adds a filter to the folders before it. At this many the table is rewritten, which
-# keeps read plans small however long a stream runs.
-MAX_PENDING_DELETIONS = 32
-
 _FOLDER_COLUMN = "store_commit"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The values of a table's partition columns: dates, or text that needs no escaping in a path.
+Partition = Sequence[str | date | None]
 
 
 @dataclass
 class _Table:
-    """A manifest entry. `folders` maps each folder to the conditions of its deleted rows."""
+    """A manifest entry, with one folder for each partition of each write."""
 
     schema: dict
     partition_by: list[str]
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+
+    def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = {
+            "/".join(
+                f"{column}={_NULL_PARTITION if value is None else value}"
+                for column, value in zip(self.partition_by, partition, strict=True)
+            )
+            for partition in partitions
+        }
+        return [folder for folder in self.folders if folder.partition("/")[2] in wanted]
 
 
 @dataclass
@@ -59,7 +68,8 @@ class Store:
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
         self._files = FileSystem(spark, self.root)
         newest = self._files.last_name(f"{self.root}/manifests/[0-9]*.json")
-        self._commits = int(newest.removesuffix(".json")) if newest else 0
+        self._commits = int(newest.removesuffix(".json")) - 1 if newest else 0
+        self._manifest = _Manifest()
 
     def tables(self) -> list[str]:
         """The names of the committed tables."""
@@ -73,51 +83,70 @@ class Store:
         """The table as last committed. With a `schema`, an absent table reads as empty."""
         table = self._newest_manifest().tables.get(name)
         if table is not None:
-            return _scan(self.spark, f"{self.root}/{name}", table)
+            return self._scan(name, table, table.folders)
         if schema is None:
             raise LookupError(f"There is no table {name!r} in {self.root}.")
         return empty_table(self.spark, schema)
 
+    def read_all_files(self, name: str) -> DataFrame:
+        """The rows of all the table's files that are on storage, whether in use or not."""
+        table = self._newest_manifest().tables[name]
+        return self._scan(name, table, self._folders_on_storage(name))
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes, and make all of them visible if the block ends without an error."""
-        manifest = self._newest_manifest()
-        before, number = asdict(manifest), self._commits + 1
-        yield Commit(self, manifest)
-        if asdict(manifest) != before:
+        before = json.dumps(asdict(self._newest_manifest()))
+        manifest, number = _parse_manifest(before), self._commits + 1
+        yield Commit(self, manifest, number)
+        if (after := json.dumps(asdict(manifest))) != before:
             draft = f"{self.root}/manifests/_{uuid4().hex}"
-            self._files.write_text(draft, json.dumps(asdict(manifest)))
+            self._files.write_text(draft, after)
             self._files.rename(draft, self._manifest_path(number))
 
     def unused_folders(self, name: str) -> list[str]:
         """The table's replaced and uncommitted folders, which may go while the store is idle."""
-        used = self._newest_manifest().tables[name].folders
-        location = f"{self.root}/{name}"
-        return [f"{location}/{each}" for each in self._files.names(location) if each not in used]
+        used = set(self._newest_manifest().tables[name].folders)
+        unused = (folder for folder in self._folders_on_storage(name) if folder not in used)
+        return [f"{self.root}/{name}/{folder}" for folder in unused]
+
+    def free(self, name: str) -> list[str]:
+        """Remove the unused folders that this application wrote, and return the other ones."""
+        return [path for path in self.unused_folders(name) if not self._files.remove_own(path)]
+
+    def _folders_on_storage(self, name: str) -> list[str]:
+        depth = len(self._newest_manifest().tables[name].partition_by) + 1
+        return self._files.folders_at(f"{self.root}/{name}", depth)
+
+    def _scan(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+        schema, location = StructType.fromJson(table.schema), f"{self.root}/{name}"
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", location)
+        return reader.parquet(*(f"{location}/{folder}" for folder in folders)).drop(_FOLDER_COLUMN)
 
     def _newest_manifest(self) -> _Manifest:
-        while self._files.exists(self._manifest_path(self._commits + 1)):
-            self._commits += 1
-        if not self._commits:
-            return _Manifest()
-        stored = json.loads(self._files.read_text(self._manifest_path(self._commits)))
-        tables = {name: _Table(**entry) for name, entry in stored["tables"].items()}
-        return _Manifest(tables, stored["batches"])
+        newest = self._commits
+        while self._files.exists(self._manifest_path(newest + 1)):
+            newest += 1
+        if newest > self._commits:
+            self._manifest = _parse_manifest(self._files.read_text(self._manifest_path(newest)))
+            self._commits = newest
+        return self._manifest
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/manifests/{number:012d}.json"
 
 
 class Commit:
-    """Changes to a store that are written but not yet visible.
+    """Changes to a store that are written but not yet visible. Commits count from 1 in `number`.
 
-    `written` maps each table to the rows that this commit last wrote to it, as read back.
+    Different tables may be changed from different threads.
     """
 
-    def __init__(self, store: Store, manifest: _Manifest):
-        self.store = store
+    def __init__(self, store: Store, manifest: _Manifest, number: int):
+        self.store, self.number = store, number
         self._tables, self._batches = manifest.tables, manifest.batches
-        self.written: dict[str, DataFrame] = {}
 
     def claim_batch(self, stream: str, number: int) -> bool:
         """Note that this commit loads a stream's batch; false if an earlier commit already has."""
@@ -134,12 +163,13 @@ class Commit:
         """
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(partition_by)))
         table.schema = _widened(StructType.fromJson(table.schema), rows.schema).jsonValue()
-        location, folder = f"{self.store.root}/{name}", f"{_FOLDER_COLUMN}=c{uuid4().hex}"
-        rows.write.partitionBy(table.partition_by).parquet(f"{location}/{folder}")
-        table.folders[folder] = []
-        added = _Table(table.schema, table.partition_by, {folder: []})
-        self.written[name] = _scan(self.store.spark, location, added)
-        return self.written[name]
+        files, written = self.store._files, f"{_FOLDER_COLUMN}=c{uuid4().hex}"
+        path = files.make_own_folder(f"{self.store.root}/{name}/{written}")
+        rows.write.mode("append").partitionBy(table.partition_by).parquet(path)
+        partitions = files.folders_at(path, len(table.partition_by))
+        folders = [f"{written}/{partition}".rstrip("/") for partition in partitions]
+        table.folders += folders
+        return self.store._scan(name, table, folders)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole of a table and return them as read back."""
@@ -149,34 +179,22 @@ class Commit:
     def clear(self, name: str) -> None:
         """Empty a table, keeping its columns."""
         if name in self._tables:
-            self._tables[name].folders.clear()
-
-    def delete(self, name: str, condition: str) -> None:
-        """Delete the rows written so far for which a SQL condition holds.
-
-        The condition must be true or false for every row, never null. Its negation then reaches
-        the Parquet scan, which skips the partitions and row groups that are deleted whole.
-        """
-        table = self._tables.get(name)
-        if table is None:
-            return
-        for deleted in table.folders.values():
-            deleted.append(condition)
-        if any(len(deleted) >= MAX_PENDING_DELETIONS for deleted in table.folders.values()):
-            self.replace(name, _scan(self.store.spark, f"{self.store.root}/{name}", table))
-
-
-def _scan(spark: SparkSession, location: str, table: _Table) -> DataFrame:
-    schema = StructType.fromJson(table.schema)
-    alike = defaultdict(list)
-    for folder, deleted in table.folders.items():
-        kept = " AND ".join(f"NOT ({condition})" for condition in deleted) or "true"
-        alike[kept].append(f"{location}/{folder}")
-    if not alike:
-        return empty_table(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", location)
-    scans = (reader.parquet(*folders).where(kept) for kept, folders in alike.items())
-    return reduce(DataFrame.unionByName, (scan.drop(_FOLDER_COLUMN) for scan in scans))
+            self._tables[name].folders = []
+
+    def take_partitions(self, name: str, partitions: Iterable[Partition]) -> DataFrame:
+        """Take partitions out of a table and return their rows, to append those that stay."""
+        table = self._tables[name]
+        taken = table.folders_of(partitions)
+        table.folders = sorted(set(table.folders) - set(taken))
+        return self.store._scan(name, table, taken)
+
+
+def _parse_manifest(text: str) -> _Manifest:
+    stored = json.loads(text)
+    tables = {name: _Table(**entry) for name, entry in stored["tables"].items()}
+    if not all(isinstance(table.folders, list) for table in tables.values()):
+        raise ValueError("This store was written by a release before 0.2; load it anew.")
+    return _Manifest(tables, stored["batches"])
 
 
 def _widened(stored: StructType, offered: StructType) -> StructType:

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import time_stamp
 from tallyhouse.operators.duplicates import content_columns, duplicate_sets
-from tallyhouse.operators.merge import merge_into
+from tallyhouse.operators.merge import VERSION, KeyedTable
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Commit, Store
 from tallyhouse.streaming.batches import start_stream
 
@@ -34,12 +35,15 @@ def stream_distinct_rows(
     return start_stream(store, DISTINCT_ROWS, rows, load, interval)
 
 
-def _merge_copies(commit: Commit, rows: DataFrame) -> None:
-    def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return duplicate_sets(stored.unionByName(arrived), counted=True)
+def distinct_rows(rows: DataFrame) -> KeyedTable:
+    """The table that keeps one row for each set of duplicates among rows like these."""
+    content = content_columns(rows.drop("report_date", "copies", VERSION))
+    return KeyedTable(DISTINCT_ROWS, ["report_date", *content])
+
 
-    arrived = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    keys = ["report_date", *content_columns(rows.drop("report_date"))]
-    met, kept = merge_into(commit, DISTINCT_ROWS, arrived, keys, fold)
-    displaced = met.unionByName(arrived).join(kept.select("id"), "id", "left_anti").drop("copies")
+def _merge_copies(commit: Commit, rows: DataFrame) -> None:
+    table, arrived = distinct_rows(rows), rows.withColumn("copies", F.lit(1).cast("bigint"))
+    contenders = materialize(table.read_matching(commit.store, arrived)).unionByName(arrived)
+    kept = table.merge(commit, duplicate_sets(contenders, counted=True))
+    displaced = contenders.join(kept.select("id"), "id", "left_anti").drop("copies")
     commit.append(DISPLACED_ROWS, displaced.withColumn("displaced_at", time_stamp()))

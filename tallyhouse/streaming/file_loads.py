@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.filings.load import load_filings
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.plans.filings.steps import FULL_LOAD, Step
 from tallyhouse.plans.mapping.control import LoadPlan
 from tallyhouse.plans.mapping.load import load_mapped
-from tallyhouse.plans.mapping.records import source_files
+from tallyhouse.plans.mapping.records import landed_source
 from tallyhouse.plans.orders.load import load_orders
 from tallyhouse.sources.files import as_deliveries
 from tallyhouse.sources.store import Store
@@ -29,29 +28,24 @@ def stream_filings(
     store: Store,
     arrivals: DataFrame,
     lines: Lines,
-    steps: Sequence[Step] = FULL_LOAD,
     settings: FilingSettings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Check and register each arriving filing, and run the steps on it."""
+    """Check, register and load each arriving filing."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_filings(store, batch, lines(), steps, settings)
+        load_filings(store, batch, lines(), settings)
 
     return start_stream(store, "filings", arrivals, load, interval)
 
 
 def stream_orders(
-    store: Store,
-    arrivals: DataFrame,
-    lines: Lines,
-    log_changes: bool = True,
-    interval: str | None = None,
+    store: Store, arrivals: DataFrame, lines: Lines, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each arriving order file into the orders table, or report why it is refused."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_orders(store, batch, lines(), log_changes)
+        load_orders(store, batch, lines())
 
     return start_stream(store, "orders", arrivals, load, interval)
 
@@ -62,7 +56,7 @@ def stream_mapped_files(
     """Load each file that arrives in the folder of the plan's table."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_mapped(store, plan, source_files(batch, plan.table_name), lines())
+        load_mapped(store, plan, landed_source(batch, lines(), plan.table_name))
 
     return start_stream(store, plan.table_name, arrivals, load, interval)
 
@@ -84,10 +78,10 @@ def stream_folder(
 
     def load(text: DataFrame, _: int) -> None:
         arrivals, lines = as_deliveries(store.spark, text, folder)
-        load_filings(store, arrivals, lines, FULL_LOAD, settings)
+        load_filings(store, arrivals, lines, settings)
         load_orders(store, arrivals, lines)
         for plan in plans:
-            load_mapped(store, plan, source_files(arrivals, plan.table_name), lines)
+            load_mapped(store, plan, landed_source(arrivals, lines, plan.table_name))
 
     files = read_text_inbox(store.spark, folder, files_per_batch)
     return for_each_batch(store, "landing_folder", files, load, interval)

@@ -10,10 +10,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.filings import steps
 from tallyhouse.plans.filings.load import REGISTER, read_intake_log, read_mart
 from tallyhouse.plans.filings.names import SLICE
-from tallyhouse.plans.mapping.control import declared_plan
+from tallyhouse.plans.mapping.changes import stored_plan
 from tallyhouse.plans.mapping.load import files_table
 from tallyhouse.plans.mapping.targets import CUSTOMERS
 from tallyhouse.plans.orders.load import ORDER_FILES, ORDERS
@@ -23,6 +22,7 @@ from tallyhouse.streaming import archive, file_loads, summaries
 from tallyhouse.streaming.batches import read_inbox
 
 _SHOWN_OF_MART = ["file_id", "line_no", *SLICE, "uti", "valuamt", "rptdt", "record_key"]
+_SHOWN_OF_FILES = ["file_id", "outcome", "loaded_records", "rejected_records"]
 _SHOWN_OF_ARCHIVE = """
     id reporting_firm_id account_code contract_market_code report_date long_qty short_qty
     trader_name copies
@@ -44,7 +44,7 @@ def stream_landing_folder(
     """
     store, folder = Store(spark, store_dir), inbox_dir or f"{data_dir}/landing"
     control = partial(read_table, spark, data_dir, "column_mappings")
-    plans = [declared_plan(control(), name) for name in mapped_tables]
+    plans = [stored_plan(store, control(), name) for name in mapped_tables]
     query = file_loads.stream_folder(store, folder, plans, files_per_batch=files_per_batch)
     query.awaitTermination()
     registers = [
@@ -61,16 +61,10 @@ def stream_filing_mart(
     inbox_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
-    all_steps: bool = False,
 ) -> DataFrame:
-    """Load filings into the mart as they arrive, and show its main fields.
-
-    With `all_steps`, the stage, the product dimension and the outbox are kept as well.
-    """
+    """Load filings as they arrive, and show the main fields of the mart."""
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
-    load_steps = steps.FULL_LOAD if all_steps else steps.MART_LOAD
-    store = _stream_filings(arrivals, data_dir, store_dir, load_steps)
-    return read_mart(store).select(*_SHOWN_OF_MART)
+    return read_mart(_stream_filings(arrivals, data_dir, store_dir)).select(*_SHOWN_OF_MART)
 
 
 def stream_filing_intake(
@@ -80,9 +74,9 @@ def stream_filing_intake(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Check and register each arriving filing once. It loads none, so it needs its own store."""
+    """Load filings as they arrive, and show the log in which each is registered once."""
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
-    return read_intake_log(_stream_filings(arrivals, data_dir, store_dir, ()))
+    return read_intake_log(_stream_filings(arrivals, data_dir, store_dir))
 
 
 def stream_orders_upsert(
@@ -91,14 +85,13 @@ def stream_orders_upsert(
     inbox_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
-    log_changes: bool = False,
 ) -> DataFrame:
     """Merge order files as they arrive, and show each order with the file that it is from."""
     store = Store(spark, store_dir)
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
     lines = partial(read_table, spark, data_dir, "feed_lines")
-    file_loads.stream_orders(store, arrivals, lines, log_changes).awaitTermination()
-    return store.read(ORDERS).drop("arrived_at")
+    file_loads.stream_orders(store, arrivals, lines).awaitTermination()
+    return ORDERS.read(store).drop("arrived_at")
 
 
 def stream_mapped_load(
@@ -113,9 +106,9 @@ def stream_mapped_load(
     store = Store(spark, store_dir)
     arrivals = _inbox(spark, data_dir, "landing_files", inbox_dir, files_per_batch)
     lines = partial(read_table, spark, data_dir, "feed_lines")
-    plan = declared_plan(read_table(spark, data_dir, "column_mappings"), table_name)
+    plan = stored_plan(store, read_table(spark, data_dir, "column_mappings"), table_name)
     file_loads.stream_mapped_files(store, arrivals, lines, plan).awaitTermination()
-    return store.read(files_table(table_name)).drop("object_key", "missing_columns")
+    return store.read(files_table(table_name)).select(*_SHOWN_OF_FILES)
 
 
 def stream_product_decisions(
@@ -129,7 +122,7 @@ def stream_product_decisions(
     store = Store(spark, store_dir)
     stage = _inbox(spark, data_dir, "product_stage", inbox_dir, files_per_batch)
     summaries.stream_decisions(store, stage).awaitTermination()
-    return store.read(summaries.RUNNING_DECISIONS)
+    return summaries.RUNNING_DECISIONS.read(store)
 
 
 def stream_future_dedup(
@@ -143,7 +136,7 @@ def stream_future_dedup(
     store = Store(spark, store_dir)
     rows = _inbox(spark, data_dir, "future_archive", inbox_dir, files_per_batch)
     archive.stream_distinct_rows(store, rows).awaitTermination()
-    return store.read(archive.DISTINCT_ROWS).select(*_SHOWN_OF_ARCHIVE)
+    return archive.distinct_rows(rows).read(store).select(*_SHOWN_OF_ARCHIVE)
 
 
 def stream_margin_daily_totals(
@@ -157,7 +150,7 @@ def stream_margin_daily_totals(
     store = Store(spark, store_dir)
     accounts = _inbox(spark, data_dir, "margin_accounts", inbox_dir, files_per_batch)
     summaries.stream_margin_totals(store, accounts).awaitTermination()
-    return store.read(summaries.MARGIN_TOTALS)
+    return summaries.MARGIN_TOTALS.read(store)
 
 
 def stream_job_latest_run(
@@ -172,7 +165,7 @@ def stream_job_latest_run(
     runs = _inbox(spark, data_dir, "job_runs", inbox_dir, files_per_batch)
     jobs = read_table(spark, data_dir, "etl_jobs")
     summaries.stream_job_status(store, runs, jobs).awaitTermination()
-    return store.read(summaries.JOB_STATUS)
+    return summaries.JOB_STATUS.read(store)
 
 
 def _inbox(
@@ -183,10 +176,8 @@ def _inbox(
     return read_inbox(spark, folder or own_path, table, files_per_batch)
 
 
-def _stream_filings(
-    arrivals: DataFrame, data_dir: str, store_dir: str | None, load_steps: Sequence[steps.Step]
-) -> Store:
+def _stream_filings(arrivals: DataFrame, data_dir: str, store_dir: str | None) -> Store:
     store = Store(arrivals.sparkSession, store_dir)
     lines = partial(read_table, store.spark, data_dir, "filing_lines")
-    file_loads.stream_filings(store, arrivals, lines, load_steps).awaitTermination()
+    file_loads.stream_filings(store, arrivals, lines).awaitTermination()
     return store

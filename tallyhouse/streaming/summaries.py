@@ -4,13 +4,11 @@ Each is an aggregate, so a hot key is reduced before the shuffle and its state s
 A batch brings the full new values of the keys that changed, which makes storing it twice harmless.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.merge import merge_into, not_yet_in
+from tallyhouse.operators.merge import KeyedTable, not_yet_in
 from tallyhouse.plans.inventory.runs import latest_runs
 from tallyhouse.plans.margin.daily import daily_totals
 from tallyhouse.plans.quality.product_reports import running_decisions
@@ -18,29 +16,21 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.streaming.batches import start_stream
 
-MARGIN_TOTALS = "margin_daily_totals"
-RUNNING_DECISIONS = "running_decisions"
-JOB_STATUS = "job_status"
+MARGIN_TOTALS = KeyedTable("margin_daily_totals", ["business_date", "market"])
+RUNNING_DECISIONS = KeyedTable("running_decisions", ["audit_id"])
+JOB_STATUS = KeyedTable("job_status", ["job_name"])
 
 
 def stream_margin_totals(
     store: Store, accounts: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `margin_daily_totals` current; a late row updates its date however old that is."""
-
-    def load(changed: DataFrame, _: int) -> None:
-        _store(store, MARGIN_TOTALS, changed, ["business_date", "market"])
-
-    return start_stream(store, MARGIN_TOTALS, daily_totals(accounts), load, interval)
+    return _mirror(store, MARGIN_TOTALS, daily_totals(accounts), interval)
 
 
 def stream_decisions(store: Store, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep in `running_decisions` what the records staged so far mean for each product file."""
-
-    def load(changed: DataFrame, _: int) -> None:
-        _store(store, RUNNING_DECISIONS, changed, ["audit_id"])
-
-    return start_stream(store, RUNNING_DECISIONS, running_decisions(stage), load, interval)
+    return _mirror(store, RUNNING_DECISIONS, running_decisions(stage), interval)
 
 
 def stream_job_status(
@@ -56,17 +46,26 @@ def stream_job_status(
         F.col("started_on").alias("last_started_on"),
     )
     with store.commit() as commit:
-        new_jobs = not_yet_in(store, JOB_STATUS, names, ["job_name"]).withColumn("runs", F.lit(0))
-        if not (store.has(JOB_STATUS) and new_jobs.isEmpty()):
-            no_status = empty_table(store.spark, status.schema)
-            commit.append(JOB_STATUS, no_status.unionByName(new_jobs, allowMissingColumns=True))
-
+        new_jobs = not_yet_in(store, JOB_STATUS.name, names, ["job_name"])
+        if not (store.has(JOB_STATUS.name) and new_jobs.isEmpty()):
+            never_run = empty_table(store.spark, status.schema).unionByName(
+                new_jobs.withColumn("runs", F.lit(0)), allowMissingColumns=True
+            )
+            JOB_STATUS.merge(commit, never_run)
+    return _mirror(store, JOB_STATUS, status, interval, known_keys=names)
+
+
+def _mirror(
+    store: Store,
+    table: KeyedTable,
+    summary: DataFrame,
+    interval: str | None,
+    known_keys: DataFrame | None = None,
+) -> StreamingQuery:
     def load(changed: DataFrame, _: int) -> None:
-        _store(store, JOB_STATUS, changed.join(names, "job_name", "left_semi"), ["job_name"])
+        if known_keys is not None:
+            changed = changed.join(known_keys, list(table.keys), "left_semi")
+        with store.commit() as commit:
+            table.merge(commit, changed)
 
-    return start_stream(store, JOB_STATUS, status, load, interval)
-
-
-def _store(store: Store, table: str, changed: DataFrame, keys: Sequence[str]) -> None:
-    with store.commit() as commit:
-        merge_into(commit, table, changed, keys)
+    return start_stream(store, table.name, summary, load, interval)

@@ -63,7 +63,7 @@ def test_a_refused_day_is_rolled_back_logged_and_resumed(archive):
     assert ids(cleanup.read_archive(archive)) == [11, 30, 31, 32, 33, 40, 41]
     assert ids(cleanup.read_deletion_log(archive)) == [10]
 
-    clean_archive(archive, DAYS[0], DAYS[3], Grain.DAY, resume=True, periods_per_commit=1)
+    clean_archive(archive, DAYS[0], DAYS[3], Grain.DAY, resume=True)
     assert ids(cleanup.read_archive(archive)) == [11, 33, 41]
     assert ids(cleanup.read_deletion_log(archive)) == [10, 30, 31, 32, 40]
     assert run_log(archive) == [
@@ -86,6 +86,41 @@ def test_an_unreadable_month_is_found_and_earlier_ones_are_committed(archive, tm
     assert ids(cleanup.read_deletion_log(archive)) == [10]
 
 
+def test_only_months_that_lose_rows_are_rewritten(spark, archive):
+    lone_row = frame(spark, "future_archive", [{"id": 99, "report_date": date(2024, 3, 1)}])
+    cleanup.add_to_archive(archive, lone_row)
+    files = [set(cleanup.read_archive(archive).inputFiles())]
+    for _ in range(2):
+        cleanup.add_to_archive(archive, frame(spark, "future_archive", COPIES))
+        clean_archive(archive, DAYS[0], date(2024, 3, 1), Grain.MONTH)
+        files.append(set(cleanup.read_archive(archive).inputFiles()))
+    assert [path.split("/")[-2] for path in files[0] & files[1]] == ["report_month=2024-03-01"]
+    assert files[2] == files[1]
+    assert ids(cleanup.read_archive(archive)) == [11, 33, 41, 99]
+
+
+def test_a_killed_run_keeps_its_finished_months(archive):
+    def kill_in_february(period, _):
+        if period.first.month == 2:
+            raise SystemExit
+
+    with pytest.raises(SystemExit):
+        clean_archive(archive, DAYS[0], DAYS[3], Grain.MONTH, approve=kill_in_february)
+    assert [entry[3:] for entry in run_log(archive)] == [("Success", 1)]
+    assert ids(cleanup.read_deletion_log(archive)) == [10]
+
+
+def test_rows_are_restored_once_and_the_others_can_follow_later(archive):
+    clean_archive(archive, DAYS[0], DAYS[3], Grain.DAY)
+    for span in ((None, DAYS[3]), (DAYS[0], DAYS[2]), (DAYS[0], DAYS[2])):
+        cleanup.restore_deleted(archive, *span)
+    stored = cleanup.read_archive(archive, with_restored=True)
+    assert ids(stored.where("restored")) == [10, 30, 31, 32]
+    assert ids(cleanup.read_deletion_log(archive)) == [40]
+    cleanup.restore_deleted(archive, DAYS[3], DAYS[3])
+    assert ids(cleanup.read_archive(archive)) == IDS
+
+
 def test_the_run_log_has_every_month_with_its_count_and_times(spark, data_dir):
     log = jobs.option_dedup_run_log(spark, data_dir)
     times = ["execution_start", "execution_end"]

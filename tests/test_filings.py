@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from hashlib import md5
 
+import pyarrow.parquet
 import pytest
 
 from tallyhouse.plain_sql import plain_sql
@@ -15,8 +16,18 @@ from tallyhouse.plans.filings.load import Slices, load_filings, read_mart
 from tallyhouse.plans.filings.screening import screen_filings
 from tallyhouse.plans.filings.settings import Notice
 from tallyhouse.plans.swaps import jobs as swaps
+from tallyhouse.sources import filesystem
 from tests.deliveries import FIELD_NAMES, NARROW, Deliveries, swap_line
-from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, run_sql, write_tables
+
+DAY = date(2024, 11, 25)
+
+
+def swaps_in_live_files(store, table):
+    """What the table's files hold, read without Spark."""
+    paths = (path.removeprefix("file://") for path in store.read(table).inputFiles())
+    files = map(pyarrow.parquet.ParquetFile, paths)
+    return sorted(swap for file in files for swap in file.read(["uti"])["uti"].to_pylist())
 
 
 def test_the_layout_has_the_fields_that_sample_headers_name(data_dir):
@@ -37,7 +48,7 @@ def test_a_gzip_filing_is_typed_cut_and_keyed(spark, store, tmp_path):
     data = write_tables(tmp_path / "data", landing_files=files.arrivals)
     jobs.filing_mart_load(spark, data, str(tmp_path / "unpacked"), store_dir=store.root)
 
-    (row,) = read_mart(store, "os_ir").toArrow().to_pylist()
+    (row,) = read_mart(store, "IR").toArrow().to_pylist()
     assert {name: row[name] for name in FIELD_NAMES if row[name] is not None} == {
         "uti": " u" * 26,
         "cp1": 'a|"b"',
@@ -46,8 +57,8 @@ def test_a_gzip_filing_is_typed_cut_and_keyed(spark, store, tmp_path):
         "dsbgrp": "g",
     }
     assert row["record_key"] == md5(b'2024-01-02 03:04:05A|"B"U' + b" U" * 29).hexdigest()
-    assert read_mart(store, "os_fx").isEmpty()
-    assert rows_of(store.read(steps.QUARANTINE)) == [(1, 2, "field_count", "too|short")]
+    assert read_mart(store, "FX").isEmpty()
+    assert rows_of(store.read(steps.QUARANTINE)) == [(1, 2, "field_count", "too|short", DAY)]
 
 
 def test_slices_follow_arrival_order_whatever_the_order_of_loading(spark, store):
@@ -59,18 +70,31 @@ def test_slices_follow_arrival_order_whatever_the_order_of_loading(spark, store)
     files.add("filings/SDROS_IR_A_20241125.zip", "wrong|header", "lost|line")
 
     def mart_after(*file_ids):
-        load_filings(store, *files.frames(spark, *file_ids), [steps.write_mart], NARROW)
+        load_filings(store, *files.frames(spark, *file_ids), NARROW)
         return rows_of(read_mart(store), "uti")
 
     assert mart_after(2, 3) == [("new",), ("withdrawn",)]
     assert mart_after(1, 2, 4, 5) == [("new",)]
-    with pytest.raises(ValueError, match="other steps"):
-        load_filings(store, *files.frames(spark), settings=NARROW)
-    load.drop_superseded(store)
-    assert rows_of(store.read(steps.MART), "uti") == mart_after() == [("new",)]
+    assert mart_after() == [("new",)]
+    for table in (steps.STAGE, steps.MART):
+        assert swaps_in_live_files(store, table) == ["new"]
 
 
-def test_a_stopped_load_changes_nothing_and_a_repeated_one_adds_nothing(spark, store):
+def test_a_re_sent_filing_rewrites_only_its_class_and_day(spark, store):
+    files = Deliveries()
+    for name in ("IR_A_20241125", "IR_B_20241125", "IR_A_20241126", "FX_A_20241125"):
+        files.narrow_filing(name, name)
+    load_filings(store, *files.frames(spark), NARROW)
+    before = set(read_mart(store).inputFiles())
+    files.narrow_filing("IR_A_20241125", "again")
+    load_filings(store, *files.frames(spark), NARROW)
+    replaced = before - set(read_mart(store).inputFiles())
+    assert all("asset_class=IR/file_date=2024-11-25" in path for path in replaced)
+    swaps = ["FX_A_20241125", "IR_A_20241126", "IR_B_20241125", "again"]
+    assert swaps_in_live_files(store, steps.MART) == swaps
+
+
+def test_a_stopped_load_changes_nothing_and_a_rerun_adds_nothing(spark, store, monkeypatch):
     files = Deliveries()
     files.narrow_filing("IR_A_20241125", "first", "bad|line")
     files.narrow_filing("IR_A_20241125", "first", "second", "bad|line")
@@ -79,8 +103,9 @@ def test_a_stopped_load_changes_nothing_and_a_repeated_one_adds_nothing(spark, s
         raise InterruptedError
 
     load_filings(store, *files.frames(spark, 1), settings=NARROW)
-    with pytest.raises(InterruptedError):
-        load_filings(store, *files.frames(spark), [*steps.FULL_LOAD, stop], NARROW)
+    with pytest.raises(InterruptedError), monkeypatch.context() as patched:
+        patched.setattr(steps, "write_file_audit", stop)
+        load_filings(store, *files.frames(spark), NARROW)
     assert rows_of(read_mart(store), "file_id") == [(1,)]
     for _ in range(2):
         load_filings(store, *files.frames(spark), settings=NARROW)
@@ -121,21 +146,66 @@ def test_the_standard_budget_is_a_hundred_thousand_bad_lines(spark):
     assert faults == [(1, None), (2, "too_many_errors")]
 
 
-def test_a_purged_slice_stays_empty_until_it_is_sent_again(spark, store):
+def test_a_purged_slice_stays_empty_until_it_is_sent_again(spark, store, monkeypatch):
     files = Deliveries()
     for filer, swap in [("A", "superseded"), ("A", "purged"), ("B", "other"), ("A", "resent")]:
         files.narrow_filing(f"IR_{filer}_20241125", swap)
-    load_filings(store, *files.frames(spark, 1, 2, 3), [steps.write_mart], NARROW)
+    load_filings(store, *files.frames(spark, 1, 2, 3), NARROW)
     requests = [Slices(date(2024, 11, 25), filer="A"), Slices(date(2030, 1, 1))]
     for rows_before in (1, 0):
         outcome = rows_of(load.purge_slices(store, requests), "filer", "rows_before", "rows_after")
         assert outcome == [("A", rows_before, 0), ("B", 1, 1)]
     assert store.read(load.PURGE_LOG).count() == 1
+    for table in (steps.STAGE, steps.MART):
+        assert swaps_in_live_files(store, table) == ["other"]
     assert rows_of(load.reconcile_counts(store).where("NOT balanced"), "file_id") == [(2,)]
 
-    load_filings(store, *files.frames(spark), [steps.write_mart], NARROW)
+    load_filings(store, *files.frames(spark), NARROW)
     assert rows_of(read_mart(store), "uti") == [("other",), ("resent",)]
 
+    with monkeypatch.context() as another_application:
+        another_application.setattr(filesystem, "_own_folders", set())
+        assert len(load.free_storage(store)) >= 2
+        assert ("purged",) in rows_of(store.read_all_files(steps.MART), "uti")
+    assert load.free_storage(store) == []
+    assert rows_of(load.storage_use(store), "file_id", "state", "stage_rows", "mart_rows") == [
+        (1, "superseded", 0, 0),
+        (2, "withdrawn", 0, 0),
+        (3, "current", 1, 1),
+        (4, "current", 1, 1),
+    ]
+
+
+def test_a_corrected_line_moves_once_and_only_into_a_current_filing(spark, store):
+    files = Deliveries()
+    files.narrow_filing("IR_A_20241125", "old|line")
+    files.narrow_filing("IR_A_20241125", "good", "first|bad", "second|bad")
+    load_filings(store, *files.frames(spark), NARROW)
+    sent = [(1, 2, "superseded"), (2, 2, "loaded"), (2, 3, "mended"), (2, 3, "too"), (2, 4, "b|ad")]
+    corrections = frame(spark, "filing_lines", [(*key, f"|||||{swap}||") for *key, swap in sent])
+    for _ in range(2):
+        load.reload_quarantine(store, corrections, NARROW)
+
+    assert rows_of(load.read_line_places(store, ["uti"])) == [
+        (1, 2, "quarantine", False, None),
+        (2, 2, "mart", False, "good"),
+        (2, 3, "mart", True, "mended"),
+        (2, 4, "quarantine", False, None),
+    ]
+    assert swaps_in_live_files(store, steps.STAGE) == ["good", "mended"]
+    audit = store.read(steps.FILE_AUDIT).where("entry = 'child'")
+    assert rows_of(audit, "expected_record_count", "actual_record_count") == [(0, 0), (2, 2)]
+    assert load.reconcile_counts(store).where("NOT balanced").isEmpty()
+    assert store.read(steps.ERROR_LOG).count() == 3
+
+
+def test_the_error_log_keeps_the_length_of_the_column(spark, store):
+    files = Deliveries()
+    files.add("filings/SDROS_IR_A_20241125.zip", "|" * 7, "|noon|||||today|")
+    load_filings(store, *files.frames(spark), NARROW)
+    logged = rows_of(store.read(steps.ERROR_LOG), "column_name", "column_length", "raw_value")
+    assert logged == [("exects", 19, "noon"), ("rptdt", 10, "today")]
+
 
 def test_audit_and_analyses_of_a_loaded_store(spark, awkward_dir, store):
     audit = jobs.filing_file_audit(spark, awkward_dir, store.root)
@@ -154,7 +224,8 @@ def test_manifests_are_written_and_bad_names_reported(spark, tmp_path):
     files.filing("fx_r1_20241125")
     files.add("filings/notes.txt")
     data = write_tables(tmp_path / "data", landing_files=files.arrivals)
-    jobs.filing_arrival_manifest(spark, data, str(tmp_path))
+    for _ in range(2):
+        jobs.filing_arrival_manifest(spark, data, str(tmp_path))
 
     def documents(folder):
         parts = (tmp_path / folder).glob("*.json")

@@ -41,11 +41,12 @@ def test_each_role_has_a_csv_with_its_own_columns_and_intact_messages(spark, awk
         assert cells["LastRunErrorMessage"] == job.last_run_error
 
 
-def test_a_large_role_is_written_as_several_files_with_headers(spark, data_dir, tmp_path):
+def test_a_large_role_is_one_folder_of_several_parts_with_headers(spark, data_dir, tmp_path):
     one_role = read_table(spark, data_dir, "etl_jobs").withColumn("role_arn", F.lit("role/all"))
     wide = definitions.with_tag_columns(one_role)
-    names = definitions.write_role_files(wide, definitions.TAG_REPORT_HEADER, str(tmp_path), 100)
-    files = [csv_records(tmp_path / name) for name in names]
+    definitions.write_role_files(wide, definitions.TAG_REPORT_HEADER, str(tmp_path / "roles"))
+    (folder,) = (tmp_path / "roles").iterdir()
+    files = list(map(csv_records, folder.glob("*.csv")))
     assert len(files) > 1
     assert {records[0][0] for records in files} == {"JobName"}
     listed = [(row[0],) for records in files for row in records[1:]]
@@ -65,6 +66,17 @@ def test_flat_reports_have_their_headers(spark, awkward_dir, tmp_path):
     assert sorted(map(tuple, rows)) == rows_of(outdated)
 
 
+def test_a_rerun_replaces_a_report_and_keeps_the_earlier_one(spark, awkward_dir, tmp_path):
+    jobs.job_inventory_by_role(spark, awkward_dir, output_dir=str(tmp_path))
+    role = jobs.job_inventory_by_role(spark, awkward_dir).first().role_arn
+    jobs.job_inventory_by_role(spark, awkward_dir, [role], str(tmp_path))
+    assert len(list(tmp_path.glob("job_inventory/*.csv"))) == 1
+    assert len(list(tmp_path.glob("_earlier/job_inventory-*/*.csv"))) > 1
+    for _ in range(2):
+        clusters = jobs.cluster_inventory(spark, awkward_dir, str(tmp_path))
+    assert len(csv_records(tmp_path / "clusters")) == clusters.count() + 1
+
+
 def test_reports_without_jobs_write_no_file(spark, awkward_dir, tmp_path):
     jobs.job_inventory_by_role(spark, awkward_dir, ["role/unused"], str(tmp_path))
     jobs.job_tag_report(spark, awkward_dir, "role/unused", str(tmp_path))

@@ -9,12 +9,19 @@ import pyarrow.parquet
 import pytest
 
 from tallyhouse.plans.mapping import changes, jobs, load
-from tallyhouse.plans.mapping.changes import AddMapping, SetActive, SetRule
+from tallyhouse.plans.mapping.changes import (
+    AddMapping,
+    ChangeRequest,
+    SetActive,
+    SetRule,
+    SetSource,
+)
 from tallyhouse.plans.mapping.control import open_plan
+from tallyhouse.plans.mapping.records import read_source
 from tallyhouse.plans.mapping.targets import CUSTOMERS
 from tests.awkward_tables import CUSTOMER_MAPPINGS
 from tests.deliveries import Deliveries
-from tests.support import csv_records, frame, rows_of, write_tables
+from tests.support import csv_records, frame, plan_of, rows_of, write_tables
 
 RECORDS = [
     {"credit_lim": "5.5", "born_on": "2000-01-02", "full_nm": "ann", "acct_ref": "c1"},
@@ -102,7 +109,7 @@ def test_only_real_changes_are_stamped_and_logged(spark, store):
     ]
     first = datetime(2025, 1, 1)
     for at in (first, datetime(2025, 6, 1)):
-        changes.change_mappings(store, wanted, at)
+        changes.change_mappings(store, ChangeRequest("ann", wanted), at)
 
     stamps = rows_of(store.read(changes.CONTROL), "mapping_id", "modified_date")
     assert stamps == [(key, first if key in (3, 5, 9) else None) for key in range(1, 10)]
@@ -112,3 +119,77 @@ def test_only_real_changes_are_stamped_and_logged(spark, store):
         (5, None, False),
         (9, None, True),
     ]
+    assert set(rows_of(log, "changed_by", "changed_at")) == {("ann", first)}
+
+
+def test_parquet_values_are_converted_by_value_and_unmapped_columns_not_read(spark, tmp_path):
+    moment = datetime(2024, 1, 2, 3, 4, 5, 500_000)
+    columns = {"sum": [12345678.5, 0.125], "at": [moment] * 2, "n": [7.0, 7.5], "memo": ["a", "b"]}
+    pyarrow.parquet.write_table(pyarrow.table(columns), tmp_path / "payments.parquet")
+    types = {"sum": "decimal(12,2)", "at": "timestamp", "n": "int"}
+    mappings = [(1, "paid", name, name, None, kind, None, True) for name, kind in types.items()]
+    plan = open_plan(frame(spark, "column_mappings", mappings), "paid")
+    source = read_source(spark, str(tmp_path), "parquet")
+    mapped = load.map_records(source.records(source.files, plan.source_columns), plan)
+
+    assert rows_of(mapped.where("failures IS NULL"), "record.*") == [(12345678.5, moment, 7)]
+    assert rows_of(mapped.where("record IS NULL"), "failures.target_column") == [(["sum", "n"],)]
+    assert "memo" not in plan_of(mapped)
+
+
+def test_a_wanted_null_loads_and_only_an_error_rejects(spark, store, tmp_path):
+    early = [(9, "pay", "note", "note", None, None, "upper(source_column)", True)]
+    later = [
+        (1, "pay", "note", "note", None, None, "NULLIF(source_column, 'N/A')", True),
+        (2, "pay", "parts", "share", None, "decimal(4,2)", "1 / int(source_column)", True),
+    ]
+    lines = ["note,parts", "N/A,4", "late,", "zero,0", "word,x"]
+    data = write_tables(
+        tmp_path / "data",
+        column_mappings=early,
+        rule_mappings=later,
+        source_files=[(1, "pay", "1.csv"), (2, "pay", "2.csv"), (3, "PAY", "3.csv")],
+        source_lines=[(1, line_no, text) for line_no, text in enumerate(lines, 1)],
+    )
+    assert rows_of(jobs.mapped_tables_load(spark, data, store.root)) == [
+        (1, "pay", "loaded", 2, 2),
+        (2, "pay", "refused", 0, 0),
+        (3, "PAY", "unmapped", 0, 0),
+    ]
+    assert rows_of(load.read_target(store, "pay")) == [(1, 2, None, 0.25), (1, 3, "late", None)]
+
+
+def test_loading_correcting_and_reloading_equals_a_fresh_load(spark, store, tmp_path):
+    files = Deliveries()
+    files.add("customer_master/1.csv", "ref,limit", "c1,5", "c2, 6 ", "c3,-1")
+    files.add("customer_master/2.csv", "ref,limit,lim", "c4,7,7", "c5, 8, 8", "c6")
+
+    def data(name, column, rule):
+        mappings = [
+            (1, CUSTOMERS, "ref", "customer_id", None, None, None, True),
+            (2, CUSTOMERS, column, "credit_limit", None, None, rule, True),
+        ]
+        tables = {"landing_files": files.arrivals, "feed_lines": files.lines}
+        return write_tables(tmp_path / name, column_mappings=mappings, **tables)
+
+    limit, trim = (CUSTOMERS, None, "credit_limit"), "TRIM(source_column)"
+    requests = [
+        ChangeRequest("eve", [SetActive(*limit, False)], approved=False, request_id="0"),
+        ChangeRequest("ann", [SetSource(*limit, "limit")], request_id="1"),
+        ChangeRequest("bob", [SetRule(*limit, trim)], request_id="2"),
+    ]
+    faulty = data("faulty", "lim", None)
+    for _ in range(2):
+        found = jobs.mapping_change_reload(spark, faulty, CUSTOMERS, requests, store_dir=store.root)
+    assert rows_of(found, "customer_id", "run_no", "changed_by") == [
+        ("c1", 2, "ann"),
+        ("c2", 3, "bob"),
+        ("c4", 1, None),
+        ("c5", 3, "bob"),
+    ]
+    assert rows_of(store.read(changes.CHANGE_LOG), "changed_by") == [("ann",), ("bob",)]
+    counts = rows_of(store.read(load.files_table(CUSTOMERS)), "loaded_records", "rejected_records")
+    assert counts == [(2, 1), (2, 1)]
+    mended = data("mended", "limit", trim)
+    for job in (jobs.mapped_customer_load, jobs.mapped_load_rejects):
+        assert rows_of(job(spark, faulty, store_dir=store.root)) == rows_of(job(spark, mended))

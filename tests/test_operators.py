@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins, merge
 from tallyhouse.operators.duplicates import duplicate_sets
-from tallyhouse.operators.fuzzy import closest_names
+from tallyhouse.operators.fuzzy import closest_names, pairs_to_compare
 from tallyhouse.operators.graph import chain_roots, connected_groups
 from tallyhouse.operators.joins import join_to_lookup
 from tallyhouse.operators.naming import assign_free_names
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.session import session_setting
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import local_table
 from tests.brute_force import copied_one_by_one, edit_distance
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -97,6 +98,22 @@ def test_closest_names_miss_no_close_candidate(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_names_with_one_long_ending_give_few_pairs_and_the_right_matches(spark):
+    random, ending = Random(6), " GLOBAL MARKETS AND CLEARING LLC"
+
+    def firms(column, count):
+        stems = {"".join(random.choices("ABCDEFGHIJKLMNOP", k=6)) for _ in range(count)}
+        return materialize(local_table(spark, ([s + ending] for s in stems), f"{column} string"))
+
+    names, candidates = firms("name", 2000), firms("candidate", 2000)
+    assert pairs_to_compare(names, candidates).count() < 50 * 2000
+    distance = F.levenshtein(*(F.left(side, F.lit(6)) for side in ("name", "candidate")))
+    compared = names.crossJoin(candidates).withColumn("distance", distance).where("distance <= 2")
+    best = compared.groupBy("name").agg(F.min(F.struct("distance", "candidate")).alias("best"))
+    expected = rows_of(best, "name", "best.candidate", "best.distance")
+    assert rows_of(closest_names(names, candidates)) == expected
+
+
 @pytest.mark.parametrize("slots_per_task", [3, 1000])
 def test_free_names_equal_copying_one_by_one(spark, slots_per_task):
     random = Random(slots_per_task)
@@ -128,24 +145,28 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast_and_a_hot_key_stays_spread(s
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_merge_into_changes_only_the_keys_sent(spark, store, monkeypatch, broadcast_keys):
+def test_a_merge_changes_only_the_keys_sent(spark, store, monkeypatch, broadcast_keys):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_keys)
-    expected = {}
+    table, expected = merge.KeyedTable("t", ["k"]), {}
     for batch in [{1: "a", 3: "b", 9: "c", None: "d"}, {2: "e", 4: "f"}, {}, {None: "g", 9: None}]:
         source = local_table(spark, batch.items(), "k int, v string")
+        met = [(key, value) for key, value in expected.items() if key in batch]
+        assert_same_rows(rows_of(table.read_matching(store, source)), met)
         with store.commit() as commit:
-            merge.merge_into(commit, "t", source, ["k"])
+            table.merge(commit, source)
         expected |= batch
-        assert_same_rows(rows_of(store.read("t")), expected.items())
+        assert_same_rows(rows_of(table.read(store)), expected.items())
 
 
-def test_a_late_row_makes_a_merge_rewrite_only_its_own_day(spark, store):
-    year = spark.range(366).selectExpr("DATE'2024-01-01' + int(id) AS day", "id")
-    for source in (year, year.where("id IN (3, 365)")):
+def test_merging_the_least_and_the_greatest_key_writes_two_rows(spark, store):
+    table = merge.KeyedTable("t", ["id"])
+    filled = spark.range(200_000).withColumn("value", F.lit("old"))
+    for source in (filled, filled.where("id IN (0, 199999)").withColumn("value", F.lit("new"))):
         with store.commit() as commit:
-            _, written = merge.merge_into(commit, "t", source, ["day"])
-    assert rows_of(written, "id") == [(3,), (365,)]
-    assert rows_of(store.read("t")) == rows_of(year)
+            table.merge(commit, source)
+    assert store.read_all_files("t").count() == 200_002
+    table.compact(store)
+    assert rows_of(store.read("t").groupBy("value").count()) == [("new", 2), ("old", 199_998)]
 
 
 def test_compare_names_each_kind_of_difference(spark):

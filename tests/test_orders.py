@@ -28,14 +28,14 @@ def test_loading_file_by_file_equals_loading_all_at_once(spark, store, files, tm
         (3, "duplicate_key", 2, None, None, None, None),
     ]
     data = write_tables(tmp_path / "data", landing_files=files.arrivals, feed_lines=files.lines)
-    assert_matches_sql(store.read(load.ORDERS).drop("arrived_at"), data, "merged_orders")
+    assert_matches_sql(load.ORDERS.read(store).drop("arrived_at"), data, "merged_orders")
     assert store.read(load.STAGING).isEmpty()
 
 
 def test_an_older_file_loaded_late_only_adds_what_is_missing(spark, store, files):
     for file_id in (2, 1):
         load.load_orders(store, *files.frames(spark, file_id))
-    orders = store.read(load.ORDERS)
+    orders = load.ORDERS.read(store)
     assert rows_of(orders, "order_id", "file_id") == [(1, 2), (2, 2), (3, 2), (9, 1)]
     assert rows_of(store.read(load.MERGE_LOG))[0] == (1, "merged", 3, 0, 1, 0, 2)
 
@@ -85,3 +85,15 @@ def test_changing_the_catalog_changes_the_result(spark, small_dir, store):
     assert run().first()[0] == orders
     with pytest.raises(SavedQueryError, match="404"):
         run("unknown")
+
+
+def test_a_script_without_rows_succeeds_and_a_failing_query_stops_its_script(spark, store):
+    def run(script):
+        save_queries(store, {"script": script})
+        return jobs.saved_query_run(spark, "unused", "script", (), store.root)
+
+    succeeded = run("SELECT 1, 1; CREATE OR REPLACE TEMPORARY VIEW reached AS SELECT 1")
+    assert rows_of(succeeded) == [(200, "The query succeeded and returns no rows.")]
+    with pytest.raises(SavedQueryError, match="(?s)500.*boom"):
+        run("SELECT 1; SELECT raise_error('boom') FROM range(1); DROP VIEW reached; SELECT 2")
+    assert spark.catalog.dropTempView("reached")

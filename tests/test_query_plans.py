@@ -38,7 +38,7 @@ def test_filing_lines_are_split_once_and_never_shuffled(spark, small_dir):
     filings = local_table(spark, [(1, 278), (5, 216)], "file_id long, layout int")
     plan = plan_of(staged_rows(filings, read_table(spark, small_dir, "filing_lines"), SWAP_FORMAT))
     assert plan.count("split(line_text") == 1
-    assert "LessThanOrEqual(file_id,5)" in plan
+    assert "In(file_id, [1,5])" in plan
     assert not re.search(r"\bExchange|Python", plan)
 
 

@@ -7,7 +7,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhouse.session import session_setting
-from tallyhouse.sources import store as stores
 from tallyhouse.sources.files import list_files, read_lines, read_unpacked_lines
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import (
@@ -25,7 +24,7 @@ def test_a_commit_shows_all_of_its_changes_or_none(spark, store):
         commit.append("data", spark.range(3))
         assert not store.has("data")
     with pytest.raises(InterruptedError), store.commit() as commit:
-        commit.delete("data", "id > 0")
+        commit.clear("data")
         commit.append("log", spark.range(1, 3))
         raise InterruptedError
     reopened = Store(spark, store.root)
@@ -52,14 +51,16 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
     assert all(unused in path for path in before.inputFiles())
 
 
-def test_many_deletions_end_in_a_rewrite(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PENDING_DELETIONS", 2)
+def test_partitions_are_taken_out_of_every_write_and_the_others_stay(spark, store):
+    rows = spark.range(6).selectExpr("id", "nullif(string(id % 3), '0') AS part")
     with store.commit() as commit:
-        commit.append("data", spark.range(4))
-        commit.delete("data", "id = 0")
-        commit.append("data", spark.range(1))
-        commit.delete("data", "id = 1")
-    assert rows_of(spark.read.parquet(*store.read("data").inputFiles())) == [(0,), (2,), (3,)]
+        for half in ("id < 3", "id >= 3"):
+            commit.append("data", rows.where(half), ["part"])
+        taken = commit.take_partitions("data", [[None], ["1"], ["absent"]])
+        commit.append("data", taken.where("id > 3"))
+    assert rows_of(taken, "id") == [(0,), (1,), (3,), (4,)]
+    assert store.free("data") == []
+    assert rows_of(store.read_all_files("data")) == [(2, "2"), (4, "1"), (5, "2")]
 
 
 def test_later_writes_may_add_columns_but_not_change_types(spark, store):

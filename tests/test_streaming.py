@@ -7,14 +7,22 @@ from random import Random
 
 import pytest
 
+from tallyhouse.cli import JOBS
 from tallyhouse.plans.filings.load import read_mart
-from tallyhouse.plans.orders.load import ORDERS
+from tallyhouse.plans.orders.load import ORDER_FILES, ORDERS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import archive, jobs, summaries
 from tallyhouse.streaming.batches import read_inbox
 from tests.awkward_tables import CUSTOMER_MAPPINGS, awkward_tables
 from tests.deliveries import swap_line
-from tests.support import assert_matches_sql, rows_of, write_rows, write_tables, write_text_file
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    write_rows,
+    write_tables,
+    write_text_file,
+)
 
 STREAMED_TABLES = {
     jobs.stream_filing_mart: "landing_files",
@@ -27,6 +35,17 @@ STREAMED_TABLES = {
     jobs.stream_job_latest_run: "job_runs",
 }
 
+# The batch jobs that must also work on each stream's store.
+BATCH_JOBS = {
+    jobs.stream_filing_mart: "filing_error_log filing_stage_load filing_new_products",
+    jobs.stream_filing_intake: """
+        filing_full_load filing_mart_load filing_quarantine filing_load_notices
+        filing_count_reconcile filing_slice_purge
+    """,
+    jobs.stream_orders_upsert: "orders_upsert orders_load_compare",
+    jobs.stream_mapped_load: "mapped_customer_load mapped_load_rejects mapping_change_reload",
+}
+
 
 def forget_that_the_last_batch_ended(store: Store) -> None:
     """Leave the checkpoint as a stop just after the store's commit would."""
@@ -46,9 +65,18 @@ def test_shuffled_batches_and_one_repeated_on_restart(spark, awkward_dir, store,
     forget_that_the_last_batch_ended(store)
     write_rows(inbox / "later/2.parquet", table, rows[2::3])
 
-    assert_matches_sql(job(spark, awkward_dir, str(inbox), store.root), awkward_dir, job.__name__)
+    kept = job(spark, awkward_dir, str(inbox), store.root)
+    assert_matches_sql(kept, awkward_dir, job.__name__)
+    for name in BATCH_JOBS.get(job, "").split():
+        assert_matches_sql(JOBS[name](spark, awkward_dir, store_dir=store.root), awkward_dir, name)
+    if job in (jobs.stream_orders_upsert, jobs.stream_future_dedup):
+        assert not JOBS["store_compaction"](spark, store.root).isEmpty()
+        assert_same_rows(rows_of(job(spark, awkward_dir, str(inbox), store.root)), rows_of(kept))
+    if job is jobs.stream_orders_upsert:
+        log = JOBS["orders_merge_log"](spark, awkward_dir, store_dir=store.root)
+        assert rows_of(log, "file_id") == rows_of(store.read(ORDER_FILES), "file_id")
     if job is jobs.stream_future_dedup:
-        kept, displaced = (store.read(n) for n in (archive.DISTINCT_ROWS, archive.DISPLACED_ROWS))
+        displaced = store.read(archive.DISPLACED_ROWS)
         all_ids = sorted((row["id"],) for row in rows)
         assert sorted(rows_of(kept, "id") + rows_of(displaced, "id")) == all_ids
 
@@ -92,4 +120,4 @@ def test_files_are_loaded_straight_from_the_landing_folder(spark, store, tmp_pat
     land("customer_master/1.csv", 101, "acct_ref", "c1")
     assert run() == ["refused", "loadable", "loadable", "merged", "merged"]
     assert rows_of(read_mart(store), "uti", "arrived_at") == [("newer", datetime(1970, 4, 11))]
-    assert rows_of(store.read(ORDERS), "order_id", "customer_id") == [(1, 8)]
+    assert rows_of(ORDERS.read(store), "order_id", "customer_id") == [(1, 8)]
