@@ -1,11 +1,13 @@
 """The tables of a corpus, and its division into ranges of ids."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import identifier
+from tallyhouse.sources.scratch import materialize_measuring, scratch_scope
 from tallyhouse.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -13,6 +15,7 @@ CORPUS_TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+MAX_RANGES = 1 << 20
 _SAMPLES_PER_RANGE = 32
 
 
@@ -51,30 +54,31 @@ def chance(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / (1 << 52)
 
 
-def range_starts(docs: DataFrame, range_bytes: int) -> list[int]:
+@scratch_scope()
+def range_starts(docs: DataFrame, range_bytes: int, max_ranges: int = MAX_RANGES) -> list[int]:
     """Ascending document ids that cut the corpus into ranges of about `range_bytes` of text.
 
-    As for any range partitioning, one id for each range is collected. They come from a sample that
-    is weighted by length, so that long documents do not pile up in one range.
+    They come from a sample that is weighted by length, so that long documents do not pile up in one
+    range. As for any range partitioning, one id for each range is collected; a corpus that would
+    need more than about `max_ranges` gets larger ranges.
     """
     share = (F.octet_length("text") + 64) * (_SAMPLES_PER_RANGE / range_bytes)
-    draws = F.floor(share + chance("doc_id")).cast("int")
-    starts = (
-        identified_texts(docs)
-        .select(F.explode(F.array_repeat("doc_id", draws)).alias("doc_id"))
-        .repartition("doc_id")
-        .withColumn("_draw", F.monotonically_increasing_id())
-        .orderBy("doc_id", "_draw")
-        .where(F.monotonically_increasing_id() % _SAMPLES_PER_RANGE == 0)
+    draws = F.array_repeat("doc_id", F.floor(share + chance("doc_id")).cast("int"))
+    sample, measured = materialize_measuring(
+        identified_texts(docs).select(F.explode(draws).alias("doc_id")), draws=F.count("*")
     )
+    stride = max(_SAMPLES_PER_RANGE, math.ceil(measured["draws"] / max_ranges))
+    starts = sample.orderBy("doc_id").where(F.monotonically_increasing_id() % stride == 0)
     return sorted(set(starts.toArrow()["doc_id"].to_pylist()))
 
 
 def with_range(docs: DataFrame, starts: Sequence[int], name: str) -> DataFrame:
     """Add the number of `starts` that are not above each `doc_id`, found by binary search."""
-    listed = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    docs = docs.withColumn(name, F.lit(0))
-    for power in reversed(range(len(starts).bit_length())):
-        reached = F.get(listed, F.col(name) + (2**power - 1)) <= F.col("doc_id")
-        docs = docs.withColumn(name, F.col(name) + F.when(reached, 2**power).otherwise(0))
-    return docs
+    listed = F.split(F.lit(",".join(map(str, starts))), ",").try_cast("array<bigint>")
+    steps = F.lit([2**power for power in range(len(starts).bit_length(), -1, -1)])
+
+    def advance(passed, step):
+        reached = F.get(listed, passed + step - 1) <= F.col("doc_id")
+        return F.when(reached, passed + step).otherwise(passed)
+
+    return docs.withColumn(name, F.aggregate(steps, F.lit(0), advance))

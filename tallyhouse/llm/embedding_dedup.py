@@ -6,7 +6,7 @@ meet in a list and share enough pivots are candidates, and their cosine decides.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,7 @@ from tallyhouse.llm.linking import (
     list_overlaps,
 )
 from tallyhouse.llm.tasks import Columns, map_shards, map_slices
-from tallyhouse.sources.scratch import materialize, stored_result
+from tallyhouse.sources.scratch import materialize, materialize_measuring, stored_result
 
 _ROWS_PER_PRODUCT = 256
 _RECALL_BLOCK = 2048
@@ -74,17 +74,9 @@ def near_duplicate_vectors(
 
     schema = vectors.schema.toDDL() + ", pivots array<int>"
     described = materialize(map_slices(vectors, describe, schema))
-    postings = described.select(
-        "id",
-        F.size("vector").alias("length"),
-        F.explode(F.slice("pivots", 1, settings.listed_under)).alias("pivot"),
-    ).select("id", F.xxhash64("length", "pivot").alias("bucket"))
-    blocks = F.ceil(F.count("*") / settings.block_members).alias("blocks")
-    lists = materialize(postings.groupBy("bucket").agg(blocks))
-    verify = partial(
-        _verify, threshold=settings.threshold, min_shared=min(settings.min_shared, len(pivots))
-    )
-    linked = link_tiles(deal_into_tiles(postings.join(lists, "bucket"), described), verify)
+    settings = replace(settings, min_shared=min(settings.min_shared, len(pivots)))
+    tiles = deal_into_tiles(_inverted_lists(described, settings), described)
+    linked = link_tiles(tiles, partial(_verify, settings=settings))
     return classes_of(members, linked).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"
     )
@@ -190,11 +182,48 @@ def _nearest(vectors: pa.ListArray, pivots: np.ndarray, wanted: int) -> pa.Array
     return pa.FixedSizeListArray.from_arrays(np.concatenate(found).ravel(), wanted)
 
 
-def _verify(tile: pa.RecordBatch, pairs: np.ndarray, threshold: float, min_shared: int):
-    candidates = pairs & (list_overlaps(tile["pivots"]) >= min_shared)
+def _inverted_lists(described: DataFrame, settings: IndexSettings) -> DataFrame:
+    """The `id` of each vector in each list, as a `bucket` of so many `blocks`.
+
+    Candidates share a further pivot, so a long list can be divided by those without losing any.
+    That is done where it moves fewer rows, which it does not for a group of near copies.
+    """
+    postings = described.select(
+        "id",
+        "pivots",
+        F.size("vector").alias("length"),
+        F.explode(F.slice("pivots", 1, settings.listed_under)).alias("pivot"),
+    ).withColumn("bucket", F.xxhash64("length", "pivot"))
+    blocks = F.ceil(F.count("*") / settings.block_members)
+    sizes = blocks.alias("blocks"), (blocks * F.count("*")).alias("rows")
+    shown = ["id", "bucket", "blocks"]
+    is_long = F.col("blocks") >= settings.described_by
+    lists, measured = materialize_measuring(
+        postings.groupBy("bucket").agg(*sizes), long=F.count_if(is_long)
+    )
+    if not measured["long"] or settings.min_shared < 2:
+        return postings.join(lists, "bucket").select(shown)
+
+    long_lists = lists.where(is_long).selectExpr("bucket AS parent", "rows AS undivided")
+    finer = (
+        postings.withColumnRenamed("bucket", "parent")
+        .join(long_lists, "parent", "left_semi")
+        .withColumn("second", F.explode(F.array_remove("pivots", F.col("pivot"))))
+        .withColumn("bucket", F.xxhash64("parent", "second"))
+    )
+    sublists = materialize(finer.groupBy("parent", "bucket").agg(*sizes).where("rows > 1"))
+    costs = sublists.groupBy("parent").agg(F.sum("rows").alias("rows")).join(long_lists, "parent")
+    divided = materialize(costs.where("rows < undivided").select("parent"))
+    whole = postings.join(lists.join(divided.toDF("bucket"), "bucket", "left_anti"), "bucket")
+    parts = finer.join(sublists.join(divided, "parent", "left_semi"), "bucket")
+    return whole.select(shown).union(parts.select(shown))
+
+
+def _verify(tile: pa.RecordBatch, pairs: np.ndarray, settings: IndexSettings) -> np.ndarray:
+    candidates = pairs & (list_overlaps(tile["pivots"]) >= settings.min_shared)
     involved = np.flatnonzero(candidates.any(axis=1))
     rows = _scaled_rows(tile["vector"].take(involved))
     norms = np.linalg.norm(rows, axis=1)
-    close = np.triu(rows @ rows.T / np.outer(norms, norms) >= threshold)
+    close = np.triu(rows @ rows.T / np.outer(norms, norms) >= settings.threshold)
     candidates[np.ix_(involved, involved)] &= close | close.T
     return candidates

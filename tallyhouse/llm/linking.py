@@ -29,8 +29,8 @@ Judge = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 def fold_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold the rows of equal `digest` into the one with the least `id`.
 
-    Gives every `id` with its `original`, and the originals with their number of `copies`, themselves
-    included. A row with a null digest is its own original, and is not among those to compare.
+    Gives every `id` with its `original`, and the originals with the number of `copies` that they
+    stand for. A row with a null digest is its own original, and is not among those to compare.
     """
     rows = materialize(rows.dropDuplicates(["id"]))
     same = (F.first(name).alias(name) for name in rows.columns if name not in ("id", "digest"))

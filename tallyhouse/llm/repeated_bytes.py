@@ -105,7 +105,8 @@ def _recurring(excerpts: DataFrame) -> DataFrame:
     """The excerpts that are not alone in their bucket."""
     excerpts = materialize(excerpts)
     shared = materialize(excerpts.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return materialize(excerpts.join(shared, "bucket", "left_semi").repartition("doc_id").distinct())
+    recurring = excerpts.join(shared, "bucket", "left_semi")
+    return materialize(recurring.repartition("doc_id").distinct())
 
 
 def _variants(excerpts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 After Manzini and Ferragina, "Engineering a Lightweight Suffix Array Construction Algorithm" (2004):
 multikey quicksort orders suffixes by their first bytes, and a blind trie orders each group that is
-still tied. A trie looks only at the bytes where its suffixes part, however much they have in common.
+still tied. A trie looks only at the bytes where its suffixes part, however much they share.
 """
 
 from collections.abc import Iterator, Sequence

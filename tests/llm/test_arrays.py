@@ -59,3 +59,4 @@ def test_ranges_are_in_order_and_even_although_long_documents_stand_together(spa
     assert numbers == sorted(numbers)
     sizes = ranged.selectExpr("range", "length(text) AS bytes").groupBy("range").sum("bytes")
     assert max(size for _, size in rows_of(sizes)) < 200_000
+    assert len(range_starts(docs, 10_000, max_ranges=5)) <= 5

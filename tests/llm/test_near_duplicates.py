@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import IndexSettings, measure_recall, near_duplicate_vectors
 from tallyhouse.llm.jaccard_join import JoinSettings, near_duplicate_classes, runs_needed
 from tallyhouse.sources.tables import local_table
@@ -72,7 +73,8 @@ def test_the_index_finds_pairs_just_above_the_threshold_and_none_below(spark):
     random = np.random.default_rng(1)
     origins = random.normal(size=(1500, 64))
     origins /= np.linalg.norm(origins, axis=1, keepdims=True)
-    above, below = at_cosine(random, origins[:1000], 0.901), at_cosine(random, origins[1000:], 0.899)
+    above = at_cosine(random, origins[:1000], 0.901)
+    below = at_cosine(random, origins[1000:], 0.899)
     embeddings = vectors(spark, enumerate(np.concatenate([origins, 7 * above, below]).tolist()))
     found = near_duplicate_vectors(embeddings)
     linked = rows_of(found.where("n_links > 0"))
@@ -86,7 +88,8 @@ def test_the_index_finds_pairs_just_above_the_threshold_and_none_below(spark):
 def test_odd_vectors_and_a_hot_group_equal_brute_force(spark):
     random = np.random.default_rng(2)
     cluster = (random.normal(size=16) + random.normal(size=(150, 16)) / 20).tolist()
-    usable = dict(enumerate([*cluster, *cluster[:1] * 100, *random.normal(size=(200, 16)).tolist()]))
+    scattered = random.normal(size=(200, 16)).tolist()
+    usable = dict(enumerate([*cluster, *cluster[:1] * 100, *scattered]))
     unusable = [None, [], [0.0] * 16, [None, *cluster[0][1:]], [math.nan] * 16, [math.inf] * 16]
     rows = [*usable.items(), *enumerate(unusable * 2, 1000), (0, cluster[0]), (None, cluster[0])]
     rows += [(2000, [1e200, 1e200]), (2001, [1e-200, 1e-200]), (2002, [1.0, 1.0, 0.0])]
@@ -101,6 +104,26 @@ def test_odd_vectors_and_a_hot_group_equal_brute_force(spark):
     ]
 
 
+def test_dividing_long_lists_by_a_second_pivot_changes_no_link(spark, monkeypatch):
+    random, dealt, deal = np.random.default_rng(3), [], embedding_dedup.deal_into_tiles
+
+    def counting(memberships, rows):
+        dealt.append(memberships.count())
+        return deal(memberships, rows)
+
+    monkeypatch.setattr(embedding_dedup, "deal_into_tiles", counting)
+    pairs = random.normal(size=(600, 1, 32)) + random.normal(size=(600, 2, 32)) / 4
+    embeddings = vectors(spark, enumerate(pairs.reshape(-1, 32).tolist()))
+    shape = {"described_by": 4, "listed_under": 2, "min_shared": 2}
+    whole, divided = (
+        rows_of(near_duplicate_vectors(embeddings, IndexSettings(block_members=size, **shape)))
+        for size in (512, 2)
+    )
+    assert dealt[0] != dealt[1]
+    assert divided == whole
+    assert sum(row[1] for row in whole) > 600
+
+
 def test_empty_tables_give_no_rows(spark):
     assert rows_of(near_duplicate_classes(documents(spark, []))) == []
     assert rows_of(near_duplicate_vectors(vectors(spark, []))) == []

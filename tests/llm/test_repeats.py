@@ -36,7 +36,7 @@ def assert_phrases_removed(found, rows, window):
     assert [
         (doc_id, brute_force.words_of(text), words, removed)
         for doc_id, text, words, removed in rows_of(found, "doc_id", "text", "n_words", "n_removed")
-    ] == sorted((each, kept[each], counts[each], counts[each] - len(kept[each])) for each, _ in rows)
+    ] == sorted((key, kept[key], counts[key], counts[key] - len(kept[key])) for key, _ in rows)
 
 
 def assert_bytes_removed(found, rows, window):
@@ -54,8 +54,8 @@ def test_phrases_equal_brute_force_with_any_shards(spark, window, shard_bytes):
 
 
 def test_a_phrase_stays_in_its_first_document_and_other_white_space_is_kept(spark):
-    rows = [(2, " keep\n\nthis a\tb\nc  and  that a b c"), (1, "a b c a b c"), (3, "A b c"), (4, None)]
-    docs = documents(spark, rows)
+    rows = [(2, " keep\n\nthis a\tb\nc  and  that a b c"), (1, "a b c a b c")]
+    docs = documents(spark, [*rows, (3, "A b c"), (4, None)])
     found = remove_repeated_phrases(docs, 3)
     assert sorted(found.columns) == sorted(docs.columns)
     assert rows_of(found, "doc_id", "text", "n_removed", "shard") == [
