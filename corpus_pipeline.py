@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @stored_result
 def _through_stages(docs: DataFrame, sf_dir: str, count: int) -> DataFrame:
-    """The result of the first stages. Nested so, a stage's files go once the next one is written."""
+    """The result of the first stages. Nested so, a stage's files go once the next is written."""
     if count > 1:
         docs = _through_stages(docs, sf_dir, count - 1)
     _, stage = STAGES[count - 1]
