@@ -189,7 +189,7 @@ def free_storage(store: Store) -> list[str]:
 
 
 def storage_use(store: Store) -> DataFrame:
-    """Per loadable filing: its `state`, and its rows in all files of stage and mart, used or not."""
+    """Per loadable filing: its `state`, and its rows in any file of stage and mart."""
     filings = loadable(store.read(REGISTER))
     state = F.when(F.col("is_withdrawn"), "withdrawn").when(F.col("is_current"), "current")
     found = (

@@ -70,10 +70,6 @@ def _keyed_rows(staged: DataFrame, files: DataFrame) -> DataFrame:
     return rows.select(*ORDER_FIELDS, *ARRIVAL_ORDER, "line_no")
 
 
-def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(arrived), ["order_id"], ARRIVAL_ORDER)
-
-
 def _merge_log(judged: DataFrame, stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """Compare each line with its order's previous version; there is at most one per file."""
     versions = accepted.withColumn("is_new", F.lit(True)).unionByName(
