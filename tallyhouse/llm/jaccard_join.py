@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.arrays import Words, bounds_of, mix, sliding, spread
-from tallyhouse.llm.documents import chance, identified_texts
+from tallyhouse.llm.documents import chance, identified_texts, per_document
 from tallyhouse.llm.linking import (
     BLOCK_MEMBERS,
     classes_of,
@@ -75,9 +75,9 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
         _chosen_buckets(sets, settings), sets.select("id", "copies", "low", "high")
     )
     may_link = partial(_alike_sketches, most_apart=_sketch_cutoff(settings.threshold))
-    suspects = materialize(screen_tiles(tiles, may_link).drop("low", "high"))
+    suspects = screen_tiles(tiles, may_link).drop("low", "high")
     linked = link_tiles(
-        suspects.join(texts.withColumnRenamed("doc_id", "id"), "id"),
+        texts.withColumnRenamed("doc_id", "id").join(per_document(suspects), "id"),
         partial(_alike_texts, settings=settings),
     )
     return classes_of(members, linked).selectExpr(
@@ -87,7 +87,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One document of each class, with all its columns."""
-    kept = near_duplicate_classes(docs, settings).where("kept").select("doc_id")
+    kept = per_document(near_duplicate_classes(docs, settings).where("kept").select("doc_id"))
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
