@@ -108,9 +108,9 @@ def _chosen_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     paths, buckets, done, depth = [], [], 0, _USUAL_DEPTH
     while (runs := runs_needed(settings, depth)) > done:
         roots = F.explode(F.sequence(F.lit(done), F.lit(runs - 1)).cast("array<long>"))
-        nodes = sets.select("id", "size", "low", "samples", roots.alias("path"))
+        nodes = sets.withColumn("path", roots)
+        children = _split(nodes, settings.threshold)
         for level in count(1):
-            children = _split(nodes, settings.threshold)
             summary, measured = materialize_measuring(
                 _summarize(children, settings), crowded=F.count_if("crowded")
             )
@@ -122,7 +122,8 @@ def _chosen_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
             crowded = summary.where("crowded").select("path")
             if 16 * measured["crowded"] <= BROADCAST_LIMIT_BYTES:
                 crowded = F.broadcast(crowded)
-            nodes = materialize(children.join(crowded, "path", "left_semi"))
+            nodes = children.join(crowded, "path", "left_semi")
+            children = materialize(_split(nodes, settings.threshold))
         done = runs
     return reduce(DataFrame.union, paths).join(reduce(DataFrame.union, buckets), "path")
 
@@ -132,7 +133,8 @@ def _split(nodes: DataFrame, threshold: float) -> DataFrame:
     branches = F.floor(1 / threshold + chance("path")).cast("int")
     sample = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLES)).cast("int")
     return (
-        nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+        nodes.select("id", "size", "low", "samples", "path")
+        .withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
         .withColumn("path", F.xxhash64("path", "branch", F.get("samples", sample)))
         .drop("branch")
     )
