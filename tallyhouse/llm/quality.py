@@ -7,6 +7,7 @@ shouting, symbols and repetition over to words and languages that the labels nev
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Words, bounds_of, hash_pairs, mix, run_bounds
 from tallyhouse.llm.documents import chance, texts_of
-from tallyhouse.llm.tasks import Columns, map_slices
+from tallyhouse.llm.tasks import Columns, map_shards, map_slices
 from tallyhouse.sources.scratch import materialize_measuring, scratch_scope
 
 _HASH_BITS = 19
@@ -25,6 +26,7 @@ _CALIBRATION_FOLDS = 3
 _MAX_PASSES = 30
 _TOLERANCE = 0.05
 _SLICE_BYTES = 256 << 10
+_MODEL_SCHEMA = "ratios binary, weights binary, bias double, slope double, intercept double"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,12 @@ def train_classifier(
         ngrams=F.sum(F.size("ngrams")),
     )
     share = settings.max_ngrams / (measured["ngrams"] or 1)
-    table = examples.where(chance("doc_id") < share).toArrow().sort_by("doc_id")
-    table = table.take(run_bounds(table["doc_id"].to_numpy())[:-1])
-    return fit(table["ngrams"].combine_chunks(), table["label"].to_numpy() == 1, settings)
+    # The sample is bounded, so one task fits it, and only the model comes back.
+    sample = examples.where(chance("doc_id") < share).withColumn("sample", F.lit(0))
+    fitted = map_shards("sample", partial(_fit_sample, settings=settings), _MODEL_SCHEMA, sample)
+    for ratios, weights, *line in fitted.collect():
+        return QualityModel(*(np.frombuffer(each, np.float32) for each in (ratios, weights)), *line)
+    return QualityModel(*np.zeros((2, FEATURES), np.float32), bias=0.0)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -141,6 +146,13 @@ def fit(ngrams: pa.ListArray, is_good: np.ndarray, settings: TrainingSettings) -
     return QualityModel(plane.ratios, plane.weights, plane.bias, *_calibrate(margins, is_good))
 
 
+def _fit_sample(examples: pa.Table, settings: TrainingSettings) -> Columns:
+    examples = examples.take(np.unique(examples["doc_id"], return_index=True)[1])
+    model = fit(examples["ngrams"].combine_chunks(), examples["label"].to_numpy() == 1, settings)
+    line = model.bias, model.slope, model.intercept
+    return [[value] for value in (model.ratios.tobytes(), model.weights.tobytes(), *line)]
+
+
 def _example_columns(batch: pa.RecordBatch) -> Columns:
     return [batch["doc_id"], batch["label"], ngram_sets(batch["text"])]
 
