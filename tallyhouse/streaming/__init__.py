@@ -2,5 +2,6 @@
 
 Each takes a streaming DataFrame and a `Store`, and returns the started query. There are no
 watermarks: nothing is dropped for being late, and the tables do not depend on the order of the
-rows, on how they fall into batches, or on stops and restarts.
+rows, on how they fall into batches, or on stops and restarts. The exceptions are the tables that
+record what was known at the time: the product dimension and the merge log.
 """

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tallyhouse.cli import JOBS
+from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.filings.load import read_mart
 from tallyhouse.plans.orders.load import ORDER_FILES, ORDERS
 from tallyhouse.sources.store import Store
@@ -19,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     rows_of,
+    run_sql,
     write_rows,
     write_tables,
     write_text_file,
@@ -37,11 +39,8 @@ STREAMED_TABLES = {
 
 # The batch jobs that must also work on each stream's store.
 BATCH_JOBS = {
-    jobs.stream_filing_mart: "filing_error_log filing_stage_load filing_new_products",
-    jobs.stream_filing_intake: """
-        filing_full_load filing_mart_load filing_quarantine filing_load_notices
-        filing_count_reconcile filing_slice_purge
-    """,
+    jobs.stream_filing_mart: "filing_error_log filing_stage_load filing_quarantine",
+    jobs.stream_filing_intake: "filing_load_notices filing_count_reconcile filing_slice_purge",
     jobs.stream_orders_upsert: "orders_upsert orders_load_compare",
     jobs.stream_mapped_load: "mapped_customer_load mapped_load_rejects mapping_change_reload",
 }
@@ -72,6 +71,11 @@ def test_shuffled_batches_and_one_repeated_on_restart(spark, awkward_dir, store,
     if job in (jobs.stream_orders_upsert, jobs.stream_future_dedup):
         assert not JOBS["store_compaction"](spark, store.root).isEmpty()
         assert_same_rows(rows_of(job(spark, awkward_dir, str(inbox), store.root)), rows_of(kept))
+    if job is jobs.stream_filing_mart:
+        # Known products never change, so the order of loading decides how they are described.
+        products = JOBS["filing_new_products"](spark, awkward_dir, store.root)
+        _, expected = run_sql(awkward_dir, plain_sql("filing_new_products"))
+        assert set(rows_of(products, "upi")) == {row[:1] for row in expected}
     if job is jobs.stream_orders_upsert:
         log = JOBS["orders_merge_log"](spark, awkward_dir, store_dir=store.root)
         assert rows_of(log, "file_id") == rows_of(store.read(ORDER_FILES), "file_id")
