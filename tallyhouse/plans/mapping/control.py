@@ -33,7 +33,7 @@ class Feed:
     def apply_sql(self, text: str) -> str:
         """SQL for what the rule makes of `text`, as text: empty for null, and null for an error."""
         if self.rule_sql in STANDARD_RULES.values():
-            return f"if({text} IS NULL, '', {self.rule_sql.replace('source_column', text)})"
+            return f"if({text} IS NULL, '', string({self.rule_sql.replace('source_column', text)}))"
         # `try_to_binary` gives null for an error anywhere in its argument, and the lambda gives
         # `source_column` its meaning without editing SQL that others wrote.
         tried = f"try_to_binary(coalesce(string(({self.rule_sql}\n)), ''), 'utf-8')"

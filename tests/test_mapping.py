@@ -142,8 +142,9 @@ def test_a_wanted_null_loads_and_only_an_error_rejects(spark, store, tmp_path):
     later = [
         (1, "pay", "note", "note", None, None, "NULLIF(source_column, 'N/A')", True),
         (2, "pay", "parts", "share", None, "decimal(4,2)", "1 / int(source_column)", True),
+        (3, "pay", "day", "at", None, "timestamp", "TO_DATE(source_column, 'YYYY-MM-DD')", True),
     ]
-    lines = ["note,parts", "N/A,4", "late,", "zero,0", "word,x"]
+    lines = ["note,parts,day", "N/A,4,2024-01-02", "late,,", "zero,0,", "word,x,"]
     data = write_tables(
         tmp_path / "data",
         column_mappings=early,
@@ -156,7 +157,10 @@ def test_a_wanted_null_loads_and_only_an_error_rejects(spark, store, tmp_path):
         (2, "pay", "refused", 0, 0),
         (3, "PAY", "unmapped", 0, 0),
     ]
-    assert rows_of(load.read_target(store, "pay")) == [(1, 2, None, 0.25), (1, 3, "late", None)]
+    assert rows_of(load.read_target(store, "pay")) == [
+        (1, 2, None, 0.25, datetime(2024, 1, 2)),
+        (1, 3, "late", None, None),
+    ]
 
 
 def test_loading_correcting_and_reloading_equals_a_fresh_load(spark, store, tmp_path):
