@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import Enum
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,9 +21,9 @@ from tallyhouse.functions.dates import month_start, time_stamp, utc_now
 from tallyhouse.functions.sql_text import between
 from tallyhouse.operators.duplicates import surplus_rows
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.session import run_together
+from tallyhouse.session import running_ahead
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.store import Commit, Store
+from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import local_table
 
 ARCHIVE, DELETION_LOG, RUN_LOG = "archive", "deletion_log", "run_log"
@@ -35,6 +36,7 @@ RUN_LOG_SCHEMA = """
 
 _MONTH, _RESTORED = "report_month", "restored"
 _DAY = timedelta(days=1)
+_MONTHS_AT_ONCE = 4
 
 
 class Period(NamedTuple):
@@ -94,7 +96,7 @@ def add_to_archive(store: Store, rows: DataFrame) -> None:
     with store.commit() as commit:
         for table in filter(store.has, (ARCHIVE, DELETION_LOG)):
             rows = rows.join(store.read(table).select("id"), "id", "left_anti")
-        _append_by_month(commit, ARCHIVE, rows.withColumn(_RESTORED, F.lit(False)))
+        commit.append(ARCHIVE, _with_month(rows.withColumn(_RESTORED, F.lit(False))), [_MONTH])
 
 
 def read_archive(store: Store, *, with_restored: bool = False) -> DataFrame:
@@ -156,6 +158,17 @@ def restore_deleted(store: Store, start: date | None, end: date | None) -> None:
         commit.append(DELETION_LOG, staying)
 
 
+class _Entry(NamedTuple):
+    log_id: int
+    period: Period
+    status: str
+    duplicates: int | None
+    error: str | None = None
+
+    def month(self) -> date:
+        return self.period.first.replace(day=1)
+
+
 @dataclass
 class _Run:
     store: Store
@@ -178,65 +191,74 @@ class _Run:
             self.clean(periods[: len(periods) // 2])
             self.clean(periods[len(periods) // 2 :])
             return
-        for _, of_month in groupby(periods, lambda period: period.first.replace(day=1)):
-            found = {period: counts.get(period.first, 0) for period in of_month}
-            self._clean_month(found, surplus, started)
-            started = utc_now()
-
-    def _find_surplus(self, first: date, last: date) -> tuple[DataFrame, dict[date, int]]:
-        """The rows to delete, stored by month, and their number by the first day of the period."""
-        rows = _dated(self.store.read(ARCHIVE), first, last).drop(_MONTH, _RESTORED)
-        with Store(self.store.spark).commit() as scratch:
-            surplus = _append_by_month(scratch, "surplus", surplus_rows(rows))
-        return surplus, dict(surplus.groupBy(self.grain.first_day("report_date")).count().collect())
-
-    def _clean_month(self, found: dict[Period, int], surplus: DataFrame, started: datetime) -> None:
         approved = {}
-        for period, duplicates in found.items():
+        for period in periods:
+            duplicates = counts.get(period.first, 0)
             try:
                 if self.approve:
                     self.approve(period, duplicates)
             except Exception as error:
-                if approved:
-                    self._commit(approved, surplus, started)
+                self._commit_by_month(approved, surplus)
                 raise self._failure(period, started, error) from error
             approved[period] = duplicates
-        self._commit(approved, surplus, started)
+        self._commit_by_month(approved, surplus)
 
-    def _commit(self, found: dict[Period, int], surplus: DataFrame, started: datetime) -> None:
-        first, last = min(found), max(found)
-        try:
-            with self.store.commit() as commit:
-                if any(found.values()):
-                    self._delete(commit, _dated(surplus, first.first, last.last), first.first)
-                self._log(commit, started, [(each, SUCCESS, n, None) for each, n in found.items()])
-        except Exception as error:
-            raise self._failure(first, started, error) from error
-        self.last_log_id += len(found)
-
-    def _delete(self, commit: Commit, rows: DataFrame, day: date) -> None:
-        month = commit.take_partitions(ARCHIVE, [[day.replace(day=1)]])
-        kept = month.join(broadcast_if_small(rows.select("id")), "id", "left_anti")
-        run_together(
-            self.store.spark,
-            lambda: commit.append(ARCHIVE, kept),
-            lambda: commit.append(DELETION_LOG, _as_deleted(rows, self.run_time), [_MONTH]),
+    def _find_surplus(self, first: date, last: date) -> tuple[DataFrame, dict[date, int]]:
+        """The rows to delete, stored by month, and their number by the first day of the period."""
+        rows = _dated(self.store.read(ARCHIVE), first, last).drop(_MONTH, _RESTORED)
+        with Store(self.store.spark).commit() as scratch:
+            surplus = scratch.append("surplus", _with_month(surplus_rows(rows)), [_MONTH])
+        return surplus, dict(surplus.groupBy(self.grain.first_day("report_date")).count().collect())
+
+    def _commit_by_month(self, found: dict[Period, int], surplus: DataFrame) -> None:
+        """Rewrite a few months at once, and commit each as soon as those before it are."""
+        archive, started = self.store.read(ARCHIVE), utc_now()
+        entries = (
+            _Entry(log_id, period, SUCCESS, duplicates)
+            for log_id, (period, duplicates) in enumerate(found.items(), self.last_log_id + 1)
         )
+        months = [list(month) for _, month in groupby(entries, _Entry.month)]
+        writes = [partial(self._draft_month, month, archive, surplus) for month in months]
+        with running_ahead(self.store.spark, writes, _MONTHS_AT_ONCE) as running:
+            for month, drafts in zip(months, running, strict=True):
+                try:
+                    with self.store.commit() as commit:
+                        if any(entry.duplicates for entry in month):
+                            commit.take_partitions(ARCHIVE, [[month[0].month()]])
+                        for draft in drafts.result():
+                            commit.add(draft)
+                except Exception as error:
+                    raise self._failure(month[0].period, started, error) from error
+                self.last_log_id += len(month)
+
+    def _draft_month(
+        self, entries: Sequence[_Entry], archive: DataFrame, surplus: DataFrame
+    ) -> list[Draft]:
+        started, drafts = utc_now(), []
+        if any(entry.duplicates for entry in entries):
+            deleted = _dated(surplus, entries[0].period.first, entries[-1].period.last)
+            month = archive.where(F.col(_MONTH) == entries[0].month())
+            kept = month.join(broadcast_if_small(deleted.select("id")), "id", "left_anti")
+            for table, rows in (ARCHIVE, kept), (DELETION_LOG, _as_deleted(deleted, self.run_time)):
+                drafts.append(self.store.draft(table, rows, [_MONTH]))
+        return [*drafts, self._draft_log(entries, started)]
 
     def _failure(self, period: Period, started: datetime, error: Exception) -> CleanupFailed:
         """Log that a period has failed, and return the error for the caller."""
         failure = CleanupFailed(period, error)
+        entry = _Entry(self.last_log_id + 1, period, FAILED, None, str(failure))
         with self.store.commit() as commit:
-            self._log(commit, started, [(period, FAILED, None, str(failure))])
+            commit.add(self._draft_log([entry], started))
         return failure
 
-    def _log(self, commit: Commit, started: datetime, outcomes: Sequence[tuple]) -> None:
+    def _draft_log(self, entries: Sequence[_Entry], started: datetime) -> Draft:
         ended = max(started, utc_now())
-        entries = (
+        rows = (
             (log_id, self.run_no, *period, started, ended, *outcome)
-            for log_id, (period, *outcome) in enumerate(outcomes, self.last_log_id + 1)
+            for log_id, period, *outcome in entries
         )
-        commit.append(RUN_LOG, local_table(self.store.spark, entries, RUN_LOG_SCHEMA).coalesce(1))
+        table = local_table(self.store.spark, rows, RUN_LOG_SCHEMA)
+        return self.store.draft(RUN_LOG, table.coalesce(1))
 
 
 def _from_first_unfinished(store: Store, periods: list[Period]) -> list[Period]:
@@ -253,8 +275,8 @@ def _dated(rows: DataFrame, first: date, last: date) -> DataFrame:
     return in_months.where(between("report_date", first, last))
 
 
-def _append_by_month(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
-    return commit.append(table, rows.withColumn(_MONTH, month_start("report_date")), [_MONTH])
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_MONTH, month_start("report_date"))
 
 
 def _as_deleted(rows: DataFrame, run_time: datetime | None) -> DataFrame:

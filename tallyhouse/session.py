@@ -1,7 +1,7 @@
 """Spark session set-up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
@@ -47,12 +47,19 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
+@contextmanager
+def running_ahead(
+    spark: SparkSession, actions: Sequence[Callable[[], object]], at_once: int
+) -> Iterator[list[Future]]:
+    """Start independent Spark actions in order, a few at once; none outlasts the `with` block."""
+    threads, inheriting = ThreadPoolExecutor(at_once), inheritable_thread_target(spark)
+    try:
+        yield [threads.submit(copy_context().run, inheriting(action)) for action in actions]
+    finally:
+        threads.shutdown(cancel_futures=True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, and return their results.
-
-    All of them have ended by the time that the first one's error is raised.
-    """
-    with ThreadPoolExecutor(len(actions)) as threads:
-        inheriting = inheritable_thread_target(spark)
-        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
-    return [each.result() for each in running]
+    """Run independent Spark actions at the same time, and return their results."""
+    with running_ahead(spark, actions, len(actions)) as running:
+        return [each.result() for each in running]

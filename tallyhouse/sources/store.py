@@ -57,6 +57,16 @@ class _Manifest:
     batches: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written for a table, but are no part of it until a commit adds them."""
+
+    name: str
+    schema: StructType
+    partition_by: list[str]
+    folders: list[str]
+
+
 class Store:
     """The tables that one job keeps under `root`, by default in a new scratch folder.
 
@@ -93,6 +103,15 @@ class Store:
         table = self._newest_manifest().tables[name]
         return self._scan(name, table, self._folders_on_storage(name))
 
+    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write rows ahead of the commit that is to add them."""
+        written = f"{_FOLDER_COLUMN}=c{uuid4().hex}"
+        path = self._files.make_own_folder(f"{self.root}/{name}/{written}")
+        rows.write.mode("append").partitionBy(list(partition_by)).parquet(path)
+        partitions = self._files.folders_at(path, len(partition_by))
+        folders = [f"{written}/{partition}".rstrip("/") for partition in partitions]
+        return Draft(name, rows.schema, list(partition_by), folders)
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes, and make all of them visible if the block ends without an error."""
@@ -161,15 +180,21 @@ class Commit:
         The first write fixes the partition columns, which come last. Later ones may add or leave
         out other columns, which then read as null where they are absent, but not change a type.
         """
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(partition_by)))
-        table.schema = _widened(StructType.fromJson(table.schema), rows.schema).jsonValue()
-        files, written = self.store._files, f"{_FOLDER_COLUMN}=c{uuid4().hex}"
-        path = files.make_own_folder(f"{self.store.root}/{name}/{written}")
-        rows.write.mode("append").partitionBy(table.partition_by).parquet(path)
-        partitions = files.folders_at(path, len(table.partition_by))
-        folders = [f"{written}/{partition}".rstrip("/") for partition in partitions]
-        table.folders += folders
-        return self.store._scan(name, table, folders)
+        if name in self._tables:
+            partition_by = self._tables[name].partition_by
+        draft = self.store.draft(name, rows, partition_by)
+        self.add(draft)
+        return self.store._scan(name, self._tables[name], draft.folders)
+
+    def add(self, draft: Draft) -> None:
+        """Like `append`, for rows that are written already."""
+        table = self._tables.setdefault(
+            draft.name, _Table(draft.schema.jsonValue(), draft.partition_by)
+        )
+        if draft.partition_by != table.partition_by:
+            raise ValueError(f"The table {draft.name!r} is partitioned by {table.partition_by}.")
+        table.schema = _widened(StructType.fromJson(table.schema), draft.schema).jsonValue()
+        table.folders += draft.folders
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole of a table and return them as read back."""

@@ -99,13 +99,17 @@ def test_only_months_that_lose_rows_are_rewritten(spark, archive):
     assert ids(cleanup.read_archive(archive)) == [11, 33, 41, 99]
 
 
-def test_a_killed_run_keeps_its_finished_months(archive):
-    def kill_in_february(period, _):
-        if period.first.month == 2:
+def test_a_killed_run_keeps_its_finished_months(archive, monkeypatch):
+    write = archive.draft
+
+    def killed_in_february(name, rows, *partitions):
+        if not rows.where("month(report_date) = 2").isEmpty():
             raise SystemExit
+        return write(name, rows, *partitions)
 
+    monkeypatch.setattr(archive, "draft", killed_in_february)
     with pytest.raises(SystemExit):
-        clean_archive(archive, DAYS[0], DAYS[3], Grain.MONTH, approve=kill_in_february)
+        clean_archive(archive, DAYS[0], DAYS[3], Grain.MONTH)
     assert [entry[3:] for entry in run_log(archive)] == [("Success", 1)]
     assert ids(cleanup.read_deletion_log(archive)) == [10]
 
