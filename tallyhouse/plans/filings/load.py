@@ -20,9 +20,14 @@ from tallyhouse.operators.merge import new_files
 from tallyhouse.plans.filings import steps
 from tallyhouse.plans.filings.lines import checked_lines
 from tallyhouse.plans.filings.names import SLICE
-from tallyhouse.plans.filings.screening import check_filings, current_filings, loadable
+from tallyhouse.plans.filings.screening import (
+    CLASS_AND_DATE,
+    check_filings,
+    current_filings,
+    loadable,
+)
 from tallyhouse.plans.filings.settings import DEFAULTS, FilingSettings
-from tallyhouse.plans.filings.steps import CLASS_AND_DATE, MART, QUARANTINE, STAGE, Batch
+from tallyhouse.plans.filings.steps import MART, QUARANTINE, STAGE, Batch
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import arrivals_under
 from tallyhouse.sources.scratch import materialize, scratch_scope

@@ -26,6 +26,8 @@ from tallyhouse.sources.scratch import materialize, materialize_measuring
 
 # What every staged and mart row knows of its filing.
 ORIGIN = ["file_id", *SLICE, "arrived_at", "layout"]
+# Stage and mart have a folder for each asset class, and in that one for each day.
+CLASS_AND_DATE = ["asset_class", "file_date"]
 
 
 def check_filings(
@@ -101,7 +103,13 @@ def _screen_names_and_headers(
 
 
 def _checked(filings: DataFrame, lines: DataFrame, settings: FilingSettings) -> DataFrame:
-    return checked_lines(data_lines(filings.select("file_id", "layout"), lines), settings.format)
+    """Moving a line costs far less than parsing it, so lines are first dealt out in even shares.
+
+    A share holds few classes and days, which gives stage and mart few and large files.
+    """
+    placed = data_lines(filings.select("file_id", "layout", *CLASS_AND_DATE), lines)
+    dealt = placed.hint("rebalance", *CLASS_AND_DATE).drop(*CLASS_AND_DATE)
+    return checked_lines(dealt, settings.format)
 
 
 def _apply_error_budget(

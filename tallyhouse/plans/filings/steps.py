@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import broadcast_if_small, join_to_lookup
 from tallyhouse.operators.merge import only_new
 from tallyhouse.plans.filings.lines import line_errors, stage_good_lines, typed_rows
 from tallyhouse.plans.filings.names import processing_name
-from tallyhouse.plans.filings.screening import ORIGIN, loadable
+from tallyhouse.plans.filings.screening import CLASS_AND_DATE, ORIGIN, loadable
 from tallyhouse.plans.filings.settings import FilingSettings
 from tallyhouse.sources.files import ARRIVAL_ORDER
 from tallyhouse.sources.scratch import materialize
@@ -30,9 +30,6 @@ FILE_AUDIT = "file_audit"
 PRODUCTS = "products"
 OUTBOX = "outbox"
 
-# Stage and mart have a folder for each asset class, and in that one for each day.
-CLASS_AND_DATE = ["asset_class", "file_date"]
-
 
 @dataclass(frozen=True)
 class Batch:
