@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -113,7 +114,8 @@ def _supply_package(spark: SparkSession) -> None:
             archive.writestr(str(path.relative_to(package.parent)), path.read_bytes())
     shared = shared_folder(spark)
     files = FileSystem(spark, shared)
-    target = f"{files.make_temporary_folder(shared, 'tallyhouse-code')}/tallyhouse-code.zip"
+    # Two threads may both get here, and Spark refuses two files of one name.
+    target = f"{files.make_temporary_folder(shared, 'tallyhouse-code')}/{uuid4().hex}.zip"
     files.write_bytes(target, packed.getvalue())
     spark.sparkContext.addPyFile(files.full_path(target))
     _supplied.add(spark.sparkContext)
