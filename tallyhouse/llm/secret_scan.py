@@ -23,7 +23,8 @@ PLACEHOLDER = "[REDACTED]"
 class SecretRule:
     """The leftmost non-overlapping matches of a Java `pattern`, which must not match empty text.
 
-    A match is dropped if its `group` has fewer than `min_length` characters.
+    The secret is the match's `group`, which must reach to its end: of an assignment, the value.
+    A match is dropped if that has fewer than `min_length` characters.
     """
 
     kind: str
@@ -57,9 +58,9 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Each row with `secrets`, the `kind`, `start` and `end` of every match in its text.
+    """Each row with `secrets`, the `kind`, `start` and `end` of every secret in its text.
 
-    Places count code points from 0, and `end` is exclusive. Matches are ordered by start, and ties
+    Places count code points from 0, and `end` is exclusive. Secrets are ordered by start, and ties
     as the rules are listed; those of different kinds may overlap.
 
     A rule is run only on the candidates that its trigram query finds in the `index`, by default
@@ -93,7 +94,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Like `find_secrets`, with each match replaced in `text`; other texts stay as they are."""
+    """Like `find_secrets`, with each secret replaced in `text`; other texts stay as they are."""
     hidden = F.flatten(F.transform("secrets", lambda span: F.sequence(span.start, span.end - 1)))
     shown = F.array_except(F.sequence(F.lit(0), F.length("text") - 1), hidden)
 
@@ -103,7 +104,7 @@ def redact_secrets(
     def rewrite(characters):
         kept = F.transform(shown, lambda place: part(place, characters[place]))
         marks = F.transform("secrets", lambda span: part(span.start, F.lit(placeholder)))
-        return F.array_join(F.sort_array(F.concat(kept, marks))["text"], "")
+        return F.array_join(F.sort_array(F.concat(kept, F.array_distinct(marks)))["text"], "")
 
     # Passed through an array of one, the characters are split once rather than at every use.
     redacted = F.transform(F.array(F.split("text", "")), rewrite)[0]
@@ -113,29 +114,25 @@ def redact_secrets(
 
 
 def _spans(rule: SecretRule, rank: int) -> Column:
-    """A rule's matches with their places, in time linear in the length of the text.
+    """A rule's secrets with their places, in time linear in the length of the text.
 
     Spark tells the matches and the gaps between them, but no places. So both are spelled out as
-    one flag for each character, set where a match starts, and the set flags are numbered.
+    one flag for each character, set where a match ends, and the set flags are numbered.
     """
     matches, values = (
         F.regexp_extract_all("text", F.lit(rule.pattern), group) for group in (0, rule.group)
     )
 
     def flags(gap, match):
-        before = F.array_repeat(F.lit(False), F.length(gap))
-        after = F.array_repeat(F.lit(False), F.coalesce(F.length(match), F.lit(1)) - 1)
-        return F.concat(before, F.array(F.isnotnull(match)), after)
-
-    flagged = F.flatten(F.zip_with(F.split("text", rule.pattern), matches, flags))
-    starts = F.array_compact(F.transform(flagged, lambda flag, place: F.when(flag, place)))
-    found = F.arrays_zip(starts.alias("start"), matches.alias("match"), values.alias("value"))
-    return F.transform(
-        F.filter(found, lambda each: F.length(each["value"]) >= rule.min_length),
-        lambda each: F.struct(
-            each["start"].alias("start"),
-            F.lit(rank).alias("rank"),
-            F.lit(rule.kind).alias("kind"),
-            (each["start"] + F.length(each["match"])).alias("end"),
-        ),
-    )
+        unset = F.array_repeat(F.lit(False), F.length(gap) + F.length(match) - 1)
+        return F.concat(unset, F.lit([True]))
+
+    flagged = F.flatten(F.array_compact(F.zip_with(F.split("text", rule.pattern), matches, flags)))
+    ends = F.array_compact(F.transform(flagged, lambda flag, place: F.when(flag, place + 1)))
+
+    def span(end, value):
+        start, kind = end - F.length(value), F.lit(rule.kind)
+        return F.struct(start.alias("start"), F.lit(rank), kind.alias("kind"), end.alias("end"))
+
+    spans = F.zip_with(ends, values, span)
+    return F.filter(spans, lambda each: each.end - each.start >= rule.min_length)

@@ -75,7 +75,7 @@ def basic_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     )
     found = (
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -72,7 +72,7 @@ def test_redaction_leaves_no_secret_and_touches_nothing_else(spark):
     docs = documents(spark, enumerate(texts))
     redacted = redact_secrets(docs, placeholder="#")
     assert sorted(redacted.columns) == sorted(docs.columns)
-    expected = ["é😀 #\n#.", 'a ##" b', *texts[2:]]
+    expected = ["é😀 #\n#.", 'a token = "#" b', *texts[2:]]
     assert rows_of(redacted, "doc_id", "text", "block") == [
         (doc_id, text, "block") for doc_id, text in enumerate(expected)
     ]
