@@ -80,12 +80,10 @@ def not_yet_in(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -
 
 def new_files(store: Store, register: str, files: DataFrame) -> DataFrame | None:
     """The files that a load's register lacks; `None` if the load has run and has nothing to do."""
-    if not store.has(register):
-        return files
     unregistered, found = materialize_measuring(
         not_yet_in(store, register, files, ["file_id"]), files=F.count("*")
     )
-    return unregistered if found["files"] else None
+    return unregistered if found["files"] or not store.has(register) else None
 
 
 def compare(

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.paths import extension, stem
 from tallyhouse.operators.ranking import number_rows, running_total
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring, stored_result
 
 _FAMILY = ["folder", "stem", "extension"]
 _SUFFIXED_STEM = r"(?s)\A(.*)_([1-9][0-9]{0,17})\z"
 
 
+@stored_result
 def assign_free_names(files: DataFrame, slots_per_task: int = 1_000_000) -> DataFrame:
     """Add a `free_name` to `files(folder, source, file_name)`, with unique sources per folder.
 
