@@ -9,5 +9,6 @@ otherwise:
 
 Operators that look at one document at a time return a row for each input row. Those that compare
 documents identify them by `doc_id`: a repeated row is the same document rather than a copy of it,
-and rows without an id are left out.
+and rows without an id are left out. Different texts should not share an id; if they do, nothing
+fails, but what is found for one may be applied to the other.
 """

@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -125,10 +126,12 @@ def _with_places(texts: DataFrame, rows: DataFrame, *fields: str, how: str = "in
 
 
 def _places_of(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of each of a batch's places, and their fields."""
+    """The row and the fields of each of a batch's places that lies within its text."""
     places = batch["places"].flatten()
     rows, _ = spread(batch["places"].value_lengths().fill_null(0).to_numpy())
-    return rows, {name: places.field(name).to_numpy() for name in places.type.names}
+    fields = {name: places.field(name).to_numpy() for name in places.type.names}
+    within = fields["start"] + fields["length"] <= pc.binary_length(batch["text"]).to_numpy()[rows]
+    return rows[within], {name: values[within] for name, values in fields.items()}
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray):

@@ -1,13 +1,19 @@
 """Small made-up corpora, and the odd rows that every operator must take."""
 
+import os
 from collections.abc import Iterable
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import local_table
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="Set TOKENIZER_DIR to the folder of tokenizer files."
+)
+
 # Names that operators use for their own columns.
 CLASHING = """
     id digest size path bucket tile shard rest given block candidates content places ids label score

@@ -10,9 +10,11 @@ from tallyhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pie
 from tallyhouse.llm.vocabularies import packed_ids, tokenizer_path
 from tallyhouse.sources.tables import local_table
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, needs_tokenizers
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 
 def sequences_of(spark, lengths, capacity, **options):
     rows = [(doc_id, 0, length, "clash") for doc_id, length in enumerate(lengths)]

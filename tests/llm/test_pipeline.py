@@ -6,9 +6,11 @@ import corpus_pipeline
 from tallyhouse.llm.documents import read_corpus_table
 from tallyhouse.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, needs_tokenizers, prose
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 
 def texts_of(docs):
     return dict(rows_of(docs, "doc_id", "text"))

@@ -95,6 +95,12 @@ def test_an_empty_table_gives_no_rows_and_texts_are_shuffled_once(spark, small_d
     assert "ReusedExchange" in plan_of(found)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_phrases, remove_repeated_bytes])
+def test_different_texts_with_one_id_each_give_a_row(spark, remove):
+    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (2, "short")]
+    assert rows_of(remove(documents(spark, rows)), "doc_id") == [(1,), (2,), (2,)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.sampled_from([0, 5, SHALLOW_BYTES, 90]), st.text("ab\0", max_size=6))))
 def test_deep_shallow_sorting_equals_plain_sorting(parts):
