@@ -30,12 +30,12 @@ from tallyhouse.llm.linking import (
     screen_tiles,
 )
 from tallyhouse.llm.tasks import Columns, map_slices
-from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES
 from tallyhouse.sources.scratch import materialize, materialize_measuring, stored_result
 
 SAMPLES = 64
 _BLOCK_SHINGLES = 400_000
 _USUAL_DEPTH = 6
+_MAX_BROADCAST_PATHS = 1_000_000
 _SKETCH_MISS_RATE = 1e-5
 _SAMPLING_SLICE_BYTES = 256 << 10
 _SAMPLE_MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | 1
@@ -104,49 +104,62 @@ def runs_needed(settings: JoinSettings, depth: int) -> int:
 
 
 def _chosen_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `id`, `bucket` and `blocks` of every set in every bucket that is to be brute-forced."""
-    paths, buckets, done, depth = [], [], 0, _USUAL_DEPTH
-    while (runs := runs_needed(settings, depth)) > done:
-        roots = F.explode(F.sequence(F.lit(done), F.lit(runs - 1)).cast("array<long>"))
-        nodes = sets.withColumn("path", roots)
-        children = _split(nodes, settings.threshold)
-        for level in count(1):
-            summary, measured = materialize_measuring(
-                _summarize(children, settings), crowded=F.count_if("crowded")
-            )
-            paths.append(children.select("id", "path"))
-            buckets.append(summary.where("NOT crowded"))
-            depth = max(depth, level)
-            if not measured["crowded"]:
-                break
-            crowded = summary.where("crowded").select("path")
-            if 16 * measured["crowded"] <= BROADCAST_LIMIT_BYTES:
-                crowded = F.broadcast(crowded)
-            nodes = children.join(crowded, "path", "left_semi")
-            children = materialize(_split(nodes, settings.threshold))
-        done = runs
-    return reduce(DataFrame.union, paths).join(reduce(DataFrame.union, buckets), "path")
+    """The `id`, `bucket` and `blocks` of every set in every bucket that is to be brute-forced.
+
+    All runs advance together. When splits go deeper than planned, further runs join them.
+    """
+    roots = sets.select("id", "size", "low", "samples", F.lit(0).alias("depth"))
+    passes, pending, started, depth = [], [], 0, _USUAL_DEPTH
+    while True:
+        runs = runs_needed(settings, depth)
+        if runs > started:
+            seeds = F.explode(F.expr(f"sequence({started}L, {runs - 1}L)"))
+            pending.append(_split(roots.withColumn("path", seeds), settings.threshold))
+        passes.append(reduce(DataFrame.union, pending))
+        crowded = _in_crowded_buckets(passes[-1], settings)
+        if crowded is None:
+            break
+        deeper, measured = materialize_measuring(
+            _split(crowded, settings.threshold), depth=F.max("depth")
+        )
+        pending, started, depth = [deeper], runs, max(depth, measured["depth"])
+    nodes = reduce(DataFrame.union, passes)
+    buckets = materialize(_summarize(nodes, settings).where("NOT crowded"))
+    return nodes.select("id", "path").join(buckets, "path")
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:
     """Extend each path by the set's token at 1 / threshold samples, on average, that it chooses."""
     branches = F.floor(1 / threshold + chance("path")).cast("int")
     sample = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLES)).cast("int")
+    longer = F.xxhash64("path", "branch", F.get("samples", sample))
     return (
-        nodes.select("id", "size", "low", "samples", "path")
-        .withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-        .withColumn("path", F.xxhash64("path", "branch", F.get("samples", sample)))
+        nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+        .withColumns({"path": longer, "depth": F.col("depth") + 1})
         .drop("branch")
     )
 
 
+def _in_crowded_buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame | None:
+    """The nodes that are to be split again, if any. Few such paths are sent to the nodes."""
+    paths = _summarize(nodes, settings).where("crowded").select("path")
+    listed = paths.limit(_MAX_BROADCAST_PATHS + 1).toArrow()
+    if not len(listed):
+        return None
+    if len(listed) <= _MAX_BROADCAST_PATHS:
+        paths = F.broadcast(nodes.sparkSession.createDataFrame(listed))
+    else:
+        paths = materialize(paths)
+    return nodes.join(paths, "path", "left_semi").select(nodes.columns)
+
+
 def _summarize(children: DataFrame, settings: JoinSettings) -> DataFrame:
     """The paths that several sets share, and whether they are so `crowded` as to be split again.
 
     Splitting would not part a large bucket of near copies, so two members drawn at random decide
     whether it is one. Buckets with the same members get the same number, and are compared once.
     """
-    members, draw = F.count("*"), F.hash("id", "path")
+    members, draw = F.count("*"), F.xxhash64("id", "path")
     apart = F.bit_count(F.min_by("low", draw).bitwiseXOR(F.max_by("low", draw)))
     is_mixed = 1 - 2 * apart / SAMPLES < 0.9 * settings.threshold
     blocks = F.greatest(members / settings.block_members, F.sum("size") / _BLOCK_SHINGLES)
