@@ -68,18 +68,19 @@ def find_secrets(
     run on rows without an id. A null text has no secrets. Repeated rows and other columns are kept,
     but for one named `secrets`.
     """
-    queries = {rule.pattern: query for rule in rules if (query := trigram_query(rule.pattern))}
+    indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     rest = F.struct(other_columns(docs, "secrets", "text")).alias("rest")
     rows = docs.select("doc_id", "text", rest)
-    if queries:
+    if indexed:
+        queries = [trigram_query(rule.pattern) for rule in indexed]
         blocks = candidate_blocks(trigram_index(docs) if index is None else index, queries)
         rows = rows.join(materialize(blocks), block_of("doc_id") == F.col("block"), "left")
 
     found = []
     for rank, rule in enumerate(rules):
         matches = F.col("text").rlike(rule.pattern)
-        if rule.pattern in queries:
-            is_candidate = is_member("doc_id", F.col("candidates")[rule.pattern])
+        if rule in indexed:
+            is_candidate = is_member("doc_id", F.col("candidates")[indexed.index(rule)])
             matches = F.when(is_candidate | F.isnull("doc_id"), matches)
         found.append(F.when(matches, _spans(rule, rank)).otherwise(F.array()))
     secrets = F.transform(

@@ -6,7 +6,7 @@ postings of a trigram that every document holds are spread over all blocks like
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as regex_syntax
@@ -60,17 +60,16 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidate_blocks(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
-    """Each `block` with a candidate, and in `candidates` the bits of those for each named query."""
-    wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
+def candidate_blocks(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
+    """Each `block` with a candidate, and in `candidates` the bits of those for each query."""
+    wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "members")))
-    answers = (part for name, query in queries.items() for part in (F.lit(name), _answer(query)))
     return (
         index.where(F.col("trigram").isin(wanted))
         .groupBy("block")
         .agg(postings.alias("postings"))
-        .select("block", F.create_map(*answers).alias("candidates"))
-        .where(F.exists(F.map_values("candidates"), lambda members: members != 0))
+        .select("block", F.array(*map(_answer, queries)).alias("candidates"))
+        .where(F.exists("candidates", lambda members: members != 0))
     )
 
 
