@@ -71,9 +71,8 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     texts = identified_texts(docs)
     sample = partial(_sample_sets, width=settings.shingle_words)
     members, sets = fold_copies(map_slices(texts, sample, _SAMPLED_SCHEMA, _SAMPLING_SLICE_BYTES))
-    tiles = deal_into_tiles(
-        _chosen_buckets(sets, settings), sets.select("id", "copies", "low", "high")
-    )
+    buckets = _united_buckets(_chosen_paths(sets, settings), settings)
+    tiles = deal_into_tiles(buckets, sets.select("id", "copies", "low", "high"))
     may_link = partial(_alike_sketches, most_apart=_sketch_cutoff(settings.threshold))
     suspects = screen_tiles(tiles, may_link).drop("low", "high")
     linked = link_tiles(
@@ -103,8 +102,8 @@ def runs_needed(settings: JoinSettings, depth: int) -> int:
     return next(runs for runs in count(1) if odds @ (1 - together) ** runs <= allowed)
 
 
-def _chosen_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `id`, `bucket` and `blocks` of every set in every bucket that is to be brute-forced.
+def _chosen_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every set with each `path` that it takes, at every `depth`.
 
     All runs advance together. When splits go deeper than planned, further runs join them.
     """
@@ -123,9 +122,22 @@ def _chosen_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
             _split(crowded, settings.threshold), depth=F.max("depth")
         )
         pending, started, depth = [deeper], runs, max(depth, measured["depth"])
-    nodes = reduce(DataFrame.union, passes)
-    buckets = materialize(_summarize(nodes, settings).where("NOT crowded"))
-    return nodes.select("id", "path").join(buckets, "path")
+    return reduce(DataFrame.union, passes)
+
+
+def _united_buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The `id`, `bucket` and `blocks` of every set in every bucket that is to be brute-forced.
+
+    Every run finds a group of near copies again, less a few members. Buckets that have the same
+    least-hashed member, as they do with the chance of their overlap, are therefore compared as one.
+    That loses no pair, and spares the group most of its repeats.
+    """
+    leaves = materialize(_summarize(nodes, settings).where("NOT crowded").select("path", "bucket"))
+    united = materialize(nodes.join(leaves, "path").select("id", "size", "bucket").distinct())
+    members = F.count("*")
+    blocks = F.greatest(members / settings.block_members, F.sum("size") / _BLOCK_SHINGLES)
+    sizes = united.groupBy("bucket").agg(F.least(F.ceil(blocks), members).alias("blocks"))
+    return united.join(materialize(sizes), "bucket")
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -157,18 +169,16 @@ def _summarize(children: DataFrame, settings: JoinSettings) -> DataFrame:
     """The paths that several sets share, and whether they are so `crowded` as to be split again.
 
     Splitting would not part a large bucket of near copies, so two members drawn at random decide
-    whether it is one. Buckets with the same members get the same number, and are compared once.
+    whether it is one. `bucket` is the least hash of a member.
     """
     members, draw = F.count("*"), F.xxhash64("id", "path")
     apart = F.bit_count(F.min_by("low", draw).bitwiseXOR(F.max_by("low", draw)))
     is_mixed = 1 - 2 * apart / SAMPLES < 0.9 * settings.threshold
-    blocks = F.greatest(members / settings.block_members, F.sum("size") / _BLOCK_SHINGLES)
     return (
         children.groupBy("path")
         .agg(
             members.alias("members"),
-            F.bit_xor(F.xxhash64("id")).alias("bucket"),
-            F.least(F.ceil(blocks), members).alias("blocks"),
+            F.min(F.xxhash64("id")).alias("bucket"),
             ((members > settings.small_bucket) & is_mixed).alias("crowded"),
         )
         .where("members > 1")

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import embedding_dedup
+from tallyhouse.llm import embedding_dedup, jaccard_join
 from tallyhouse.llm.embedding_dedup import IndexSettings, measure_recall, near_duplicate_vectors
 from tallyhouse.llm.jaccard_join import JoinSettings, near_duplicate_classes, runs_needed
 from tallyhouse.sources.tables import local_table
@@ -35,6 +35,18 @@ def at_cosine(random, origins, cosine):
     return cosine * origins + math.sqrt(1 - cosine**2) * aside
 
 
+def count_memberships(monkeypatch, module):
+    """A list that gains the number of bucket memberships whenever the module deals them out."""
+    dealt, deal = [], module.deal_into_tiles
+
+    def counting(memberships, rows):
+        dealt.append(memberships.count())
+        return deal(memberships, rows)
+
+    monkeypatch.setattr(module, "deal_into_tiles", counting)
+    return dealt
+
+
 def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     words = [f"w{number}" for number in range(200)]
     texts = {10 + step: " ".join(words[10 * step : 10 * step + 94]) for step in range(6)}
@@ -61,6 +73,14 @@ def test_hot_groups_and_boilerplate_are_split_without_losing_or_doubling_links(s
     assert rows_of(found) == expected_classes(texts)
 
 
+def test_a_group_of_near_copies_is_not_compared_again_in_every_run(spark, monkeypatch):
+    dealt, base = count_memberships(monkeypatch, jaccard_join), prose(1, 200)
+    docs = documents(spark, [(seed, f"{base} {prose(seed, 8)}") for seed in range(600)])
+    found = rows_of(near_duplicate_classes(docs))
+    assert found == [(doc_id, 0, 599, doc_id == 0) for doc_id in range(600)]
+    assert dealt[0] / 600 <= 3 < runs_needed(JoinSettings(), 6)
+
+
 def test_deeper_splits_and_a_higher_recall_take_more_runs():
     usual = runs_needed(JoinSettings(), 6)
     assert runs_needed(JoinSettings(), 1) < usual < runs_needed(JoinSettings(), 12)
@@ -105,13 +125,7 @@ def test_odd_vectors_and_a_hot_group_equal_brute_force(spark):
 
 
 def test_dividing_long_lists_by_a_second_pivot_changes_no_link(spark, monkeypatch):
-    random, dealt, deal = np.random.default_rng(3), [], embedding_dedup.deal_into_tiles
-
-    def counting(memberships, rows):
-        dealt.append(memberships.count())
-        return deal(memberships, rows)
-
-    monkeypatch.setattr(embedding_dedup, "deal_into_tiles", counting)
+    random, dealt = np.random.default_rng(3), count_memberships(monkeypatch, embedding_dedup)
     pairs = random.normal(size=(600, 1, 32)) + random.normal(size=(600, 2, 32)) / 4
     embeddings = vectors(spark, enumerate(pairs.reshape(-1, 32).tolist()))
     shape = {"described_by": 4, "listed_under": 2, "min_shared": 2}
