@@ -42,17 +42,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         texts.select("doc_id", content, F.octet_length("text").cast("long").alias("n_bytes"))
     )
     is_miss = F.isnull("n_tokens")
+    missed_id = F.when(is_miss, F.col("example"))
     looked_up, measured = materialize_measuring(
         digests.groupBy("content")
         .agg(F.min("doc_id").alias("example"))
         .join(cache.dropDuplicates(["content"]), "content", "left"),
         misses=F.count_if(is_miss),
+        least=F.min(missed_id),
+        greatest=F.max(missed_id),
     )
     counts = looked_up.where(~is_miss).select("content", "n_tokens")
     if measured["misses"]:
-        is_example = F.col("doc_id").eqNullSafe(F.col("example"))
-        examples = per_document(looked_up.where(is_miss).select("example"))
-        missed = texts.join(examples, is_example, "left_semi").select(content, "text")
+        # New texts tend to have new ids, so the older ones are neither read again nor shuffled.
+        in_reach = F.col("doc_id").between(measured["least"], measured["greatest"])
+        reached = texts.where(in_reach | F.isnull("doc_id")).select("doc_id", content, "text")
+        missed = _example_texts(reached, looked_up.where(is_miss))
         fresh = materialize(_encoded_lengths(missed, file).distinct())
         fresh.write.mode("append").parquet(folder)
         counts = counts.union(fresh)
@@ -64,6 +68,13 @@ def _content_digest(file: TokenizerFile) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("content")
 
 
+def _example_texts(texts: DataFrame, misses: DataFrame) -> DataFrame:
+    """The text of each miss. Its id alone would also bring the cached texts that share that id."""
+    examples = per_document(misses.selectExpr("example", "content AS missed"))
+    is_example = F.expr("doc_id <=> example AND content <=> missed")
+    return texts.join(examples, is_example, "left_semi").select("content", "text")
+
+
 def _encoded_lengths(texts: DataFrame, file: TokenizerFile) -> DataFrame:
     def count(batch):
         ids = library_encoder(file)(batch["text"])
