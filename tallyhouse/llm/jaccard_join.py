@@ -105,7 +105,8 @@ def runs_needed(settings: JoinSettings, depth: int) -> int:
 def _chosen_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every set with each `path` that it takes, at every `depth`.
 
-    All runs advance together. When splits go deeper than planned, further runs join them.
+    All runs advance together. When splits go deeper than planned, further runs join them. Only the
+    sets that went so deep take part in those: a pair with any other set has had the runs it needs.
     """
     roots = sets.select("id", "size", "low", "samples", F.lit(0).alias("depth"))
     passes, pending, started, depth = [], [], 0, _USUAL_DEPTH
@@ -121,6 +122,8 @@ def _chosen_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         deeper, measured = materialize_measuring(
             _split(crowded, settings.threshold), depth=F.max("depth")
         )
+        if depth == _USUAL_DEPTH < measured["depth"]:
+            roots = materialize(roots.join(deeper, "id", "left_semi"))
         pending, started, depth = [deeper], runs, max(depth, measured["depth"])
     return reduce(DataFrame.union, passes)
 
@@ -128,8 +131,8 @@ def _chosen_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 def _united_buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The `id`, `bucket` and `blocks` of every set in every bucket that is to be brute-forced.
 
-    Every run finds a group of near copies again, less a few members. Buckets that have the same
-    least-hashed member, as they do with the chance of their overlap, are therefore compared as one.
+    Every run finds a group of near copies again, less a few members. Such buckets are compared as
+    one if they have the same least-hashed member, as they do with the chance of their overlap.
     That loses no pair, and spares the group most of its repeats.
     """
     leaves = materialize(_summarize(nodes, settings).where("NOT crowded").select("path", "bucket"))
@@ -169,16 +172,18 @@ def _summarize(children: DataFrame, settings: JoinSettings) -> DataFrame:
     """The paths that several sets share, and whether they are so `crowded` as to be split again.
 
     Splitting would not part a large bucket of near copies, so two members drawn at random decide
-    whether it is one. `bucket` is the least hash of a member.
+    whether it is one. Its number is then the least hash of a member. Mixed buckets overlap little,
+    so uniting them would only add pairs; they share a number only if they have the same members.
     """
     members, draw = F.count("*"), F.xxhash64("id", "path")
     apart = F.bit_count(F.min_by("low", draw).bitwiseXOR(F.max_by("low", draw)))
     is_mixed = 1 - 2 * apart / SAMPLES < 0.9 * settings.threshold
+    hashed = F.xxhash64("id")
     return (
         children.groupBy("path")
         .agg(
             members.alias("members"),
-            F.min(F.xxhash64("id")).alias("bucket"),
+            F.when(is_mixed, F.bit_xor(hashed)).otherwise(F.min(hashed)).alias("bucket"),
             ((members > settings.small_bucket) & is_mixed).alias("crowded"),
         )
         .where("members > 1")

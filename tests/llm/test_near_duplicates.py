@@ -81,6 +81,24 @@ def test_a_group_of_near_copies_is_not_compared_again_in_every_run(spark, monkey
     assert dealt[0] / 600 <= 3 < runs_needed(JoinSettings(), 6)
 
 
+def test_only_the_sets_that_are_split_deeply_get_further_runs(spark, monkeypatch):
+    first_paths, unite = {}, jaccard_join._united_buckets
+
+    def recording(nodes, settings):
+        first_paths.update(rows_of(nodes.where("depth = 1").groupBy("id").count()))
+        return unite(nodes, settings)
+
+    monkeypatch.setattr(jaccard_join, "_united_buckets", recording)
+    monkeypatch.setattr(jaccard_join, "_USUAL_DEPTH", 1)
+    alone = {seed: prose(seed, 50) for seed in range(100, 150)}
+    texts = alone | {at: f"{prose(1000, 25)} {prose(at // 2, 50)} {at}" for at in range(80)}
+    settings = JoinSettings(recall=0.9999, small_bucket=25)
+    found = near_duplicate_classes(documents(spark, texts.items()), settings)
+    assert rows_of(found) == expected_classes(texts)
+    (planned,) = {first_paths[doc_id] for doc_id in alone}
+    assert planned < max(first_paths.values())
+
+
 def test_deeper_splits_and_a_higher_recall_take_more_runs():
     usual = runs_needed(JoinSettings(), 6)
     assert runs_needed(JoinSettings(), 1) < usual < runs_needed(JoinSettings(), 12)
