@@ -17,8 +17,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from tallyhouse.llm.arrays import as_binary, binary_array, bounds_of, flat_bytes
 
@@ -39,6 +41,9 @@ _WORD_SPLITTERS = [
         "invert": True,
     },
 ]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+# The letters of Latin-1. Those steps never part a run of them, and spell each one on its own.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 Encoder = Callable[[pa.Array], pa.LargeBinaryArray]
 
@@ -112,6 +117,60 @@ class WordwiseEncoder:
         return pa.array(ids, pa.large_binary())
 
 
+class PlainWordEncoder:
+    """Hands words of plain letters straight to a byte-level BPE model, many in one text.
+
+    For a single word, the steps before the model cost several times what the merges do. Their
+    spelling of each letter is therefore looked up once. All other words go to `encode_others`.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode_others: Encoder):
+        def spelled(text):
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+
+        self._encode_others = encode_others
+        self._spelling = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
+        self._spelling[ord(" ")] = spelled(" a").removesuffix("a")
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        vocabulary, suffix = self._model.get_vocab(), tokenizer.model.end_of_word_suffix or ""
+        self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._lengths[number] = len(token.removesuffix(suffix))
+
+    @staticmethod
+    def suits(settings: dict) -> bool:
+        """Whether a plain word is one input of the model, and its tokens spell exactly that."""
+        model, steps = settings["model"], _steps(settings["pre_tokenizer"])
+        ends, added = {"", model.get("end_of_word_suffix") or ""}, settings["added_tokens"]
+        return (
+            model.get("type") == "BPE"
+            and not model.get("continuing_subword_prefix")
+            and all(_BYTE_SPELLING.items() <= step.items() for step in steps[1:])
+            and steps[-1]["type"] == "ByteLevel"
+            and all(token["content"].strip(_PLAIN_LETTERS + " ") for token in added)
+            and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ends)
+        )
+
+    def __call__(self, words: pa.Array) -> pa.LargeBinaryArray:
+        words = words.cast(pa.large_string())
+        is_plain = _objects(pc.match_substring_regex(words, rf"\A ?[{_PLAIN_LETTERS}]+\z"))
+        others = self._encode_others(words.filter(~is_plain))
+        plain = self._encode_plain(_objects(words.filter(is_plain)))
+        places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([others, plain]).take(places)
+
+    def _encode_plain(self, words: np.ndarray) -> pa.LargeBinaryArray:
+        spelled = "\n".join(words).translate(self._spelling).split()
+        starts = range(0, len(spelled), _TEXTS_PER_CALL)
+        texts = ["\n".join(spelled[start : start + _TEXTS_PER_CALL]) for start in starts]
+        lists = (self._model.encode_batch_fast([text])[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        word_bounds = bounds_of(np.fromiter(map(len, spelled), np.int64))
+        return binary_array(ids, np.searchsorted(bounds_of(self._lengths[ids]), word_bounds))
+
+
 @lru_cache(maxsize=1)
 def library_encoder(file: TokenizerFile) -> Encoder:
     """Texts to the ids that the file's library gives, with nothing added, cut off or padded."""
@@ -127,7 +186,12 @@ def library_encoder(file: TokenizerFile) -> Encoder:
             each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         )
     )
-    return WordwiseEncoder(encode, _word_ends) if _is_wordwise(json.loads(file.content)) else encode
+    settings = json.loads(file.content)
+    if not _is_wordwise(settings):
+        return encode
+    if PlainWordEncoder.suits(settings):
+        encode = PlainWordEncoder(tokenizer, encode)
+    return WordwiseEncoder(encode, _word_ends)
 
 
 def _in_calls(encode: Callable[[list[str]], Iterable[list[int]]]) -> Encoder:
