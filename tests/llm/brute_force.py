@@ -67,7 +67,7 @@ def bytes_kept(texts: Texts, width: int = 400) -> dict[int, tuple[bytes, list[tu
     return result
 
 
-def basic_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def basic_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     names = "password|passwd|secret|token|api_?key"
     rules = (
         ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -75,7 +75,7 @@ def basic_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     )
     found = (
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

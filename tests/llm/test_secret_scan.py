@@ -1,10 +1,12 @@
 """Secret scans and their trigram index. Every credential here is made up for the test."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
 
+from tallyhouse.llm.jobs import secret_findings
 from tallyhouse.llm.secret_scan import BASE_RULES, SecretRule, find_secrets, redact_secrets
 from tallyhouse.llm.trigram_index import trigram_index, trigram_query
 from tallyhouse.sources.scratch import materialize
@@ -67,6 +69,23 @@ def test_ties_follow_the_order_of_the_rules(spark):
     assert spans_of(found) == [(1, [("long", 0, 3), ("brief", 0, 2)])]
 
 
+def test_the_report_places_an_assignment_from_its_name_and_judges_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (f'é😀 token = "{HEX}"', 1, 0, 1, "assign:3:44,hex:12:44"),
+        (f"'API_Key': {ACCESS_KEY}", 1, 1, 0, "assign:1:31,access:11:31"),
+        ("password=12345 passwd=123456", 1, 0, 0, "assign:15:28"),
+        ("secret=token: abcdefg", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+
+
 def test_redaction_leaves_no_secret_and_touches_nothing_else(spark):
     texts = [f"é😀 {ACCESS_KEY}\nghp_{'Z' * 36}.", f'a token = "{HEX}" b', "a  token", None]
     docs = documents(spark, enumerate(texts))
