@@ -99,7 +99,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, store, tmp_
             query.processAllAvailable()
     finally:
         query.stop()
-    totals = store.read(summaries.MARGIN_TOTALS)
+    totals = summaries.MARGIN_TOTALS.read(store)
     assert_matches_sql(totals, awkward_dir, "stream_margin_daily_totals")
 
 
